@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 def sql_literal(value: Any) -> str:
     """A string, integer, float, boolean, None or a list of these as Spark SQL text."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark substitutes ${variables} even inside quotes.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     if isinstance(value, (list, tuple)):
         return f"array({', '.join(map(sql_literal, value))})"
     if isinstance(value, float):

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The text is parsed as `{"value": <text>, <END_MARK>: ""}`: the mark is only reached if nothing trails it.
+# The text is parsed as `[<text>, {<END_MARK>: ""}]`: the mark only comes second if the text is exactly one value.
 END_MARK = "end_of_json_text"
 
 
@@ -21,11 +21,12 @@ END_MARK = "end_of_json_text"
 class Field:
     """A typed value at the first of `paths` where one is readable.
 
-    `leaf` is the Spark type that the variant is cast to, `convert` the SQL that turns it into the result.
+    `leaf` is the Spark type that the parsed value is cast to, or None for an object. `convert` is the SQL that
+    turns this into the result.
     """
 
     paths: tuple[str, ...]
-    leaf: str
+    leaf: str | None
     convert: str
 
 
@@ -50,19 +51,24 @@ def flag(*paths: str) -> Field:
     return Field(paths, "variant", "CASE to_json({0}) WHEN 'true' THEN true WHEN 'false' THEN false END")
 
 
-def fragment(*paths: str) -> Field:
-    """Any JSON value but null, as compact JSON text."""
-    return Field(paths, "variant", "nullif(to_json({0}), 'null')")
+def fragment(path: str) -> Field:
+    """Any JSON value but null, as JSON text."""
+    return Field((path,), "binary", f"coalesce(to_json(cast(cast({{0}} AS string) AS variant)), {_reread(path)})")
+
+
+def object_text(path: str) -> Field:
+    """A JSON object, as JSON text."""
+    return Field((path,), None, f"CASE WHEN {{0}} IS NOT NULL THEN {_reread(path)} END")
 
 
 def parse_marked(json_text: str | Column) -> Column:
-    """A variant with the parsed text under `value`, and END_MARK if the text was complete."""
-    return F.try_parse_json(F.concat(F.lit('{"value":'), json_text, F.lit(f',"{END_MARK}":""}}')))
+    """A variant array of the parsed text and, if that was complete, an object with END_MARK."""
+    return F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(f',{{"{END_MARK}":""}}]')))
 
 
 def is_json(json_text: str | Column) -> Column:
     """Whether the text is exactly one complete JSON value."""
-    return F.variant_get(parse_marked(json_text), f"$.{END_MARK}", "string").isNotNull()
+    return F.variant_get(parse_marked(json_text), f"$[1].{END_MARK}", "string").isNotNull()
 
 
 def evaluated_once(value: Column) -> Column:
@@ -72,7 +78,7 @@ def evaluated_once(value: Column) -> Column:
 
 def with_json_value(rows: DataFrame, json_text: str | Column, name: str) -> DataFrame:
     """Add the whole text as the variant column `name`, null unless it is one complete JSON value."""
-    value = F.expr(f"CASE WHEN variant_get(_json, '$.{END_MARK}') IS NOT NULL THEN _json:value END")
+    value = F.expr(f"CASE WHEN variant_get(_json, '$[1].{END_MARK}') IS NOT NULL THEN variant_get(_json, '$[0]') END")
     parsed = rows.select("*", evaluated_once(parse_marked(json_text)).alias("_json"))
     return parsed.withColumn(name, value).drop("_json")
 
@@ -86,12 +92,14 @@ def with_json_fields(rows: DataFrame, json_text: str | Column, /, **fields: Fiel
             node = tree
             for parent in parents:
                 node = node.setdefault(parent, {})
-            if node.setdefault(name, field.leaf) != field.leaf:
+            known = node.setdefault(name, field.leaf or {})
+            if (None if isinstance(known, dict) else known) != field.leaf:
                 raise ValueError(f"{path} is read as two different types")
 
-    typed = F.try_variant_get(parse_marked(json_text), "$", struct_type({"value": tree, END_MARK: "binary"}))
-    parsed = rows.select("*", evaluated_once(typed).alias("_json"))
-    return parsed.withColumns({name: _read(field) for name, field in fields.items()}).drop("_json")
+    typed = F.try_variant_get(parse_marked("_text"), "$", f"array<{struct_type(tree | {END_MARK: 'binary'})}>")
+    source = F.col(json_text) if isinstance(json_text, str) else json_text
+    parsed = rows.withColumn("_text", source).select("*", evaluated_once(typed).alias("_json"))
+    return parsed.withColumns({name: _read(field) for name, field in fields.items()}).drop("_text", "_json")
 
 
 def struct_type(tree: Mapping[str, str | Mapping]) -> str:
@@ -100,6 +108,18 @@ def struct_type(tree: Mapping[str, str | Mapping]) -> str:
     return f"struct<{', '.join(members)}>"
 
 
+def _quote(path: str) -> str:
+    return ".".join(f"`{name}`" for name in path.split("."))
+
+
+def _reread(path: str) -> str:
+    """SQL for the text of a nested value. Reading it anew is much faster than printing a variant."""
+    tree = "string"
+    for name in reversed(path.split(".")):
+        tree = {name: tree}
+    return f"from_json(_text, '{struct_type(tree)}').{_quote(path)}"
+
+
 def _read(field: Field) -> Column:
-    values = (field.convert.format("_json.value.`" + path.replace(".", "`.`") + "`") for path in field.paths)
-    return F.expr(f"CASE WHEN _json.{END_MARK} IS NOT NULL THEN coalesce({', '.join(values)}) END")
+    values = (field.convert.format(f"_json[0].{_quote(path)}") for path in field.paths)
+    return F.expr(f"CASE WHEN get(_json, 1).{END_MARK} IS NOT NULL THEN coalesce({', '.join(values)}) END")

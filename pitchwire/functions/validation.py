@@ -39,22 +39,22 @@ def with_violations(
     by_type = {name: record(data=required(payload)) for name, payload in payloads.items()}
     schemas = [envelope, *by_type.values()]
     casts = F.struct(
-        F.try_variant_get("_json", "$.value", _shape(schemas, "string")).alias("value"),
-        F.try_variant_get("_json", "$.value", _shape(schemas, "binary")).alias("string"),
+        F.try_variant_get("_json", "$[0]", _shape(schemas, "string")).alias("value"),
+        F.try_variant_get("_json", "$[0]", _shape(schemas, "binary")).alias("string"),
     )
     payload_checks = " ".join(
         f"WHEN event_type IN ({', '.join(map(sql_literal, names))}) THEN {_check_all(schema)}"
         for names, schema in _group_equal(by_type)
     )
     violations = f"""
-        CASE WHEN _is_object AND coalesce(event_type, '') = ''
+        CASE WHEN _is_object AND coalesce(_as.value.event_type, '') = ''
              THEN array({_violation(("event_type",), "required", "is required")})
              WHEN _is_object
              THEN sort_array(array_compact(concat(
                  {_check_all(envelope)},
                  {f"CASE {payload_checks} ELSE array() END" if payloads else "array()"})))
         END"""
-    is_object = f"variant_get(_json, '$.{END_MARK}') IS NOT NULL AND _as.value IS NOT NULL"
+    is_object = f"variant_get(_json, '$[1].{END_MARK}') IS NOT NULL AND _as.value IS NOT NULL"
     return (
         rows.select("*", evaluated_once(parse_marked(json_text)).alias("_json"))
         .select("*", evaluated_once(casts).alias("_as"))
@@ -113,7 +113,7 @@ def _cases(rule: Rule, path: tuple[str, ...]) -> Iterator[tuple[str, str]]:
     mistyped = _violation(path, "type", f"must be of type {rule.kind}")
     if rule.kind == "object":
         steps = "".join(f'["{name}"]' for name in path)
-        yield f"{value} IS NULL AND variant_get(_json, '$.value{steps}', 'string') IS NOT NULL", mistyped
+        yield f"{value} IS NULL AND variant_get(_json, '$[0]{steps}', 'string') IS NOT NULL", mistyped
     if rule.required:
         missing = f"{value} IS NULL AND {_field('value', path[:-1])} IS NOT NULL"
         yield missing, _violation(path, "required", "is required")

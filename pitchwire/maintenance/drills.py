@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.functions.events import sent_at
+from pitchwire.operators.joins import union_all
 from pitchwire.sources.store import LoadTable
 from pitchwire.streaming.job import BACKLOG, CATCH_UP, Job
 
@@ -21,15 +22,17 @@ def replay_with_restart(events: DataFrame, new_job: Callable[[], Job], topic: st
     feed = LoadTable(events.sparkSession, topic)
     arrival = F.unix_micros(sent_at())
     (stop_at,) = events.agg(F.percentile_approx(arrival, stop_after, 100)).first()
-    # An unpublished copy ranks after all published ones, so it cannot be fed before them.
-    outranked = events.where("published_at IS NOT NULL").select("event_id").distinct()
-    unpublished = events.where("published_at IS NULL").join(outranked, "event_id", "left_anti")
-    first_part = events.where("published_at IS NOT NULL").unionByName(unpublished).where(arrival <= (stop_at or 0))
-
-    feed.append(first_part.select(*job.columns))
+    early = arrival <= (stop_at or 0)
+    # An unpublished copy ranks after the published ones, so it waits for any of them that comes after the stop.
+    published, unpublished = events.where("published_at IS NOT NULL"), events.where("published_at IS NULL")
+    still_to_come = published.where(~early).selectExpr("event_id", "true AS waits").distinct()
+    rows = union_all(published, unpublished.join(still_to_come, "event_id", "left"))
+    before_stop = early & F.col("waits").isNull()
+
+    feed.append(rows.where(before_stop).select(*job.columns))
     job.run(topic, CATCH_UP)
 
     job = new_job()
-    feed.append(events.where((arrival > (stop_at or 0)) | F.col("published_at").isNull()).select(*job.columns))
+    feed.append(rows.where(~before_stop).select(*job.columns))
     job.run(topic, BACKLOG)
     return job

@@ -15,10 +15,11 @@ from pitchwire.sources.store import PartitionedTable
 
 @dataclass(frozen=True)
 class Retention:
-    """How long a store keeps a row after `occurred_at`, or after the midnight before it with `whole_days`."""
+    """A store's layout, and how long it keeps a row after `occurred_at` or, with `whole_days`, its midnight."""
 
     days: int
     partition_by: str
+    sort_by: tuple[str, ...]
     whole_days: bool = False
 
     def expired(self, as_of: datetime) -> Column:
@@ -29,9 +30,9 @@ class Retention:
 
 
 RETENTION = {
-    "ANALYTICS": Retention(365, "occurred_month", whole_days=True),
-    "WARM": Retention(90, "occurred_month"),
-    "LATENCY": Retention(30, "occurred_day"),
+    "ANALYTICS": Retention(365, "occurred_month", ("match_id", "occurred_at", "event_type"), whole_days=True),
+    "WARM": Retention(90, "occurred_month", ("match_id", "occurred_at")),
+    "LATENCY": Retention(30, "occurred_day", ("occurred_at", "event_type")),
 }
 
 

@@ -23,13 +23,14 @@ class WarmStore:
         Events that are already stored, or already refused for the same reason, are not written again, so an
         insert may be repeated at will.
         """
-        outcomes = materialize(judge_inserts(events, fixtures, self.events.read()), "inserts")
+        rows = materialize(warm_rows(events), "warm-rows")
+        outcomes = materialize(judge_inserts(rows, fixtures, self.events.read()), "inserts")
         refusals = outcomes.where("outcome NOT IN ('STORED', 'ALREADY_STORED')")
         known_refusals = self.refused.read()
         if known_refusals is not None:
             refusals = refusals.join(known_refusals, ["event_id", "outcome"], "left_anti")
 
-        rows = warm_rows(events)
+        rows = rows.drop("copies", "fault")
         self.events.append(rows.join(outcomes.where("outcome = 'STORED'"), "event_id", "left_semi"))
         self.refused.append(rows.join(refusals.select("event_id", "outcome", "kept_event_id"), "event_id"))
         return outcomes

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from pitchwire.domain.routing import ODDS_PARTITIONS
 from pitchwire.functions.columns import stable_partition
+from pitchwire.functions.times import iso_text
 from pitchwire.plans.odds import queue_by_market
-from pitchwire.plans.records import replay_records
+from pitchwire.plans.records import replay_events
 from pitchwire.sources.store import LoadTable
+from pitchwire.sources.topics import EventTopic
 
 
 def republish(events: DataFrame, output: str) -> DataFrame:
-    """Write the events as keyed JSON records. Read by name, a partition's files hold each match in order."""
-    topic = LoadTable(events.sparkSession, output, "partition_no", sort_by=["record_key", "key_position"])
-    return topic.append(replay_records(events))
+    """Write the events as JSON records keyed by match, each match in order, and return the records."""
+    keep = ["event_id", "key_position", iso_text("occurred_at").alias("occurred_at_text")]
+    records = EventTopic(events.sparkSession, output).publish(replay_events(events), ["match_id", "key_position"], keep)
+    return records.select("event_id", "record_key", "key_position", "partition_no", "occurred_at_text", "record_value")
 
 
 def publish_market_queues(events: DataFrame, output: str) -> DataFrame:

@@ -12,10 +12,21 @@ from pitchwire.operators.joins import union_all
 from pitchwire.plans.wal import pending_events, read_entries, unacknowledged_lines
 from pitchwire.sources.folders import cached
 from pitchwire.sources.store import LineFiles, LoadTable
-from pitchwire.sources.topics import event_json, keyed_by_match, stamp_published
+from pitchwire.sources.topics import EventTopic, stamp_published
 
 logger = logging.getLogger(__name__)
 
+REPLAY_COLUMNS = (
+    "gateway_id",
+    "event_id",
+    "replay_no",
+    "line_id",
+    "logged_at",
+    "match_id",
+    "event_type",
+    "sequence_number",
+)
+
 
 @dataclass(frozen=True)
 class Recovery:
@@ -37,7 +48,7 @@ def recover(lines: DataFrame, output: str, restart: str) -> Recovery:
     between the two writes finds its events published when repeated, and only acknowledges them.
     """
     spark = lines.sparkSession
-    topic = LoadTable(spark, f"{output}/events", "partition_no", sort_by=["gateway_id", "replay_no"])
+    topic = EventTopic(spark, f"{output}/events")
     acknowledgements = LoadTable(spark, f"{restart}/acknowledgements")
     run = acknowledgements.next_load()
 
@@ -45,7 +56,7 @@ def recover(lines: DataFrame, output: str, restart: str) -> Recovery:
         skipped = entries.where("event_id IS NULL").count()
         owed = pending_events(union_all(entries, acknowledgements.read()))
         stamped = stamp_published(owed, F.col("gateway_id"))
-        replayed = topic.append(stamped.select("*", event_json().alias("record_value"), *keyed_by_match()), run)
+        replayed = topic.publish(stamped, ["gateway_id", "replay_no"], REPLAY_COLUMNS, run)
     acknowledgements.append(replayed.selectExpr("gateway_id", "event_id", "'ACKNOWLEDGED' AS status"), run)
     logger.info("Recovery skipped %d corrupt lines", skipped)
     return Recovery(replayed, skipped)

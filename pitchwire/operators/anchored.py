@@ -47,8 +47,10 @@ def anchored_windows(
     details = ["at", *(name for name in points.columns if name not in (*by, "at"))]
     home = floor_to(F.col("at"), span)
     seen_from = F.when(F.col("at") - home < reach_micros, F.array(home, home - span)).otherwise(F.array(home))
+    # Joins infer that keys are not null. Stated here, it keeps both uses of the blocks alike, sharing one shuffle.
     blocks = (
-        points.select(*by, F.struct(*details).alias("point"), F.explode(seen_from).alias("block"))
+        points.where(" AND ".join(f"{name} IS NOT NULL" for name in by))
+        .select(*by, F.struct(*details).alias("point"), F.explode(seen_from).alias("block"))
         .groupBy(*by, "block")
         .agg(F.sort_array(F.collect_set("point")).alias("points"))
         .where(f"points[0].at < block + {span}")

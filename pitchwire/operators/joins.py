@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pitchwire.functions.times import MICROS_PER_SECOND, floor_to
 
-ROWS_PER_SLICE = 20_000
-# A key outside the heaviest ten thousand holds less than a ten-thousandth of the rows.
+ROWS_PER_TASK = 50_000
+# A key outside the heaviest ten thousand makes less than a ten-thousandth of the work.
 MAX_HOT_KEYS = 10_000
 
 
@@ -33,59 +33,71 @@ def look_up(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str = "e
     return rows.withColumn("_probe", probe).join(table, "_probe", "left").drop("_probe")
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """The heaviest keys with the number of `_slices` each needs. Its size is bounded, so it is broadcast."""
-    heavy = rows.groupBy(*key).count().where(F.col("count") > rows_per_slice)
-    heaviest = heavy.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS)
-    return F.broadcast(heaviest.selectExpr(*key, f"cast(ceil(count / {rows_per_slice}) AS int) AS _slices"))
+def hot_keys(sizes: DataFrame, key: Sequence[str], rows: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The keys whose SQL expression `rows` is too much for one task, with the number of `tasks` they need.
 
-
-def with_salt(rows: DataFrame, hot: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
-    """Add `salt`, which deals the rows of a hot key out to its slices and is 0 for any other key."""
-    salt = F.expr(f"cast(pmod(xxhash64({spread_by}), coalesce(_slices, 1)) AS int)")
-    return rows.join(hot, list(key), "left").withColumn("salt", salt).drop("_slices")
+    There are at most MAX_HOT_KEYS of them, which is why the result is marked for broadcast.
+    """
+    needy = sizes.withColumn("tasks", F.expr(f"ceil({rows} / {rows_per_task})")).where("tasks > 1")
+    return F.broadcast(needy.orderBy(F.desc("tasks"), *key).limit(MAX_HOT_KEYS))
 
 
-def fan_out(
-    audience: DataFrame,
-    items: DataFrame,
-    on: Sequence[str],
-    spread_by: str,
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
+def fan_out(audience: DataFrame, items: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Inner join that hands every item to each member of its audience.
 
-    Such a join is skewed in what it writes long before Spark sees skew in what it reads. Large audiences are
-    therefore cut into slices, and their items are repeated for each slice.
+    Such a join is skewed in what it writes long before Spark sees skew in what it reads. A key with a large
+    result is therefore laid out as a grid of tasks, with its members dealt to the rows and its items to the
+    columns.
     """
-    hot = hot_keys(audience, on, rows_per_slice)
-    every_salt = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
-    repeated = items.join(hot, list(on), "left").withColumn("salt", every_salt).drop("_slices")
-    # An explicit count, because adaptive execution would merge these small partitions before they grow.
-    partitions = int(audience.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = with_salt(audience, hot, on, spread_by).repartition(partitions, *on, "salt")
-    return sliced.join(repeated, [*on, "salt"]).drop("salt")
+    members = audience.groupBy(*on).agg(F.count("*").alias("_members"))
+    sizes = members.join(items.groupBy(*on).agg(F.count("*").alias("_items")), list(on))
+    return _grid_join(audience, items, list(on), sizes, rows_per_task)
 
 
 def range_fan_out(
     audience: DataFrame,
     items: DataFrame,
     on: Sequence[str],
-    spread_by: str,
     zone: Column,
     bounds: Sequence[Column],
     may_match: str,
     matches: str,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """`fan_out` restricted by the range condition `matches`.
 
     A key's items are grouped into zones, each described by the aggregates `bounds`. A member only meets the
     items of zones for which `may_match` holds, so the work follows the size of the result.
     """
+    key = [*on, "_zone"]
     zoned = items.withColumn("_zone", zone)
-    zones = zoned.groupBy(*on, "_zone").agg(*bounds)
-    visits = audience.join(zones, list(on)).where(may_match).select(*audience.columns, "_zone")
-    return fan_out(visits, zoned, [*on, "_zone"], spread_by).where(matches).drop("_zone")
+    zones = zoned.groupBy(*key).agg(F.count("*").alias("_items"), *bounds)
+    visits = audience.join(zones, list(on)).where(may_match)
+    sizes = visits.groupBy(*key, "_items").agg(F.count("*").alias("_members"))
+    joined = _grid_join(visits.select(*audience.columns, "_zone"), zoned, key, sizes, rows_per_task)
+    return joined.where(matches).drop("_zone")
+
+
+def _grid_join(audience: DataFrame, items: DataFrame, on: list[str], sizes: DataFrame, rows_per_task: int) -> DataFrame:
+    # This shape repeats the fewest members and items for the number of tasks.
+    grids = hot_keys(sizes, on, "double(_members) * _items", rows_per_task).selectExpr(
+        *on,
+        "least(ceil(sqrt(tasks / _items * _members)), tasks) AS _rows",
+        "ceil(tasks / _rows) AS _columns",
+    )
+
+    def place(side: DataFrame, dealt_to: str, repeated_for: str) -> DataFrame:
+        return side.join(grids, on, "left").select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), F.expr(f"coalesce({dealt_to}s, 1)")).alias(dealt_to),
+            F.expr(f"explode(sequence(0L, coalesce({repeated_for}s, 1) - 1))").alias(repeated_for),
+        )
+
+    # Left to itself, adaptive execution would merge or broadcast these small inputs before they grow.
+    cell = [*on, "_row", "_column"]
+    partitions = int(audience.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed_items = place(items, "_column", "_row").repartition(partitions, *cell).hint("merge")
+    return placed_items.join(place(audience, "_row", "_column"), cell).drop("_row", "_column")
 
 
 def with_first_within(

@@ -74,7 +74,9 @@ def running_xg(facts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
 def analytics_feed(windows: DataFrame, shots: DataFrame) -> DataFrame:
     """Rows of `window_statistics` and `running_xg` as the records of one feed."""
     measures = (name for name in windows.columns if name not in WINDOW_KEY)
-    xg = shots.selectExpr("'XG' AS record_type", "match_id", "occurred_at AS record_at", "event_id", "home_xg", "away_xg")
+    xg = shots.selectExpr(
+        "'XG' AS record_type", "match_id", "occurred_at AS record_at", "event_id", "home_xg", "away_xg"
+    )
     return windows.selectExpr(*WINDOW_KEY, "'' AS event_id", *measures).unionByName(xg, allowMissingColumns=True)
 
 

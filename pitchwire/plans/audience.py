@@ -67,30 +67,44 @@ def route_notifications(
     `already_sent` has the number `sent` per match and user by earlier loads.
     """
     # A scope's later events reach nobody, because whoever is in the scope has had `limit` before them. Cutting
-    # them here is exact, and bounds the fan-out and each user's window however many events a match has.
-    arrival = Window.orderBy("sent_at", "event_id")
-    place_in_scope = F.row_number().over(arrival.partitionBy("match_id", "player_id", "level"))
-    offers = _by_level(_by_scope(events)).withColumn("place", place_in_scope).where(F.col("place") <= limit)
-
-    candidates = (
-        _meet_users(offers.drop("place"), fixtures, users, "level")
-        .repartition("match_id", "user_id")
-        .groupBy("match_id", "user_id", "language", "sent_at", "event_id", "event_type")
-        .agg(_segment_mask())
-        .withColumn("nth", F.row_number().over(arrival.partitionBy("match_id", "user_id")))
+    # them here is exact, and bounds the fan-out and each user's list however many events a match has.
+    scope = ["match_id", "player_id", "level"]
+    place = F.row_number().over(Window.partitionBy(*scope).orderBy("sent_at", "event_id"))
+    offers = (
+        _by_level(_by_scope(events))
+        .withColumn("place", place)
+        .where(F.col("place") <= limit)
+        .groupBy(*scope)
+        .agg(F.expr("sort_array(collect_list((sent_at, event_id, event_type)))").alias("events"))
     )
-    if already_sent is not None:
-        continued = candidates.join(already_sent, ["match_id", "user_id"], "left")
-        candidates = continued.withColumn("nth", F.col("nth") + or_else("sent", 0))
-    return candidates.where(F.col("nth") <= limit).select(
-        "event_id",
-        "user_id",
-        "match_id",
-        "event_type",
-        mapped("event_type", PUSH_PRIORITY).alias("priority"),
-        _segment_names().alias("segments"),
-        "language",
-        "nth",
+    offer = F.struct(mapped("segment", _SEGMENT_BITS).alias("bit"), "events")
+    offered = _meet_users(offers, fixtures, users, "level").groupBy("match_id", "user_id")
+    inboxes = offered.agg(F.max("language").alias("language"), F.collect_list(offer).alias("offers"))
+    if already_sent is None:
+        inboxes = inboxes.withColumn("sent", F.lit(0))
+    else:
+        inboxes = inboxes.join(already_sent, ["match_id", "user_id"], "left").fillna({"sent": 0})
+
+    # Most users are reached in one way only, which leaves nothing to merge.
+    merged = "if(size(offers) = 1, offers[0].events, sort_array(array_distinct(flatten(offers.events))))"
+    masks = """if(size(offers) = 1, array_repeat(offers[0].bit, size(due)), transform(due, event ->
+        aggregate(offers, 0, (mask, offer) -> mask | if(array_contains(offer.events, event), offer.bit, 0))))"""
+    return (
+        inboxes.withColumn("due", F.expr(f"slice({merged}, 1, greatest({limit} - sent, 0))"))
+        .withColumn("masks", F.expr(masks))
+        .select("*", F.posexplode_outer("due").alias("place", "event"))
+        .where("event IS NOT NULL")
+        .withColumns({"mask": F.expr("masks[place]"), "event_type": F.col("event.event_type")})
+        .select(
+            "event.event_id",
+            "user_id",
+            "match_id",
+            "event_type",
+            mapped("event_type", PUSH_PRIORITY).alias("priority"),
+            _segment_names().alias("segments"),
+            "language",
+            F.expr("sent + place + 1").alias("nth"),
+        )
     )
 
 
@@ -226,7 +240,7 @@ def _meet_users(offers: DataFrame, fixtures: DataFrame, users: DataFrame, *also_
     """Each row about a scope once for every user and segment through which the scope reaches them."""
     subjects = f"inline(if(player_id IS NULL, {_MATCH_SUBJECTS}, {_PLAYER_SUBJECTS}))"
     addressed = offers.join(fixtures, "match_id", "left").selectExpr(*offers.columns, subjects)
-    return fan_out(interests(users), addressed, ["segment", "subject", *also_on], "user_id")
+    return fan_out(interests(users), addressed, ["segment", "subject", *also_on])
 
 
 def _segment_mask() -> Column:

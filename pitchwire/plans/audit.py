@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.functions.columns import mapped
+from pitchwire.functions.events import sent_at
 from pitchwire.operators.copies import event_facts
+from pitchwire.operators.gauges import gauge_levels, gauge_windows
 
 STAGES = ("INGESTED", "ENRICHED", "NOTIFIED", "STORED")
 # The time that an event may spend in a stage.
 STAGE_BUDGET_MS = {"INGESTED": 50, "ENRICHED": 150, "NOTIFIED": 100}
+# The stages that consume the topic, and the number of waiting events from which one of them is too far behind.
+CONSUMER_STAGES = ("ENRICHED", "NOTIFIED", "STORED")
+ALERT_FROM_LAG = 100
 
 
 def stage_statuses(events: DataFrame, log: DataFrame) -> DataFrame:
@@ -70,3 +75,18 @@ def budget_breaches(log: DataFrame) -> DataFrame:
             F.max("spent_ms").alias("worst_ms"),
         )
     )
+
+
+def lag_by_consumer(events: DataFrame, log: DataFrame) -> DataFrame:
+    """Per consuming stage and five minutes: the events that were sent but that the stage had not yet logged.
+
+    Only events that the stage logs at some time count, because the log covers a part of the matches.
+    """
+    reached = log.where(F.col("stage").isin(*CONSUMER_STAGES)).groupBy("event_id", "stage")
+    waits = reached.agg(F.min("created_at").alias("reached_at")).join(event_facts(events, sent_at()), "event_id")
+    changes = waits.where("reached_at > sent_at").selectExpr(
+        "stage", "stack(2, sent_at, 1, reached_at, -1) AS (at, change)"
+    )
+    return gauge_windows(gauge_levels(changes, ["stage"], "at"), ["stage"], "at").selectExpr(
+        "stage", "window_start", "peak AS peak_lag", "final AS final_lag", f"peak >= {ALERT_FROM_LAG} AS alert"
+    )

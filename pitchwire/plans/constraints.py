@@ -15,7 +15,7 @@ from pitchwire.operators.joins import look_up, union_all
 
 
 def warm_rows(events: DataFrame) -> DataFrame:
-    """Each event in the columns of the warm event table."""
+    """Each event in the columns of the warm event table, with its `copies` and any `fault` of its own."""
     return event_facts(
         events,
         "event_type",
@@ -31,23 +31,18 @@ def warm_rows(events: DataFrame) -> DataFrame:
         F.col("source.confidence").alias("source_confidence"),
         non_empty("metadata.idempotency_key").alias("idempotency_key"),
         month_number("occurred_at").alias("occurred_month"),
+        F.when(F.col("sequence_number").isNull(), "NO_SEQUENCE").when(~is_json("data"), "BAD_DATA").alias("fault"),
+        count_as="copies",
     )
 
 
-def judge_inserts(events: DataFrame, fixtures: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The `outcome` of inserting each event into a warm table that holds the rows `stored`.
+def judge_inserts(rows: DataFrame, fixtures: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The `outcome` of inserting each of the `warm_rows` into a table that holds the rows `stored`.
 
     It is the first that applies of ALREADY_STORED, NO_MATCH, NO_SEQUENCE, BAD_DATA, DUPLICATE_KEY and STORED.
     An idempotency key stays with its stored event, or else goes to the first sound event received.
     """
-    facts = event_facts(
-        events,
-        "match_id",
-        "received_at",
-        non_empty("metadata.idempotency_key").alias("idempotency_key"),
-        F.when(F.col("sequence_number").isNull(), "NO_SEQUENCE").when(~is_json("data"), "BAD_DATA").alias("fault"),
-        count_as="copies",
-    ).join(fixtures.selectExpr("match_id", "true AS has_fixture"), "match_id", "left")
+    facts = rows.join(fixtures.selectExpr("match_id", "true AS has_fixture"), "match_id", "left")
     facts = facts.withColumn("fault", F.expr("if(has_fixture IS NULL, 'NO_MATCH', fault)"))
     if stored is not None:
         facts = facts.join(stored.selectExpr("event_id", "'ALREADY_STORED' AS known"), "event_id", "left")

@@ -6,25 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.domain.events import DEFAULT_TTL_SECONDS
+from pitchwire.domain.schemas import ENVELOPE, record
 from pitchwire.domain.signals import DEDUP_TTL_SECONDS
-from pitchwire.functions.columns import mapped, non_empty
+from pitchwire.functions.columns import mapped, non_empty, or_else
 from pitchwire.functions.identifiers import idempotency_key
-from pitchwire.functions.json_fields import fragment, text, with_json_fields
+from pitchwire.functions.json_fields import object_text, text, with_json_fields
 from pitchwire.functions.validation import with_violations
 from pitchwire.operators.anchored import first_reports
 from pitchwire.operators.running import Order, count, running
 from pitchwire.plans.signals import fuse
-from pitchwire.sources.topics import ENVELOPE_COLUMNS, event_json
+from pitchwire.sources.topics import ENVELOPE_COLUMNS
 
 COUNTER_OF_OUTCOME = {"PUBLISHED": "produced", "DUPLICATE": "deduplicated", "INVALID": "validation_failed"}
 
+# The part of the envelope that depends on what sources send. The gateway sets the rest itself, and correctly.
+_REPORTED_FIELDS = record(**{name: ENVELOPE.fields[name] for name in ("event_id", "event_type", "source")})
+
 
 def canonical_events(grouped_signals: DataFrame) -> DataFrame:
     """Fuse grouped signals into envelopes that are not yet numbered or published."""
-    fused = fuse(grouped_signals, "gateway_id", "payload")
-    events = with_json_fields(fused, "payload", data=fragment("data"), causation_id=text("causation_id"))
-    events = events.withColumn("data", F.expr("if(startswith(data, '{'), data, '{}')"))
-    events = with_json_fields(events, "data", scorer=text("scorer.player_id"), player=text("player.player_id"))
+    events = with_json_fields(
+        fuse(grouped_signals, "gateway_id", "payload"),
+        "payload",
+        data=object_text("data"),
+        causation_id=text("causation_id"),
+        scorer=text("data.scorer.player_id"),
+        player=text("data.player.player_id"),
+    )
     content = [*map(F.col, ("match_id", "event_type", "match_minute")), F.coalesce(non_empty("scorer"), "player")]
     envelope = {
         "event_version": F.lit(1),
@@ -35,6 +43,7 @@ def canonical_events(grouped_signals: DataFrame) -> DataFrame:
             """struct(source_system AS system, operator_id, confidence,
                       cast(NULL AS string) AS stadium_gateway_id, sources AS corroborating_sources)"""
         ),
+        "data": or_else("data", "{}"),
         "metadata": F.struct(
             idempotency_key(*content).alias("idempotency_key"),
             "correlation_id",
@@ -66,7 +75,9 @@ def decide_outcomes(events: DataFrame, firsts: DataFrame) -> DataFrame:
     """
     outcome = """CASE WHEN first_report IS NULL THEN 'DUPLICATE'
                       WHEN size(violations) = 0 THEN 'PUBLISHED' ELSE 'INVALID' END"""
-    checked = with_violations(events, event_json()).join(firsts, "first_signal_id", "left")
+    envelope = "to_json(struct(event_id, event_type, struct(source.system, source.confidence) AS source))"
+    reported = F.concat(F.lit('{"data":'), "data", F.lit(","), F.expr(f"substr({envelope}, 2)"))
+    checked = with_violations(events, reported, _REPORTED_FIELDS).join(firsts, "first_signal_id", "left")
     return checked.withColumn("outcome", F.expr(outcome)).drop("first_report")
 
 

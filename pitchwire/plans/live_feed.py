@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchwire.functions.events import sent_at
 from pitchwire.functions.times import HOUR, MICROS_PER_SECOND, floor_to, iso_text, window_start
 from pitchwire.operators.copies import event_facts
+from pitchwire.operators.gauges import gauge_levels, gauge_windows, with_switch_change
 from pitchwire.operators.joins import range_fan_out
 from pitchwire.operators.running import Order, count, latest, running, total
 from pitchwire.sources.topics import event_json
@@ -59,7 +60,6 @@ def deliveries(events: DataFrame, subscribed: DataFrame) -> DataFrame:
         subscribed,
         facts,
         on=["match_id"],
-        spread_by="client_id",
         zone=window_start("sent_at", HOUR // 4),
         bounds=[F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent")],
         may_match=open_between.format("last_sent", "first_sent"),
@@ -75,7 +75,6 @@ def missed_events(actions: DataFrame, events: DataFrame) -> DataFrame:
         reconnects.select("action_id", "client_id", "match_id", "last_sequence", "acted_at"),
         facts,
         on=["match_id"],
-        spread_by="action_id",
         zone=F.struct(window_start("sent_at", HOUR), floor_to(F.col("sequence_number"), 1_024)),
         bounds=[F.min("sent_at").alias("first_sent"), F.max("sequence_number").alias("highest")],
         may_match="highest > last_sequence AND first_sent < acted_at",
@@ -101,3 +100,12 @@ def peak_subscribers(subscribed: DataFrame) -> DataFrame:
             F.sum("change").alias("still_open"),
         )
     )
+
+
+def connected_clients(actions: DataFrame) -> DataFrame:
+    """Per five minutes in which it changes: the most clients connected at once, and the number at the end."""
+    switches = actions.where("action IN ('connect', 'disconnect')")
+    order = Order.by_time("acted_at", "action_id", chunk_seconds=HOUR)
+    changes = with_switch_change(switches, ["client_id"], order, F.col("action") == "connect")
+    windows = gauge_windows(gauge_levels(changes, [], "acted_at"), [], "acted_at")
+    return windows.selectExpr("window_start", "peak AS peak_clients", "final AS final_clients")

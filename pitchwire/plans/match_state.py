@@ -9,8 +9,9 @@ from pitchwire.domain.events import CARD_TYPES, FIRST_PERIOD, PERIOD_AFTER, SIDE
 from pitchwire.functions.columns import mapped
 from pitchwire.functions.events import in_play_after, is_side, is_type, score_change, sent_at
 from pitchwire.functions.json_fields import integer, text
-from pitchwire.functions.times import DAY, plus_seconds
+from pitchwire.functions.times import plus_seconds
 from pitchwire.operators.copies import event_facts
+from pitchwire.operators.gauges import gauge_levels, with_switch_change
 from pitchwire.operators.joins import look_up, union_all
 from pitchwire.operators.running import (
     Measure,
@@ -215,17 +216,9 @@ def missing_sequence_ranges(events: DataFrame) -> DataFrame:
 
 def matches_in_play(events: DataFrame) -> DataFrame:
     """The number of matches in play after each moment at which it changes."""
-    facts = event_facts(
-        events, "match_id", "occurred_at", in_play_after().cast("int").alias("live"), where=is_type(*STATUS_AFTER)
-    )
-    transitions = running(facts, MATCH, pitch_order(), was_live=latest(F.col("live")).before())
-    changes = (
-        transitions.groupBy(F.col("occurred_at").alias("changed_at"))
-        .agg(F.expr("sum(live - coalesce(was_live, 0))").alias("change"))
-        .where("change != 0")
-    )
-    order = Order.by_time("changed_at", chunk_seconds=DAY)
-    return running(changes, [], order, live_matches=total(F.col("change"))).drop("change")
+    facts = event_facts(events, "match_id", "event_type", "occurred_at", where=is_type(*STATUS_AFTER))
+    changes = with_switch_change(facts, MATCH, pitch_order(), in_play_after())
+    return gauge_levels(changes, [], "occurred_at").selectExpr("occurred_at AS changed_at", "level AS live_matches")
 
 
 def feed_facts(events: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ def estimate_outcomes(events: DataFrame, fixtures: DataFrame, test_from: date =
         F.lit(0), F.lit(0), F.lit(1.0), F.explode(F.lit(list(OUTCOMES))), F.lit(1)
     )
     outcome = mapped("label", {name: position for position, name in enumerate(OUTCOMES)})
-    with cached(seen.union(prior).select(features.alias("features"), outcome.alias("outcome"), "count")) as training:
+    examples = seen.union(prior).select(features.alias("features"), outcome.alias("outcome"), "count")
+    with cached(examples.repartition(1)) as training:
         regression = LogisticRegression(
             family="multinomial", labelCol="outcome", weightCol="count", regParam=0.02, tol=1e-4
         )

@@ -34,9 +34,8 @@ def field_census(events: DataFrame) -> DataFrame:
     """Per event type and version: the top-level payload fields seen, with their JSON types and frequency."""
     version = ["event_type", "event_version"]
     payloads = with_json_value(event_facts(events, *version, "occurred_at", "data"), "data", "payload")
-    json_type = """CASE left(to_json(member.value), 1)
-                        WHEN '"' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
-                        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+    json_types = "map('STRI', 'string', 'OBJE', 'object', 'ARRA', 'array', 'VOID', 'null', 'BOOL', 'boolean')"
+    json_type = f"coalesce(try_element_at({json_types}, left(schema_of_variant(member.value), 4)), 'number')"
     members = "map_entries(cast(payload AS map<string, variant>))"
     # Each event adds one member without a name, whose count is the number of events of its version.
     seen = payloads.where("try_variant_get(payload, '$', 'struct<>') IS NOT NULL").selectExpr(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchwire.domain.events import DEFAULT_TTL_SECONDS, SIDES
@@ -16,7 +16,7 @@ from pitchwire.functions.json_fields import integer, text
 from pitchwire.functions.strings import fill_template
 from pitchwire.functions.times import millis_between, plus_seconds
 from pitchwire.operators.copies import event_facts
-from pitchwire.operators.joins import hot_keys, look_up, with_salt
+from pitchwire.operators.joins import ROWS_PER_TASK, hot_keys, look_up
 from pitchwire.operators.running import Order, count, running
 
 MAX_ATTEMPTS = 3
@@ -132,22 +132,34 @@ def push_requests(notifications: DataFrame, texts: DataFrame, registrations: Dat
     )
 
 
-def batch_tokens(notifications: DataFrame, registrations: DataFrame, size: int = TOKENS_PER_REQUEST) -> DataFrame:
+def batch_tokens(
+    notifications: DataFrame,
+    registrations: DataFrame,
+    size: int = TOKENS_PER_REQUEST,
+    users_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
     """The notified users' tokens per event, platform and language in batches; only the last is short of `size`.
 
-    The tokens of an event with a large audience are numbered in parallel slices. `notifications` is read
-    several times, so it should be a stored table.
+    The tokens of an event with a large audience are numbered in parallel slices, those of the others in a
+    single pass. `notifications` is read several times, so it should be a stored table.
     """
     request = ["event_id", "platform", "template_language"]
-    sliced = with_salt(notifications, hot_keys(notifications, ["event_id"]), ["event_id"], "user_id")
-    addressed = sliced.join(served_tokens(registrations), "user_id").select(
-        "event_id", "platform", template_language().alias("template_language"), "salt", "token"
-    )
-    return (
-        running(addressed, request, Order(("salt", "token"), (F.col("salt"),)), position=count())
-        .groupBy(*request, F.expr(f"(position - 1) DIV {size} + 1").alias("batch_no"))
-        .agg(F.count("*").cast("int").alias("token_count"), F.sort_array(F.collect_list("token")).alias("tokens"))
+    hot = hot_keys(notifications.groupBy("event_id").count(), ["event_id"], "count", users_per_task)
+    addressed = (
+        notifications.join(hot, "event_id", "left")
+        .join(served_tokens(registrations), "user_id")
+        .select("event_id", "platform", template_language().alias("template_language"), "token", "tasks")
     )
+    in_one_pass = F.row_number().over(Window.partitionBy(*request).orderBy("token"))
+    small = addressed.where("tasks IS NULL").withColumn("position", in_one_pass)
+    sliced = addressed.where("tasks IS NOT NULL").withColumn("slice", F.expr("pmod(xxhash64(token), tasks)"))
+    large = running(sliced, request, Order(("slice", "token"), (F.col("slice"),)), position=count())
+
+    def pack(numbered: DataFrame) -> DataFrame:
+        batches = numbered.groupBy(*request, F.expr(f"(position - 1) DIV {size} + 1").alias("batch_no"))
+        return batches.agg(F.count("*").cast("int").alias("token_count"), F.collect_list("token").alias("tokens"))
+
+    return pack(small).union(pack(large)).withColumn("tokens", F.sort_array("tokens"))
 
 
 def judge_tokens(registrations: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 
 from pitchwire.domain import avro_schemas
 from pitchwire.functions.json_fields import evaluated_once, fragment, integer, number, text, with_json_fields
-from pitchwire.functions.times import iso_text, millis_between, month_number, parse_iso
+from pitchwire.functions.times import millis_between, month_number, parse_iso
 from pitchwire.functions.validation import with_violations
 from pitchwire.operators.copies import event_facts
 from pitchwire.operators.running import Order, count, running
 from pitchwire.sources.avro import from_avro
-from pitchwire.sources.topics import (
-    ENVELOPE_COLUMNS,
-    EVENT_TIMES,
-    event_json,
-    is_avro,
-    keyed_by_match,
-    record_text,
-)
+from pitchwire.sources.topics import ENVELOPE_COLUMNS, EVENT_TIMES, is_avro, record_text
 
 # A record enters the analytics store if these of its fields are readable.
 IS_LOADABLE = " AND ".join(
@@ -57,6 +50,47 @@ def list_violations(records: DataFrame) -> DataFrame:
     return violations.select("record_id", "path", "rule", "event_type", "message")
 
 
+def summarise_dead_letters(records: DataFrame) -> DataFrame:
+    """Per event type, field and rule: how many records broke it, from when to when, and one to look at.
+
+    A record that is no JSON object counts under the path `$` and the rule `parse`.
+    """
+    unparsable = "array(('$' AS path, 'parse' AS rule, '' AS message))"
+    checked = with_violations(records.where(~is_avro()), record_text())
+    return (
+        checked.selectExpr("record_id", "appended_at", "event_type", f"inline(coalesce(violations, {unparsable}))")
+        .groupBy("event_type", "path", "rule")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("appended_at").alias("first_seen"),
+            F.max("appended_at").alias("last_seen"),
+            F.min("record_id").alias("example_record_id"),
+        )
+    )
+
+
+def measure_partitions(records: DataFrame) -> DataFrame:
+    """Per topic partition: its size, its heaviest key, and the keys that also occur in another partition.
+
+    Order is only kept within a partition, so a split key is a match whose events can overtake each other.
+    """
+    keys = records.groupBy("partition_no", "record_key").agg(
+        F.count("*").alias("records"), F.expr("sum(coalesce(length(record_value), 0))").alias("bytes")
+    )
+    return (
+        keys.withColumn("partitions", F.expr("count(record_key) OVER (PARTITION BY record_key)"))
+        .groupBy("partition_no")
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("bytes").alias("bytes"),
+            F.count("record_key").alias("keys"),
+            F.expr("count_if(partitions > 1)").alias("split_keys"),
+            F.expr("min_by(record_key, (-records, record_key))").alias("heaviest_key"),
+            F.expr("max(records) / sum(records)").alias("heaviest_key_share"),
+        )
+    )
+
+
 def analytics_rows(records: DataFrame) -> DataFrame:
     """Every record in the columns of the analytics event table; IS_LOADABLE picks those that belong there."""
     fields = {
@@ -128,16 +162,8 @@ def _avro_events(records: DataFrame) -> DataFrame:
     return records.where(is_avro()).select("record_id", event.alias("event"))
 
 
-def replay_records(events: DataFrame) -> DataFrame:
-    """Each event as a freshly stamped JSON record, keyed by match and numbered in the order it was received."""
+def replay_events(events: DataFrame) -> DataFrame:
+    """Each event with a fresh publish time and its `key_position` in the order its match's events were received."""
     facts = event_facts(events, *(name for name in ENVELOPE_COLUMNS if name not in ("event_id", "published_at")))
     numbered = running(facts, ["match_id"], Order.by_time("received_at", "event_id"), key_position=count())
-    record_key, partition_no = keyed_by_match()
-    return numbered.withColumn("published_at", F.current_timestamp()).select(
-        "event_id",
-        record_key,
-        "key_position",
-        partition_no,
-        iso_text("occurred_at").alias("occurred_at_text"),
-        event_json().alias("record_value"),
-    )
+    return numbered.withColumn("published_at", F.current_timestamp())

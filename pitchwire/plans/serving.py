@@ -196,7 +196,7 @@ def local_kickoffs(users: DataFrame, fixtures: DataFrame) -> DataFrame:
     coming = fixtures.where("status IS NULL OR status = 'SCHEDULED'").selectExpr(
         "match_id", "scheduled_at", "explode(array(home_team_id, away_team_id)) AS team_id"
     )
-    followed = fan_out(followers, coming, ["team_id"], "user_id").drop("team_id").distinct()
+    followed = fan_out(followers, coming, ["team_id"]).drop("team_id").distinct()
     return followed.withColumn("clock", wall_clock("scheduled_at", "zone")).selectExpr(
         "user_id",
         "match_id",

@@ -24,3 +24,8 @@ def reconnect_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def socket_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's peak of simultaneous subscribers, for sizing the feed servers."""
     return live_feed.peak_subscribers(live_feed.subscriptions(Tables(spark, data_dir)["socket_actions"]))
+
+
+def active_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clients are connected to the live feed over time."""
+    return live_feed.connected_clients(Tables(spark, data_dir)["socket_actions"])

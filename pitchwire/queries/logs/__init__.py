@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchwire.maintenance.wal import compact, recover
+from pitchwire.maintenance.wal import REPLAY_COLUMNS, compact, recover
 from pitchwire.plans import audit, wal
 from pitchwire.sources.folders import scratch_path
 from pitchwire.sources.tables import Tables
@@ -14,9 +14,7 @@ def wal_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a recovery publishes because the broker never acknowledged them."""
     folder = scratch_path(spark, "recovery")
     recovery = recover(Tables(spark, data_dir)["wal_lines"], f"{folder}/output", f"{folder}/restart")
-    return recovery.replayed.select(
-        "gateway_id", "event_id", "replay_no", "line_id", "logged_at", "match_id", "event_type", "sequence_number"
-    )
+    return recovery.replayed.select(*REPLAY_COLUMNS)
 
 
 def wal_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +47,9 @@ def stage_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_budget_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each stage overran its latency budget on each day."""
     return audit.budget_breaches(Tables(spark, data_dir)["event_processing_log"])
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events each consumer of the topic is behind, with an alert from a hundred."""
+    tables = Tables(spark, data_dir)
+    return audit.lag_by_consumer(tables["match_events"], tables["event_processing_log"])

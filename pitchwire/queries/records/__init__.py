@@ -40,3 +40,13 @@ def avro_goal_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events written back to a topic as JSON records, in order within each match."""
     return republish(Tables(spark, data_dir)["match_events"], scratch_path(spark, "replay"))
+
+
+def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What fills the dead-letter queue, by cause, so that the largest can be fixed first."""
+    return records.summarise_dead_letters(Tables(spark, data_dir)["topic_records"])
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the topic's partitions are filled, and whether every match stays in one."""
+    return records.measure_partitions(Tables(spark, data_dir)["topic_records"])

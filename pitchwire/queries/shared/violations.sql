@@ -13,7 +13,7 @@ WITH checked_docs AS (
            found IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number, try_cast(value AS DOUBLE) AS number
     FROM checked_docs
     JOIN schema_rules ON schema_rules.event_type IS NULL OR schema_rules.event_type = checked_docs.event_type
-    WHERE checked_docs.event_type != '' AND json_type(doc, regexp_replace(path, '\.\w+$', '')) = 'OBJECT'
+    WHERE (doc ->> '$.event_type') != '' AND json_type(doc, regexp_replace(path, '\.\w+$', '')) = 'OBJECT'
 )
 SELECT origin, id, path,
        CASE WHEN found IS NULL THEN if(required, 'required', NULL)
@@ -28,4 +28,4 @@ SELECT origin, id, path,
 FROM fields
 WHERE rule IS NOT NULL
 UNION ALL
-SELECT origin, id, '$.event_type', 'required' FROM checked_docs WHERE coalesce(event_type, '') = ''
+SELECT origin, id, '$.event_type', 'required' FROM checked_docs WHERE coalesce(doc ->> '$.event_type', '') = ''

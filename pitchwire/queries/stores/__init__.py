@@ -64,7 +64,7 @@ def retention_sweep(spark: SparkSession, data_dir: str, as_of: datetime = SWEEP_
     reports = []
     with cached(facts.withColumns(partitions)) as rows:
         for name, retention in RETENTION.items():
-            store = PartitionedTable(spark, f"{folder}/{name}", retention.partition_by, sort_by=["occurred_at"])
+            store = PartitionedTable(spark, f"{folder}/{name}", retention.partition_by, retention.sort_by)
             store.append(rows)
             reports.append(sweep(store, retention, as_of).select(F.lit(name).alias("store"), "*"))
     return union_all(*reports)

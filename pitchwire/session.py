@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-RUNTIME_SETTINGS = {
+# Results depend on these.
+REQUIRED_SETTINGS = {
     # Dates, partitions and timestamp texts are UTC everywhere.
     "spark.sql.session.timeZone": "UTC",
     # A JSON object that repeats a name is readable; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Only speed depends on these, so a value that the session already has is kept.
+PREFERRED_SETTINGS = {
     # Lookups leave hot join keys to adaptive execution, which must split them even at the price of a shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Events compress so well that a shuffle partition of the default minimum, 1 MB, is seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default INT96, this type has the statistics that time filters need to skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -27,9 +32,11 @@ STARTUP_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library's results depend on to an existing session."""
-    for name, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Apply the library's settings to an existing session."""
+    conf = spark.conf
+    for name, value in (PREFERRED_SETTINGS | REQUIRED_SETTINGS).items():
+        if name in REQUIRED_SETTINGS or conf.get(name, None) is None:
+            conf.set(name, value)
     return spark
 
 

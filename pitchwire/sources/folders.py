@@ -31,6 +31,13 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern)) or ()
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in matches]
 
+    def size_if_few_files(self, most_files: int) -> int | None:
+        """The bytes in this file or directory, or None if it has subdirectories or more files than given."""
+        entries = self._files.listStatus(self._at("")) if self.exists() else ()
+        if len(entries) > most_files or not all(status.isFile() for status in entries):
+            return None
+        return sum(status.getLen() for status in entries)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

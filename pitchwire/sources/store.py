@@ -110,8 +110,8 @@ class LineFiles(LoadTable):
         lines.write.partitionBy(*self._partitions()).text(path)
 
     def _scan(self, loads: Sequence[int], schema: StructType | None = None) -> DataFrame:
-        columns = ", ".join(f"{name} string" for name in ("line", *self._partitions()))
-        reader = self.spark.read.schema(f"{columns}, load long").option("basePath", self.folder.path)
+        columns = ", ".join(f"{name} string" for name in ("line", *self._partitions(), "load"))
+        reader = self.spark.read.schema(columns).option("basePath", self.folder.path)
         return reader.text([self._path_of(load) for load in loads])
 
 

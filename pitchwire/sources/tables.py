@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchwire.session import configure
+from pitchwire.sources.folders import Folder
 
 SCHEMAS = {
     "match_events": """
@@ -52,6 +53,27 @@ SCHEMAS = {
         acted_at timestamp, language string, user_agent string""",
 }
 
+# Per JSON column, the file size from which parsing it takes longer than shuffling it. Event payloads are short,
+# and most queries parse only a part of them.
+_WORTH_SPREADING_BYTES = {"data": 8 * 2**20, "payload": 2**18, "record_value": 2**18, "line": 2**18}
+_ROW_GROUP_BYTES = 128 * 2**20
+
+
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows with JSON out to all cores if their files are too few and too small to keep these busy."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    for column in _WORTH_SPREADING_BYTES.keys() & rows.columns:
+        size = Folder(spark, path).size_if_few_files(cores)
+        if size is not None and _WORTH_SPREADING_BYTES[column] <= size < cores * _ROW_GROUP_BYTES // 4:
+            return rows.repartition(cores)
+    return rows
+
+
+def read_files(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Read a Parquet file or folder with rows of `table`."""
+    return spread_for_parsing(spark.read.schema(SCHEMAS[table]).parquet(path), path)
+
 
 def stream_files(
     spark: SparkSession, table: str, path: str, files_per_load: int | None = None, file_format: str = "parquet"
@@ -77,7 +99,4 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it is now. Streaming jobs ask again for every load, and so see changed rows."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-
-    def stream(self, name: str, files_per_load: int | None = None) -> DataFrame:
-        return stream_files(self.spark, name, self.path(name), files_per_load)
+        return read_files(self.spark, name, self.path(name))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from pitchwire.functions.columns import stable_partition
 from pitchwire.functions.json_fields import fragment, integer, is_json, number, text, with_json_fields
 from pitchwire.functions.times import iso_text, parse_iso
 from pitchwire.session import configure
+from pitchwire.sources.store import LoadTable
 
 EVENT_TIMES = ("occurred_at", "received_at", "published_at")
 ENVELOPE_COLUMNS = (
@@ -43,13 +46,26 @@ def event_json() -> Column:
     """
     members = (iso_text(name).alias(name) if name in EVENT_TIMES else name for name in ENVELOPE_COLUMNS)
     envelope = F.to_json(F.struct(*members).dropFields("data"), {"ignoreNullFields": "false"})
-    opening = F.when(is_json("data"), F.expr(r"""concat('{"data":', translate(data, '\r\n', '  '), ',')"""))
-    return F.concat(opening.otherwise("{"), F.substr(envelope, F.lit(2)))
-
-
-def keyed_by_match() -> list[Column]:
-    """The key and partition that keep a match's records together and in order."""
-    return [F.col("match_id").alias("record_key"), stable_partition(EVENT_PARTITIONS, "match_id").alias("partition_no")]
+    with_data = F.expr(r"""concat('{"data":', replace(replace(data, '\n'), '\r'), ',')""")
+    return F.concat(F.when(is_json("data"), with_data).otherwise("{"), F.substr(envelope, F.lit(2)))
+
+
+class EventTopic(LoadTable):
+    """A stored topic of events keyed by match. Read by name, a partition's files hold its records in order."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, partition_by="partition_no")
+
+    def publish(
+        self, events: DataFrame, order: Sequence[str], keep: Sequence[str | Column], load: int | None = None
+    ) -> DataFrame:
+        """Append envelopes as `record_key` and JSON `record_value`, beside the columns `keep`."""
+        placed = events.withColumn("partition_no", stable_partition(EVENT_PARTITIONS, "match_id"))
+        # The sort samples its input, so the JSON is written after it rather than twice.
+        records = placed.orderBy("partition_no", *order).select(
+            *keep, F.col("match_id").alias("record_key"), event_json().alias("record_value"), "partition_no"
+        )
+        return self.append(records, load)
 
 
 def stamp_published(events: DataFrame, gateway_id: Column) -> DataFrame:

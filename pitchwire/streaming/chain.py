@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchwire.sources.tables import Tables
 from pitchwire.sources.topics import ENVELOPE_COLUMNS
 from pitchwire.streaming.analytics import AnalyticsJob
 from pitchwire.streaming.job import Job, Load
@@ -26,11 +27,15 @@ class SignalToPushJob(Job):
     reads = "raw_signals"
     holds_back = True
 
+    def __init__(self, spark: SparkSession, output: str, restart: str, tables: Tables, **gateway_settings):
+        self.gateway_settings = gateway_settings
+        super().__init__(spark, output, restart, tables)
+
     def open_tables(self) -> None:
-        def stage(kind: type[Job], name: str):
-            return kind(self.spark, f"{self.output}/{name}", f"{self.restart}/{name}", self.tables)
+        def stage(kind: type[Job], name: str, **settings):
+            return kind(self.spark, f"{self.output}/{name}", f"{self.restart}/{name}", self.tables, **settings)
 
-        self.gateway = stage(EdgeGatewayJob, "gateway")
+        self.gateway = stage(EdgeGatewayJob, "gateway", **self.gateway_settings)
         self.enrichment = stage(EnrichmentJob, "enrichment")
         self.odds = stage(OddsTriggerJob, "odds")
         self.router = stage(NotificationRouterJob, "router")

@@ -27,8 +27,8 @@ class FirstArrivalJob(Job):
         seen = LoadTable(self.spark, f"{self.restart}/seen")
         earlier = seen.read(before=load.number, only=load.rows.select("event_id"))
         if earlier is not None:
-            load = replace(load, rows=load.rows.join(earlier, "event_id", "left_anti"))
-        new_ids = load.rows.select("event_id").distinct().sortWithinPartitions("event_id")
+            load = replace(load, rows=load.rows.join(earlier.distinct(), "event_id", "left_anti"))
+        new_ids = load.rows.select("event_id").sortWithinPartitions("event_id")
         self.side_by_side(lambda: self.apply(load), lambda: seen.append(new_ids, load.number))
 
 

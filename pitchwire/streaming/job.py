@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchwire.session import configure
 from pitchwire.sources.folders import Folder
-from pitchwire.sources.tables import Tables, stream_files
+from pitchwire.sources.tables import Tables, spread_for_parsing, stream_files
 
 # Load numbers leave room between micro-batches for other writers of the same table, such as a retention sweep.
 LOAD_STRIDE = 1_000_000
@@ -143,9 +143,10 @@ class Job(ABC):
             write.result()
 
     def _open(self, source: str | DataFrame, schedule: Schedule) -> DataFrame:
-        if not isinstance(source, DataFrame):
-            source = stream_files(self.spark, self.reads, str(source), schedule.files_per_load)
-        return self.prepare(source)
+        if isinstance(source, DataFrame):
+            return self.prepare(source)
+        files = stream_files(self.spark, self.reads, str(source), schedule.files_per_load)
+        return spread_for_parsing(self.prepare(files), str(source))
 
     def _close(self, source: str | DataFrame, schedule: Schedule) -> None:
         """Process an empty, final load to release what is held back, or to create outputs if no input came."""

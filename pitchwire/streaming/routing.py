@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pitchwire.domain.routing import NOTIFICATION_PARTITIONS, PUSH_PRIORITY
 from pitchwire.functions.columns import stable_partition
 from pitchwire.plans import audience, live_feed, odds, push
-from pitchwire.sources.folders import cached
 from pitchwire.sources.store import LatestTable, LoadTable
 from pitchwire.streaming.intake import ARRIVAL_COLUMNS, FirstArrivalJob
 from pitchwire.streaming.job import Load
@@ -81,8 +80,8 @@ class LiveBroadcastJob(FirstArrivalJob):
         self.recipients = LoadTable(self.spark, f"{self.output}/recipients")
 
     def apply(self, load: Load) -> None:
-        with cached(live_feed.subscriptions(self.tables["socket_actions"])) as subscribed:
-            written = self.deliveries.append(live_feed.deliveries(load.rows, subscribed), load.number)
+        subscribed = live_feed.subscriptions(self.tables["socket_actions"])
+        written = self.deliveries.append(live_feed.deliveries(load.rows, subscribed), load.number)
         recipients = written.groupBy("event_id", "match_id").agg(F.count("*").alias("recipients"))
         self.recipients.append(recipients, load.number)
 

@@ -12,7 +12,7 @@ from pitchwire.functions.times import MICROS_PER_SECOND
 from pitchwire.operators.joins import union_all
 from pitchwire.plans import gateway, signals
 from pitchwire.sources.store import LatestTable, LoadTable, SummingTable
-from pitchwire.sources.topics import ENVELOPE_COLUMNS, event_json, keyed_by_match, stamp_published
+from pitchwire.sources.topics import ENVELOPE_COLUMNS, EventTopic, stamp_published
 from pitchwire.streaming.dedup import AcceptedKeys
 from pitchwire.streaming.job import Job, Load
 
@@ -37,7 +37,7 @@ class EdgeGatewayJob(Job):
 
     def open_tables(self) -> None:
         self.outcomes = LoadTable(self.spark, f"{self.output}/outcomes")
-        self.events = LoadTable(self.spark, f"{self.output}/events", "partition_no", ["match_id", "sequence_number"])
+        self.events = EventTopic(self.spark, f"{self.output}/events")
         self.dead_letters = LoadTable(self.spark, f"{self.output}/dead_letters")
         self.counters = SummingTable(self.spark, f"{self.output}/counters", ["counter", "label", "event_type"])
         self.waiting = LoadTable(self.spark, f"{self.restart}/waiting")
@@ -56,12 +56,12 @@ class EdgeGatewayJob(Job):
         decided = self.outcomes.append(gateway.decide_outcomes(numbered, firsts), load.number)
 
         published = stamp_published(decided.where("outcome = 'PUBLISHED'"), F.col("gateway_id"))
-        records = published.select(*ENVELOPE_COLUMNS, event_json().alias("record_value"), *keyed_by_match())
-        records = records.withColumn("sequence_number", F.col("sequence_number").try_cast("int"))
+        # The stored envelopes have the types of the event table, so that the event jobs can read them as they are.
+        envelope = [F.col(name).try_cast("int") if name == "sequence_number" else name for name in ENVELOPE_COLUMNS]
         last_numbers = decided.groupBy("match_id").agg(F.max("sequence_number").alias("sequence_number"))
         accepted = decided.where("outcome != 'DUPLICATE'").select("metadata.idempotency_key", "occurred_at")
         self.side_by_side(
-            lambda: self.events.append(records, load.number),
+            lambda: self.events.publish(published, ["match_id", "sequence_number"], envelope, load.number),
             lambda: self.dead_letters.append(decided.where("outcome = 'INVALID'"), load.number),
             lambda: self.counters.merge(gateway.count_traffic(load.rows, decided), load.number),
             lambda: self.sequences.merge(last_numbers, load.number),
