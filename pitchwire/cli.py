@@ -71,6 +71,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.run(options.input, Schedule(options.every, options.complete, options.files_per_load))
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the directories that a streaming job no longer needs."""
+    for path in STREAMING_JOBS[options.job](spark, options.output, options.restart).superseded():
+        print(path)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show a query's first rows, or write all of them to a new folder."""
     result = all_queries()[options.name](spark, options.tables)
@@ -127,7 +133,8 @@ def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:
     rule = retention.RETENTION[options.retention]
     store = PartitionedTable(spark, options.store, rule.partition_by, rule.sort_by)
     retention.sweep(store, rule, options.as_of or datetime.now(UTC))
-    print("\n".join(store.superseded()))
+    for path in store.superseded():
+        print(path)
 
 
 def _events(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -155,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     ending.add_argument("--every", help='keep running and look for input at this interval, such as "30 seconds"')
     ending.add_argument("--complete", action="store_true", help="no more input will come: close all open windows")
 
+    command("superseded", _superseded, "output", "restart").add_argument("job", choices=STREAMING_JOBS)
+
     query = command("query", _query, "tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--output", help="new folder for the result as Parquet")

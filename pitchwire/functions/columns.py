@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -21,6 +21,11 @@ def sql_literal(value: Any) -> str:
     return "NULL" if value is None else str(value)
 
 
+def is_among(column: str, values: Collection[Any]) -> Column:
+    """Like `Column.isin`, but built in one call into the JVM instead of one per value."""
+    return F.expr(f"{column} IN ({', '.join(map(sql_literal, values))})" if values else "false")
+
+
 def mapped(column: str, table: Mapping[Any, Any], default: Any = None) -> Column:
     """Translate a column through a small constant table."""
     cases = " ".join(f"WHEN {sql_literal(key)} THEN {sql_literal(value)}" for key, value in table.items())

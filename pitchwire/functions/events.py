@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitchwire.domain.events import GOAL_WIDTH_M, PITCH_LENGTH_M, PITCH_WIDTH_M, SHOT_TYPES, STATUS_AFTER
-from pitchwire.functions.columns import mapped, or_else, sql_literal
+from pitchwire.functions.columns import is_among, mapped, or_else, sql_literal
 
 
 def is_type(*event_types: str) -> Column:
-    return F.expr(f"event_type IN ({', '.join(map(sql_literal, event_types))})")
+    return is_among("event_type", event_types)
 
 
 def is_side(side: str) -> Column:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from pitchwire.plans.push import judge_tokens, settle_pushes
-from pitchwire.sources.store import LoadTable
+from pitchwire.sources.store import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
@@ -15,31 +15,25 @@ logger = logging.getLogger(__name__)
 def store_texts(texts: DataFrame, output: str) -> DataFrame:
     """Write rendered `texts`, and report the events whose text could not be filled under `unfilled`."""
     spark = texts.sparkSession
-    stored = LoadTable(spark, f"{output}/texts").append(texts)
+    stored = SnapshotTable(spark, f"{output}/texts").append(texts)
     unfilled = stored.where("body IS NULL").select("event_id", "event_type").distinct()
-    if events := LoadTable(spark, f"{output}/unfilled").append(unfilled).count():
+    if events := SnapshotTable(spark, f"{output}/unfilled").append(unfilled).count():
         logger.warning("%d events lack a value that their text needs; see %s/unfilled", events, output)
     return stored
 
 
 def purge_tokens(registrations: DataFrame, attempts: DataFrame, output: str) -> DataFrame:
-    """Write `output/tokens` anew with one registration per valid token, and return each token's verdict.
-
-    The newest load is the current table; purging it again gives the same rows.
-    """
+    """Write `output/tokens` anew with one registration per valid token, and return each token's verdict."""
     spark = registrations.sparkSession
-    verdicts = LoadTable(spark, f"{output}/verdicts").append(judge_tokens(registrations, attempts))
-    LoadTable(spark, f"{output}/tokens").append(verdicts.where("NOT removed").select(*registrations.columns))
+    verdicts = SnapshotTable(spark, f"{output}/verdicts").append(judge_tokens(registrations, attempts))
+    SnapshotTable(spark, f"{output}/tokens").append(verdicts.where("NOT removed").select(*registrations.columns))
     return verdicts
 
 
 def settle_attempts(attempts: DataFrame, output: str) -> DataFrame:
-    """Write the pushes that are due for `retries` and the `dead_letters`, and return every push's state.
-
-    The newest load of each output is the current list.
-    """
+    """Write the pushes that are due for `retries` and the `dead_letters`, and return every push's state."""
     spark = attempts.sparkSession
-    pushes = LoadTable(spark, f"{output}/pushes").append(settle_pushes(attempts))
-    LoadTable(spark, f"{output}/retries").append(pushes.where("state = 'RETRY'"))
-    LoadTable(spark, f"{output}/dead_letters").append(pushes.where("state = 'DEAD_LETTER'"))
+    pushes = SnapshotTable(spark, f"{output}/pushes").append(settle_pushes(attempts))
+    SnapshotTable(spark, f"{output}/retries").append(pushes.where("state = 'RETRY'"))
+    SnapshotTable(spark, f"{output}/dead_letters").append(pushes.where("state = 'DEAD_LETTER'"))
     return pushes

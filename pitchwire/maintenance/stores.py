@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchwire.plans.constraints import judge_inserts, warm_rows
 from pitchwire.plans.latency import latency_rows
+from pitchwire.session import side_by_side
 from pitchwire.sources.folders import materialize
 from pitchwire.sources.store import LoadTable, PartitionedTable
 
@@ -31,8 +32,9 @@ class WarmStore:
             refusals = refusals.join(known_refusals, ["event_id", "outcome"], "left_anti")
 
         rows = rows.drop("copies", "fault")
-        self.events.append(rows.join(outcomes.where("outcome = 'STORED'"), "event_id", "left_semi"))
-        self.refused.append(rows.join(refusals.select("event_id", "outcome", "kept_event_id"), "event_id"))
+        accepted = rows.join(outcomes.where("outcome != 'STORED'"), "event_id", "left_anti")
+        refused = rows.join(refusals.select("event_id", "outcome", "kept_event_id"), "event_id")
+        side_by_side(events.sparkSession, lambda: self.events.append(accepted), lambda: self.refused.append(refused))
         return outcomes
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pitchwire.operators.joins import union_all
 from pitchwire.plans.wal import pending_events, read_entries, unacknowledged_lines
-from pitchwire.sources.folders import cached
-from pitchwire.sources.store import LineFiles, LoadTable
+from pitchwire.session import cached
+from pitchwire.sources.store import LineFiles, LoadTable, SnapshotTable
 from pitchwire.sources.topics import EventTopic, stamp_published
 
 logger = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def compact(lines: DataFrame, output: str) -> Compaction:
     newest load of either is the current log, and a load appears only once it is complete.
     """
     spark = lines.sparkSession
-    table = LoadTable(spark, f"{output}/lines")
+    table = SnapshotTable(spark, f"{output}/lines")
     files = LineFiles(spark, f"{output}/logs", "gateway_id", sort_by=["new_line_no"])
     version = table.next_load()
 

@@ -51,7 +51,7 @@ def anchored_windows(
     blocks = (
         points.where(" AND ".join(f"{name} IS NOT NULL" for name in by))
         .select(*by, F.struct(*details).alias("point"), F.explode(seen_from).alias("block"))
-        .groupBy(*by, "block")
+        .groupBy("block", *by)
         .agg(F.sort_array(F.collect_set("point")).alias("points"))
         .where(f"points[0].at < block + {span}")
     )
@@ -71,7 +71,7 @@ def anchored_windows(
         *by, "block", tabulate("points", "block").alias("taken")
     )
     return (
-        blocks.join(_follow_tables(tables, by, span), [*by, "block"], "left")
+        blocks.join(_follow_tables(tables, by, span), ["block", *by], "left")
         .withColumn("openers", resolve("points", "block", "given_away"))
         .selectExpr(*by, "inline(zip_with(points, openers, (point, i) -> (point, get(points, i) AS opener)))")
         .where("opener IS NOT NULL")
@@ -84,7 +84,7 @@ def with_window_start(rows: DataFrame, by: Sequence[str], at: str, seconds: int)
     timed = rows.withColumn("at", F.unix_micros(at))
     windows = anchored_windows(timed.select(*by, "at"), by, seconds * MICROS_PER_SECOND)
     starts = windows.select(*by, "at", F.timestamp_micros("opener.at").alias("opened_at"))
-    return timed.join(starts, [*by, "at"]).drop("at")
+    return timed.join(starts, ["at", *by]).drop("at")
 
 
 def first_reports(
@@ -97,7 +97,7 @@ def first_reports(
     """
     ttl = ttl_seconds * MICROS_PER_SECOND
     keyed = rows.select(key.alias("key"), F.unix_micros(at).alias("at"), row_id).where("key IS NOT NULL")
-    instants = keyed.groupBy("key", "at").agg(F.min(row_id).alias(row_id))
+    instants = keyed.groupBy("at", "key").agg(F.min(row_id).alias(row_id))
     if accepted is not None:
         instants = (
             instants.join(accepted.select("key", "accepted_at"), "key", "left")

@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchwire.functions.columns import is_among
 from pitchwire.functions.times import MICROS_PER_SECOND, floor_to
 
 ROWS_PER_TASK = 50_000
 # A key outside the heaviest ten thousand makes less than a ten-thousandth of the work.
 MAX_HOT_KEYS = 10_000
+MAX_PUSHED_KEYS = 1_000
 
 
 def union_all(*parts: DataFrame | None) -> DataFrame:
@@ -21,6 +23,27 @@ def union_all(*parts: DataFrame | None) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)
 
 
+def few_keys(keys: DataFrame) -> list | None:
+    """The distinct non-null values of a one-column frame, or None if there are more than MAX_PUSHED_KEYS."""
+    found = [key for (key,) in keys.dropna().distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
+    return found if len(found) <= MAX_PUSHED_KEYS else None
+
+
+def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Semi join on the one column of `keys` that reaches the scan, so that a small load reads little of a table.
+
+    Few keys become a filter on their values. Otherwise their range becomes the filter, which suits time-ordered
+    event ids, and a join does the rest.
+    """
+    (column,) = keys.columns
+    few = few_keys(keys)
+    if few is not None:
+        return rows.where(is_among(column, few))
+    lowest, highest = keys.agg(F.min(column), F.max(column)).first()
+    in_range = rows.where(F.col(column).between(lowest, highest))
+    return in_range.join(keys.distinct(), column, "left_semi").select(*rows.columns)
+
+
 def look_up(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str = "event_id") -> DataFrame:
     """Left join to a dimension that has one row per `key`.
 
@@ -116,7 +139,7 @@ def with_first_within(
         *on, at, F.explode(F.array(cell, cell - reach)).alias("_cell"), F.struct("*").alias(name)
     )
     backward = (
-        Window.partitionBy(*on, "_cell")
+        Window.partitionBy("_cell", *on)
         .orderBy(F.desc(at), F.desc_nulls_last(f"{name}.{tie}"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -102,7 +102,7 @@ def final_values(
     chunks = _chunk_names(order)
     summaries, sort = _inputs(rows, order, measures), order.columns
     for depth in range(len(chunks), 0, -1):
-        summaries, sort = _summarise(summaries, [*by, *chunks[:depth]], sort, measures), chunks[:depth]
+        summaries, sort = _summarise(summaries, [*chunks[:depth], *by], sort, measures), chunks[:depth]
     summaries = _lead_with(_seed(start, by, measures), summaries)
     return _finish(_summarise(summaries, list(by), ["_is_row", *sort], measures), measures)
 
@@ -170,11 +170,12 @@ def _accumulate(
 ) -> DataFrame:
     carry = seed
     if chunks:
-        summaries = _summarise(rows, [*by, *chunks], sort, measures)
+        summaries = _summarise(rows, [*chunks, *by], sort, measures)
         earlier = {name: m if m.scope == "overall" else m.before() for name, m in measures.items()}
         carry = _accumulate(summaries, by, chunks[:-1], chunks[-1:], earlier, seed)
 
-    window = Window.partitionBy(*by, *chunks).orderBy("_is_row", *sort)
+    # Chunks come first because Spark sorts fastest by a leading column of many distinct numbers.
+    window = Window.partitionBy(*chunks, *by).orderBy("_is_row", *sort)
     last_row = {"through": Window.currentRow, "before": -1, "overall": Window.unboundedFollowing}
     frames = {
         scope: window.rowsBetween(Window.unboundedPreceding, last_row[scope])

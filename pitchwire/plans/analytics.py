@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.domain.events import ATTACK_TYPES, CARD_TYPES, SHOT_TYPES, SIDES, STATUS_AFTER
-from pitchwire.functions.columns import mapped, or_else
+from pitchwire.functions.columns import mapped, one_if, or_else
 from pitchwire.functions.events import goal_distance, is_side, is_type, on_pitch, sent_at, shot_xg
 from pitchwire.functions.json_fields import number, text
 from pitchwire.functions.times import FIVE_MINUTES, MINUTE, millis_between, plus_seconds, window_start
@@ -18,6 +18,7 @@ from pitchwire.plans.match_state import MATCH, arrival_order, pitch_order
 # The window records of the analytics feed, with their length in seconds.
 WINDOW_SECONDS = {"MINUTE": MINUTE, "TREND": FIVE_MINUTES}
 WINDOW_KEY = ("record_type", "match_id", "record_at")
+SUMMARY_CELL = ("match_id", "match_date", "competition_id", "latency_ms")
 
 # After these events the side that they name restarts play; after the next ones its opponent does.
 KEEPS_BALL = ("FREE_KICK", "CORNER_KICK", "PENALTY_AWARDED")
@@ -93,19 +94,25 @@ def summary_facts(events: DataFrame, *columns: Column) -> DataFrame:
     )
 
 
-def summarise_matches(facts: DataFrame) -> DataFrame:
-    """One row per match of `summary_facts`: its counts, and the mean and 99th percentile of its latency."""
+def summary_cells(facts: DataFrame) -> DataFrame:
+    """The `summary_facts` counted by their `weight` per SUMMARY_CELL, which bounds what is kept of a match."""
     counted = {
+        "count": F.lit(True),
         **{f"goals_{name}": is_type("GOAL_SCORED") & is_side(side) for name, side in SIDES.items()},
         "yellow_cards": is_type("YELLOW_CARD"),
         "red_cards": is_type("RED_CARD"),
         "substitutions": is_type("SUBSTITUTION"),
         "penalties": is_type("PENALTY_AWARDED"),
     }
+    sums = (F.sum(one_if(test) * F.col("weight")).alias(name) for name, test in counted.items())
+    return facts.groupBy(*SUMMARY_CELL).agg(*sums)
+
+
+def summarise_matches(cells: DataFrame) -> DataFrame:
+    """One row per match of `summary_cells`: its counts, and the mean and 99th percentile of its latency."""
     least = [F.min(name).alias(name) for name in ("competition_id", "match_date")]
-    by_latency = facts.groupBy("match_id", "latency_ms").agg(
-        *least, F.count("*").alias("count"), *(F.count_if(test).alias(name) for name, test in counted.items())
-    )
+    sums = [F.sum(name).alias(name) for name in cells.columns if name not in (*SUMMARY_CELL, "count")]
+    by_latency = cells.groupBy("latency_ms", "match_id").agg(*least, F.sum("count").alias("count"), *sums)
     return percentiles_from_counts(
         by_latency,
         MATCH,
@@ -113,7 +120,7 @@ def summarise_matches(facts: DataFrame) -> DataFrame:
         {"p99_latency_ms": 99},
         *least,
         F.sum("count").alias("total_events"),
-        *(F.sum(name).alias(name) for name in counted),
+        *sums,
         F.expr("sum(cast(latency_ms AS double) * count) / sum(count)").alias("avg_latency_ms"),
     )
 

@@ -27,7 +27,7 @@ from pitchwire.functions.columns import mapped, or_else, sql_literal
 from pitchwire.functions.events import is_type, sent_at
 from pitchwire.functions.json_fields import text
 from pitchwire.operators.copies import event_facts
-from pitchwire.operators.joins import fan_out
+from pitchwire.operators.joins import fan_out, few_keys, look_up
 from pitchwire.plans.incidents import is_standing_goal, with_disallowed_flag
 
 # 2**14 registers give a standard error of 0.8%.
@@ -55,6 +55,15 @@ def interests(users: DataFrame, segments: Iterable[str] = tuple(SEGMENT_LISTS))
     return listed.withColumn("subject", F.explode("subjects")).drop("subjects").where("subject IS NOT NULL")
 
 
+def narrow_users(users: DataFrame, events: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """For a few events, only the users who follow something about them, which spares shuffling all the others."""
+    subjects = few_keys(_by_subject(_by_scope(events), fixtures).select("subject"))
+    if subjects is None:
+        return users
+    wanted = f"cast({sql_literal(subjects)} AS array<string>)"
+    return users.where(" OR ".join(f"arrays_overlap({column}, {wanted})" for column in SEGMENT_LISTS.values()))
+
+
 def route_notifications(
     events: DataFrame,
     fixtures: DataFrame,
@@ -208,7 +217,7 @@ def tally_rosters(events: DataFrame, users: DataFrame) -> DataFrame:
     )
     rosters = users.selectExpr("user_id", "explode(array_distinct(fantasy_players)) AS player_id").dropna()
     return (
-        rosters.join(per_player, "player_id", "left")
+        look_up(rosters, per_player, "player_id", spread_by="user_id")
         .groupBy("user_id")
         .agg(
             F.count("*").cast("int").alias("roster_size"),
@@ -236,11 +245,15 @@ def _by_level(events: DataFrame) -> DataFrame:
     return events.withColumn("level", F.explode(mapped("event_type", levels)))
 
 
+def _by_subject(offers: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Each row about a scope once for every `segment` and `subject` whose followers the scope reaches."""
+    subjects = f"inline(if(player_id IS NULL, {_MATCH_SUBJECTS}, {_PLAYER_SUBJECTS}))"
+    return offers.join(fixtures, "match_id", "left").selectExpr(*offers.columns, subjects)
+
+
 def _meet_users(offers: DataFrame, fixtures: DataFrame, users: DataFrame, *also_on: str) -> DataFrame:
     """Each row about a scope once for every user and segment through which the scope reaches them."""
-    subjects = f"inline(if(player_id IS NULL, {_MATCH_SUBJECTS}, {_PLAYER_SUBJECTS}))"
-    addressed = offers.join(fixtures, "match_id", "left").selectExpr(*offers.columns, subjects)
-    return fan_out(interests(users), addressed, ["segment", "subject", *also_on])
+    return fan_out(interests(users), _by_subject(offers, fixtures), ["segment", "subject", *also_on])
 
 
 def _segment_mask() -> Column:

@@ -50,11 +50,9 @@ def judge_inserts(rows: DataFrame, fixtures: DataFrame, stored: DataFrame | None
 
     # Stored events claim their key without a receive time, which puts them first.
     claims = facts.where("fault IS NULL AND idempotency_key IS NOT NULL")
-    holders = (
-        union_all(claims, stored and stored.select("idempotency_key", "event_id"))
-        .groupBy("idempotency_key")
-        .agg(F.expr("min_by(event_id, (received_at, event_id))").alias("holder"))
-    )
+    if stored is not None:
+        claims = union_all(claims, stored.select("idempotency_key", "event_id"))
+    holders = claims.groupBy("idempotency_key").agg(F.expr("min_by(event_id, (received_at, event_id)) AS holder"))
     claimed = facts.withColumn("idempotency_key", F.expr("if(fault IS NULL, idempotency_key, NULL)"))
     return look_up(claimed, holders, "idempotency_key").selectExpr(
         "event_id",

@@ -79,12 +79,12 @@ def review_facts(events: DataFrame, *columns: Column) -> DataFrame:
     )
 
 
-def pair_reviews(facts: DataFrame, within_seconds: int = LONGEST_REVIEW_SECONDS) -> DataFrame:
-    """Each video review with the type of the event under review and the first decision on that event."""
+def pair_reviews(facts: DataFrame, incidents: DataFrame, within_seconds: int = LONGEST_REVIEW_SECONDS) -> DataFrame:
+    """Each video review in `facts` with the first decision on its incident, and that one's type in `incidents`."""
     incident = ["match_id", "original_event_id"]
     starts = facts.where(is_type("VAR_REVIEW_STARTED")).select("event_id", *incident, "occurred_at", "review_type")
     decisions = facts.where(is_type("VAR_DECISION")).select("event_id", *incident, "occurred_at", "decision")
-    reviewed = facts.selectExpr("match_id", "event_id AS original_event_id", "event_type AS reviewed_type")
+    reviewed = incidents.selectExpr("match_id", "event_id AS original_event_id", "event_type AS reviewed_type")
     decided = with_first_within(
         starts, decisions, on=incident, at="occurred_at", tie="event_id", seconds=within_seconds, name="ruling"
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchwire.functions.columns import is_among
 from pitchwire.functions.events import sent_at
 from pitchwire.functions.times import HOUR, MICROS_PER_SECOND, floor_to, iso_text, window_start
 from pitchwire.operators.copies import event_facts
 from pitchwire.operators.gauges import gauge_levels, gauge_windows, with_switch_change
-from pitchwire.operators.joins import range_fan_out
+from pitchwire.operators.joins import few_keys, range_fan_out
 from pitchwire.operators.running import Order, count, latest, running, total
 from pitchwire.sources.topics import event_json
 
@@ -17,6 +18,14 @@ from pitchwire.sources.topics import event_json
 _CROWD_CHUNK_SECONDS = 10
 
 
+def narrow_actions(actions: DataFrame, events: DataFrame) -> DataFrame:
+    """For the events of a few matches, only the actions that bear on subscriptions to these."""
+    matches = few_keys(events.select("match_id"))
+    if matches is None:
+        return actions
+    return actions.where(is_among("match_id", matches) | (F.col("action") == "disconnect"))
+
+
 def subscriptions(actions: DataFrame) -> DataFrame:
     """One row per client, match and spell of being subscribed, with the actions that `opened` and `closed` it.
 

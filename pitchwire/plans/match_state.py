@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from pitchwire.operators.running import (
     total,
 )
 
-MATCH = ["match_id"]
+MATCH = ("match_id",)
 SILENCE_SECONDS = 300
 # The running counts per side, and the event type that each of them counts.
 SIDE_COUNTS = {"yellows": "YELLOW_CARD", "reds": "RED_CARD", "substitutions": "SUBSTITUTION"}
@@ -102,7 +104,7 @@ def advance_state(events: DataFrame, state: DataFrame | None = None) -> DataFram
     goals = facts.where(is_type("GOAL_SCORED") & F.col("scorer_id").isNotNull())
     new_scorers = goals.select("match_id", "sent_at", "event_id", F.array("scorer_id").alias("scorers"))
     scorers = (
-        union_all(new_scorers, state and state.select("match_id", "scorers"))
+        union_all(new_scorers, state)
         .groupBy("match_id")
         .agg(F.expr("flatten(sort_array(collect_list((sent_at, event_id, scorers))).scorers)").alias("scorers"))
     )
@@ -139,15 +141,33 @@ def count_cards_and_substitutions(
     return counted.select("event_id", "match_id", "event_type", *by_side, "player_yellows", "player_id")
 
 
-def match_results(facts: DataFrame, **more: Measure) -> DataFrame:
+def match_results(facts: DataFrame, by: Sequence[str] = MATCH, **more: Measure) -> DataFrame:
     """Per match: the score recounted in pitch order, the status its last lifecycle event set, and `more`."""
     status = latest(mapped("event_type", STATUS_AFTER))
-    return final_values(facts, MATCH, pitch_order(), **scores(), status=status, **more)
+    return final_values(facts, by, pitch_order(), **scores(), status=status, **more)
+
+
+def daily_results(facts: DataFrame) -> DataFrame:
+    """What each `match_day` of a match does to its result, so that a late event needs only its own day recounted."""
+    net_goals = {f"{name}_net": total(score_change(side)) for name, side in SIDES.items()}
+    return match_results(facts, ["match_id", "match_day"], last_event_at=greatest(F.col("occurred_at")), **net_goals)
 
 
-def update_fixtures(fixtures: DataFrame, facts: DataFrame) -> DataFrame:
-    """The fixtures with status and score taken from their events; adds `last_event_at` and `changed`."""
-    results = match_results(facts, last_event_at=greatest(F.col("occurred_at")))
+def update_fixtures(fixtures: DataFrame, days: DataFrame) -> DataFrame:
+    """The fixtures with status and score taken from their `daily_results`; adds `last_event_at` and `changed`."""
+    # A day acts like two steps: taking back the goals that it could not take from its own, then adding its own.
+    steps = days.withColumn("adding", F.explode(F.lit([False, True])))
+    results = final_values(
+        steps,
+        MATCH,
+        Order(("last_event_at", "adding"), chunks=()),
+        **{
+            f"{side}_score": floored_total(F.expr(f"if(adding, {side}_score, {side}_net - {side}_score)"))
+            for side in SIDES
+        },
+        status=latest(F.col("status")),
+        last_event_at=greatest(F.col("last_event_at")),
+    )
     updated = {name: f"coalesce(live.{name}, {name})" for name in ("status", "home_score", "away_score")}
     changed = " OR ".join(f"{value} IS DISTINCT FROM {name}" for name, value in updated.items())
     columns = updated | {"last_event_at": "live.last_event_at", "changed": changed}

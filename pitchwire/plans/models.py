@@ -18,7 +18,8 @@ from pitchwire.functions.json_fields import integer, number, text
 from pitchwire.operators.copies import event_facts
 from pitchwire.operators.running import count, latest, running
 from pitchwire.plans.match_state import MATCH, pitch_order, scores
-from pitchwire.sources.folders import cached, materialize
+from pitchwire.session import cached
+from pitchwire.sources.folders import materialize
 
 # Models learn from what lies before this day, and are tested on the rest.
 TEST_FROM = date(2025, 11, 1)
@@ -122,7 +123,7 @@ def estimate_outcomes(events: DataFrame, fixtures: DataFrame, test_from: date =
     )
     outcome = mapped("label", {name: position for position, name in enumerate(OUTCOMES)})
     examples = seen.union(prior).select(features.alias("features"), outcome.alias("outcome"), "count")
-    with cached(examples.repartition(1)) as training:
+    with cached(examples) as training:
         regression = LogisticRegression(
             family="multinomial", labelCol="outcome", weightCol="count", regParam=0.02, tol=1e-4
         )

@@ -75,7 +75,7 @@ def fuse(grouped: DataFrame, *from_primary: str, min_confidence: float = MIN_CON
         *from_primary,
     )
     precedence = F.struct(mapped("source", SOURCE_RANK, len(SOURCE_RANK)), "signal_at", "signal_id")
-    events = grouped.groupBy(*FACT, F.col("opened_at").alias("occurred_at")).agg(
+    events = grouped.groupBy(F.col("opened_at").alias("occurred_at"), *FACT).agg(
         F.expr("min(signal_id) FILTER (WHERE signal_at = opened_at)").alias("first_signal_id"),
         F.min_by(primary, precedence).alias("primary"),
         F.max("signal_at").alias("received_at"),
@@ -143,7 +143,7 @@ def fuse_eagerly(grouped: DataFrame, window_seconds: int = FUSION_WINDOW_SECONDS
 
 def corroboration_by_source(grouped: DataFrame) -> DataFrame:
     """Per gateway and source: how often another source confirms it, and how far it trails an event's opener."""
-    event = [*FACT, "opened_at"]
+    event = ["opened_at", *FACT]
     contributions = grouped.groupBy(*event, "gateway_id", "source").agg(
         F.count("*").alias("signals"), F.min(millis_between("opened_at", "signal_at")).alias("lag_ms")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pitchwire.operators.copies import event_facts
 from pitchwire.operators.joins import union_all
 from pitchwire.plans import constraints
 from pitchwire.queries.backlog import run_backlog
-from pitchwire.sources.folders import cached, scratch_path
+from pitchwire.session import cached, side_by_side
+from pitchwire.sources.folders import scratch_path
 from pitchwire.sources.store import PartitionedTable
 from pitchwire.sources.tables import Tables
 from pitchwire.streaming.tables import LiveMatchJob, MatchSummaryJob, MatchTimelineJob
@@ -61,10 +63,12 @@ def retention_sweep(spark: SparkSession, data_dir: str, as_of: datetime = SWEEP_
     facts = event_facts(Tables(spark, data_dir)["match_events"], "match_id", "event_type", "occurred_at")
     partitions = {"occurred_month": month_number("occurred_at"), "occurred_day": day_number("occurred_at")}
     folder = scratch_path(spark, "retention")
-    reports = []
+
+    def fill_and_sweep(name: str, rows: DataFrame) -> DataFrame:
+        retention = RETENTION[name]
+        store = PartitionedTable(spark, f"{folder}/{name}", retention.partition_by, retention.sort_by)
+        store.append(rows)
+        return sweep(store, retention, as_of).select(F.lit(name).alias("store"), "*")
+
     with cached(facts.withColumns(partitions)) as rows:
-        for name, retention in RETENTION.items():
-            store = PartitionedTable(spark, f"{folder}/{name}", retention.partition_by, retention.sort_by)
-            store.append(rows)
-            reports.append(sweep(store, retention, as_of).select(F.lit(name).alias("store"), "*"))
-    return union_all(*reports)
+        return union_all(*side_by_side(spark, *(partial(fill_and_sweep, name, rows) for name in RETENTION)))

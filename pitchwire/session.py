@@ -1,8 +1,16 @@
-"""Spark session settings."""
+"""The Spark session: its settings, and running several actions on it economically."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Result = TypeVar("Result")
 
 # Results depend on these.
 REQUIRED_SETTINGS = {
@@ -18,6 +26,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Events compress so well that a shuffle partition of the default minimum, 1 MB, is seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Without this, a cached load of a few rows keeps all its shuffle partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, this type has the statistics that time filters need to skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -44,3 +54,19 @@ def open_session(name: str = "pitchwire", settings: dict[str, str] | None = None
     """Get or create a configured session. Master and resources come from `settings` or spark-submit."""
     builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {}))
     return configure(builder.getOrCreate())
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand while several results are written from them. Lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at once, so that small ones do not leave the cluster idle in turn."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

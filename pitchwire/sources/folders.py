@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +24,7 @@ class Folder:
         return self._files.exists(self._at(name))
 
     def glob(self, pattern: str) -> list[str]:
-        """The names that match a pattern such as `load=*/_whole`."""
+        """The names that match a pattern such as `load=*/day=*`."""
         depth = pattern.count("/") + 1
         matches = self._files.globStatus(self._at(pattern)) or ()
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in matches]
@@ -76,12 +74,3 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand while several results are written from them. Lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

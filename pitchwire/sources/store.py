@@ -10,76 +10,71 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchwire.functions.columns import sql_literal
+from pitchwire.operators.joins import restrict
 from pitchwire.sources.folders import Folder
 
-MAX_PUSHED_KEYS = 1_000
-LOADS_PER_COMPACTION = 32
-
-_SCHEMA = "_schema.json"
-_WHOLE = "_whole"
-_REPLACED = "_replaced.json"
-
 
 class LoadTable:
     """An append-only table. With `sort_by`, the files of a load's partition are in that order."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
         self.sort_by = list(sort_by)
 
-    def loads(self, before: int | None = None, marked: str = _SCHEMA) -> list[int]:
+    def loads(self, before: int | None = None, with_note: str | None = None) -> list[int]:
         """The numbers of the complete loads, oldest first."""
-        numbers = (int(name.split("/")[0].removeprefix("load=")) for name in self.folder.glob(f"load=*/{marked}"))
+        names = self.folder.glob(f"load=*/_{with_note}.json" if with_note else "load=*")
+        numbers = (int(name.split("/")[0].removeprefix("load=")) for name in names)
         return sorted(number for number in numbers if before is None or number < before)
 
     def next_load(self) -> int:
         return max(self.loads(), default=0) + 1
 
-    def commit(self, load: int, write: Callable[[str], None], notes: Mapping[str, str]) -> None:
-        """Let `write` fill a hidden directory, add the small files `notes`, and make it the given load."""
-        if self.folder.exists(f"load={load}"):
-            return
-        staging = f"_staging/{uuid4().hex}"
-        write(f"{self.folder.path}/{staging}")
-        for name, content in notes.items():
-            self.folder.write_text(f"{staging}/{name}", content)
-        self.folder.rename(staging, f"load={load}")
-
-    def append(
-        self, rows: DataFrame, load: int | None = None, notes: Mapping[str, str] | None = None
-    ) -> DataFrame:
+    def append(self, rows: DataFrame, load: int | None = None) -> DataFrame:
         """Write rows as the given or the next load, unless it exists, and return that load as stored."""
         load = self.next_load() if load is None else load
-        self.commit(load, lambda path: self._write(rows, path), {_SCHEMA: rows.schema.json(), **(notes or {})})
+        self._commit(rows, load)
         return self._scan([load], rows.schema).drop("load")
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
-        """The rows of the loads before the given one, or None if there are no such loads.
-
-        `only` is a one-column frame; the result keeps the rows whose value in that column is among its own.
-        """
-        loads = self.loads(before)
-        return _restrict(self._scan(loads), only).drop("load") if loads else None
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The rows of the loads before the given one, or None if there are no such loads."""
+        loads = self._needed_loads(before)
+        return self._scan(loads).drop("load") if loads else None
 
     def read_load(self, load: int) -> DataFrame:
         return self._scan([load]).drop("load")
 
-    def snapshot(self, before: int | None = None) -> DataFrame | None:
-        """The newest load alone, for tables that are written whole each time."""
-        loads = self.loads(before)
-        return self.read_load(loads[-1]) if loads else None
+    def superseded(self) -> list[str]:
+        """The directories that neither readers nor a retry of the newest load need."""
+        loads = self.loads()
+        needed = {*self._needed_loads(None), *self._needed_loads(max(loads, default=0))}
+        return [self._path_of(load) for load in loads if load not in needed]
+
+    def _needed_loads(self, before: int | None) -> list[int]:
+        return self.loads(before)
+
+    def _commit(self, rows: DataFrame, load: int, **notes: Any) -> None:
+        """Write a load with its notes, small JSON files that say how to read it."""
+        if self.folder.exists(f"load={load}"):
+            return
+        staging = f"_staging/{uuid4().hex}"
+        self._write(rows, f"{self.folder.path}/{staging}")
+        for name, content in {"schema": rows.schema.jsonValue(), **notes}.items():
+            self.folder.write_text(f"{staging}/_{name}.json", json.dumps(content))
+        self.folder.rename(staging, f"load={load}")
+
+    def _note(self, load: int, name: str) -> Any:
+        return json.loads(self.folder.read_text(f"load={load}/_{name}.json"))
 
     def _partitions(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
@@ -93,7 +88,7 @@ class LoadTable:
 
     def _scan(self, loads: Sequence[int], schema: StructType | None = None) -> DataFrame:
         if schema is None:
-            schema = StructType.fromJson(json.loads(self.folder.read_text(f"load={loads[-1]}/{_SCHEMA}")))
+            schema = StructType.fromJson(self._note(loads[-1], "schema"))
         reader = self.spark.read.schema(StructType(list(schema)).add("load", "long"))
         stored = reader.option("basePath", self.folder.path).parquet(*map(self._path_of, loads))
         return stored.selectExpr(*schema.names, "load") if self.partition_by else stored
@@ -102,7 +97,14 @@ class LoadTable:
         return f"{self.folder.path}/load={load}"
 
 
-class LineFiles(LoadTable):
+class SnapshotTable(LoadTable):
+    """A table that is written whole each time: its newest load is its content."""
+
+    def _needed_loads(self, before: int | None) -> list[int]:
+        return self.loads(before)[-1:]
+
+
+class LineFiles(SnapshotTable):
     """Text files for readers outside Spark: only the column `line` and the partition are written."""
 
     def _write(self, rows: DataFrame, path: str) -> None:
@@ -121,22 +123,20 @@ class PartitionedTable(LoadTable):
     def replace(self, rows: DataFrame, partitions: Iterable[int]) -> None:
         """Make `rows` the content of the given partitions; one without rows is dropped. Others stay as they are."""
         load = self.next_load()
-        replaced = self._replaced_in() | dict.fromkeys(partitions, load)
-        self.append(rows, load, {_REPLACED: json.dumps(replaced)})
+        self._commit(rows, load, replaced=self._replaced_in() | dict.fromkeys(partitions, load))
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+    def read(self, before: int | None = None) -> DataFrame | None:
         loads = self.loads(before)
         if not loads:
             return None
         rows = self._scan(loads)
-        replaced = {value: load for value, load in self._replaced_in(before).items() if load > loads[0]}
-        if replaced:
+        if replaced := self._replaced_in(before):
             first_load = ", ".join(f"{value}, {load}L" for value, load in replaced.items())
             rows = rows.where(f"load >= coalesce(try_element_at(map({first_load}), {self.partition_by}), 0)")
-        return _restrict(rows, only).drop("load")
+        return rows.drop("load")
 
     def superseded(self) -> list[str]:
-        """The directories of replaced and dropped partitions, whose storage can be reclaimed."""
+        """The directories of replaced and dropped partitions."""
         replaced = self._replaced_in()
         stale = []
         for name in self.folder.glob(f"load=*/{self.partition_by}=*"):
@@ -147,18 +147,21 @@ class PartitionedTable(LoadTable):
 
     def _replaced_in(self, before: int | None = None) -> dict[int, int]:
         """For each partition that was ever replaced, the load that last did so."""
-        loads = self.loads(before, marked=_REPLACED)
-        stored = json.loads(self.folder.read_text(f"load={loads[-1]}/{_REPLACED}")) if loads else {}
+        loads = self.loads(before, with_note="replaced")
+        stored = self._note(loads[-1], "replaced") if loads else {}
         return {int(value): load for value, load in stored.items()}
 
 
 class KeyedTable(LoadTable, ABC):
-    """A table with one row per key. A load holds only the keys it changes, and readers merge the loads.
+    """A table with one row per key. A load holds only the keys it changes, and readers combine the loads.
 
-    Every few loads the merged table is written whole, which bounds what a reader has to merge. Rows for
-    which the SQL condition `alive` fails count as deleted.
+    Every `loads_per_merge` loads are merged into one, as are that many merged ones, and so on. Readers thus
+    see few loads, and a row is rewritten only a few times. Rows for which the SQL condition `alive` fails
+    count as deleted.
     """
 
+    loads_per_merge = 8
+
     def __init__(
         self,
         spark: SparkSession,
@@ -166,39 +169,56 @@ class KeyedTable(LoadTable, ABC):
         key: Sequence[str],
         alive: str | None = None,
         partition_by: str | None = None,
-        loads_per_compaction: int = LOADS_PER_COMPACTION,
     ):
         super().__init__(spark, path, partition_by)
         self.key = list(key)
         self.alive = alive
-        self.loads_per_compaction = loads_per_compaction
 
     @abstractmethod
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        """One row per key from rows that have a `load` column."""
-
-    def merge(self, rows: DataFrame, load: int) -> None:
-        """Apply a load with at most one row per key. Applying it again changes nothing."""
-        earlier = self._live_loads(load)
-        if len(earlier) < self.loads_per_compaction:
-            self.append(rows, load)
-        else:
-            everything = self._scan(earlier).unionByName(rows.withColumn("load", F.lit(load)))
-            self.append(self._living(self._combine(everything)).orderBy(*self.key), load, {_WHOLE: ""})
-
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
-        """The merged table. `only` must name a key column."""
-        loads = self._live_loads(before)
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key from the rows of several loads."""
+
+    def merge(self, rows: DataFrame, load: int, forget: Column | None = None) -> None:
+        """Apply a load with one row per key. Applying it again changes nothing.
+
+        Rows for which `forget` holds are of no further use, and are left out of whatever is written.
+        """
+        parts, size, absorbed = self._parts(load), 1, []
+        peers = self.loads_per_merge - 1
+        while [held for _, held in parts[-peers:]] == [size] * peers:
+            absorbed = [number for number, _ in parts[-peers:]] + absorbed
+            parts, size = parts[:-peers], size * self.loads_per_merge
+        if absorbed:
+            rows = self.combine(self._scan(absorbed).unionByName(rows.withColumn("load", F.lit(load))))
+            # A deleted row can only go once no older load is left for it to cancel.
+            rows = (rows if parts else self._living(rows)).orderBy(*self.key)
+        self._commit(rows if forget is None else rows.where(~forget), load, parts=[*parts, (load, size)])
+
+    def read(
+        self, before: int | None = None, only: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame | None:
+        """The table as of before a load.
+
+        The values of the one-column frame `only` and the condition `where` pick rows before the loads are
+        combined, so they must refer to columns in which all versions of a row agree.
+        """
+        loads = self._needed_loads(before)
         if not loads:
             return None
-        rows = _restrict(self._scan(loads), only)
-        return self._living(self._combine(rows) if len(loads) > 1 else rows.drop("load"))
+        rows = self._scan(loads)
+        if where is not None:
+            rows = rows.where(where)
+        if only is not None:
+            rows = restrict(rows, only)
+        return self._living(self.combine(rows) if len(loads) > 1 else rows.drop("load"))
+
+    def _parts(self, before: int | None) -> list[tuple[int, int]]:
+        """The loads that make up the table, each with the number of loads that were merged into it."""
+        loads = self.loads(before)
+        return self._note(loads[-1], "parts") if loads else []
 
-    def superseded(self) -> list[str]:
-        """The directories that neither readers nor a retry of the newest load need."""
-        loads = self.loads()
-        needed = self._live_loads(loads[-1]) if loads else []
-        return [self._path_of(load) for load in loads if needed and load < needed[0]]
+    def _needed_loads(self, before: int | None) -> list[int]:
+        return [load for load, _ in self._parts(before)]
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self._partitions(), *self.key)
@@ -206,15 +226,11 @@ class KeyedTable(LoadTable, ABC):
     def _living(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.alive) if self.alive else rows
 
-    def _live_loads(self, before: int | None) -> list[int]:
-        last_whole = max(self.loads(before, marked=_WHOLE), default=0)
-        return [load for load in self.loads(before) if load >= last_whole]
-
 
 class LatestTable(KeyedTable):
     """A key's row in a later load replaces the earlier ones."""
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
+    def combine(self, rows: DataFrame) -> DataFrame:
         row = F.struct(*(name for name in rows.columns if name != "load"))
         return rows.groupBy(*self.key).agg(F.max_by(row, "load").alias("newest")).select("newest.*")
 
@@ -226,30 +242,13 @@ class SummingTable(KeyedTable):
         super().__init__(*args, **kwargs)
         self.derived = derived or {}
 
-    def merge(self, rows: DataFrame, load: int) -> None:
-        super().merge(self._derive(rows), load)
-
-    def _derive(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", *(value.alias(name) for name, value in self.derived.items()))
+    def merge(self, rows: DataFrame, load: int, forget: Column | None = None) -> None:
+        super().merge(self._derive(rows), load, forget)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
+    def combine(self, rows: DataFrame) -> DataFrame:
         summed = [field for field in rows.schema if field.name not in (*self.key, *self.derived, "load")]
         sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in summed)
         return self._derive(rows.groupBy(*self.key).agg(*sums))
 
-
-def _restrict(rows: DataFrame, only: DataFrame | None) -> DataFrame:
-    """Semi join that reaches the scan, so that a small load reads little of a large table.
-
-    A checked, small number of keys becomes a filter on their values. Beyond it their range becomes the filter,
-    which suits time-ordered event ids, and a join does the rest.
-    """
-    if only is None:
-        return rows
-    (column,) = only.columns
-    keys = only.dropna().distinct()
-    few = [row[0] for row in keys.limit(MAX_PUSHED_KEYS + 1).collect()]
-    if len(few) <= MAX_PUSHED_KEYS:
-        return rows.where(f"{column} IN ({', '.join(map(sql_literal, few))})" if few else "false")
-    lowest, highest = only.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(lowest, highest)).join(keys, column, "left_semi")
+    def _derive(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict(self.derived)) if self.derived else rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchwire.functions.columns import mapped
@@ -11,12 +11,13 @@ from pitchwire.operators.copies import event_facts
 from pitchwire.operators.joins import union_all
 from pitchwire.plans import analytics, latency, monitoring
 from pitchwire.plans.match_state import MATCH, at_last_arrival
-from pitchwire.sources.folders import cached
-from pitchwire.sources.store import LatestTable, LoadTable, SummingTable
+from pitchwire.session import cached
+from pitchwire.sources.store import LatestTable, LoadTable, SnapshotTable, SummingTable
 from pitchwire.streaming.intake import ARRIVAL_COLUMNS, FirstArrivalJob, RevisingJob
 from pitchwire.streaming.job import Job, Load
 
 _BEGINNING_OF_TIME = -(2**62)
+_RATE_STATE_PARTITIONS = 4
 
 
 class AnalyticsJob(FirstArrivalJob):
@@ -32,8 +33,8 @@ class AnalyticsJob(FirstArrivalJob):
     def open_tables(self) -> None:
         self.feed = LoadTable(self.spark, f"{self.output}/feed")
         self.late = LoadTable(self.spark, f"{self.output}/late")
-        self.open_windows = LoadTable(self.spark, f"{self.restart}/open_windows")
-        self.watermarks = LoadTable(self.spark, f"{self.restart}/watermark")
+        self.open_windows = SummingTable(self.spark, f"{self.restart}/open_windows", analytics.WINDOW_KEY)
+        self.watermarks = SnapshotTable(self.spark, f"{self.restart}/watermark")
         self.xg_totals = LatestTable(self.spark, f"{self.restart}/xg_totals", MATCH)
 
     def apply(self, load: Load) -> None:
@@ -41,23 +42,22 @@ class AnalyticsJob(FirstArrivalJob):
             closed_before, closed_now = self._advance_watermark(load, facts)
             end = F.unix_micros(analytics.window_end())
             new = analytics.window_statistics(facts)
-            windows = new.where(end > closed_before)
-            carried = self.open_windows.snapshot(load.number)
+            closing = (end > closed_before) & (end <= closed_now)
+            windows, carried = new.where(closing), self.open_windows.read(load.number, where=closing)
             if carried is not None:
-                windows = windows.unionByName(carried).groupBy(*analytics.WINDOW_KEY).sum().toDF(*new.columns)
+                windows = self.open_windows.combine(windows.unionByName(carried))
 
             shots = analytics.running_xg(facts, self.xg_totals.read(load.number, only=load.matches))
-            feed = analytics.analytics_feed(windows.where(end <= closed_now), shots)
             self.side_by_side(
-                lambda: self.feed.append(feed, load.number),
+                lambda: self.feed.append(analytics.analytics_feed(windows, shots), load.number),
                 lambda: self.late.append(new.where(end <= closed_before), load.number),
-                lambda: self.open_windows.append(windows.where(end > closed_now), load.number),
+                lambda: self.open_windows.merge(new, load.number, forget=end <= closed_now),
                 lambda: self.xg_totals.merge(at_last_arrival(shots, "home_xg", "away_xg"), load.number),
             )
 
     def _advance_watermark(self, load: Load, facts: DataFrame) -> tuple[int, int]:
         """The time in microseconds up to which windows were closed before this load, and are after it."""
-        stored = self.watermarks.snapshot(load.number)
+        stored = self.watermarks.read(load.number)
         newest, before = (_BEGINNING_OF_TIME, _BEGINNING_OF_TIME) if stored is None else stored.first()
         newest = F.greatest(F.max(F.unix_micros("occurred_at")), F.lit(newest))
         if load.final:
@@ -134,8 +134,11 @@ class DeliveryRateJob(Job):
     reads = "push_attempts"
     output_mode = "update"
 
-    def __init__(self, *args, lateness: str | None = None, **kwargs):
-        super().__init__(*args, **kwargs)
+    def __init__(self, spark: SparkSession, *args, lateness: str | None = None, **kwargs):
+        # The state is a few rows per window, and every partition of it costs a file per load.
+        own_session = spark.newSession()
+        own_session.conf.set("spark.sql.shuffle.partitions", _RATE_STATE_PARTITIONS)
+        super().__init__(own_session, *args, **kwargs)
         self.lateness = lateness
 
     def open_tables(self) -> None:

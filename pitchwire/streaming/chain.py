@@ -27,13 +27,14 @@ class SignalToPushJob(Job):
     reads = "raw_signals"
     holds_back = True
 
-    def __init__(self, spark: SparkSession, output: str, restart: str, tables: Tables, **gateway_settings):
-        self.gateway_settings = gateway_settings
+    def __init__(self, spark: SparkSession, output: str, restart: str, tables: Tables | None = None, **settings):
+        """`settings` are those of the gateway."""
+        self.gateway_settings = settings
         super().__init__(spark, output, restart, tables)
 
     def open_tables(self) -> None:
         def stage(kind: type[Job], name: str, **settings):
-            return kind(self.spark, f"{self.output}/{name}", f"{self.restart}/{name}", self.tables, **settings)
+            return kind(self.spark, f"{self.output}/{name}", f"{self.restart}/{name}", self._tables, **settings)
 
         self.gateway = stage(EdgeGatewayJob, "gateway", **self.gateway_settings)
         self.enrichment = stage(EnrichmentJob, "enrichment")

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from pitchwire.domain.signals import DEDUP_TTL_SECONDS
 from pitchwire.functions.columns import non_empty
-from pitchwire.functions.times import DAY, MICROS_PER_SECOND
+from pitchwire.functions.times import DAY
 from pitchwire.operators.anchored import first_reports
 from pitchwire.operators.copies import event_facts
-from pitchwire.operators.joins import union_all
-from pitchwire.sources.store import LoadTable, SummingTable
+from pitchwire.sources.store import LatestTable, LoadTable, SummingTable
 from pitchwire.streaming.intake import ARRIVAL_COLUMNS, FirstArrivalJob
 from pitchwire.streaming.job import Load
 
@@ -19,24 +18,24 @@ from pitchwire.streaming.job import Load
 KEY_GRACE_SECONDS = DAY
 
 
-class AcceptedKeys:
+class AcceptedKeys(LatestTable):
     """When each content key was last accepted. Keys that can no longer block anything are forgotten."""
 
-    def __init__(self, spark: SparkSession, path: str, ttl_seconds: int, grace_seconds: int = KEY_GRACE_SECONDS):
-        self.table = LoadTable(spark, path)
-        self.memory_micros = (ttl_seconds + grace_seconds) * MICROS_PER_SECOND
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ["key"])
 
-    def before(self, load: Load) -> DataFrame | None:
-        return self.table.snapshot(load.number)
+    def recall(self, load: Load, keys: DataFrame) -> DataFrame | None:
+        """What earlier loads accepted of the keys in a one-column frame."""
+        return self.read(load.number, only=keys.toDF("key"))
 
     def remember(self, load: Load, accepted: DataFrame) -> None:
         """Add the (key, time) pairs that a load accepted."""
         accepted = accepted.toDF("key", "accepted_at").dropna()
-        keys = union_all(accepted, self.before(load))
-        (newest,) = accepted.agg(F.max(F.unix_micros("accepted_at"))).first()
-        if newest is not None:
-            keys = keys.where(F.unix_micros("accepted_at") > newest - self.memory_micros)
-        self.table.append(keys.groupBy("key").agg(F.max("accepted_at").alias("accepted_at")), load.number)
+        (newest,) = accepted.agg(F.max(F.unix_seconds("accepted_at"))).first()
+        memory = DEDUP_TTL_SECONDS + KEY_GRACE_SECONDS
+        expired = F.lit(False) if newest is None else F.unix_seconds("accepted_at") <= newest - memory
+        latest = accepted.where(~expired).groupBy("key").agg(F.max("accepted_at").alias("accepted_at"))
+        self.merge(latest, load.number, forget=expired)
 
 
 class ContentDedupJob(FirstArrivalJob):
@@ -50,12 +49,13 @@ class ContentDedupJob(FirstArrivalJob):
     def open_tables(self) -> None:
         self.events = LoadTable(self.spark, f"{self.output}/events", partition_by="is_repeat")
         self.dropped = SummingTable(self.spark, f"{self.output}/dropped", ["event_type"])
-        self.keys = AcceptedKeys(self.spark, f"{self.restart}/keys", DEDUP_TTL_SECONDS)
+        self.keys = AcceptedKeys(self.spark, f"{self.restart}/keys")
 
     def apply(self, load: Load) -> None:
         facts = event_facts(load.rows, "match_id", "event_type", "idempotency_key", "received_at")
         key = non_empty("idempotency_key")
-        firsts = first_reports(facts, key, "received_at", "event_id", DEDUP_TTL_SECONDS, self.keys.before(load))
+        earlier = self.keys.recall(load, load.rows.select(key))
+        firsts = first_reports(facts, key, "received_at", "event_id", DEDUP_TTL_SECONDS, earlier)
         is_repeat = key.isNotNull() & F.col("first_report").isNull()
         judged = facts.join(firsts, "event_id", "left").select(*facts.columns, is_repeat.alias("is_repeat"))
         judged = self.events.append(judged, load.number)

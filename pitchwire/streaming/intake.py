@@ -8,7 +8,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 
 from pitchwire.operators.copies import publish_rank
-from pitchwire.sources.store import LoadTable
+from pitchwire.session import cached
+from pitchwire.sources.store import LatestTable
 from pitchwire.streaming.job import Job, Load
 
 ARRIVAL_COLUMNS = ("event_id", "event_type", "match_id", "received_at", "published_at")
@@ -19,28 +20,36 @@ class FirstArrivalJob(Job):
 
     reads = "match_events"
 
+    def __init__(self, *args, **kwargs):
+        super().__init__(*args, **kwargs)
+        self.seen = LatestTable(self.spark, f"{self.restart}/seen", ["event_id"])
+
     @abstractmethod
     def apply(self, load: Load) -> None:
         """Handle a load without the events of earlier loads; it may still hold several copies of its own."""
 
     def process(self, load: Load) -> None:
-        seen = LoadTable(self.spark, f"{self.restart}/seen")
-        earlier = seen.read(before=load.number, only=load.rows.select("event_id"))
+        # Ids are stored once per copy, which saves a shuffle, and made distinct only when one comes again.
+        ids = load.rows.select("event_id")
+        earlier = self.seen.read(load.number, only=ids)
         if earlier is not None:
             load = replace(load, rows=load.rows.join(earlier.distinct(), "event_id", "left_anti"))
-        new_ids = load.rows.select("event_id").sortWithinPartitions("event_id")
-        self.side_by_side(lambda: self.apply(load), lambda: seen.append(new_ids, load.number))
+        self.side_by_side(lambda: self.apply(load), lambda: self.seen.merge(ids, load.number))
 
 
 class RevisingJob(Job):
     """A job that maintains a table, whose content must not depend on how or in what order the input is loaded.
 
     It keeps a ledger of each event's facts. When a load brings an earlier-published copy of a known event,
-    the ledger books the old facts with weight -1 and the new ones with weight +1.
+    the old facts are taken back with weight -1 and the new ones booked with weight +1.
     """
 
     reads = "match_events"
 
+    def __init__(self, *args, **kwargs):
+        super().__init__(*args, **kwargs)
+        self.ledger = LatestTable(self.spark, f"{self.restart}/ledger", ["event_id", "rank"], alive="weight = 1")
+
     @abstractmethod
     def facts(self, events: DataFrame, rank: Column) -> DataFrame:
         """The `event_facts` that the job needs, including the column `rank`."""
@@ -49,32 +58,17 @@ class RevisingJob(Job):
     def revise(self, load: Load, changes: DataFrame) -> None:
         """Update the table by the facts that a load booked, each with its `weight`."""
 
-    @property
-    def ledger(self) -> LoadTable:
-        return LoadTable(self.spark, f"{self.restart}/ledger")
-
     def process(self, load: Load) -> None:
         changes = self.facts(load.rows, publish_rank().alias("rank")).selectExpr("*", "1 AS weight")
-        known = self.standing_facts(before=load.number, only=load.rows.select("event_id"))
+        known = self.ledger.read(load.number, only=load.rows.select("event_id"))
         if known is not None:
+            taken_back = known.drop("weight").selectExpr("event_id", "struct(*, -1 AS weight) AS old")
             changes = (
                 changes.selectExpr("event_id", "struct(*) AS new")
-                .join(known.selectExpr("event_id", "struct(*, -1 AS weight) AS old"), "event_id", "left")
+                .join(taken_back, "event_id", "left")
                 .where("old IS NULL OR new.rank < old.rank")
                 .selectExpr("inline(array_compact(array(new, old)))")
             )
-        self.revise(load, self.ledger.append(changes, load.number))
-
-    def standing_facts(self, before: int, only: DataFrame) -> DataFrame | None:
-        """The facts booked before a load and not taken back since, restricted as in `LoadTable.read`."""
-        booked = self.ledger.read(before, only)
-        if booked is None:
-            return None
-        standing = booked.where("weight = 1").join(booked.where("weight = -1"), ["event_id", "rank"], "left_anti")
-        return standing.select(*booked.columns).drop("weight")
-
-    def facts_of_changed_matches(self, load: Load, changes: DataFrame) -> DataFrame:
-        """All standing facts, this load's included, of the matches that `changes` touch."""
-        if not self.ledger.loads(before=load.number):
-            return changes.drop("weight")
-        return self.standing_facts(before=load.number + 1, only=changes.select("match_id"))
+        with cached(changes):
+            self.ledger.merge(changes, load.number)
+            self.revise(load, changes)

@@ -13,16 +13,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchwire.session import configure
+from pitchwire.session import configure, side_by_side
 from pitchwire.sources.folders import Folder
+from pitchwire.sources.store import LoadTable
 from pitchwire.sources.tables import Tables, spread_for_parsing, stream_files
 
 # Load numbers leave room between micro-batches for other writers of the same table, such as a retention sweep.
@@ -111,7 +110,7 @@ class Job(ABC):
         """Start reading a folder of Parquet files, or any stream with the columns of the input table."""
         restart = Folder(self.spark, self.restart)
         takes_all_at_once = not isinstance(source, DataFrame) and not schedule.files_per_load
-        if schedule.complete and takes_all_at_once and not restart.glob("*"):
+        if schedule.complete and takes_all_at_once and not (restart.exists("stream") or restart.exists(_SINGLE_LOAD)):
             # Such a run needs no closing load. It is noted so that a retry treats its only load the same way.
             restart.write_text(_SINGLE_LOAD, "")
         single_load = restart.exists(_SINGLE_LOAD)
@@ -135,12 +134,13 @@ class Job(ABC):
         if schedule.complete:
             self._close(source, schedule)
 
+    def superseded(self) -> list[str]:
+        """The directories of old state and output versions, which housekeeping may remove."""
+        owners = (value for value in vars(self).values() if isinstance(value, (LoadTable, Job)))
+        return [path for owner in owners for path in owner.superseded()]
+
     def side_by_side(self, *writes: Callable[[], object]) -> None:
-        """Run independent writes at once, so that small ones do not leave the cluster idle in turn."""
-        with ThreadPoolExecutor(len(writes)) as pool:
-            started = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
-        for write in started:
-            write.result()
+        side_by_side(self.spark, *writes)
 
     def _open(self, source: str | DataFrame, schedule: Schedule) -> DataFrame:
         if isinstance(source, DataFrame):

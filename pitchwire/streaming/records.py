@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.plans.records import IS_LOADABLE, analytics_rows, route_records
-from pitchwire.sources.folders import cached
+from pitchwire.session import cached
 from pitchwire.sources.store import LoadTable, PartitionedTable, SummingTable
 from pitchwire.sources.topics import is_avro
 from pitchwire.streaming.job import Job, Load

@@ -38,12 +38,11 @@ class NotificationRouterJob(FirstArrivalJob):
         self.sent = LatestTable(self.spark, f"{self.restart}/sent", ["match_id", "user_id"])
 
     def apply(self, load: Load) -> None:
-        routed = audience.route_notifications(
-            load.rows,
-            self.tables["match_fixtures"],
-            self.tables["user_preferences"],
-            self.sent.read(load.number, only=load.matches),
-        )
+        fixtures, users = self.tables["match_fixtures"], self.tables["user_preferences"]
+        if not load.backlog:
+            users = audience.narrow_users(users, load.rows, fixtures)
+        already_sent = self.sent.read(load.number, only=load.matches)
+        routed = audience.route_notifications(load.rows, fixtures, users, already_sent)
         partition = stable_partition(NOTIFICATION_PARTITIONS, "match_id", "segments")
         written = self.notifications.append(routed.withColumn("partition_no", partition), load.number)
         sent = written.groupBy("match_id", "user_id").agg(F.max("nth").alias("sent"))
@@ -80,7 +79,8 @@ class LiveBroadcastJob(FirstArrivalJob):
         self.recipients = LoadTable(self.spark, f"{self.output}/recipients")
 
     def apply(self, load: Load) -> None:
-        subscribed = live_feed.subscriptions(self.tables["socket_actions"])
+        actions = self.tables["socket_actions"]
+        subscribed = live_feed.subscriptions(actions if load.backlog else live_feed.narrow_actions(actions, load.rows))
         written = self.deliveries.append(live_feed.deliveries(load.rows, subscribed), load.number)
         recipients = written.groupBy("event_id", "match_id").agg(F.count("*").alias("recipients"))
         self.recipients.append(recipients, load.number)

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.domain.signals import DEDUP_TTL_SECONDS, FUSION_WINDOW_SECONDS
+from pitchwire.domain.signals import FUSION_WINDOW_SECONDS
 from pitchwire.functions.times import MICROS_PER_SECOND
 from pitchwire.operators.joins import union_all
 from pitchwire.plans import gateway, signals
-from pitchwire.sources.store import LatestTable, LoadTable, SummingTable
+from pitchwire.sources.store import LatestTable, LoadTable, SnapshotTable, SummingTable
 from pitchwire.sources.topics import ENVELOPE_COLUMNS, EventTopic, stamp_published
 from pitchwire.streaming.dedup import AcceptedKeys
 from pitchwire.streaming.job import Job, Load
@@ -40,10 +40,10 @@ class EdgeGatewayJob(Job):
         self.events = EventTopic(self.spark, f"{self.output}/events")
         self.dead_letters = LoadTable(self.spark, f"{self.output}/dead_letters")
         self.counters = SummingTable(self.spark, f"{self.output}/counters", ["counter", "label", "event_type"])
-        self.waiting = LoadTable(self.spark, f"{self.restart}/waiting")
-        self.fused = LoadTable(self.spark, f"{self.restart}/fused")
+        self.waiting = SnapshotTable(self.spark, f"{self.restart}/waiting")
+        self.fused = SnapshotTable(self.spark, f"{self.restart}/fused")
         self.sequences = LatestTable(self.spark, f"{self.restart}/sequences", ["match_id"])
-        self.keys = AcceptedKeys(self.spark, f"{self.restart}/keys", DEDUP_TTL_SECONDS)
+        self.keys = AcceptedKeys(self.spark, f"{self.restart}/keys")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         enabled = stream if self.sources is None else stream.where(F.col("source").isin(*self.sources))
@@ -52,7 +52,7 @@ class EdgeGatewayJob(Job):
     def process(self, load: Load) -> None:
         fused = self._fuse(load)
         numbered = gateway.number_events(fused, self.sequences.read(load.number, only=fused.select("match_id")))
-        firsts = gateway.find_first_reports(fused, self.keys.before(load))
+        firsts = gateway.find_first_reports(fused, self.keys.recall(load, fused.select("metadata.idempotency_key")))
         decided = self.outcomes.append(gateway.decide_outcomes(numbered, firsts), load.number)
 
         published = stamp_published(decided.where("outcome = 'PUBLISHED'"), F.col("gateway_id"))
@@ -70,7 +70,7 @@ class EdgeGatewayJob(Job):
 
     def _fuse(self, load: Load) -> DataFrame:
         """The events whose window has closed. The signals of the others wait for the next load."""
-        grouped = signals.group_signals(union_all(load.rows, self.waiting.snapshot(load.number)))
+        grouped = signals.group_signals(union_all(load.rows, self.waiting.read(load.number)))
         still_open = _within_reach(load, "opened_at", FUSION_WINDOW_SECONDS + self.lateness_seconds)
         self.side_by_side(
             lambda: self.fused.append(gateway.canonical_events(grouped.where(~still_open)), load.number),
@@ -102,11 +102,11 @@ class EagerFusionJob(Job):
 
     def open_tables(self) -> None:
         self.events = LoadTable(self.spark, f"{self.output}/events")
-        self.waiting = LoadTable(self.spark, f"{self.restart}/waiting")
+        self.waiting = SnapshotTable(self.spark, f"{self.restart}/waiting")
 
     def process(self, load: Load) -> None:
         columns = [*signals.FACT, "signal_at", "signal_id", "source", "confidence"]
-        arrived = union_all(signals.read_signals(load.rows).select(*columns), self.waiting.snapshot(load.number))
+        arrived = union_all(signals.read_signals(load.rows).select(*columns), self.waiting.read(load.number))
         grouped = signals.group_signals_eagerly(arrived)
         events = signals.fuse_eagerly(grouped)
         undecided = (F.col("emit_reason") == "EXPIRED") & _within_reach(load, "occurred_at", FUSION_WINDOW_SECONDS)
@@ -127,17 +127,22 @@ class GoalLineConfirmationJob(Job):
 
     def open_tables(self) -> None:
         self.confirmations = LatestTable(self.spark, f"{self.output}/confirmations", ["signal_id"])
-        self.goal_signals = LoadTable(self.spark, f"{self.restart}/goal_signals")
+        self.goal_signals = LatestTable(self.spark, f"{self.restart}/goal_signals", ["signal_at", "signal_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return signals.goal_signals(stream.where(signals.IS_GOAL_LINE), stream.where(signals.IS_CODED_GOAL))
 
     def process(self, load: Load) -> None:
-        new = self.goal_signals.append(load.rows, load.number)
-        earlier = self.goal_signals.read(load.number, only=new.select("match_id"))
-        if earlier is not None:
-            earlier = earlier.join(new.select(*signals.GOAL_MINUTE).distinct(), list(signals.GOAL_MINUTE), "left_semi")
-        self.confirmations.merge(signals.confirm_goal_line_signals(union_all(new, earlier)), load.number)
+        self.goal_signals.merge(load.rows, load.number)
+        goals = self.goal_signals.read(load.number + 1, where=self._affected(load))
+        self.confirmations.merge(signals.confirm_goal_line_signals(goals), load.number)
+
+    def _affected(self, load: Load) -> Column:
+        """The signals whose confirmation the load may change, along with all that could confirm them."""
+        (oldest,) = load.rows.agg(F.min(F.unix_seconds("signal_at"))).first()
+        if oldest is None:
+            return F.lit(False)
+        return F.col("signal_at") >= F.timestamp_seconds(F.lit(oldest - FUSION_WINDOW_SECONDS))
 
     def result(self) -> DataFrame:
         return self.confirmations.read()

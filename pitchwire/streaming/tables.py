@@ -12,7 +12,7 @@ from pitchwire.functions.times import month_number
 from pitchwire.operators.copies import event_facts, keep_payloads
 from pitchwire.plans import analytics, incidents, match_state
 from pitchwire.plans.match_state import MATCH
-from pitchwire.sources.store import LatestTable, SummingTable
+from pitchwire.sources.store import KeyedTable, LatestTable, SummingTable
 from pitchwire.streaming.intake import RevisingJob
 from pitchwire.streaming.job import Load
 
@@ -28,12 +28,14 @@ class MatchSummaryJob(RevisingJob):
         self.summaries = LatestTable(
             self.spark, f"{self.output}/summaries", MATCH, alive="total_events > 0", partition_by="match_month"
         )
+        self.cells = SummingTable(self.spark, f"{self.restart}/cells", analytics.SUMMARY_CELL, alive="count > 0")
 
     def facts(self, events: DataFrame, rank: Column) -> DataFrame:
         return analytics.summary_facts(events, rank)
 
     def revise(self, load: Load, changes: DataFrame) -> None:
-        summaries = analytics.summarise_matches(self.facts_of_changed_matches(load, changes))
+        self.cells.merge(analytics.summary_cells(changes), load.number)
+        summaries = analytics.summarise_matches(_read_after(self.cells, load, changes.select("match_id")))
         versioned = _with_blanks(summaries, changes, "match_id").withColumns(
             {"last_updated": F.current_timestamp(), "match_month": month_number("match_date")}
         )
@@ -86,16 +88,23 @@ class LiveMatchJob(RevisingJob):
 
     def open_tables(self) -> None:
         self.matches = LatestTable(self.spark, f"{self.output}/matches", MATCH)
+        self.days = LatestTable(
+            self.spark, f"{self.restart}/days", ["match_id", "match_day"], alive="last_event_at IS NOT NULL"
+        )
 
     def facts(self, events: DataFrame, rank: Column) -> DataFrame:
         goals_parsed = keep_payloads(events, is_type(*GOAL_TYPES))
-        return event_facts(goals_parsed, "match_id", "event_type", "occurred_at", rank, side=text("team.side"))
+        facts = event_facts(goals_parsed, "match_id", "event_type", "occurred_at", rank, side=text("team.side"))
+        return facts.withColumn("match_day", F.concat_ws(" ", F.to_date("occurred_at"), "match_id"))
 
     def revise(self, load: Load, changes: DataFrame) -> None:
+        recounted = match_state.daily_results(_read_after(self.ledger, load, changes.select("match_day")))
+        self.days.merge(_with_blanks(recounted, changes, *self.days.key), load.number)
+
         fixtures = self.tables["match_fixtures"]
         if self.matches.loads(before=load.number):
             fixtures = fixtures.join(changes.select("match_id").distinct(), "match_id", "left_semi")
-        updated = match_state.update_fixtures(fixtures, self.facts_of_changed_matches(load, changes))
+        updated = match_state.update_fixtures(fixtures, _read_after(self.days, load, changes.select("match_id")))
         self.matches.merge(updated, load.number)
 
     def result(self) -> DataFrame:
@@ -111,16 +120,25 @@ class VideoReviewJob(RevisingJob):
         self.reviews = LatestTable(self.spark, f"{self.output}/reviews", ["event_id"], alive="match_id IS NOT NULL")
 
     def facts(self, events: DataFrame, rank: Column) -> DataFrame:
-        return incidents.review_facts(events, rank)
+        return incidents.review_facts(events, rank).withColumn("incident", F.coalesce("original_event_id", "event_id"))
 
     def revise(self, load: Load, changes: DataFrame) -> None:
-        pairs = incidents.pair_reviews(self.facts_of_changed_matches(load, changes))
+        # A changed event matters to the reviews of the incident that it names, and to the reviews of itself.
+        named = changes.selectExpr("explode(array(original_event_id, event_id)) AS incident")
+        affected = _read_after(self.ledger, load, named).where(is_type(*incidents.VIDEO_REVIEW_TYPES))
+        reviewed = _read_after(self.ledger, load, affected.selectExpr("original_event_id AS event_id"))
+        pairs = incidents.pair_reviews(affected, reviewed)
         self.reviews.merge(_with_blanks(pairs, changes.where(is_type("VAR_REVIEW_STARTED")), "event_id"), load.number)
 
     def result(self) -> DataFrame:
         return self.reviews.read()
 
 
-def _with_blanks(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def _read_after(table: KeyedTable, load: Load, touched: DataFrame) -> DataFrame:
+    """The rows after a load that have a value of the one-column frame `touched`. A first load touches all."""
+    return table.read(load.number + 1, only=touched if table.loads(before=load.number) else None)
+
+
+def _with_blanks(rows: DataFrame, changes: DataFrame, *key: str) -> DataFrame:
     """Add an otherwise empty row, which deletes the stored one, for each key that lost its last fact."""
-    return rows.join(changes.where("weight = -1").select(key).distinct(), key, "full")
+    return rows.join(changes.where("weight = -1").select(*key).distinct(), list(key), "full")

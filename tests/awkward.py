@@ -10,9 +10,11 @@ from __future__ import annotations
 import json
 from random import Random
 
+from pitchwire.domain.avro_schemas import ENVELOPE
 from pitchwire.domain.events import EVENT_TYPES, PLAYER_ROLES
 from pitchwire.domain.signals import CATEGORY_OF_SIGNAL, SOURCE_RANK
 from pitchwire.sources.topics import EVENT_TIMES
+from tests.avro_codec import FRAMING, encode, invent
 from tests.rows import at, fixture
 
 MATCHES = ["hot", "hot", "hot", "m1", "m2", "m3", "no fixture"]
@@ -144,6 +146,10 @@ class _Maker(Random):
         }
         return self.spoil(fields, 0.04)
 
+    def record_value(self) -> bytes | None:
+        avro_goal = FRAMING + encode(ENVELOPE, invent(ENVELOPE, self) | {"event_type": "GOAL_SCORED"})
+        return self.choice([self.text_of(self.envelope()).encode()] * 30 + [None, b"{\xff}", b"\0\1", avro_goal])
+
     def wal_line(self, line_id: int) -> dict:
         entry = {
             "status": self.choice(["PENDING", "PENDING", "PENDING", "ACKNOWLEDGED", "pending"]),
@@ -181,7 +187,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
                 "record_id": record_id,
                 "partition_no": make.randrange(3),
                 "record_key": make.maybe(make.choice(MATCHES)),
-                "record_value": make.choice([make.text_of(make.envelope()).encode()] * 30 + [None, b"\0\1", b"{\xff}"]),
+                "record_value": make.record_value(),
                 "appended_at": at(make.randrange(7_200)),
             }
             for record_id in range(400)

@@ -34,11 +34,12 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     return pa.table(database(str(folder)).sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, folder: str) -> None:
     """The result has the rows of the named statement, and besides its columns only those it leaves out."""
     statement = STATEMENTS[name]
     left_out = [column for line in re.findall(r"-- leaves out: (.+)", statement) for column in line.split(", ")]
-    assert_same_rows(result.toArrow().drop_columns(left_out), run_sql(folder, statement))
+    rows = result.toArrow() if isinstance(result, DataFrame) else result
+    assert_same_rows(rows.drop_columns(left_out), run_sql(folder, statement))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

@@ -18,6 +18,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "1",
+        "spark.driver.memory": "4g",
     }
     session = open_session("pitchwire tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -36,5 +37,5 @@ def awkward_rows() -> dict[str, list[dict]]:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(awkward_rows, tmp_path_factory) -> str:
+def awkward_dir(spark, awkward_rows, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows)

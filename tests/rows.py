@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pitchwire.sources.tables import SCHEMAS
 
@@ -48,10 +48,7 @@ def fixture(match_id: str = "M", **columns) -> dict:
 
 def arrow_table(schema: str, rows: list[dict] | list[tuple]) -> pa.Table:
     """Rows in the columns of the named input table, or of a schema in Spark's DDL."""
-    ddl = SCHEMAS.get(schema, schema).replace("array<string>", "string[]").replace("timestamp", "timestamptz")
-    ddl = re.sub(r"struct<([^>]*)>", r"struct(\1)", ddl.replace(":", ""))
-    ddl = re.sub(r"(\w+) (?=[a-z])", r'"\1" ', ddl.replace("binary", "blob"))
-    columns = pa.table(duckdb.sql(f"SELECT unnest(NULL::struct({ddl}))")).schema
+    columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     named = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
     return pa.Table.from_pylist(named, columns)
 

@@ -4,7 +4,9 @@ import pytest
 
 from pitchwire.cli import STREAMING_JOBS, main
 from pitchwire.queries.catalog import all_queries
+from pitchwire.streaming.job import LOAD_STRIDE
 from tests.compare import assert_matches_sql
+from tests.rows import deliver, signal
 
 
 def test_every_job_and_query_is_listed_with_its_purpose(capsys):
@@ -49,3 +51,13 @@ def test_a_sweep_prints_the_directories_it_made_obsolete(awkward_dir, tmp_path,
     main(["load-latencies", "--input", f"{awkward_dir}/match_events.parquet", "--output", str(tmp_path)])
     main(["sweep", "LATENCY", "--store", str(tmp_path), "--as-of", "2025-12-30T23:59:59.9999Z"])
     assert capsys.readouterr().out.split() == [f"{tmp_path}/load=1/occurred_day=20251130"]
+
+
+@pytest.mark.usefixtures("spark")
+def test_old_snapshots_are_listed_as_superseded(tmp_path, capsys):
+    locations = ["eager-fusion", "--output", f"{tmp_path}/out", "--restart", f"{tmp_path}/restart"]
+    for number in range(3):
+        deliver(tmp_path / "inbox", "raw_signals", [signal(number, number)])
+    main(["stream", *locations, "--input", f"{tmp_path}/inbox", "--files-per-load", "1"])
+    main(["superseded", *locations])
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/restart/waiting/load={LOAD_STRIDE}"]

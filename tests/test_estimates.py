@@ -12,6 +12,7 @@ from pitchwire.domain.routing import AFFECTED_MARKETS, DEFAULT_MARKETS
 from pitchwire.functions.times import DAY
 from pitchwire.plans import pricing
 from pitchwire.plans.analytics import estimate_possession
+from pitchwire.plans.audience import estimate_daily_reach
 from pitchwire.plans.models import PLAYED_MINUTES, estimate_outcomes, estimate_xg
 from pitchwire.queries.analytics import possession_share, win_probability_model, xg_model
 from pitchwire.queries.betting import odds_repricing
@@ -104,6 +105,11 @@ def test_estimated_reach_is_within_five_percent(spark, data_dir, awkward_dir):
         ]
 
 
+def test_a_day_without_followers_has_no_reach(spark):
+    muted = frame(spark, "user_preferences", [{"user_id": "u", "followed_teams": ["H"], "notification_level": "NONE"}])
+    assert tuples(estimate_daily_reach(frame(spark, "match_fixtures", [fixture()]), muted)) == [(at(0).date(), 1, 0)]
+
+
 def test_possession_goes_to_the_side_that_restarts_play(spark):
     home, away = ({"team": {"side": side}} for side in ("HOME", "AWAY"))
     events = [

@@ -8,14 +8,14 @@ import pytest
 
 from pitchwire.sources.tables import Tables
 from pitchwire.streaming.analytics import AnalyticsJob, DeliveryRateJob
-from pitchwire.streaming.dedup import KEY_GRACE_SECONDS, ContentDedupJob
-from pitchwire.streaming.job import BACKLOG, CATCH_UP, Schedule
+from pitchwire.streaming.dedup import KEY_GRACE_SECONDS, AcceptedKeys, ContentDedupJob
+from pitchwire.streaming.job import BACKLOG, CATCH_UP, Load, Schedule
 from pitchwire.streaming.match_state import EnrichmentJob, FeedSilenceJob
 from pitchwire.streaming.records import AnalyticsStoreJob, DeadLetterJob
 from pitchwire.streaming.routing import LiveBroadcastJob, NotificationRouterJob, OddsTriggerJob
 from pitchwire.streaming.signals import EagerFusionJob, EdgeGatewayJob
 from pitchwire.streaming.tables import LiveMatchJob, MatchSummaryJob, MatchTimelineJob
-from tests.rows import at, deliver, event, fixture, records, signal, tuples, write_tables
+from tests.rows import at, deliver, event, fixture, frame, records, signal, tuples, write_tables
 
 HOME_GOAL = {"scorer": {"player_id": "p"}, "team": {"side": "HOME"}, "match_minute": 1, "score_after": {}}
 
@@ -113,7 +113,7 @@ def test_delivery_rates_forget_windows_beyond_their_lateness(spark, tmp_path):
     assert tuples(job.result(), "window_start", "sent") == [(at(0), 1), (at(2_700), 1), (at(3_000), 1)]
 
 
-def test_expired_keys_are_forgotten_and_dropped_events_counted(spark, tmp_path):
+def test_dropped_reports_are_counted_by_type(spark, tmp_path):
     def report(event_id: str, second: int, key: str) -> dict:
         return event(event_id, second=second, metadata={"idempotency_key": key})
 
@@ -122,7 +122,15 @@ def test_expired_keys_are_forgotten_and_dropped_events_counted(spark, tmp_path):
     job = rig.feed(report("b", 599, "old"), report("c", KEY_GRACE_SECONDS + 600, "new"))
     assert tuples(job.result(), "event_id") == [("a",), ("c",)]
     assert tuples(job.dropped.read()) == [("FREE_KICK", 1)]
-    assert tuples(job.keys.table.snapshot(), "key") == [("new",)]
+
+
+def test_expired_keys_are_forgotten(spark, tmp_path):
+    keys = AcceptedKeys(spark, str(tmp_path))
+    keys.loads_per_merge = 2
+    for number, accepted in enumerate([[("old", at(0)), ("recent", at(1))], [("new", at(KEY_GRACE_SECONDS + 600))]]):
+        rows = frame(spark, "key string, time timestamp", accepted)
+        keys.remember(Load(number, rows), rows)
+    assert tuples(keys.read(), "key") == [("new",), ("recent",)]
 
 
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(spark, tmp_path):

@@ -15,7 +15,7 @@ from pitchwire.maintenance.stores import WarmStore, latency_table, load_latencie
 from pitchwire.maintenance.topics import publish_market_queues
 from pitchwire.maintenance.wal import compact, recover
 from pitchwire.plans.push import render_texts
-from pitchwire.sources.store import LoadTable
+from pitchwire.sources.store import SnapshotTable
 from pitchwire.sources.tables import Tables
 from tests.rows import at, event, fixture, frame, records, tuples
 
@@ -26,7 +26,7 @@ def tables(spark, awkward_dir) -> Tables:
 
 
 def newest(spark, path):
-    return LoadTable(spark, str(path)).snapshot()
+    return SnapshotTable(spark, str(path)).read()
 
 
 def test_recovery_publishes_stamped_events_once(spark, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitchwire.queries.catalog import all_queries
+from tests.ahead import working_ahead
 from tests.compare import STATEMENTS, assert_matches_sql
 from tests.rows import write_tables
 
@@ -12,26 +13,27 @@ QUERIES = all_queries()
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def folders(data_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": str(data_dir / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
 
-def test_every_statement_belongs_to_a_query():
-    assert set(STATEMENTS) <= set(QUERIES)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), name, folder)
+@pytest.fixture(scope="module")
+def query_results(request, spark, folders):
+    with working_ahead(request, lambda name, tables: QUERIES[name](spark, folders[tables]).toArrow()) as results:
+        yield results
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_every_statement_belongs_to_a_query():
+    assert set(STATEMENTS) <= set(QUERIES)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
-    assert rows == [] or (name == "warm_table_checks" and {row[1:] for row in rows} == {(0, 0)})
+def test_query(request, query_results, folders, name, tables):
+    """Queries without SQL only have to run here; their rows are checked with the estimates and the records."""
+    result = query_results[request.node.nodeid].result()
+    if name in STATEMENTS:
+        assert_matches_sql(result, name, folders[tables])
+    else:
+        assert (result.num_rows == 0) == (tables == "empty")

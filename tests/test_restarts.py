@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from bisect import bisect
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 from random import Random
 
@@ -10,9 +12,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitchwire.cli import STREAMING_JOBS
-from pitchwire.sources.store import LoadTable
+from pitchwire.sources.store import KeyedTable, LoadTable
 from pitchwire.sources.tables import Tables
-from pitchwire.streaming.job import CATCH_UP, Schedule
+from pitchwire.streaming.job import CATCH_UP, Job, Schedule
+from tests.ahead import working_ahead
 from tests.compare import assert_matches_sql
 from tests.rows import at, deliver
 
@@ -71,40 +74,62 @@ CASES = {
 }
 
 
-def crash_after_first_write(patch: pytest.MonkeyPatch) -> None:
+def tables_of(job: Job) -> Iterator[LoadTable]:
+    for part in vars(job).values():
+        if isinstance(part, LoadTable):
+            yield part
+        elif isinstance(part, Job):
+            yield from tables_of(part)
+
+
+def crash_after_first_write(job: Job) -> Job:
     """Let one table commit its load, and fail before the job learns of it and before any other does."""
-    commit, calls = LoadTable.commit, count()
+    calls = count()
 
-    def failing(*arguments) -> None:
+    def failing(commit, *arguments, **notes) -> None:
         if next(calls) == 0:
-            commit(*arguments)
+            commit(*arguments, **notes)
         raise OSError("simulated crash")
 
-    patch.setattr(LoadTable, "commit", failing)
+    for table in tables_of(job):
+        table._commit = partial(failing, table._commit)
+    return job
 
 
-@pytest.mark.parametrize("name", STREAMING_JOBS)
-def test_pieces_and_a_crash_change_nothing(spark, awkward_rows, awkward_dir, tmp_path, name):
-    query, piece_numbers = CASES[name]
-    kind = STREAMING_JOBS[name]
-    rows = awkward_rows[kind.reads]
-    numbers = piece_numbers(rows)
-    pieces = [[row for row, number in zip(rows, numbers) if number == piece] for piece in range(3)]
-    inbox = tmp_path / "inbox"
+@pytest.fixture(scope="module")
+def broken_runs(request, spark, awkward_rows, awkward_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("restarts")
     backlog = Schedule(complete=True, files_per_load=1)
 
-    def new_job():
-        return kind(spark, tmp_path / "output", tmp_path / "restart", Tables(spark, awkward_dir))
+    def new_job(name: str) -> Job:
+        job = STREAMING_JOBS[name](spark, root / name / "output", root / name / "restart", Tables(spark, awkward_dir))
+        for table in tables_of(job):
+            if isinstance(table, KeyedTable):
+                table.loads_per_merge = 2
+        return job
+
+    def run(name: str):
+        table, inbox = STREAMING_JOBS[name].reads, root / f"{name}-inbox"
+        numbers = CASES[name][1](awkward_rows[table])
+        pieces = [[row for row, number in zip(awkward_rows[table], numbers) if number == piece] for piece in range(3)]
 
-    deliver(inbox, kind.reads, pieces[0])
-    new_job().start(inbox, backlog).awaitTermination()
+        deliver(inbox, table, pieces[0])
+        # A live run of the analytics job would rightly drop late events, so it gets all its pieces as a backlog.
+        new_job(name).start(inbox, backlog if name == "analytics" else CATCH_UP).awaitTermination()
 
-    deliver(inbox, kind.reads, pieces[1])
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-        crash_after_first_write(patch)
-        new_job().run(inbox, backlog)
+        deliver(inbox, table, pieces[1])
+        with pytest.raises(StreamingQueryException, match="simulated crash"):
+            crash_after_first_write(new_job(name)).run(inbox, backlog)
 
-    deliver(inbox, kind.reads, pieces[2])
-    new_job().run(inbox, backlog)
-    new_job().run(inbox, CATCH_UP)
-    assert_matches_sql(new_job().result(), query, awkward_dir)
+        deliver(inbox, table, pieces[2])
+        new_job(name).run(inbox, backlog)
+        new_job(name).run(inbox, CATCH_UP)
+        return new_job(name).result().toArrow()
+
+    with working_ahead(request, run) as results:
+        yield results
+
+
+@pytest.mark.parametrize("name", STREAMING_JOBS)
+def test_pieces_and_a_crash_change_nothing(request, broken_runs, awkward_dir, name):
+    assert_matches_sql(broken_runs[request.node.nodeid].result(), CASES[name][0], awkward_dir)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pitchwire.operators.joins import MAX_PUSHED_KEYS
 from pitchwire.sources.folders import scratch_path
-from pitchwire.sources.store import MAX_PUSHED_KEYS, LatestTable, LoadTable, PartitionedTable, SummingTable
+from pitchwire.sources.store import LatestTable, LoadTable, PartitionedTable, SnapshotTable, SummingTable
 from tests.rows import frame, tuples
 
 
@@ -24,7 +25,7 @@ def test_a_load_is_written_once(spark, tmp_path, pairs):
     table.append(pairs((2, 2)))
     assert tuples(table.read()) == [(1, 1), (2, 2)]
     assert tuples(table.read(before=6)) == [(1, 1)]
-    assert tuples(table.snapshot()) == [(2, 2)]
+    assert tuples(SnapshotTable(spark, str(tmp_path)).read()) == [(2, 2)]
 
 
 def test_a_failed_write_is_invisible_even_to_other_readers(spark, tmp_path, pairs):
@@ -36,15 +37,16 @@ def test_a_failed_write_is_invisible_even_to_other_readers(spark, tmp_path, pair
     assert tuples(spark.read.parquet(str(tmp_path)), "key") == [(1,)]
 
 
-@pytest.mark.parametrize(("kind", "expected"), [(LatestTable, [(1, 5), (2, 1)]), (SummingTable, [(1, 15), (2, 1)])])
-def test_keyed_tables_merge_their_loads_through_compactions(spark, tmp_path, pairs, kind, expected):
-    table = kind(spark, str(tmp_path), ["key"], alive="value > 0", loads_per_compaction=2)
-    loads = [[(1, 1), (2, 1), (3, 1)], [(1, 2)], [(1, 3)], [(1, 4), (3, -1)], [(1, 5)]]
-    for number, rows in [*enumerate(loads, start=1), (5, loads[-1])]:
-        table.merge(pairs(*rows), number)
+@pytest.mark.parametrize(("kind", "expected"), [(LatestTable, [(1, 7), (2, 1)]), (SummingTable, [(1, 28), (2, 1)])])
+def test_keyed_tables_keep_their_content_through_merges(spark, tmp_path, pairs, kind, expected):
+    table = kind(spark, str(tmp_path), ["key"], alive="value > 0")
+    table.loads_per_merge = 2
+    others = {1: [(2, 1), (3, 1), (4, 1)], 4: [(3, -1)], 5: [(4, -1)]}
+    for number in [*range(1, 8), 7]:
+        table.merge(pairs((1, number), *others.get(number, [])), number)
     assert tuples(table.read()) == expected
-    assert tuples(table.read(before=2)) == loads[0]
-    assert [Path(path).name for path in table.superseded()] == ["load=1", "load=2"]
+    assert tuples(table.read(before=2)) == [(1, 1), *others[1]]
+    assert [Path(path).name for path in table.superseded()] == ["load=1", "load=2", "load=3", "load=5"]
 
 
 @pytest.mark.parametrize("wanted", [0, 3, MAX_PUSHED_KEYS + 1])
@@ -52,8 +54,8 @@ def test_reading_some_keys_gives_exactly_these(spark, tmp_path, wanted):
     def keys(step: int, count: int):
         return spark.range(0, step * count, step).select(F.concat(F.lit("it's "), "id").alias("key"))
 
-    table = LoadTable(spark, str(tmp_path))
-    table.append(keys(1, 3 * MAX_PUSHED_KEYS))
+    table = LatestTable(spark, str(tmp_path), ["key"])
+    table.merge(keys(1, 3 * MAX_PUSHED_KEYS), 1)
     assert tuples(table.read(only=keys(2, wanted).union(keys(2, wanted)))) == tuples(keys(2, wanted))
 
 
