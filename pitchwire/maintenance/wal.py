@@ -44,20 +44,25 @@ class Compaction:
 def recover(lines: DataFrame, output: str, restart: str) -> Recovery:
     """Publish the logged events that were never acknowledged to `output`, keyed by match and in log order.
 
-    Their acknowledgements are recorded beneath `restart`, so the next run leaves them out. A run that dies
-    between the two writes finds its events published when repeated, and only acknowledges them.
+    Their acknowledgements are recorded beneath `restart`, so the next run leaves them out.
     """
     spark = lines.sparkSession
     topic = EventTopic(spark, f"{output}/events")
     acknowledgements = LoadTable(spark, f"{restart}/acknowledgements")
-    run = acknowledgements.next_load()
 
+    def acknowledge_published() -> None:
+        for load in sorted(set(topic.loads()) - set(acknowledgements.loads())):
+            published = topic.read_load(load)
+            acknowledgements.append(published.selectExpr("gateway_id", "event_id", "'ACKNOWLEDGED' AS status"), load)
+
+    # An earlier run may have died between publishing and acknowledging.
+    acknowledge_published()
     with cached(read_entries(lines)) as entries:
         skipped = entries.where("event_id IS NULL").count()
         owed = pending_events(union_all(entries, acknowledgements.read()))
         stamped = stamp_published(owed, F.col("gateway_id"))
-        replayed = topic.publish(stamped, ["gateway_id", "replay_no"], REPLAY_COLUMNS, run)
-    acknowledgements.append(replayed.selectExpr("gateway_id", "event_id", "'ACKNOWLEDGED' AS status"), run)
+        replayed = topic.publish(stamped, ["gateway_id", "replay_no"], REPLAY_COLUMNS)
+    acknowledge_published()
     logger.info("Recovery skipped %d corrupt lines", skipped)
     return Recovery(replayed, skipped)
 

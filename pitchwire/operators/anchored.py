@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.functions.times import MICROS_PER_SECOND, floor_to
+from pitchwire.operators.joins import look_up
 
 # The array code below travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -100,7 +101,7 @@ def first_reports(
     instants = keyed.groupBy("at", "key").agg(F.min(row_id).alias(row_id))
     if accepted is not None:
         instants = (
-            instants.join(accepted.select("key", "accepted_at"), "key", "left")
+            look_up(instants, accepted, "key", spread_by=row_id)
             .where(f"accepted_at IS NULL OR at >= unix_micros(accepted_at) + {ttl}")
             .drop("accepted_at")
         )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.functions.times import DAY, FIVE_MINUTES, window_start
+from pitchwire.functions.times import DAY, FIVE_MINUTES, MINUTE, window_start
 from pitchwire.operators.running import Order, latest, running, total
 
 
@@ -20,7 +20,7 @@ def with_switch_change(rows: DataFrame, by: Sequence[str], order: Order, is_on:
 def gauge_levels(changes: DataFrame, by: Sequence[str], at: str) -> DataFrame:
     """Per key and moment `at` whose values of `change` do not cancel out, the `level` after it."""
     moments = changes.groupBy(*by, at).agg(F.sum("change").alias("change")).where("change != 0")
-    order = Order((at,), (window_start(at, DAY), window_start(at, FIVE_MINUTES)))
+    order = Order.by_time(at, chunk_seconds=[DAY, MINUTE])
     return running(moments, by, order, level=total(F.col("change")))
 
 

@@ -44,16 +44,18 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return in_range.join(keys.distinct(), column, "left_semi").select(*rows.columns)
 
 
-def look_up(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str = "event_id") -> DataFrame:
-    """Left join to a dimension that has one row per `key`.
+def look_up(rows: DataFrame, dimension: DataFrame, *key: str, spread_by: str = "event_id") -> DataFrame:
+    """Left join to a dimension that has one row per value of the text columns `key`.
 
     Dimensions grow with the data, so whether to broadcast is left to Spark's size check, and hot keys to its
-    skew join. Rows without a key, often the majority, are spread by `spread_by` instead of meeting in one
-    partition.
+    skew join. Joining on a computed column makes sure that the latter applies, which it would not to a
+    dimension still partitioned from an aggregation. Rows without a key, often the majority, are spread by
+    `spread_by` instead of meeting in one partition.
     """
-    probe = F.expr(f"coalesce(concat('=', {key}), concat('?', {spread_by}))")
-    table = dimension.withColumn("_probe", F.expr(f"concat('=', {key})")).drop(key)
-    return rows.withColumn("_probe", probe).join(table, "_probe", "left").drop("_probe")
+    whole_key = " || ".join(f"octet_length({name}) || ':' || {name}" for name in key)
+    table = dimension.withColumn("_probe", F.expr(whole_key)).drop(*key)
+    probing = rows.withColumn("_probe", F.expr(f"coalesce({whole_key}, concat('?', {spread_by}))"))
+    return probing.join(table, "_probe", "left").drop("_probe")
 
 
 def hot_keys(sizes: DataFrame, key: Sequence[str], rows: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

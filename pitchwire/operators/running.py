@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchwire.functions.columns import last_by, one_if, or_else
-from pitchwire.functions.times import FIVE_MINUTES, floor_to, window_start
+from pitchwire.functions.times import floor_to, window_start
+from pitchwire.session import match_chunk_seconds
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,9 @@ class Order:
     chunks: tuple[Column, ...]
 
     @classmethod
-    def by_time(cls, at: str, *ties: str, chunk_seconds: int = FIVE_MINUTES) -> Order:
+    def by_time(cls, at: str, *ties: str, chunk_seconds: Sequence[int] | None = None) -> Order:
         """By a timestamp. A key has at most as many summaries as the calendar has chunks."""
-        return cls((at, *ties), (window_start(at, chunk_seconds),))
+        return cls((at, *ties), tuple(window_start(at, seconds) for seconds in chunk_seconds or match_chunk_seconds()))
 
     @classmethod
     def by_number(cls, number: str, *ties: str, chunk_sizes: Sequence[int] = (65_536,)) -> Order:

@@ -66,10 +66,10 @@ def window_end() -> Column:
     return plus_seconds("record_at", mapped("record_type", WINDOW_SECONDS))
 
 
-def running_xg(facts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+def running_xg(facts: DataFrame, totals: DataFrame | None = None, order: Order | None = None) -> DataFrame:
     """The shots of `shot_facts` with both sides' expected goals so far, continuing from `totals`."""
     sums = {f"{name}_xg": total(shot_xg(side)) for name, side in SIDES.items()}
-    return running(facts.where(is_type(*SHOT_TYPES)), MATCH, arrival_order(), start=totals, **sums)
+    return running(facts.where(is_type(*SHOT_TYPES)), MATCH, order or arrival_order(), start=totals, **sums)
 
 
 def analytics_feed(windows: DataFrame, shots: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def count_violations(
     """Per constraint: the rows checked and the rows that break it."""
 
     def with_known(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-        return look_up(rows, ids.toDF(column).withColumn(f"known_{column}", F.lit(True)), column, rows.columns[0])
+        known = ids.toDF(column).withColumn(f"known_{column}", F.lit(True))
+        return look_up(rows, known, column, spread_by=rows.columns[0])
 
     def outside(column: str, allowed: tuple[str, ...]) -> str:
         return f"count_if(NOT array_contains({sql_literal(allowed)}, {column}))"

@@ -18,6 +18,7 @@ from pitchwire.functions.times import (
     window_start,
 )
 from pitchwire.operators.copies import event_facts
+from pitchwire.operators.joins import look_up
 from pitchwire.operators.quantiles import percentiles_from_counts
 from pitchwire.operators.running import greatest, running
 from pitchwire.plans.match_state import MATCH, arrival_order
@@ -133,7 +134,7 @@ def push_latencies(events: DataFrame, attempts: DataFrame, budget_ms: int = PITC
         .groupBy("event_id", "arrived_at")
         .count()
     )
-    timed = arrivals.join(event_facts(events, "match_id", "occurred_at"), "event_id")
+    timed = look_up(arrivals, event_facts(events, "match_id", "occurred_at"), "event_id").dropna()
     return percentiles_from_counts(
         timed.withColumn("latency_ms", millis_between("occurred_at", "arrived_at")),
         ["event_id", "match_id"],

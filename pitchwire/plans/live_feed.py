@@ -97,7 +97,7 @@ def peak_subscribers(subscribed: DataFrame) -> DataFrame:
     """Per match: its clients and subscriptions, the most at one time and when, and those never closed."""
     steps = subscribed.selectExpr("match_id", "client_id", "stack(2, opened, 1, closed, -1) AS (step, change)")
     steps = steps.where("step IS NOT NULL").select("match_id", "client_id", "step.*", "change")
-    order = Order.by_time("acted_at", "action_id", chunk_seconds=_CROWD_CHUNK_SECONDS)
+    order = Order.by_time("acted_at", "action_id", chunk_seconds=[_CROWD_CHUNK_SECONDS])
     return (
         running(steps, ["match_id"], order, subscribers=total(F.col("change")))
         .groupBy("match_id")
@@ -114,7 +114,7 @@ def peak_subscribers(subscribed: DataFrame) -> DataFrame:
 def connected_clients(actions: DataFrame) -> DataFrame:
     """Per five minutes in which it changes: the most clients connected at once, and the number at the end."""
     switches = actions.where("action IN ('connect', 'disconnect')")
-    order = Order.by_time("acted_at", "action_id", chunk_seconds=HOUR)
+    order = Order.by_time("acted_at", "action_id", chunk_seconds=[HOUR])
     changes = with_switch_change(switches, ["client_id"], order, F.col("action") == "connect")
     windows = gauge_windows(gauge_levels(changes, [], "acted_at"), [], "acted_at")
     return windows.selectExpr("window_start", "peak AS peak_clients", "final AS final_clients")

@@ -62,8 +62,10 @@ def at_last_arrival(rows: DataFrame, *columns: str) -> DataFrame:
     return last.select("match_id", "last.*")
 
 
-def enrich(events: DataFrame, players: DataFrame, teams: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """Add player and team details and the match's state after each event, in arrival order.
+def enrich(
+    events: DataFrame, players: DataFrame, teams: DataFrame, state: DataFrame | None = None, order: Order | None = None
+) -> DataFrame:
+    """Add player and team details and the match's state after each event, by default in arrival order.
 
     All columns of `events` are kept. A failed lookup leaves nulls and never loses the event. `state` has the
     `live_state` of matches that earlier loads have seen.
@@ -77,7 +79,7 @@ def enrich(events: DataFrame, players: DataFrame, teams: DataFrame, state: DataF
         side=text("team.side"),
         minute=integer("match_minute"),
     )
-    tracked = running(facts, MATCH, arrival_order(), start=state, **live_state()).fillna(_BEFORE_KICK_OFF)
+    tracked = running(facts, MATCH, order or arrival_order(), start=state, **live_state()).fillna(_BEFORE_KICK_OFF)
     player_details = players.selectExpr(
         "player_id", "name AS player_name", "jersey_number", "position AS player_position", "photo_url"
     )

@@ -18,6 +18,7 @@ from pitchwire.functions.events import is_type
 from pitchwire.functions.times import FIVE_MINUTES, MICROS_PER_SECOND
 from pitchwire.operators.copies import event_facts
 from pitchwire.operators.running import Order, count, latest, running
+from pitchwire.plans.match_state import pitch_order
 
 
 def affected_markets() -> Column:
@@ -52,8 +53,8 @@ def queue_by_market(events: DataFrame) -> DataFrame:
         "suspend_markets AS suspend",
         "triggered_at AS occurred_at",
     )
-    by_time = Order.by_time("occurred_at", "event_id")
-    order = Order(("priority", *by_time.columns), (F.struct("priority", *by_time.chunks),))
+    by_time = pitch_order()
+    order = Order(("priority", *by_time.columns), tuple(F.struct("priority", chunk) for chunk in by_time.chunks))
     return running(entries, ["match_id", "market"], order, queue_position=count())
 
 
@@ -71,7 +72,7 @@ def market_spans(events: DataFrame) -> DataFrame:
     others = {f"not_{state}": count(F.col("state") != state) for state in states}
     run = F.expr("CASE state " + " ".join(f"WHEN '{state}' THEN not_{state}" for state in states) + " END")
     spans = (
-        running(facts, ["match_id"], Order.by_time("occurred_at", "event_id"), position=count(), **others)
+        running(facts, ["match_id"], pitch_order(), position=count(), **others)
         .groupBy("match_id", "state", run.alias("run"))
         .agg(F.expr("min((position, event_id, occurred_at))").alias("first"), F.count("*").alias("events"))
         .selectExpr("*", "-unix_micros(first.occurred_at) AS time_back", "-first.position AS position_back")

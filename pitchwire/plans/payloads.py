@@ -161,7 +161,7 @@ def match_typed_names(
             F.max("similarity").alias("similarity"),
         )
     )
-    return unidentified.join(best, name, "left").select("event_id", "typed_name", "player_id", "similarity")
+    return look_up(unidentified, best, *name).select("event_id", "typed_name", "player_id", "similarity")
 
 
 def _by_trigram(names: DataFrame, name: str, size: str) -> DataFrame:

@@ -42,7 +42,7 @@ def list_matches(fixtures: DataFrame, competition_id: str | None = None, status:
     numbered = running(
         listed,
         ["competition_id", "listing"],
-        Order.by_time("scheduled_at", "match_id", chunk_seconds=DAY),
+        Order.by_time("scheduled_at", "match_id", chunk_seconds=[DAY]),
         list_position=count(),
         list_count=count().overall(),
     )
@@ -149,7 +149,7 @@ def daily_feed(
     numbered = running(
         facts.withColumn("event_day", F.to_date("occurred_at")),
         ["event_day"],
-        Order.by_time("occurred_at", "event_id", chunk_seconds=MINUTE),
+        Order.by_time("occurred_at", "event_id", chunk_seconds=[MINUTE]),
         day_position=count(),
     )
     return numbered.join(fixtures, "match_id", "left").select(

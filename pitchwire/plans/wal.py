@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchwire.functions.json_fields import fragment, text, with_json_fields
 from pitchwire.functions.times import parse_iso
+from pitchwire.operators.joins import look_up
 from pitchwire.operators.running import Order, count, running, total
 from pitchwire.sources.topics import with_envelope
 
@@ -44,9 +45,9 @@ def pending_events(entries: DataFrame) -> DataFrame:
 
 def unacknowledged_lines(entries: DataFrame) -> DataFrame:
     """The entries whose event is not acknowledged at their gateway, unchanged and numbered anew."""
-    acknowledged = entries.where("status = 'ACKNOWLEDGED'").select(*_LOGGED_EVENT).distinct()
+    acknowledged = entries.where("status = 'ACKNOWLEDGED'").selectExpr(*_LOGGED_EVENT, "true AS settled")
     candidates = entries.where("event_id IS NOT NULL AND status != 'ACKNOWLEDGED'")
-    kept = candidates.join(acknowledged, _LOGGED_EVENT, "left_anti")
+    kept = look_up(candidates, acknowledged.distinct(), *_LOGGED_EVENT).where("settled IS NULL")
     numbered = running(kept, ["gateway_id"], Order.by_number("line_id"), new_line_no=count())
     return numbered.select("line_id", "gateway_id", "new_line_no", "event_id", "line")
 

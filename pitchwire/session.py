@@ -56,6 +56,16 @@ def open_session(name: str = "pitchwire", settings: dict[str, str] | None = None
     return configure(builder.getOrCreate())
 
 
+def match_chunk_seconds() -> list[int]:
+    """The lengths of the chunks in which a match's timeline is processed, from coarse to fine.
+
+    One task gets a match's rows of one chunk. Where five minutes of a match are too many, set
+    `spark.pitchwire.chunkSeconds` to a list such as "3600,5", at the price of two more shuffles per entry.
+    """
+    setting = SparkSession.active().conf.get("spark.pitchwire.chunkSeconds", "300")
+    return [int(seconds) for seconds in setting.split(",")]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand while several results are written from them. Lost blocks are recomputed."""

@@ -47,7 +47,7 @@ class AnalyticsJob(FirstArrivalJob):
             if carried is not None:
                 windows = self.open_windows.combine(windows.unionByName(carried))
 
-            shots = analytics.running_xg(facts, self.xg_totals.read(load.number, only=load.matches))
+            shots = analytics.running_xg(facts, self.xg_totals.read(load.number, only=load.matches), load.order)
             self.side_by_side(
                 lambda: self.feed.append(analytics.analytics_feed(windows, shots), load.number),
                 lambda: self.late.append(new.where(end <= closed_before), load.number),
@@ -134,13 +134,16 @@ class DeliveryRateJob(Job):
     reads = "push_attempts"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, *args, lateness: str | None = None, **kwargs):
-        # The state is a few rows per window, and every partition of it costs a file per load.
-        own_session = spark.newSession()
-        own_session.conf.set("spark.sql.shuffle.partitions", _RATE_STATE_PARTITIONS)
-        super().__init__(own_session, *args, **kwargs)
+    def __init__(self, *args, lateness: str | None = None, **kwargs):
+        super().__init__(*args, **kwargs)
         self.lateness = lateness
 
+    def stream_session(self) -> SparkSession:
+        """The state is a few rows per window, and every partition of it costs a file per load."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", _RATE_STATE_PARTITIONS)
+        return session
+
     def open_tables(self) -> None:
         self.rates = LatestTable(self.spark, f"{self.output}/rates", ["platform", "window_start"])
 

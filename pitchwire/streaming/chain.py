@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchwire.plans.match_state import pitch_order
 from pitchwire.sources.tables import Tables
 from pitchwire.sources.topics import ENVELOPE_COLUMNS
 from pitchwire.streaming.analytics import AnalyticsJob
@@ -47,6 +48,8 @@ class SignalToPushJob(Job):
 
     def process(self, load: Load) -> None:
         self.gateway.process(load)
+        # The gateway publishes in pitch order, but gives a whole load one publish time, which could not be cut.
+        load = replace(load, order=pitch_order())
         published = self.gateway.events.read_load(load.number).select(*ENVELOPE_COLUMNS)
         self.enrichment.apply(replace(load, rows=published))
         enriched = replace(load, rows=self.enrichment.enriched.read_load(load.number))

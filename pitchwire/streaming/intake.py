@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 
 from pitchwire.operators.copies import publish_rank
+from pitchwire.operators.joins import look_up
 from pitchwire.session import cached
 from pitchwire.sources.store import LatestTable
 from pitchwire.streaming.job import Job, Load
@@ -33,7 +34,8 @@ class FirstArrivalJob(Job):
         ids = load.rows.select("event_id")
         earlier = self.seen.read(load.number, only=ids)
         if earlier is not None:
-            load = replace(load, rows=load.rows.join(earlier.distinct(), "event_id", "left_anti"))
+            marked = look_up(load.rows, earlier.distinct().selectExpr("event_id", "true AS seen"), "event_id")
+            load = replace(load, rows=marked.where("seen IS NULL").drop("seen"))
         self.side_by_side(lambda: self.apply(load), lambda: self.seen.merge(ids, load.number))
 
 

@@ -12,13 +12,14 @@ key to one task, while these jobs must also get through a backlog in which one m
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchwire.operators.running import Order
 from pitchwire.session import configure, side_by_side
 from pitchwire.sources.folders import Folder
 from pitchwire.sources.store import LoadTable
@@ -54,12 +55,17 @@ CATCH_UP = Schedule()
 
 @dataclass(frozen=True)
 class Load:
-    """One micro-batch. `backlog` is set if the input is complete, `final` if no further load will follow."""
+    """One micro-batch.
+
+    `backlog` is set if the input is complete, and `final` if no further load will follow. `order` may state the
+    rows' arrival order in terms that cut it into better chunks.
+    """
 
     number: int
     rows: DataFrame
     backlog: bool = False
     final: bool = False
+    order: Order | None = None
 
     @property
     def matches(self) -> DataFrame:
@@ -106,13 +112,19 @@ class Job(ABC):
         """The part of the work that runs on the stream itself. Only a selection made here reaches the scan."""
         return stream.select(*self.columns)
 
+    def stream_session(self) -> SparkSession:
+        """The session on which the job opens a folder as a stream."""
+        return self.spark
+
     def start(self, source: str | DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start reading a folder of Parquet files, or any stream with the columns of the input table."""
         restart = Folder(self.spark, self.restart)
-        takes_all_at_once = not isinstance(source, DataFrame) and not schedule.files_per_load
-        if schedule.complete and takes_all_at_once and not (restart.exists("stream") or restart.exists(_SINGLE_LOAD)):
-            # Such a run needs no closing load. It is noted so that a retry treats its only load the same way.
-            restart.write_text(_SINGLE_LOAD, "")
+        if not restart.exists("stream") and not restart.exists(_SINGLE_LOAD):
+            if any(table.loads() for table in self.own_tables()):
+                raise FileExistsError(f"{self.output} was written by a run that {self.restart} knows nothing of")
+            if schedule.complete and not schedule.files_per_load and not isinstance(source, DataFrame):
+                # Such a run needs no closing load. It is noted so that a retry treats its only load the same way.
+                restart.write_text(_SINGLE_LOAD, "")
         single_load = restart.exists(_SINGLE_LOAD)
 
         def on_batch(rows: DataFrame, batch: int) -> None:
@@ -134,10 +146,17 @@ class Job(ABC):
         if schedule.complete:
             self._close(source, schedule)
 
+    def own_tables(self) -> Iterator[LoadTable]:
+        """The output and state tables of the job and of its stages."""
+        for part in vars(self).values():
+            if isinstance(part, LoadTable):
+                yield part
+            elif isinstance(part, Job):
+                yield from part.own_tables()
+
     def superseded(self) -> list[str]:
         """The directories of old state and output versions, which housekeeping may remove."""
-        owners = (value for value in vars(self).values() if isinstance(value, (LoadTable, Job)))
-        return [path for owner in owners for path in owner.superseded()]
+        return [path for table in self.own_tables() for path in table.superseded()]
 
     def side_by_side(self, *writes: Callable[[], object]) -> None:
         side_by_side(self.spark, *writes)
@@ -145,7 +164,7 @@ class Job(ABC):
     def _open(self, source: str | DataFrame, schedule: Schedule) -> DataFrame:
         if isinstance(source, DataFrame):
             return self.prepare(source)
-        files = stream_files(self.spark, self.reads, str(source), schedule.files_per_load)
+        files = stream_files(self.stream_session(), self.reads, str(source), schedule.files_per_load)
         return spread_for_parsing(self.prepare(files), str(source))
 
     def _close(self, source: str | DataFrame, schedule: Schedule) -> None:

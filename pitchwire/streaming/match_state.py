@@ -21,7 +21,7 @@ class EnrichmentJob(FirstArrivalJob):
 
     def apply(self, load: Load) -> None:
         state = self.state.read(load.number, only=load.matches)
-        enriched = match_state.enrich(load.rows, self.tables["players"], self.tables["teams"], state)
+        enriched = match_state.enrich(load.rows, self.tables["players"], self.tables["teams"], state, load.order)
         written = self.enriched.append(enriched, load.number)
         self.state.merge(match_state.at_last_arrival(written, *match_state.live_state()), load.number)
 

@@ -216,3 +216,9 @@ def test_a_job_without_any_input_has_an_empty_result(spark, tmp_path):
     job = OddsTriggerJob(spark, tmp_path / "output", tmp_path / "restart")
     job.run(tmp_path / "inbox")
     assert job.result().isEmpty()
+
+
+def test_a_job_refuses_an_output_that_its_restart_folder_did_not_write(spark, tmp_path):
+    Rig(spark, tmp_path, OddsTriggerJob).feed(event("a", "RED_CARD"))
+    with pytest.raises(FileExistsError):
+        OddsTriggerJob(spark, tmp_path / "output", tmp_path / "another restart").run(tmp_path / "inbox")

@@ -44,6 +44,7 @@ def test_recovery_publishes_stamped_events_once(spark, tmp_path):
     ]
     assert first.skipped_lines == 1 and all(one["published_at"] for one in published)
     assert recover(lines, f"{tmp_path}/out", f"{tmp_path}/restart").replayed.isEmpty()
+    assert recover(lines, f"{tmp_path}/out", f"{tmp_path}/acknowledgements-lost").replayed.isEmpty()
 
 
 def test_compacted_logs_keep_their_order_and_compact_no_further(tables, tmp_path):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitchwire.functions.times import DAY
 from pitchwire.plans import match_state, push, serving, wal
 from pitchwire.queries.catalog import all_queries
+from tests.compare import assert_matches_sql
 from tests.rows import at, event, fixture, frame, records, tuples
 
 
@@ -86,6 +87,15 @@ def test_one_large_match_is_numbered_by_many_tasks(spark):
     assert max(tasks.values()) < len(rows) / 3
 
 
+@pytest.mark.parametrize("name", ["enrichment_job", "score_reconciliation", "market_trigger_queue"])
+def test_finer_chunks_give_the_same_result(spark, awkward_dir, name):
+    spark.conf.set("spark.pitchwire.chunkSeconds", "3600,5")
+    try:
+        assert_matches_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)
+    finally:
+        spark.conf.unset("spark.pitchwire.chunkSeconds")
+
+
 @pytest.mark.parametrize(
     "name", ["event_resequence", "shot_map", "top_scorers", "market_state_spans", "player_name_match"]
 )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from bisect import bisect
-from collections.abc import Iterator
 from functools import partial
 from itertools import count
 from random import Random
@@ -12,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitchwire.cli import STREAMING_JOBS
-from pitchwire.sources.store import KeyedTable, LoadTable
+from pitchwire.sources.store import KeyedTable
 from pitchwire.sources.tables import Tables
 from pitchwire.streaming.job import CATCH_UP, Job, Schedule
 from tests.ahead import working_ahead
@@ -74,14 +73,6 @@ CASES = {
 }
 
 
-def tables_of(job: Job) -> Iterator[LoadTable]:
-    for part in vars(job).values():
-        if isinstance(part, LoadTable):
-            yield part
-        elif isinstance(part, Job):
-            yield from tables_of(part)
-
-
 def crash_after_first_write(job: Job) -> Job:
     """Let one table commit its load, and fail before the job learns of it and before any other does."""
     calls = count()
@@ -91,7 +82,7 @@ def crash_after_first_write(job: Job) -> Job:
             commit(*arguments, **notes)
         raise OSError("simulated crash")
 
-    for table in tables_of(job):
+    for table in job.own_tables():
         table._commit = partial(failing, table._commit)
     return job
 
@@ -103,7 +94,7 @@ def broken_runs(request, spark, awkward_rows, awkward_dir, tmp_path_factory):
 
     def new_job(name: str) -> Job:
         job = STREAMING_JOBS[name](spark, root / name / "output", root / name / "restart", Tables(spark, awkward_dir))
-        for table in tables_of(job):
+        for table in job.own_tables():
             if isinstance(table, KeyedTable):
                 table.loads_per_merge = 2
         return job
