@@ -21,13 +21,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.functions.times import MICROS_PER_SECOND, floor_to
+from pitchwire.functions.times import HOUR, MICROS_PER_SECOND, floor_to
 from pitchwire.operators.joins import look_up
 
 # The array code below travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A block is this many windows long, or less if that would be more than an hour, whose distinct instants must
+# fit into one array.
 WINDOWS_PER_BLOCK = 32
+LONGEST_BLOCK_MICROS = HOUR * MICROS_PER_SECOND
 
 
 def anchored_windows(
@@ -44,7 +47,8 @@ def anchored_windows(
     its opener, inclusive. It ends early after a point whose boolean column `closes` is true, or whose column
     `closes_on_change` differs from the opener's.
     """
-    span = (reach_micros + 1) * WINDOWS_PER_BLOCK
+    window = reach_micros + 1
+    span = max(min(window * WINDOWS_PER_BLOCK, LONGEST_BLOCK_MICROS), 2 * window)
     details = ["at", *(name for name in points.columns if name not in (*by, "at"))]
     home = floor_to(F.col("at"), span)
     seen_from = F.when(F.col("at") - home < reach_micros, F.array(home, home - span)).otherwise(F.array(home))
@@ -116,11 +120,11 @@ def _follow_tables(tables: DataFrame, by: Sequence[str], span: int) -> DataFrame
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached, given_away = None, 0
         for batch in batches:
-            *keys, starts, _ = batch.columns
+            *keys, starts, tabulated = batch.columns
             counts = []
-            for *key, start, taken in zip(*(column.to_pylist() for column in batch.columns)):
+            for taken, start, *key in zip(tabulated, *(column.to_pylist() for column in (starts, *keys))):
                 entry = given_away if reached == (key, start) else 0
-                given_away = taken[entry] if entry < len(taken) else 0
+                given_away = taken[entry].as_py() if entry < len(taken) else 0
                 reached = (key, start + span)
                 counts.append(given_away)
             yield pa.record_batch([*keys, starts.to_numpy() + span, pa.array(counts, pa.int32())], names=names)

@@ -130,25 +130,24 @@ def with_first_within(
 ) -> DataFrame:
     """Forward as-of join: add the struct `name`, the key's first candidate 0 to `seconds` later, if any.
 
-    Both sides have the timestamp `at`; candidates at the same instant are ordered by `tie`. Time is cut into
-    cells of `seconds`, and candidates are offered to their own cell and the one before. One backward pass
-    over each cell then answers all its rows without forming pairs.
+    Both sides have the timestamp `at`; candidates at the same instant are ordered by `tie`. They are reduced to
+    their distinct instants, time is cut into cells of `seconds`, and candidates are offered to their own cell
+    and the one before. One backward pass over each cell then answers all its instants without forming pairs.
     """
     reach = seconds * MICROS_PER_SECOND
+    instant = [at, *on]
     cell = floor_to(F.unix_micros(at), reach)
-    asking = rows.select(*on, at, cell.alias("_cell"), F.struct("*").alias("_row"))
-    offered = candidates.dropna(subset=list(on)).select(
-        *on, at, F.explode(F.array(cell, cell - reach)).alias("_cell"), F.struct("*").alias(name)
-    )
+    asking = rows.select(*instant).distinct().withColumn("_cell", cell)
+    firsts = candidates.groupBy(*instant).agg(F.min_by(F.struct(*candidates.columns), tie).alias("_offer"))
+    offered = firsts.withColumn("_cell", F.explode(F.array(cell, cell - reach)))
     backward = (
         Window.partitionBy("_cell", *on)
-        .orderBy(F.desc(at), F.desc_nulls_last(f"{name}.{tie}"))
+        .orderBy(F.desc(at), F.col("_offer").isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_reach = F.unix_micros(f"_next.{at}") - F.unix_micros(at) <= reach
-    return (
+    answers = (
         union_all(asking, offered)
-        .withColumn("_next", F.last(name, ignorenulls=True).over(backward))
-        .where("_row IS NOT NULL")
-        .select("_row.*", F.when(in_reach, F.col("_next")).alias(name))
+        .withColumn(name, F.last("_offer", ignorenulls=True).over(backward))
+        .where(f"_offer IS NULL AND unix_micros({name}.{at}) - unix_micros({at}) <= {reach}")
     )
+    return rows.join(answers.select(*instant, name), instant, "left")

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from pitchwire.domain.events import ATTACK_TYPES, CARD_TYPES, SHOT_TYPES, SIDES, STATUS_AFTER
 from pitchwire.functions.columns import mapped, one_if, or_else
 from pitchwire.functions.events import goal_distance, is_side, is_type, on_pitch, sent_at, shot_xg
-from pitchwire.functions.json_fields import number, text
+from pitchwire.functions.json_fields import integer, number, text
 from pitchwire.functions.times import FIVE_MINUTES, MINUTE, millis_between, plus_seconds, window_start
 from pitchwire.operators.copies import event_facts, keep_payloads
 from pitchwire.operators.quantiles import percentiles_from_counts
-from pitchwire.operators.running import latest, running, total
+from pitchwire.operators.running import Order, latest, running, total
 from pitchwire.plans.match_state import MATCH, arrival_order, pitch_order
 
 # The window records of the analytics feed, with their length in seconds.
 WINDOW_SECONDS = {"MINUTE": MINUTE, "TREND": FIVE_MINUTES}
 WINDOW_KEY = ("record_type", "match_id", "record_at")
 SUMMARY_CELL = ("match_id", "match_date", "competition_id", "latency_ms")
+TIMELINE_KEY = ("match_id", "match_minute", "event_type")
 
 # After these events the side that they name restarts play; after the next ones its opponent does.
 KEEPS_BALL = ("FREE_KICK", "CORNER_KICK", "PENALTY_AWARDED")
@@ -82,6 +83,7 @@ def analytics_feed(windows: DataFrame, shots: DataFrame) -> DataFrame:
 
 
 def summary_facts(events: DataFrame, *columns: Column) -> DataFrame:
+    """What a match's summary needs to know of every event."""
     return event_facts(
         keep_payloads(events, is_type("GOAL_SCORED")),
         "match_id",
@@ -125,6 +127,26 @@ def summarise_matches(cells: DataFrame) -> DataFrame:
     )
 
 
+def timeline_facts(events: DataFrame, *columns: Column) -> DataFrame:
+    """What a match's timeline needs to know of every event."""
+    fields = {"match_minute": integer("match_minute"), "side": text("team.side"), "xg": number("expected_goals")}
+    return event_facts(events, "match_id", "event_type", *columns, **fields)
+
+
+def timeline_counts(facts: DataFrame) -> DataFrame:
+    """The `timeline_facts` counted by their `weight` per TIMELINE_KEY, in all and by side, with expected goals."""
+    return (
+        facts.where("match_minute >= 0")
+        .groupBy(*TIMELINE_KEY)
+        .agg(
+            F.sum("weight").alias("event_count"),
+            *(F.expr(f"sum(if(side = '{side}', weight, 0))").alias(name) for name, side in SIDES.items()),
+            # Decimals, because sums of doubles would depend on how the events fall into loads.
+            F.expr("sum(weight * coalesce(try_cast(xg AS decimal(12, 6)), 0))").alias("expected_goals"),
+        )
+    )
+
+
 def side_statistics(events: DataFrame) -> DataFrame:
     """Per match and side: goals, corners, free kicks, offsides, cards and expected goals."""
     counted = {

@@ -147,6 +147,7 @@ def push_latencies(events: DataFrame, attempts: DataFrame, budget_ms: int = PITC
 
 
 def arrival_facts(events: DataFrame) -> DataFrame:
+    """When each event happened and when it arrived."""
     return event_facts(events, "match_id", "event_type", "occurred_at", sent_at())
 
 

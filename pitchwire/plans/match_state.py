@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.domain.events import CARD_TYPES, FIRST_PERIOD, PERIOD_AFTER, SIDES, STATUS_AFTER
+from pitchwire.domain.events import CARD_TYPES, FIRST_PERIOD, GOAL_TYPES, PERIOD_AFTER, SIDES, STATUS_AFTER
 from pitchwire.functions.columns import mapped
 from pitchwire.functions.events import in_play_after, is_side, is_type, score_change, sent_at
 from pitchwire.functions.json_fields import integer, text
 from pitchwire.functions.times import plus_seconds
-from pitchwire.operators.copies import event_facts
+from pitchwire.operators.copies import event_facts, keep_payloads
 from pitchwire.operators.gauges import gauge_levels, with_switch_change
 from pitchwire.operators.joins import look_up, union_all
 from pitchwire.operators.running import (
@@ -143,6 +143,12 @@ def count_cards_and_substitutions(
     return counted.select("event_id", "match_id", "event_type", *by_side, "player_yellows", "player_id")
 
 
+def result_facts(events: DataFrame, *columns: Column) -> DataFrame:
+    """What `match_results` needs to know of every event."""
+    goals_parsed = keep_payloads(events, is_type(*GOAL_TYPES))
+    return event_facts(goals_parsed, "match_id", "event_type", "occurred_at", *columns, side=text("team.side"))
+
+
 def match_results(facts: DataFrame, by: Sequence[str] = MATCH, **more: Measure) -> DataFrame:
     """Per match: the score recounted in pitch order, the status its last lifecycle event set, and `more`."""
     status = latest(mapped("event_type", STATUS_AFTER))
@@ -244,6 +250,7 @@ def matches_in_play(events: DataFrame) -> DataFrame:
 
 
 def feed_facts(events: DataFrame) -> DataFrame:
+    """When each event was sent, and whether it starts or stops play."""
     return event_facts(events, "match_id", sent_at(), in_play_after().alias("leaves_in_play"))
 
 

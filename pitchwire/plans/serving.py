@@ -14,11 +14,11 @@ from pitchwire.functions.events import is_type
 from pitchwire.functions.json_fields import integer, text
 from pitchwire.functions.times import DAY, MINUTE
 from pitchwire.functions.zones import known_zone, wall_clock
-from pitchwire.operators.copies import event_facts, keep_payloads
+from pitchwire.operators.copies import event_facts
 from pitchwire.operators.joins import fan_out, look_up
 from pitchwire.operators.running import Order, count, latest, running
 from pitchwire.plans.incidents import is_standing_goal, with_disallowed_flag
-from pitchwire.plans.match_state import in_feed_order, match_results
+from pitchwire.plans.match_state import in_feed_order, match_results, result_facts
 from pitchwire.plans.payloads import INCIDENT_PLAYER, INCIDENT_PLAYER_FIELDS
 
 LISTING_OF_STATUS = {"LIVE": "LIVE", "HALF_TIME": "LIVE", "SCHEDULED": "UPCOMING", "FINISHED": "FINISHED"}
@@ -62,9 +62,8 @@ def list_matches(fixtures: DataFrame, competition_id: str | None = None, status:
 
 def match_details(events: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Every match's status and score: from its events (tier HOT) or, lacking any, its fixture (tier WARM)."""
-    goals_parsed = keep_payloads(events, is_type(*GOAL_TYPES))
     results = match_results(
-        event_facts(goals_parsed, "match_id", "event_type", "occurred_at", side=text("team.side")),
+        result_facts(events),
         events=count(),
         cards=count(is_type(*CARD_TYPES)),
         corners=count(is_type("CORNER_KICK")),

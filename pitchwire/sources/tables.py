@@ -53,20 +53,20 @@ SCHEMAS = {
         acted_at timestamp, language string, user_agent string""",
 }
 
-# Per JSON column, the file size from which parsing it takes longer than shuffling it. Event payloads are short,
-# and most queries parse only a part of them.
-_WORTH_SPREADING_BYTES = {"data": 8 * 2**20, "payload": 2**18, "record_value": 2**18, "line": 2**18}
-_ROW_GROUP_BYTES = 128 * 2**20
+# Columns of JSON that is parsed in every row, which takes far longer than shuffling it.
+_ALWAYS_PARSED = {"payload", "record_value", "line"}
+_SPREAD_FROM_BYTES = 256 * 2**10
+_SPREAD_UP_TO_BYTES_PER_CORE = 32 * 2**20
 
 
 def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
-    """Deal rows with JSON out to all cores if their files are too few and too small to keep these busy."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    for column in _WORTH_SPREADING_BYTES.keys() & rows.columns:
-        size = Folder(spark, path).size_if_few_files(cores)
-        if size is not None and _WORTH_SPREADING_BYTES[column] <= size < cores * _ROW_GROUP_BYTES // 4:
-            return rows.repartition(cores)
+    """Deal rows with such JSON out to all cores if their files are too few and too small to keep these busy."""
+    if _ALWAYS_PARSED.isdisjoint(rows.columns):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = Folder(rows.sparkSession, path).size_if_few_files(cores)
+    if size is not None and _SPREAD_FROM_BYTES <= size < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
+        return rows.repartition(cores)
     return rows
 
 

@@ -109,7 +109,10 @@ def with_envelope(rows: DataFrame, json_text: str | Column) -> DataFrame:
 
 
 def events_from_records(records: DataFrame) -> DataFrame:
-    """The JSON records of a topic as `match_events` rows, for feeding the event jobs from a broker."""
+    """The JSON records of a topic as `match_events` rows, for feeding the event jobs from a broker.
+
+    Records that lack a required envelope field are left to the dead-letter job.
+    """
     events = with_envelope(records, record_text()).select(*ENVELOPE_COLUMNS)
     return events.dropna(subset=["event_id", "event_type", "event_version", "match_id", "occurred_at", "received_at"])
 

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.domain.events import GOAL_TYPES, SIDES
+from pitchwire.domain.events import SIDES
 from pitchwire.functions.events import is_type
-from pitchwire.functions.json_fields import integer, number, text
 from pitchwire.functions.times import month_number
-from pitchwire.operators.copies import event_facts, keep_payloads
 from pitchwire.plans import analytics, incidents, match_state
 from pitchwire.plans.match_state import MATCH
 from pitchwire.sources.store import KeyedTable, LatestTable, SummingTable
@@ -54,28 +52,16 @@ class MatchTimelineJob(RevisingJob):
         self.timeline = SummingTable(
             self.spark,
             f"{self.output}/timeline",
-            ["match_id", "match_minute", "event_type"],
+            analytics.TIMELINE_KEY,
             alive="event_count > 0",
             derived={"data_json": F.to_json(F.struct(*SIDES, "expected_goals"))},
         )
 
     def facts(self, events: DataFrame, rank: Column) -> DataFrame:
-        fields = {"match_minute": integer("match_minute"), "side": text("team.side"), "xg": number("expected_goals")}
-        return event_facts(events, "match_id", "event_type", rank, **fields)
+        return analytics.timeline_facts(events, rank)
 
     def revise(self, load: Load, changes: DataFrame) -> None:
-        # Decimals, because sums of doubles would depend on how the events fall into loads.
-        xg = "sum(weight * coalesce(try_cast(xg AS decimal(12, 6)), 0))"
-        counts = (
-            changes.where("match_minute >= 0")
-            .groupBy(*self.timeline.key)
-            .agg(
-                F.sum("weight").alias("event_count"),
-                *(F.expr(f"sum(if(side = '{side}', weight, 0))").alias(name) for name, side in SIDES.items()),
-                F.expr(xg).alias("expected_goals"),
-            )
-        )
-        self.timeline.merge(counts, load.number)
+        self.timeline.merge(analytics.timeline_counts(changes), load.number)
 
     def result(self) -> DataFrame:
         return self.timeline.read().select(*self.timeline.key, "event_count", "data_json")
@@ -93,9 +79,9 @@ class LiveMatchJob(RevisingJob):
         )
 
     def facts(self, events: DataFrame, rank: Column) -> DataFrame:
-        goals_parsed = keep_payloads(events, is_type(*GOAL_TYPES))
-        facts = event_facts(goals_parsed, "match_id", "event_type", "occurred_at", rank, side=text("team.side"))
-        return facts.withColumn("match_day", F.concat_ws(" ", F.to_date("occurred_at"), "match_id"))
+        # One text for date and match, so that the ledger can be searched for the days that changed.
+        match_day = F.concat_ws(" ", F.to_date("occurred_at"), "match_id")
+        return match_state.result_facts(events, rank).withColumn("match_day", match_day)
 
     def revise(self, load: Load, changes: DataFrame) -> None:
         recounted = match_state.daily_results(_read_after(self.ledger, load, changes.select("match_day")))

@@ -124,3 +124,13 @@ def broken_runs(request, spark, awkward_rows, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMING_JOBS)
 def test_pieces_and_a_crash_change_nothing(request, broken_runs, awkward_dir, name):
     assert_matches_sql(broken_runs[request.node.nodeid].result(), CASES[name][0], awkward_dir)
+
+
+def test_a_backlog_that_crashes_in_its_only_load_repeats_nothing(spark, awkward_dir, tmp_path):
+    def new_job() -> Job:
+        return STREAMING_JOBS["eager-fusion"](spark, tmp_path / "output", tmp_path / "restart")
+
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        crash_after_first_write(new_job()).run(f"{awkward_dir}/raw_signals.parquet")
+    new_job().run(f"{awkward_dir}/raw_signals.parquet")
+    assert_matches_sql(new_job().result(), "signal_fusion_eager", awkward_dir)
