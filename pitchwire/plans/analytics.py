@@ -211,9 +211,11 @@ def estimate_possession(events: DataFrame) -> DataFrame:
     )
 
     until = F.least("occurred_at", plus_seconds("since", FIVE_MINUTES))
-    windows = F.array_distinct(F.array(window_start("since", FIVE_MINUTES), window_start(until, FIVE_MINUTES)))
+    windows = F.array_distinct(F.array(*(window_start(at, FIVE_MINUTES) for at in ("since", until, "occurred_at"))))
     overlap = millis_between(F.greatest("since", "start"), F.least(until, plus_seconds("start", FIVE_MINUTES)))
-    held = spells.withColumn("start", F.explode(windows)).withColumns({"held_ms": overlap, "slot": F.col("start")})
+    held = spells.withColumn("start", F.explode(windows)).withColumns(
+        {"held_ms": F.greatest(overlap, F.lit(0)), "slot": F.col("start")}
+    )
     return (
         held.groupingSets([["match_id"], ["match_id", "slot"]], "match_id", "slot")
         .agg(

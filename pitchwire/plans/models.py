@@ -1,10 +1,16 @@
-"""Models learned from the feed: expected goals of a shot, and the outcome of a match in play."""
+"""Models learned from the feed: expected goals of a shot, and the outcome of a match in play.
+
+Each comes in three steps: examples with `features`, `label` and `split`; a Spark ML model fitted to the TRAIN
+split, which can be saved and loaded like any other; and its predictions for all examples.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -12,14 +18,13 @@ from pyspark.sql import functions as F
 
 from pitchwire.domain.events import CARD_TYPES, GOAL_TYPES, SHOT_TYPES, SIDES
 from pitchwire.domain.schemas import BODY_PART, GOAL_TYPE
-from pitchwire.functions.columns import mapped
+from pitchwire.functions.columns import mapped, sql_literal
 from pitchwire.functions.events import goal_angle, goal_distance, is_side, is_type, on_pitch
 from pitchwire.functions.json_fields import integer, number, text
 from pitchwire.operators.copies import event_facts
 from pitchwire.operators.running import count, latest, running
 from pitchwire.plans.match_state import MATCH, pitch_order, scores
 from pitchwire.session import cached
-from pitchwire.sources.folders import materialize
 
 # Models learn from what lies before this day, and are tested on the rest.
 TEST_FROM = date(2025, 11, 1)
@@ -29,12 +34,8 @@ OUTCOMES = ("HOME", "DRAW", "AWAY")
 PLAYED_MINUTES = 94
 
 
-def estimate_xg(events: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
-    """Each located shot with `predicted_xg`, learned from the expected goals that the feed gave earlier shots.
-
-    The model is a logistic regression on the shot's distance, its angle to the posts and its kind. Without
-    any shot to learn from, predictions are null.
-    """
+def shot_examples(events: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
+    """Each located shot, described by distance, angle to the posts and kind, and labelled by the feed's value."""
     shots = event_facts(
         events,
         "event_type",
@@ -46,24 +47,25 @@ def estimate_xg(events: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
         goal_type=text("goal_type"),
         body_part=text("body_part"),
     ).where(on_pitch())
-    shots = shots.withColumn("label", F.expr("if(label BETWEEN 0 AND 1, label, NULL)"))
-    shots = materialize(shots.withColumn("split", _split("occurred_at", test_from)), "shots")
-
     kinds = {"event_type": ["PENALTY_MISSED"], "goal_type": GOAL_TYPE.choices, "body_part": BODY_PART.choices}
     flags = [f"cast({column} <=> '{value}' AS double)" for column, values in kinds.items() for value in values]
     features = F.array(goal_distance(), F.log1p(goal_distance()), goal_angle(), *map(F.expr, flags))
-    shots = shots.withColumn("features", array_to_vector(features))
+    return shots.withColumn("label", F.expr("if(label BETWEEN 0 AND 1, label, NULL)")).select(
+        "event_id", _split("occurred_at", test_from), "label", array_to_vector(features).alias("features")
+    )
+
 
-    with cached(shots.where("split = 'TRAIN'").select("label", "features")) as training:
+def fit_xg(examples: DataFrame) -> Transformer:
+    """A logistic regression on `shot_examples`. With one label value it predicts that, and with none null."""
+    with cached(examples.where("split = 'TRAIN'").select("label", "features")) as training:
         lowest, highest = training.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:
-            predicted = shots.withColumn("predicted_xg", F.lit(lowest).cast("double"))
-        else:
-            regression = GeneralizedLinearRegression(
-                family="binomial", regParam=0.01, tol=1e-3, predictionCol="predicted_xg"
-            )
-            predicted = regression.fit(training).transform(shots)
-    return predicted.select("event_id", "split", "label", "predicted_xg")
+            return SQLTransformer(statement=f"SELECT *, double({sql_literal(lowest)}) AS prediction FROM __THIS__")
+        return GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3).fit(training)
+
+
+def predict_xg(examples: DataFrame, model: Transformer) -> DataFrame:
+    return model.transform(examples).selectExpr("event_id", "split", "label", "prediction AS predicted_xg")
 
 
 def match_situations(events: DataFrame, event_types: tuple[str, ...]) -> DataFrame:
@@ -90,15 +92,11 @@ def match_situations(events: DataFrame, event_types: tuple[str, ...]) -> DataFra
     return situations.withColumn("time_left", F.expr(f"1 - least(coalesce(minute, 0), 90) / {PLAYED_MINUTES}"))
 
 
-def estimate_outcomes(events: DataFrame, fixtures: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
-    """Win, draw and loss probabilities after each decisive event, learned from earlier finished matches.
-
-    The model is a multinomial regression on the lead, the time left and the difference in red cards. Equal
-    situations are counted before training, so the training set has a fixed greatest size.
-    """
+def situation_examples(events: DataFrame, fixtures: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
+    """Each decisive event, described by the lead, red cards and time left after it, and labelled by the result."""
     label = """if(status = 'FINISHED', CASE WHEN home_score > away_score THEN 'HOME'
                   WHEN home_score = away_score THEN 'DRAW' WHEN home_score < away_score THEN 'AWAY' END, NULL)"""
-    results = fixtures.withColumn("label", F.expr(label)).withColumn("split", _split("scheduled_at", test_from))
+    results = fixtures.withColumn("label", F.expr(label)).select("match_id", "label", _split("scheduled_at", test_from))
     situations = match_situations(events, DECISIVE_TYPES).selectExpr(
         "event_id",
         "match_id",
@@ -107,37 +105,42 @@ def estimate_outcomes(events: DataFrame, fixtures: DataFrame, test_from: date =
         "greatest(least(away_reds - home_reds, 2), -2) AS extra_players",
         "time_left",
     )
-    situations = materialize(situations.join(results.select("match_id", "label", "split"), "match_id"), "situations")
+    labelled = situations.join(results, "match_id")
+    return labelled.select("event_id", "match_id", "goal_diff", "label", "split", _situation_features())
 
-    # A lead weighs more the less time is left to undo it.
-    features = array_to_vector(
-        F.expr(
-            """array(lead, lead / sqrt(time_left + 0.1), abs(lead) / sqrt(time_left + 0.1),
-                     if(lead = 0, 1 - time_left, 0), extra_players * time_left)"""
-        )
-    )
-    seen = situations.where("split = 'TRAIN'").groupBy("lead", "extra_players", "time_left", "label").count()
-    # One imagined match per outcome keeps every probability positive, whatever the history lacks.
-    prior = events.sparkSession.range(0, 1, numPartitions=1).select(
-        F.lit(0), F.lit(0), F.lit(1.0), F.explode(F.lit(list(OUTCOMES))), F.lit(1)
-    )
+
+def fit_outcomes(examples: DataFrame) -> Transformer:
+    """A multinomial regression on `situation_examples`.
+
+    Equal situations are counted first. There are a few thousand at most, however many matches were played.
+    """
+    seen = examples.where("split = 'TRAIN'").groupBy("features", "label").count()
+    # One imagined kick-off per outcome keeps every probability positive, whatever the history lacks.
+    kick_off = examples.sparkSession.sql("SELECT 0 AS lead, 0 AS extra_players, 1D AS time_left")
+    prior = kick_off.select(_situation_features(), F.explode(F.lit(list(OUTCOMES))), F.lit(1))
     outcome = mapped("label", {name: position for position, name in enumerate(OUTCOMES)})
-    examples = seen.union(prior).select(features.alias("features"), outcome.alias("outcome"), "count")
-    with cached(examples) as training:
+    with cached(seen.union(prior).withColumn("outcome", outcome)) as training:
         regression = LogisticRegression(
             family="multinomial", labelCol="outcome", weightCol="count", regParam=0.02, tol=1e-4
         )
-        model = regression.fit(training)
+        return regression.fit(training)
+
+
+def predict_outcomes(examples: DataFrame, model: Transformer) -> DataFrame:
     chances = vector_to_array(F.col("probability"))
-    return model.transform(situations.withColumn("features", features)).select(
-        "event_id",
-        "match_id",
-        "goal_diff",
-        "label",
-        "split",
+    return model.transform(examples).select(
+        *(name for name in examples.columns if name != "features"),
         *(chances[position].alias(f"p_{name.lower()}") for position, name in enumerate(OUTCOMES)),
     )
 
 
+def _situation_features() -> Column:
+    """A lead weighs more the less time is left to undo it."""
+    features = """array(lead, lead / sqrt(time_left + 0.1), abs(lead) / sqrt(time_left + 0.1),
+                        if(lead = 0, 1 - time_left, 0), extra_players * time_left)"""
+    return array_to_vector(F.expr(features)).alias("features")
+
+
 def _split(at: str, test_from: date) -> Column:
-    return F.when(F.col("label").isNull(), "SCORE").when(F.to_date(at) < F.lit(test_from), "TRAIN").otherwise("TEST")
+    split = F.when(F.col("label").isNull(), "SCORE").when(F.to_date(at) < F.lit(test_from), "TRAIN")
+    return split.otherwise("TEST").alias("split")

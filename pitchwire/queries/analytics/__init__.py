@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchwire.plans import analytics, models
 from pitchwire.queries.backlog import run_backlog
+from pitchwire.sources.folders import materialize
 from pitchwire.sources.tables import Tables
 from pitchwire.streaming.analytics import AnalyticsJob, OnTimeWindowJob
 
@@ -47,10 +48,12 @@ def shot_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xg_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned expected goals for every located shot, including those for which the feed gave none."""
-    return models.estimate_xg(Tables(spark, data_dir)["match_events"])
+    shots = materialize(models.shot_examples(Tables(spark, data_dir)["match_events"]), "shots")
+    return models.predict_xg(shots, models.fit_xg(shots))
 
 
 def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chances of a home win, a draw and an away win after each decisive event."""
     tables = Tables(spark, data_dir)
-    return models.estimate_outcomes(tables["match_events"], tables["match_fixtures"])
+    situations = materialize(models.situation_examples(tables["match_events"], tables["match_fixtures"]), "situations")
+    return models.predict_outcomes(situations, models.fit_outcomes(situations))

@@ -10,10 +10,9 @@ import pytest
 
 from pitchwire.domain.routing import AFFECTED_MARKETS, DEFAULT_MARKETS
 from pitchwire.functions.times import DAY
-from pitchwire.plans import pricing
+from pitchwire.plans import models, pricing
 from pitchwire.plans.analytics import estimate_possession
 from pitchwire.plans.audience import estimate_daily_reach
-from pitchwire.plans.models import PLAYED_MINUTES, estimate_outcomes, estimate_xg
 from pitchwire.queries.analytics import possession_share, win_probability_model, xg_model
 from pitchwire.queries.betting import odds_repricing
 from pitchwire.queries.monitoring import latency_quantiles_approx
@@ -41,7 +40,8 @@ def test_expected_goals_come_from_training_shots_alone(spark, labels):
             event(f"e{n}", "GOAL_SCORED", second, {"coordinates": {"x": 100 - n % 2, "y": 50}, "expected_goals": label})
             for n, (second, label) in enumerate(shots)
         ]
-        found = tuples(estimate_xg(frame(spark, "match_events", events)), "event_id", "split", "predicted_xg")
+        examples = models.shot_examples(frame(spark, "match_events", events))
+        found = tuples(models.predict_xg(examples, models.fit_xg(examples)), "event_id", "split", "predicted_xg")
         assert [split for _, split, _ in found] == ["TRAIN"] * len(labels) + ["TEST", "SCORE"]
         return [predicted for _, _, predicted in found]
 
@@ -66,7 +66,8 @@ def test_win_probabilities_stay_positive_with_little_or_no_history(spark, schedu
     home = {"team": {"side": "HOME"}}
     events = [event(f"e{n:02}", kind, n, home | {"match_minute": 9 * n}) for n, kind in enumerate(types)]
     played = fixture(status="FINISHED", home_score=50, away_score=0, scheduled_at=at(scheduled))
-    found = estimate_outcomes(frame(spark, "match_events", events), frame(spark, "match_fixtures", [played]))
+    examples = models.situation_examples(frame(spark, "match_events", events), frame(spark, "match_fixtures", [played]))
+    found = models.predict_outcomes(examples, models.fit_outcomes(examples))
     rows = tuples(found, "event_id", "goal_diff", "p_home", "p_draw", "p_away")
     assert [row[1] for row in rows] == [0, *range(51)]
     assert all(min(row[2:]) > 0 and sum(row[2:]) == pytest.approx(1) for row in rows)
@@ -148,7 +149,7 @@ def test_prices_follow_from_earlier_results_and_the_time_left(spark):
 
     def chances(side: str, scored: int) -> list[float]:
         rate = (scored + pricing.PRIOR_GOALS[side] * pricing.PRIOR_MATCHES) / (1 + pricing.PRIOR_MATCHES)
-        mean = rate * (1 - 30 / PLAYED_MINUTES)
+        mean = rate * (1 - 30 / models.PLAYED_MINUTES)
         return [math.exp(-mean) * mean**goals / math.factorial(goals) for goals in range(30)]
 
     finals = {(h, a + 1): p * q for h, p in enumerate(chances("home", 4)) for a, q in enumerate(chances("away", 0))}
@@ -165,6 +166,18 @@ def test_prices_follow_from_earlier_results_and_the_time_left(spark):
     assert {row["reopens_at"] for row in rows} == {at(pricing.SUSPENSION_SECONDS)}
 
 
+def test_result_prices_foretell_the_results_better_than_their_frequencies(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    finished = """SELECT match_id, ['AWAY', 'DRAW', 'HOME'][sign(home_score - away_score) + 2] AS result
+                  FROM match_fixtures WHERE status = 'FINISHED' AND result IS NOT NULL"""
+    results = {row["match_id"]: row["result"] for row in run_sql(folder, finished).to_pylist()}
+    prices = records(odds_repricing(spark, folder).where("market = 'MATCH_RESULT' AND status = 'OPEN'"))
+    winners = [row for row in prices if results.get(row["match_id"]) == row["selection"]]
+    seen = Counter(row["selection"] for row in winners)
+    price_loss = -fmean(math.log(row["probability"]) for row in winners)
+    assert price_loss <= -0.9 * fmean(math.log(seen[row["selection"]] / seen.total()) for row in winners)
+
+
 def test_every_trigger_gets_a_whole_book_for_each_of_its_markets(spark, awkward_dir):
     books = defaultdict(Counter)
     for row in records(odds_repricing(spark, awkward_dir)):
