@@ -42,6 +42,7 @@ STREAMING_JOBS: dict[str, type[Job]] = {
     "live-matches": tables.LiveMatchJob,
     "video-reviews": tables.VideoReviewJob,
 }
+_GATEWAY_JOBS = ("edge-gateway", "signal-to-push")
 
 _LOCATIONS = {
     "input": "Parquet file or folder to read",
@@ -60,13 +61,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pitchwire").setLevel(logging.INFO)
-    options.run(open_session(f"pitchwire {options.command}"), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    options.run(open_session(f"pitchwire {options.command}", settings), options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job, resuming where it last stopped."""
     lookups = Tables(spark, options.tables) if options.tables else None
-    settings = {"sources": options.sources} if options.sources else {}
+    settings = {name: value for name in ("sources", "lateness_seconds") if (value := getattr(options, name))}
+    if settings and options.job not in _GATEWAY_JOBS:
+        raise SystemExit(f"--sources and --lateness-seconds apply only to {' and '.join(_GATEWAY_JOBS)}")
     job = STREAMING_JOBS[options.job](spark, options.output, options.restart, lookups, **settings)
     job.run(options.input, Schedule(options.every, options.complete, options.files_per_load))
 
@@ -149,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run, *locations: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
+        subparser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         for location in locations:
             subparser.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return subparser
@@ -158,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--tables", help=f"{_LOCATIONS['tables']}, for jobs that look something up")
     stream.add_argument("--files-per-load", type=int, help="read at most this many files at a time")
     stream.add_argument("--sources", nargs="+", help="the signal feeds that the gateway reads; by default all")
+    stream.add_argument("--lateness-seconds", type=int, help="how long the gateway waits for delayed signals")
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--every", help='keep running and look for input at this interval, such as "30 seconds"')
     ending.add_argument("--complete", action="store_true", help="no more input will come: close all open windows")

@@ -105,11 +105,9 @@ def range_fan_out(
 
 def _grid_join(audience: DataFrame, items: DataFrame, on: list[str], sizes: DataFrame, rows_per_task: int) -> DataFrame:
     # This shape repeats the fewest members and items for the number of tasks.
-    grids = hot_keys(sizes, on, "double(_members) * _items", rows_per_task).selectExpr(
-        *on,
-        "least(ceil(sqrt(tasks / _items * _members)), tasks) AS _rows",
-        "ceil(tasks / _rows) AS _columns",
-    )
+    rows = "least(ceil(sqrt(tasks / _items * _members)), tasks)"
+    hot = hot_keys(sizes, on, "double(_members) * _items", rows_per_task)
+    grids = hot.selectExpr(*on, f"{rows} AS _rows", f"ceil(tasks / {rows}) AS _columns")
 
     def place(side: DataFrame, dealt_to: str, repeated_for: str) -> DataFrame:
         return side.join(grids, on, "left").select(

@@ -16,7 +16,7 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cheap estimates of the same for whole months, by event type."""
+    """Cheap estimates of the median and tail latency of whole months, by event type."""
     return latency.monthly_percentile_estimates(Tables(spark, data_dir)["match_events"])
 
 
@@ -26,7 +26,7 @@ def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processing-time percentiles that a dashboard derives from that histogram."""
+    """The processing-time percentiles that a dashboard derives from histogram buckets."""
     return latency.quantiles_from_buckets(Tables(spark, data_dir)["match_events"])
 
 

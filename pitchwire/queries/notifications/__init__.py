@@ -18,7 +18,7 @@ def notification_router_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def push_dispatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The push requests for those notifications, ready for the providers."""
+    """The push requests for all routed notifications, ready for the providers."""
     return run_backlog(PushDispatchJob, spark, data_dir)
 
 

@@ -69,6 +69,7 @@ class Load:
 
     @property
     def matches(self) -> DataFrame:
+        """The matches whose state the load needs."""
         return self.rows.select("match_id")
 
 
@@ -112,10 +113,6 @@ class Job(ABC):
         """The part of the work that runs on the stream itself. Only a selection made here reaches the scan."""
         return stream.select(*self.columns)
 
-    def stream_session(self) -> SparkSession:
-        """The session on which the job opens a folder as a stream."""
-        return self.spark
-
     def start(self, source: str | DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start reading a folder of Parquet files, or any stream with the columns of the input table."""
         restart = Folder(self.spark, self.restart)
@@ -159,12 +156,13 @@ class Job(ABC):
         return [path for table in self.own_tables() for path in table.superseded()]
 
     def side_by_side(self, *writes: Callable[[], object]) -> None:
+        """Run writes that do not depend on each other at the same time."""
         side_by_side(self.spark, *writes)
 
     def _open(self, source: str | DataFrame, schedule: Schedule) -> DataFrame:
         if isinstance(source, DataFrame):
             return self.prepare(source)
-        files = stream_files(self.stream_session(), self.reads, str(source), schedule.files_per_load)
+        files = stream_files(self.spark, self.reads, str(source), schedule.files_per_load)
         return spread_for_parsing(self.prepare(files), str(source))
 
     def _close(self, source: str | DataFrame, schedule: Schedule) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pitchwire.domain.signals import FUSION_WINDOW_SECONDS
 from pitchwire.functions.times import MICROS_PER_SECOND
 from pitchwire.operators.joins import union_all
 from pitchwire.plans import gateway, signals
+from pitchwire.session import cached
 from pitchwire.sources.store import LatestTable, LoadTable, SnapshotTable, SummingTable
 from pitchwire.sources.topics import ENVELOPE_COLUMNS, EventTopic, stamp_published
 from pitchwire.streaming.dedup import AcceptedKeys
@@ -72,10 +74,11 @@ class EdgeGatewayJob(Job):
         """The events whose window has closed. The signals of the others wait for the next load."""
         grouped = signals.group_signals(union_all(load.rows, self.waiting.read(load.number)))
         still_open = _within_reach(load, "opened_at", FUSION_WINDOW_SECONDS + self.lateness_seconds)
-        self.side_by_side(
-            lambda: self.fused.append(gateway.canonical_events(grouped.where(~still_open)), load.number),
-            lambda: self.waiting.append(grouped.where(still_open).select(*self.columns), load.number),
-        )
+        with _shared(load, grouped):
+            self.side_by_side(
+                lambda: self.fused.append(gateway.canonical_events(grouped.where(~still_open)), load.number),
+                lambda: self.waiting.append(grouped.where(still_open).select(*self.columns), load.number),
+            )
         return self.fused.read_load(load.number)
 
     def result(self) -> DataFrame:
@@ -111,10 +114,11 @@ class EagerFusionJob(Job):
         events = signals.fuse_eagerly(grouped)
         undecided = (F.col("emit_reason") == "EXPIRED") & _within_reach(load, "occurred_at", FUSION_WINDOW_SECONDS)
         waiting = grouped.join(events.where(undecided), "first_signal_id", "left_semi").select(*columns)
-        self.side_by_side(
-            lambda: self.events.append(events.where(~undecided), load.number),
-            lambda: self.waiting.append(waiting, load.number),
-        )
+        with _shared(load, grouped):
+            self.side_by_side(
+                lambda: self.events.append(events.where(~undecided), load.number),
+                lambda: self.waiting.append(waiting, load.number),
+            )
 
     def result(self) -> DataFrame:
         return self.events.read()
@@ -148,6 +152,11 @@ class GoalLineConfirmationJob(Job):
         return self.confirmations.read()
 
 
+def _shared(load: Load, grouped: DataFrame) -> AbstractContextManager:
+    """Group a load's signals once for both those that are emitted and those that wait. In a final load none wait."""
+    return nullcontext() if load.final else cached(grouped)
+
+
 def _within_reach(load: Load, opened_at: str, seconds: int) -> Column:
     """Whether a later load may still bring signals for a window, judging by this load's newest signal."""
     if load.final:
