@@ -15,9 +15,9 @@ logger = logging.getLogger(__name__)
 def store_texts(texts: DataFrame, output: str) -> DataFrame:
     """Write rendered `texts`, and report the events whose text could not be filled under `unfilled`."""
     spark = texts.sparkSession
-    stored = SnapshotTable(spark, f"{output}/texts").append(texts)
+    stored = SnapshotTable(spark, f"{output}/texts").append_and_read(texts)
     unfilled = stored.where("body IS NULL").select("event_id", "event_type").distinct()
-    if events := SnapshotTable(spark, f"{output}/unfilled").append(unfilled).count():
+    if events := SnapshotTable(spark, f"{output}/unfilled").append_and_read(unfilled).count():
         logger.warning("%d events lack a value that their text needs; see %s/unfilled", events, output)
     return stored
 
@@ -25,7 +25,7 @@ def store_texts(texts: DataFrame, output: str) -> DataFrame:
 def purge_tokens(registrations: DataFrame, attempts: DataFrame, output: str) -> DataFrame:
     """Write `output/tokens` anew with one registration per valid token, and return each token's verdict."""
     spark = registrations.sparkSession
-    verdicts = SnapshotTable(spark, f"{output}/verdicts").append(judge_tokens(registrations, attempts))
+    verdicts = SnapshotTable(spark, f"{output}/verdicts").append_and_read(judge_tokens(registrations, attempts))
     SnapshotTable(spark, f"{output}/tokens").append(verdicts.where("NOT removed").select(*registrations.columns))
     return verdicts
 
@@ -33,7 +33,7 @@ def purge_tokens(registrations: DataFrame, attempts: DataFrame, output: str) ->
 def settle_attempts(attempts: DataFrame, output: str) -> DataFrame:
     """Write the pushes that are due for `retries` and the `dead_letters`, and return every push's state."""
     spark = attempts.sparkSession
-    pushes = SnapshotTable(spark, f"{output}/pushes").append(settle_pushes(attempts))
+    pushes = SnapshotTable(spark, f"{output}/pushes").append_and_read(settle_pushes(attempts))
     SnapshotTable(spark, f"{output}/retries").append(pushes.where("state = 'RETRY'"))
     SnapshotTable(spark, f"{output}/dead_letters").append(pushes.where("state = 'DEAD_LETTER'"))
     return pushes

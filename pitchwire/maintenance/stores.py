@@ -47,6 +47,6 @@ def load_latencies(events: DataFrame, path: str) -> DataFrame:
     table = latency_table(events.sparkSession, path)
     rows = latency_rows(events)
     if not table.loads():
-        return table.append(rows)
+        return table.append_and_read(rows)
     table.replace(rows, [day for (day,) in rows.select("occurred_day").distinct().collect()])
     return table.read()

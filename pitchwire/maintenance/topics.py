@@ -17,7 +17,8 @@ from pitchwire.sources.topics import EventTopic
 def republish(events: DataFrame, output: str) -> DataFrame:
     """Write the events as JSON records keyed by match, each match in order, and return the records."""
     keep = ["event_id", "key_position", iso_text("occurred_at").alias("occurred_at_text")]
-    records = EventTopic(events.sparkSession, output).publish(replay_events(events), ["match_id", "key_position"], keep)
+    topic = EventTopic(events.sparkSession, output)
+    records = topic.read_load(topic.publish(replay_events(events), ["match_id", "key_position"], keep))
     return records.select("event_id", "record_key", "key_position", "partition_no", "occurred_at_text", "record_value")
 
 
@@ -26,5 +27,5 @@ def publish_market_queues(events: DataFrame, output: str) -> DataFrame:
     queues = queue_by_market(events)
     keyed = queues.withColumn("record_key", F.concat_ws(":", "match_id", "market"))
     topic = LoadTable(events.sparkSession, output, "partition_no", sort_by=["record_key", "queue_position"])
-    written = topic.append(keyed.withColumn("partition_no", stable_partition(ODDS_PARTITIONS, "record_key")))
+    written = topic.append_and_read(keyed.withColumn("partition_no", stable_partition(ODDS_PARTITIONS, "record_key")))
     return written.select(*queues.columns)

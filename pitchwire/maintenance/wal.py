@@ -59,12 +59,12 @@ def recover(lines: DataFrame, output: str, restart: str) -> Recovery:
     acknowledge_published()
     with cached(read_entries(lines)) as entries:
         skipped = entries.where("event_id IS NULL").count()
-        owed = pending_events(union_all(entries, acknowledgements.read()))
-        stamped = stamp_published(owed, F.col("gateway_id"))
-        replayed = topic.publish(stamped, ["gateway_id", "replay_no"], REPLAY_COLUMNS)
+        with cached(pending_events(union_all(entries, acknowledgements.read()))) as owed:
+            stamped = stamp_published(owed, F.col("gateway_id"))
+            load = topic.publish(stamped, ["gateway_id", "replay_no"], REPLAY_COLUMNS)
     acknowledge_published()
     logger.info("Recovery skipped %d corrupt lines", skipped)
-    return Recovery(replayed, skipped)
+    return Recovery(topic.read_load(load), skipped)
 
 
 def compact(lines: DataFrame, output: str) -> Compaction:
@@ -80,7 +80,7 @@ def compact(lines: DataFrame, output: str) -> Compaction:
 
     with cached(read_entries(lines)) as entries:
         total = entries.count()
-        kept = table.append(unacknowledged_lines(entries), version)
+        kept = table.append_and_read(unacknowledged_lines(entries), version)
     files.append(kept, version)
     remaining = kept.count()
     logger.info("Compaction removed %d lines and kept %d", total - remaining, remaining)

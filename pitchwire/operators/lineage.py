@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchwire.operators.joins import union_all
 from pitchwire.sources.folders import materialize
 
 
@@ -16,17 +17,21 @@ def walk_to_roots(links: DataFrame) -> DataFrame:
     Every pass lets each unfinished node jump to its ancestor's ancestor, so chains of length n take about
     log n passes, and finished nodes drop out. A pass that finishes no node proves that only circles are left.
     """
-    paths = materialize(links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS done"), "lineage")
-    finished = paths.where("done")
-    unfinished, left = paths, paths.count()
+    start = links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS done", "false AS carried")
+    known = materialize(start, "lineage")
+    finished, left = [], known.count()
     while left:
-        known = unfinished.unionByName(finished)
-        paths = materialize(_jump(_jump(unfinished, known), known), "lineage")
-        finished, unfinished = finished.unionByName(paths.where("done")), paths.where("NOT done")
-        left_before, left = left, unfinished.count()
+        unfinished = known.where("NOT done")
+        # Later passes only ever reach what some unfinished node points to now, so only that is carried along.
+        targets = unfinished.selectExpr("ancestor AS node").distinct()
+        carried = known.where("done").join(targets, "node", "left_semi").withColumn("carried", F.lit(True))
+        moved = _jump(_jump(unfinished, known), known).withColumn("carried", F.lit(False))
+        known = materialize(moved.unionByName(carried), "lineage")
+        finished.append(known.where("done AND NOT carried"))
+        left_before, left = left, known.where("NOT done").count()
         if left == left_before:
             break
-    return finished.unionByName(unfinished).selectExpr(
+    return union_all(*finished, known.where("NOT done")).selectExpr(
         "node", "if(done, ancestor, NULL) AS root", "cast(if(done, depth, NULL) AS int) AS depth"
     )
 

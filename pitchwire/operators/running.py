@@ -38,7 +38,7 @@ class Order:
         return cls((at, *ties), tuple(window_start(at, seconds) for seconds in chunk_seconds or match_chunk_seconds()))
 
     @classmethod
-    def by_number(cls, number: str, *ties: str, chunk_sizes: Sequence[int] = (65_536,)) -> Order:
+    def by_number(cls, number: str, *ties: str, chunk_sizes: Sequence[int]) -> Order:
         """By a counter, such as a line number."""
         return cls((number, *ties), tuple(floor_to(F.col(number), size) for size in chunk_sizes))
 

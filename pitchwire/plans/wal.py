@@ -19,6 +19,10 @@ FAILOVER_ABOVE = 5_000
 _LOGGED_EVENT = ["gateway_id", "event_id"]
 
 
+def _log_order() -> Order:
+    return Order.by_number("line_id", chunk_sizes=[8_192])
+
+
 def read_entries(lines: DataFrame) -> DataFrame:
     """Add `status` and `event_id`. The id is null for torn, blank and foreign lines, which are no entries."""
     parsed = with_json_fields(lines, "line", status=text("status"), event_id=text("event_id"))
@@ -34,7 +38,7 @@ def pending_events(entries: DataFrame) -> DataFrame:
     )
     owed = first_lines.where("first IS NOT NULL AND NOT acknowledged")
     owed = owed.selectExpr("gateway_id", "event_id AS logged_id", "first.*")
-    numbered = running(owed, ["gateway_id"], Order.by_number("line_id"), replay_no=count())
+    numbered = running(owed, ["gateway_id"], _log_order(), replay_no=count())
     opened = with_json_fields(numbered, "line", logged_at=text("timestamp"), event=fragment("event"))
     return (
         with_envelope(opened, "event")
@@ -48,7 +52,7 @@ def unacknowledged_lines(entries: DataFrame) -> DataFrame:
     acknowledged = entries.where("status = 'ACKNOWLEDGED'").selectExpr(*_LOGGED_EVENT, "true AS settled")
     candidates = entries.where("event_id IS NOT NULL AND status != 'ACKNOWLEDGED'")
     kept = look_up(candidates, acknowledged.distinct(), *_LOGGED_EVENT).where("settled IS NULL")
-    numbered = running(kept, ["gateway_id"], Order.by_number("line_id"), new_line_no=count())
+    numbered = running(kept, ["gateway_id"], _log_order(), new_line_no=count())
     return numbered.select("line_id", "gateway_id", "new_line_no", "event_id", "line")
 
 
@@ -70,7 +74,7 @@ def backlog_by_gateway(entries: DataFrame) -> DataFrame:
                        ELSE array((opened AS line_id, 1 AS step, lines),
                                   (closed AS line_id, -1 AS step, 0L AS lines)) END)""",
     ).where("line_id IS NOT NULL")
-    backlog = running(steps, ["gateway_id"], Order.by_number("line_id"), pending=total(F.col("step")))
+    backlog = running(steps, ["gateway_id"], _log_order(), pending=total(F.col("step")))
     level = f"""CASE WHEN peak_pending > {FAILOVER_ABOVE} THEN 'FAILOVER' WHEN peak_pending >= {RED_FROM} THEN 'RED'
                      WHEN peak_pending >= {YELLOW_FROM} THEN 'YELLOW' ELSE 'GREEN' END"""
     gateways = backlog.groupBy("gateway_id").agg(

@@ -40,11 +40,15 @@ class LoadTable:
     def next_load(self) -> int:
         return max(self.loads(), default=0) + 1
 
-    def append(self, rows: DataFrame, load: int | None = None) -> DataFrame:
-        """Write rows as the given or the next load, unless it exists, and return that load as stored."""
+    def append(self, rows: DataFrame, load: int | None = None) -> int:
+        """Write rows as the given or the next load, unless it exists, and return its number."""
         load = self.next_load() if load is None else load
         self._commit(rows, load)
-        return self._scan([load], rows.schema).drop("load")
+        return load
+
+    def append_and_read(self, rows: DataFrame, load: int | None = None) -> DataFrame:
+        """`append`, and return the load as stored, so that later steps need not compute it again."""
+        return self._scan([self.append(rows, load)], rows.schema).drop("load")
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The rows of the loads before the given one, or None if there are no such loads."""

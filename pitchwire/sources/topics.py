@@ -58,8 +58,8 @@ class EventTopic(LoadTable):
 
     def publish(
         self, events: DataFrame, order: Sequence[str], keep: Sequence[str | Column], load: int | None = None
-    ) -> DataFrame:
-        """Append envelopes as `record_key` and JSON `record_value`, beside the columns `keep`."""
+    ) -> int:
+        """`append` envelopes as `record_key` and JSON `record_value`, beside the columns `keep`."""
         placed = events.withColumn("partition_no", stable_partition(EVENT_PARTITIONS, "match_id"))
         # The sort samples its input, so the JSON is written after it rather than twice.
         records = placed.orderBy("partition_no", *order).select(

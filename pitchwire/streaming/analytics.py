@@ -67,7 +67,7 @@ class AnalyticsJob(FirstArrivalJob):
         else:
             reached = newest - latency.ALLOWANCE_SECONDS["analytics"] * MICROS_PER_SECOND
         watermark = facts.agg(newest.alias("newest"), F.greatest(reached, F.lit(before)).cast("long").alias("closed"))
-        return before, self.watermarks.append(watermark, load.number).first().closed
+        return before, self.watermarks.append_and_read(watermark, load.number).first().closed
 
     def result(self) -> DataFrame:
         return self.feed.read()

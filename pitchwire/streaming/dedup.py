@@ -58,7 +58,7 @@ class ContentDedupJob(FirstArrivalJob):
         firsts = first_reports(facts, key, "received_at", "event_id", DEDUP_TTL_SECONDS, earlier)
         is_repeat = key.isNotNull() & F.col("first_report").isNull()
         judged = facts.join(firsts, "event_id", "left").select(*facts.columns, is_repeat.alias("is_repeat"))
-        judged = self.events.append(judged, load.number)
+        judged = self.events.append_and_read(judged, load.number)
         dropped = judged.where("is_repeat").groupBy("event_type").agg(F.count("*").alias("dropped"))
         self.side_by_side(
             lambda: self.dropped.merge(dropped, load.number),

@@ -22,7 +22,7 @@ class EnrichmentJob(FirstArrivalJob):
     def apply(self, load: Load) -> None:
         state = self.state.read(load.number, only=load.matches)
         enriched = match_state.enrich(load.rows, self.tables["players"], self.tables["teams"], state, load.order)
-        written = self.enriched.append(enriched, load.number)
+        written = self.enriched.append_and_read(enriched, load.number)
         self.state.merge(match_state.at_last_arrival(written, *match_state.live_state()), load.number)
 
     def result(self) -> DataFrame:
@@ -78,7 +78,7 @@ class CardCountJob(FirstArrivalJob):
             self.by_side.read(load.number, only=load.matches),
             self.by_player.read(load.number, only=load.matches),
         )
-        written = self.counts.append(counted, load.number)
+        written = self.counts.append_and_read(counted, load.number)
         side_counts = [F.max(name).alias(name) for name in written.columns if name.startswith(("home_", "away_"))]
         yellows = F.max("player_yellows").alias("player_yellows")
         self.side_by_side(

@@ -31,7 +31,7 @@ class DeadLetterJob(Job):
         with cached(route_records(load.rows.where(~is_avro()))) as routed:
             reasons = F.expr("coalesce(violations.message, array('the value is not one complete JSON object'))")
             refused = routed.where("route != 'VALID'").withColumn("reasons", reasons)
-            refused = self.dead_letters.append(refused, load.number)
+            refused = self.dead_letters.append_and_read(refused, load.number)
             failures = refused.groupBy("route", "event_type").agg(F.count("*").alias("failures"))
             self.side_by_side(
                 lambda: self.valid.append(routed.where("route = 'VALID'"), load.number),

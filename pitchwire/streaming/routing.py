@@ -44,7 +44,7 @@ class NotificationRouterJob(FirstArrivalJob):
         already_sent = self.sent.read(load.number, only=load.matches)
         routed = audience.route_notifications(load.rows, fixtures, users, already_sent)
         partition = stable_partition(NOTIFICATION_PARTITIONS, "match_id", "segments")
-        written = self.notifications.append(routed.withColumn("partition_no", partition), load.number)
+        written = self.notifications.append_and_read(routed.withColumn("partition_no", partition), load.number)
         sent = written.groupBy("match_id", "user_id").agg(F.max("nth").alias("sent"))
         self.side_by_side(lambda: self.sent.merge(sent, load.number), lambda: self.dispatch(load, written))
 
@@ -81,7 +81,7 @@ class LiveBroadcastJob(FirstArrivalJob):
     def apply(self, load: Load) -> None:
         actions = self.tables["socket_actions"]
         subscribed = live_feed.subscriptions(actions if load.backlog else live_feed.narrow_actions(actions, load.rows))
-        written = self.deliveries.append(live_feed.deliveries(load.rows, subscribed), load.number)
+        written = self.deliveries.append_and_read(live_feed.deliveries(load.rows, subscribed), load.number)
         recipients = written.groupBy("event_id", "match_id").agg(F.count("*").alias("recipients"))
         self.recipients.append(recipients, load.number)
 

@@ -55,7 +55,7 @@ class EdgeGatewayJob(Job):
         fused = self._fuse(load)
         numbered = gateway.number_events(fused, self.sequences.read(load.number, only=fused.select("match_id")))
         firsts = gateway.find_first_reports(fused, self.keys.recall(load, fused.select("metadata.idempotency_key")))
-        decided = self.outcomes.append(gateway.decide_outcomes(numbered, firsts), load.number)
+        decided = self.outcomes.append_and_read(gateway.decide_outcomes(numbered, firsts), load.number)
 
         published = stamp_published(decided.where("outcome = 'PUBLISHED'"), F.col("gateway_id"))
         # The stored envelopes have the types of the event table, so that the event jobs can read them as they are.

@@ -185,3 +185,19 @@ def test_long_chains_are_walked_to_their_end_and_circles_are_found(spark):
     tail = [(node, node - 1) for node in range(1_004, 1_050)]
     walked = walk_to_roots(frame(spark, "node int, parent int", chain + circles + tail))
     assert tuples(walked) == [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in circles + tail]
+
+
+def test_a_tangled_forest_is_walked_as_by_following_each_link(spark):
+    random = Random(6)
+    parents = {node: node + random.choice([-1, -1, -1, -2, -7]) for node in range(3_000) if random.random() < 0.995}
+    parents |= {node: node + 40 for node in range(1_500, 3_000, 300)}
+
+    def follow(node: int) -> tuple[int | None, int | None]:
+        for depth in range(len(parents) + 1):
+            if node not in parents:
+                return node, depth
+            node = parents[node]
+        return None, None
+
+    walked = walk_to_roots(frame(spark, "node int, parent int", list(parents.items())))
+    assert tuples(walked) == [(node, *follow(node)) for node in sorted(parents)]

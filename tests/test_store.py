@@ -21,7 +21,7 @@ def test_a_load_is_written_once(spark, tmp_path, pairs):
     table = LoadTable(spark, str(tmp_path))
     assert table.read() is None
     table.append(pairs((1, 1)), 5)
-    assert tuples(table.append(pairs((9, 9)), 5)) == [(1, 1)]
+    assert tuples(table.append_and_read(pairs((9, 9)), 5)) == [(1, 1)]
     table.append(pairs((2, 2)))
     assert tuples(table.read()) == [(1, 1), (2, 2)]
     assert tuples(table.read(before=6)) == [(1, 1)]
