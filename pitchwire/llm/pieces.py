@@ -23,7 +23,7 @@ from pitchwire.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel
 MAX_MODEL_BYTES = 64 * 2**20
 BATCH_BYTES = 4 * 2**20
 WORDS_AT_ONCE = 2**14
-REMEMBERED_BYTES = 32 * 2**20
+REMEMBERED_BYTES = 64 * 2**20
 
 
 def default_model_path() -> str:
@@ -99,7 +99,7 @@ class Codec:
         self._original = SentencePieceProcessor(model_proto=serialized)
         self._surfaces = pa.array(model.surfaces(opening=False) + model.surfaces(opening=True), pa.binary())
         self._is_text, self._unknown = np.array(model.kinds) != CONTROL, model.kinds.index(UNKNOWN)
-        self._known = self._encode_new(pa.array([], pa.binary()))
+        self._known = pa.table(self._encode_new(pa.array([], pa.binary())))
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         words, first_word = self._split(texts)
@@ -109,7 +109,8 @@ class Codec:
         ids = lists(word_ids.values, word_ids.offsets.to_numpy()[first_word])
         disputed = ~entries["parity"].to_numpy(zero_copy_only=False)[coded.indices.to_numpy()]
         parity = np.diff(offsets_of(disputed)[first_word]) == 0
-        round_trip = pc.equal(self._decode_bytes(ids), texts.cast(pa.binary()))
+        decoded = pa.chunked_array([self._decode_bytes(ids[some]) for some in text_slices(texts)], pa.binary())
+        round_trip = pc.equal(decoded, texts.cast(pa.binary())).combine_chunks()
         names = ["token_ids", "parity", "round_trip"]
         return pa.StructArray.from_arrays([ids, parity, round_trip], names, mask=texts.is_null())
 
@@ -133,13 +134,14 @@ class Codec:
         while self._known.nbytes > REMEMBERED_BYTES:
             self._known = self._known[: len(self._known) // 2]
         asked = pc.index_in(self._known["word"], words)
+        found = self._known.filter(asked.is_valid())
         row = np.full(len(words), -1)
-        row[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        row[asked.drop_null().to_numpy()] = np.arange(len(found))
         new = words.filter(row < 0)
-        row[row < 0] = len(self._known) + np.arange(len(new))
+        row[row < 0] = len(found) + np.arange(len(new))
         added = [self._encode_new(new[start : start + WORDS_AT_ONCE]) for start in range(0, len(new), WORDS_AT_ONCE)]
-        self._known = pa.concat_batches([self._known, *added])
-        return self._known.take(row)
+        self._known = pa.Table.from_batches([*self._known.to_batches(), *added], self._known.schema)
+        return pa.concat_batches([*found.to_batches(), *added]).take(row)
 
     def _encode_new(self, words: pa.Array) -> pa.RecordBatch:
         texts = [word.decode(errors="replace") for word in words.to_pylist()]
