@@ -1,8 +1,10 @@
-"""Reading corpus tables, and the rule that gives every document one row."""
+"""Reading corpus tables, giving every document one row, and joining rows with their groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchwire.session import configure
@@ -31,3 +33,14 @@ def document_texts(documents: DataFrame) -> DataFrame:
     """`doc_id` and `text` alone, with one row per id and the empty text for null."""
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     return texts.withColumn("text", F.coalesce("text", F.lit("")))
+
+
+def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column, having: str = "true") -> DataFrame:
+    """The rows of the groups that satisfy `having`, each with the aggregates of its group.
+
+    A window would send a whole group to one task. Here the aggregates combine on the map side, and they are joined
+    on a computed key, so that Spark shuffles both sides afresh and is free to split a hot group.
+    """
+    groups = rows.groupBy(*keys).agg(*aggregates).where(having)
+    keyed = groups.withColumn("group_key", F.struct(*keys)).drop(*keys)
+    return rows.join(keyed, F.struct(*keys) == F.col("group_key")).drop("group_key")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.llm.cluster import stored, workspace
-from pitchwire.llm.corpus import one_row_per_id
+from pitchwire.llm.corpus import one_row_per_id, with_group_values
 from pitchwire.llm.expressions import let
 
 _TWO_FILLED_LINES = r"\A\s*+\S[^\n]*+\n\s*+\S"
@@ -69,8 +69,7 @@ def repeated_chunks(documents: DataFrame, window: int = 2, radius: int = 1, min_
             .where((F.octet_length("chunk") >= min_bytes) & F.col("chunk").rlike(_TWO_FILLED_LINES))
             .select("doc_id", "number", F.xxhash64("chunk").alias("fingerprint"))
         )
-        recurring = prints.groupBy("fingerprint").count().where("count > 1")
-        suspects = prints.join(recurring, "fingerprint", "left_semi")
+        suspects = with_group_values(prints, ["fingerprint"], F.count("*").alias("uses"), having="uses > 1")
         nominated = keep(suspects.groupBy("doc_id").agg(F.collect_list("number").alias("numbers")))
 
         def spelled(every: Column) -> Column:
@@ -78,8 +77,7 @@ def repeated_chunks(documents: DataFrame, window: int = 2, radius: int = 1, min_
 
         copies = keep(texts.join(nominated, "doc_id").select("doc_id", F.inline(let(chunks, spelled))))
         place = F.struct("doc_id", "number")
-        firsts = copies.groupBy("chunk").agg(F.min(place).alias("first"))
-        later = copies.join(firsts, "chunk").where(place != F.col("first"))
+        later = with_group_values(copies, ["chunk"], F.min(place).alias("first")).where(place != F.col("first"))
         return stored(later.groupBy("doc_id").agg(F.collect_list("number").alias("repeated")), "repeated-chunks")
 
 
