@@ -16,12 +16,12 @@ out by their own bytes, so a passage that most documents share burdens no single
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.llm.arrays import (
@@ -48,6 +48,8 @@ BATCH_CONTEXT_BYTES = 16 * 2**20
 TRIGGERS_PER_TASK = 10**6
 SUFFIX_BYTES_PER_TASK = 32 * 2**20
 MAX_HOT_TRIGGERS = 10**6
+# Phrases overlap, so those of a repetitive corpus outweigh it. They are sorted in waves of at most this size.
+CONTEXT_BYTES_PER_TEXT_BYTE = 1.5
 
 _TRIGGER_CELLS = "part int, hashes array<int>, copies array<int>, doc_ids array<long>, phrases array<int>"
 _CONTEXT_CELLS = (
@@ -78,21 +80,24 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 50, hot_fr
             .mapInArrow(partial(_find_recurring, hot_from), "doc_id long, phrases array<int>, hot_key long")
         )
         n_phrases, hot_keys = recurring.agg(F.sum(F.array_size("phrases")), F.collect_list("hot_key")).first()
-        sorting_parts = partitions_for(spark, (n_phrases or 0) * mean_lead * min_bytes, SUFFIX_BYTES_PER_TASK)
-        deal = partial(_deal_contexts, parser, counting_parts, np.array(hot_keys, np.int64), sorting_parts)
-
-        by_document = recurring.repartition("doc_id").groupBy("doc_id")
-        repeats = stored(
-            texts.join(by_document.agg(F.flatten(F.collect_list("phrases")).alias("phrases")), "doc_id")
-            .mapInArrow(deal, _CONTEXT_CELLS)
-            .repartitionById(sorting_parts, "part")
-            .mapInArrow(partial(_find_repeats, parser), "doc_id long, span long")
-            .repartition("doc_id")
-            .groupBy("doc_id")
-            .agg(F.collect_list("span").alias("spans")),
-            "repeated-spans",
-        )
-    return texts.join(repeats, "doc_id", "left").mapInArrow(_cut, _RESULT)
+        waves = int((n_phrases or 0) * parser.context_bytes / (CONTEXT_BYTES_PER_TEXT_BYTE * n_bytes + 1)) + 1
+        sorting_parts = partitions_for(spark, (n_phrases or 0) * mean_lead * min_bytes // waves, SUFFIX_BYTES_PER_TASK)
+        deal = partial(_deal_contexts, parser, counting_parts, np.array(hot_keys, np.int64), sorting_parts, waves)
+        listed = texts.join(_by_document(recurring, F.flatten(F.collect_list("phrases")).alias("phrases")), "doc_id")
+
+        def repeats_of(wave: int) -> DataFrame:
+            cells = listed.mapInArrow(partial(deal, wave), _CONTEXT_CELLS).repartitionById(sorting_parts, "part")
+            spans = cells.mapInArrow(partial(_find_repeats, parser), "doc_id long, span long")
+            return stored(spans, "repeated-spans")
+
+        repeats = reduce(DataFrame.union, map(repeats_of, range(waves)))
+    listed_spans = _by_document(repeats, F.collect_list("span").alias("spans"))
+    return texts.join(listed_spans, "doc_id", "left").mapInArrow(_cut, _RESULT)
+
+
+def _by_document(rows: DataFrame, gathered: Column) -> DataFrame:
+    """A document's rows come from different tasks, so combining them before the shuffle would gain nothing."""
+    return rows.repartition("doc_id").groupBy("doc_id").agg(gathered)
 
 
 def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -146,16 +151,24 @@ def _find_recurring(hot_from: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _deal_contexts(
-    parser: Parser, counting_parts: int, hot_keys: np.ndarray, parts: int, batches: Iterator[pa.RecordBatch]
+    parser: Parser,
+    counting_parts: int,
+    hot_keys: np.ndarray,
+    parts: int,
+    waves: int,
+    wave: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Parse the texts again, and send their listed `phrases` to be sorted."""
+    """Parse the texts again, and send those listed `phrases` to be sorted whose trigger belongs to the wave."""
     for batch in text_batches(batches, BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
         parsed = parser.parse(data, offsets)
         first_of_text = np.searchsorted(parsed.text, np.arange(len(batch)))
         listed = first_of_text[pc.list_parent_indices(batch["phrases"])] + flat_values(batch["phrases"])
         recurring = parsed[np.sort(listed)]
-        hot = np.isin(_trigger_keys(parser, data, recurring, counting_parts), hot_keys)
+        keys = _trigger_keys(parser, data, recurring, counting_parts)
+        due = keys % waves == wave
+        recurring, hot = recurring[due], np.isin(keys[due], hot_keys)
         weights = np.where(hot, recurring.farthest, 1) * parser.context_bytes
         for some in weighted_slices(weights, BATCH_CONTEXT_BYTES):
             phrases = recurring[some].split(hot[some])
