@@ -21,9 +21,9 @@ from pitchwire.llm.cluster import once_per_worker
 from pitchwire.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel
 
 MAX_MODEL_BYTES = 64 * 2**20
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 WORDS_AT_ONCE = 2**14
-REMEMBERED_BYTES = 64 * 2**20
+REMEMBERED_BYTES = 48 * 2**20
 
 
 def default_model_path() -> str:
