@@ -15,7 +15,7 @@ out by their own bytes, so a passage that most documents share burdens no single
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -55,8 +55,12 @@ _TRIGGER_CELLS = "part int, hashes array<int>, copies array<int>, doc_ids array<
 _CONTEXT_CELLS = (
     "part int, contexts binary, doc_ids array<long>, known array<boolean>, uses array<int>, triggers array<int>"
 )
+_ANSWER_CELLS = "part int, named boolean, doc_ids array<long>, found array<long>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
 
+# Arrays of numbers, each with the documents that they are about, if any.
+Findings = Iterator[tuple[np.ndarray | None, np.ndarray]]
+
 
 def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 50, hot_from: int = 4096) -> DataFrame:
     """Remove each byte within a string of `min_bytes` that also occurs in a document with a smaller `doc_id`.
@@ -74,30 +78,48 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 50, hot_fr
     hot_from = max(hot_from, n_bytes // mean_lead // MAX_HOT_TRIGGERS)
 
     with workspace(spark, "substrings") as keep:
-        recurring = keep(
-            texts.mapInArrow(partial(_deal_triggers, parser, counting_parts), _TRIGGER_CELLS)
-            .repartitionById(counting_parts, "part")
-            .mapInArrow(partial(_find_recurring, hot_from), "doc_id long, phrases array<int>, hot_key long")
-        )
-        n_phrases, hot_keys = recurring.agg(F.sum(F.array_size("phrases")), F.collect_list("hot_key")).first()
-        waves = int((n_phrases or 0) * parser.context_bytes / (CONTEXT_BYTES_PER_TEXT_BYTE * n_bytes + 1)) + 1
-        sorting_parts = partitions_for(spark, (n_phrases or 0) * mean_lead * min_bytes // waves, SUFFIX_BYTES_PER_TASK)
+        triggers = texts.mapInArrow(partial(_deal_triggers, parser, counting_parts), _TRIGGER_CELLS)
+        recurring = keep(_answers(triggers, counting_parts, partial(_find_recurring, hot_from), counting_parts))
+        n_phrases, hot_keys = recurring.selectExpr(
+            "coalesce(sum(size(found)), 0)", "flatten(collect_list(found) FILTER (WHERE doc_id IS NULL))"
+        ).first()
+        waves = int(n_phrases * parser.context_bytes / (CONTEXT_BYTES_PER_TEXT_BYTE * n_bytes + 1)) + 1
+        sorting_parts = partitions_for(spark, n_phrases * mean_lead * min_bytes // waves, SUFFIX_BYTES_PER_TASK)
         deal = partial(_deal_contexts, parser, counting_parts, np.array(hot_keys, np.int64), sorting_parts, waves)
-        listed = texts.join(_by_document(recurring, F.flatten(F.collect_list("phrases")).alias("phrases")), "doc_id")
+        listed = texts.join(recurring.withColumnRenamed("found", "phrases"), "doc_id")
 
         def repeats_of(wave: int) -> DataFrame:
-            cells = listed.mapInArrow(partial(deal, wave), _CONTEXT_CELLS).repartitionById(sorting_parts, "part")
-            spans = cells.mapInArrow(partial(_find_repeats, parser), "doc_id long, span long")
-            return stored(spans, "repeated-spans")
+            contexts = listed.mapInArrow(partial(deal, wave), _CONTEXT_CELLS)
+            return stored(_answers(contexts, sorting_parts, partial(_find_repeats, parser), counting_parts), "repeats")
 
         repeats = reduce(DataFrame.union, map(repeats_of, range(waves)))
-    listed_spans = _by_document(repeats, F.collect_list("span").alias("spans"))
-    return texts.join(listed_spans, "doc_id", "left").mapInArrow(_cut, _RESULT)
+    spans = repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("spans"))
+    return texts.join(spans, "doc_id", "left").mapInArrow(_cut, _RESULT)
+
+
+def _answers(cells: DataFrame, parts: int, find: Callable[[pa.Table], Findings], document_parts: int) -> DataFrame:
+    """Let `find` work on the cells of each `part`, and gather the numbers `found` for each `doc_id` in one row.
+
+    Numbers that it finds for no document come in rows with a null id.
+    """
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, found in find(pa.Table.from_batches(received)) if (received := list(batches)) else ():
+            named = doc_ids is not None
+            route = _part_of(mix((doc_ids if named else found).view(np.uint64)), document_parts)
+            part, columns = packed_by(route, doc_ids=doc_ids if named else found, found=found)
+            yield pa.record_batch({"part": part, "named": np.full(len(part), named), **columns})
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            rows = pa.concat_batches(received)
+            named, unnamed = rows.filter(rows["named"]), rows["found"].filter(pc.invert(rows["named"]))
+            doc_ids, columns = packed_by(flat_values(named["doc_ids"]), found=flat_values(named["found"]))
+            yield pa.record_batch({"doc_id": doc_ids, **columns})
+            yield pa.record_batch({"doc_id": pa.nulls(len(unnamed), pa.int64()), "found": unnamed})
 
-def _by_document(rows: DataFrame, gathered: Column) -> DataFrame:
-    """A document's rows come from different tasks, so combining them before the shuffle would gain nothing."""
-    return rows.repartition("doc_id").groupBy("doc_id").agg(gathered)
+    answered = cells.repartitionById(parts, "part").mapInArrow(answer, _ANSWER_CELLS)
+    return answered.repartitionById(document_parts, "part").mapInArrow(gather, "doc_id long, found array<long>")
 
 
 def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -134,20 +156,14 @@ def _deal_triggers(parser: Parser, parts: int, batches: Iterator[pa.RecordBatch]
         yield pa.record_batch({"part": part, **columns})
 
 
-def _find_recurring(hot_from: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For one counting partition, each document's phrases whose trigger recurs, and in rows of their own, hot keys."""
-    if not (received := list(batches)):
-        return
-    cells = pa.Table.from_batches(received)
+def _find_recurring(hot_from: int, cells: pa.Table) -> Findings:
+    """For one counting partition, the documents' phrases whose trigger recurs, and the keys of hot triggers."""
     copies = flat_values(cells["copies"])
     hashes, trigger_of = np.unique(flat_values(cells["hashes"]).view(np.uint32), return_inverse=True)
     totals = np.bincount(trigger_of, copies)
     recurs = (copies == 0) | (totals[trigger_of] > 1)
-    doc_ids, columns = packed_by(flat_values(cells["doc_ids"])[recurs], phrases=flat_values(cells["phrases"])[recurs])
-    found = pa.record_batch({"doc_id": doc_ids, **columns, "hot_key": pa.nulls(len(doc_ids), pa.int64())})
-    hot_keys = cells["part"][0].as_py() << 32 | hashes[totals > hot_from].astype(np.int64)
-    yield found
-    yield pa.RecordBatch.from_pylist([{"hot_key": key} for key in hot_keys.tolist()], found.schema)
+    yield flat_values(cells["doc_ids"])[recurs], flat_values(cells["phrases"])[recurs].astype(np.int64)
+    yield None, cells["part"][0].as_py() << 32 | hashes[totals > hot_from].astype(np.int64)
 
 
 def _deal_contexts(
@@ -202,11 +218,8 @@ def _context_cells(
     return pa.record_batch({"part": part, **columns, **places})
 
 
-def _find_repeats(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For one sorting partition, the repeated `span` of each phrase, as its start times 2^32 plus its end."""
-    if not (received := list(batches)):
-        return
-    cells = pa.Table.from_batches(received)
+def _find_repeats(parser: Parser, cells: pa.Table) -> Findings:
+    """For one sorting partition, the documents' repeated spans, each as its start times 2^32 plus its end."""
     contexts = flat_bytes(cells["contexts"].combine_chunks())[0].reshape(-1, parser.context_bytes + 2)
     doc_ids, known, uses, triggers = (flat_values(cells[name]) for name in ("doc_ids", "known", "uses", "triggers"))
     nearest, farthest = leads_of(contexts)
@@ -214,7 +227,7 @@ def _find_repeats(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator
         nearest[~known], farthest[~known] = _repeated_leads(parser, contexts[~known], doc_ids[~known])
     nearest, farthest, doc_ids = (np.repeat(values, uses) for values in (nearest, farthest, doc_ids))
     spans = (triggers - farthest) << 32 | (triggers - nearest + parser.depth)
-    yield pa.record_batch({"doc_id": doc_ids[farthest > 0], "span": spans[farthest > 0]})
+    yield doc_ids[farthest > 0], spans[farthest > 0]
 
 
 def _repeated_leads(parser: Parser, contexts: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
