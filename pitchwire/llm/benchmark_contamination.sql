@@ -11,7 +11,8 @@ WITH texts AS (
 ), stretches AS (
     SELECT is_item, id, place, n_words,
         list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
-    FROM (SELECT is_item, id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+    FROM (SELECT is_item, id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+          FROM split)
 ), windows AS (
     SELECT id AS item_id, words FROM stretches WHERE is_item AND len(words) = least(n_words, 10)
 ), hits AS (
