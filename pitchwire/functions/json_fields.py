@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The text is parsed as `[<text>, {<END_MARK>: ""}]`: the mark only comes second if the text is exactly one value.
-END_MARK = "end_of_json_text"
+# It is drawn anew in every process, so that no text can forge it.
+END_MARK = f"end_{token_hex(8)}"
 
 
 @dataclass(frozen=True)

@@ -39,8 +39,8 @@ RETENTION = {
 def sweep(store: PartitionedTable, retention: Retention, as_of: datetime) -> DataFrame:
     """Take the expired rows out of a store, and report per partition what was done: KEEP, TRIM or DROP.
 
-    Only partitions that hold both expired and live rows are rewritten. `store.superseded()` then lists the
-    directories whose storage can be reclaimed.
+    If any row has expired, the others are written as a new version of the store, which any Parquet reader can
+    use. `store.superseded()` then lists the old versions, whose storage can be reclaimed.
     """
     rows, expired = store.read(), retention.expired(as_of)
     if rows is None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.functions.json_fields import Field, with_json_fields
+from pitchwire.operators.joins import restrict, union_all
 
 _NEVER = 2**63 - 1
 
@@ -26,23 +27,42 @@ def event_facts(
     """`event_id`, `columns` and the payload `fields` of each event's earliest-published copy.
 
     Payloads are read before the shuffle, so only the values asked for travel, and copies already collapse on
-    the map side. `where` tests envelope columns. As copies may differ, it applies to the winning copy; rows
-    that fail it are not parsed and take part with nothing but their id and rank. `count_as` names a column
-    for the number of the event's copies.
+    the map side. `where` tests envelope columns, and reaches the scan of the payloads. As copies may differ, it
+    applies to the winning copy, so a second, narrow scan supplies the id and rank of the rows that fail it.
+    `count_as` names a column for the number of the event's copies.
     """
-    fact = F.struct(*columns, *fields)
+    # Joins infer this filter. Stated here, it keeps all uses of the result alike, so they share one shuffle.
+    events = events.where("event_id IS NOT NULL")
+    wanted = events if where is None else events.where(where)
     if fields:
-        payload = F.col("data") if where is None else F.when(where, F.col("data"))
-        events = with_json_fields(events, payload, **fields)
+        wanted = with_json_fields(wanted, "data", **fields)
+    rank = publish_rank().alias("_rank")
+    ranked = wanted.select("event_id", rank, F.struct(*columns, *fields).alias("_fact"))
     if where is not None:
-        fact = F.when(where, fact)
-    # Joins infer this filter. Stated here, it keeps all uses of the result alike, so they share one shuffle.
-    identified = events.where("event_id IS NOT NULL")
+        ranked = union_all(ranked, events.where(~where.eqNullSafe(True)).select("event_id", rank))
     copies = [F.count("*").alias(count_as)] if count_as else []
-    first = identified.groupBy("event_id").agg(F.min_by(fact, publish_rank()).alias("_fact"), *copies)
+    first = ranked.groupBy("event_id").agg(F.min_by("_fact", "_rank").alias("_fact"), *copies)
     return first.where("_fact IS NOT NULL").select("*", "_fact.*").drop("_fact")
 
 
+def first_copies(events: DataFrame, where: Column | None = None) -> DataFrame:
+    """`event_facts` with all the columns."""
+    return event_facts(events, *(name for name in events.columns if name != "event_id"), where=where)
+
+
+def of_match(events: DataFrame, match_id: str | None) -> DataFrame:
+    """The events of one match, or all for None. Only rows with that match's event ids are read and shuffled."""
+    if match_id is None:
+        return events
+    own = F.col("match_id") == match_id
+    return first_copies(restrict(events, events.where(own).select("event_id")), own)
+
+
+def read_payloads_of(events: DataFrame, where: Column) -> DataFrame:
+    """Like `keep_payloads`, but as two scans, so that the condition reaches the one that reads payloads."""
+    return union_all(events.where(where), events.where(~where.eqNullSafe(True)).drop("data"))
+
+
 def keep_payloads(events: DataFrame, where: Column) -> DataFrame:
     """Blank the payloads of all other events, which then count in `event_facts` without being parsed."""
     return events.withColumn("data", F.when(where, F.col("data")))

@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.functions.times import DAY, FIVE_MINUTES, MINUTE, window_start
+from pitchwire.functions.columns import last_by
+from pitchwire.functions.times import DAY, FIVE_MINUTES, MINUTE, plus_seconds, window_start
+from pitchwire.operators.joins import union_all
 from pitchwire.operators.running import Order, latest, running, total
 
+_WINDOWS_AT_ONCE = 4_096
+
 
 def with_switch_change(rows: DataFrame, by: Sequence[str], order: Order, is_on: Column) -> DataFrame:
     """Add `change`: 1 where a row switches its key on, -1 where off, else 0. Every key starts switched off."""
@@ -24,8 +28,29 @@ def gauge_levels(changes: DataFrame, by: Sequence[str], at: str) -> DataFrame:
     return running(moments, by, order, level=total(F.col("change")))
 
 
-def gauge_windows(levels: DataFrame, by: Sequence[str], at: str, seconds: int = FIVE_MINUTES) -> DataFrame:
-    """Per key and window in which the `gauge_levels` move: the `peak`, its start included, and the `final` level."""
-    return levels.groupBy(*by, window_start(at, seconds).alias("window_start")).agg(
-        F.expr("max(greatest(level, level - change))").alias("peak"), F.max_by("level", at).alias("final")
+def gauge_windows(
+    levels: DataFrame, by: Sequence[str], at: str, seconds: int = FIVE_MINUTES, until: DataFrame | None = None
+) -> DataFrame:
+    """Per key and window in which the `gauge_levels` move or are not 0: the `peak`, its start included, and `final`.
+
+    The windows end with the last move, or at the key's one time `at` in `until`.
+    """
+    start = window_start(at, seconds).alias("window_start")
+    moved = union_all(levels, until).groupBy(*by, start).agg(
+        F.expr("max(greatest(level, level - change))").alias("peak"), last_by(F.col("level"), at).alias("final")
     )
+    order = Order.by_time("window_start", chunk_seconds=[30 * DAY])
+    prior = latest(F.expr("if(final IS NULL, NULL, struct(window_start, final))")).before()
+    first = F.coalesce(F.when(F.col("prior.final") != 0, plus_seconds("prior.window_start", seconds)), "window_start")
+    filled = with_windows(running(moved, by, order, prior=prior), first, F.col("window_start"), seconds, "start")
+    values = (f"coalesce(if(start = window_start, {name}, NULL), prior.final) AS {name}" for name in ("peak", "final"))
+    return filled.selectExpr(*by, "start AS window_start", *values).where("peak != 0")
+
+
+def with_windows(rows: DataFrame, first: Column, last: Column, seconds: int, name: str) -> DataFrame:
+    """Each row once for every window from that of `first` to that of `last`, whose start is added as `name`."""
+    low, high = (F.floor(F.unix_seconds(at) / seconds) for at in (first, last))
+    # Two steps keep the arrays short, even if a wrong clock puts centuries between the two.
+    blocks = rows.withColumn("_block", F.explode(F.sequence(low, high, F.lit(_WINDOWS_AT_ONCE))))
+    numbers = F.explode(F.sequence("_block", F.least(F.col("_block") + _WINDOWS_AT_ONCE - 1, high)))
+    return blocks.withColumn(name, numbers).withColumn(name, F.timestamp_seconds(F.col(name) * seconds)).drop("_block")

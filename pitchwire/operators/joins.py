@@ -97,7 +97,7 @@ def range_fan_out(
     key = [*on, "_zone"]
     zoned = items.withColumn("_zone", zone)
     zones = zoned.groupBy(*key).agg(F.count("*").alias("_items"), *bounds)
-    visits = audience.join(zones, list(on)).where(may_match)
+    visits = fan_out(audience, zones, on, rows_per_task).where(may_match)
     sizes = visits.groupBy(*key, "_items").agg(F.count("*").alias("_members"))
     joined = _grid_join(visits.select(*audience.columns, "_zone"), zoned, key, sizes, rows_per_task)
     return joined.where(matches).drop("_zone")

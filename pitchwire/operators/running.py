@@ -21,6 +21,9 @@ from pitchwire.functions.columns import last_by, one_if, or_else
 from pitchwire.functions.times import floor_to, window_start
 from pitchwire.session import match_chunk_seconds
 
+# Event ids that agree in this many characters were made within about a minute.
+_ID_CHARACTERS_PER_CHUNK = 8
+
 
 @dataclass(frozen=True)
 class Order:
@@ -34,8 +37,15 @@ class Order:
 
     @classmethod
     def by_time(cls, at: str, *ties: str, chunk_seconds: Sequence[int] | None = None) -> Order:
-        """By a timestamp. A key has at most as many summaries as the calendar has chunks."""
-        return cls((at, *ties), tuple(window_start(at, seconds) for seconds in chunk_seconds or match_chunk_seconds()))
+        """By a timestamp. A key has at most as many summaries as the calendar has chunks.
+
+        A last length of 0 also cuts single instants, by the leading characters of the time-ordered event ids.
+        """
+        lengths = chunk_seconds or match_chunk_seconds()
+        chunks = tuple(window_start(at, seconds) for seconds in lengths if seconds)
+        if not lengths[-1] and ties[:1] == ("event_id",):
+            chunks += (F.struct(at, F.substring("event_id", 1, _ID_CHARACTERS_PER_CHUNK)),)
+        return cls((at, *ties), chunks)
 
     @classmethod
     def by_number(cls, number: str, *ties: str, chunk_sizes: Sequence[int]) -> Order:

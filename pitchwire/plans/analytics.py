@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from pitchwire.functions.columns import mapped, one_if, or_else
 from pitchwire.functions.events import goal_distance, is_side, is_type, on_pitch, sent_at, shot_xg
 from pitchwire.functions.json_fields import integer, number, text
 from pitchwire.functions.times import FIVE_MINUTES, MINUTE, millis_between, plus_seconds, window_start
-from pitchwire.operators.copies import event_facts, keep_payloads
+from pitchwire.operators.copies import event_facts, keep_payloads, of_match
+from pitchwire.operators.gauges import with_windows
+from pitchwire.operators.joins import union_all
 from pitchwire.operators.quantiles import percentiles_from_counts
 from pitchwire.operators.running import Order, latest, running, total
 from pitchwire.plans.match_state import MATCH, arrival_order, pitch_order
@@ -40,31 +44,28 @@ def shot_facts(events: DataFrame) -> DataFrame:
     )
 
 
-def window_statistics(facts: DataFrame) -> DataFrame:
-    """Counts and expected goals of `shot_facts` per match and window of each length. All of them add up."""
-    windows = F.array(
-        *(
-            F.struct(F.lit(name).alias("record_type"), window_start("occurred_at", seconds).alias("record_at"))
-            for name, seconds in WINDOW_SECONDS.items()
-        )
+def window_statistics(
+    facts: DataFrame, windows: Mapping[str, int] = WINDOW_SECONDS, measures: Sequence[Column] | None = None
+) -> DataFrame:
+    """Aggregates of `shot_facts` per match and window of each named length; by default counts and expected goals."""
+    starts = (
+        F.struct(F.lit(name).alias("record_type"), window_start("occurred_at", seconds).alias("record_at"))
+        for name, seconds in windows.items()
     )
-    return (
-        facts.select("*", F.inline(windows))
-        .groupBy(*WINDOW_KEY)
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(is_type("GOAL_SCORED")).alias("goals"),
-            F.count_if(is_type(*CARD_TYPES)).alias("cards"),
-            F.count_if(is_type("CORNER_KICK")).alias("corners"),
-            F.count_if(is_type("SUBSTITUTION")).alias("substitutions"),
-            *(F.sum(shot_xg(side)).alias(f"{name}_xg") for name, side in SIDES.items()),
-        )
+    measures = measures or (
+        F.count("*").alias("events"),
+        F.count_if(is_type("GOAL_SCORED")).alias("goals"),
+        F.count_if(is_type(*CARD_TYPES)).alias("cards"),
+        F.count_if(is_type("CORNER_KICK")).alias("corners"),
+        F.count_if(is_type("SUBSTITUTION")).alias("substitutions"),
+        *(F.sum(shot_xg(side)).alias(f"{name}_xg") for name, side in SIDES.items()),
     )
+    return facts.select("*", F.inline(F.array(*starts))).groupBy(*WINDOW_KEY).agg(*measures)
 
 
-def window_end() -> Column:
+def window_end(windows: Mapping[str, int] = WINDOW_SECONDS) -> Column:
     """The end of a row of `window_statistics`."""
-    return plus_seconds("record_at", mapped("record_type", WINDOW_SECONDS))
+    return plus_seconds("record_at", mapped("record_type", windows))
 
 
 def running_xg(facts: DataFrame, totals: DataFrame | None = None, order: Order | None = None) -> DataFrame:
@@ -147,8 +148,9 @@ def timeline_counts(facts: DataFrame) -> DataFrame:
     )
 
 
-def side_statistics(events: DataFrame) -> DataFrame:
-    """Per match and side: goals, corners, free kicks, offsides, cards and expected goals."""
+def side_statistics(events: DataFrame, match_id: str | None = None) -> DataFrame:
+    """Per side of one match or of all: goals, corners, free kicks, offsides, cards and expected goals."""
+    events = of_match(events, match_id)
     counted = {
         "goals": ["GOAL_SCORED"],
         "corners": ["CORNER_KICK"],
@@ -190,46 +192,47 @@ def momentum(events: DataFrame) -> DataFrame:
     )
 
 
-def estimate_possession(events: DataFrame) -> DataFrame:
-    """Each side's share of the ball per match (`scope` MATCH) and per five minutes (`scope` WINDOW).
+def possession_spells(events: DataFrame) -> DataFrame:
+    """The time from `since`, a match's event before, `until` each event, with the `side` that held the ball, if known.
 
-    The feed has no passes or touches, so this is an estimate: the side that restarts play after an event is
-    taken to hold the ball until the next restart or stoppage, for five minutes at most. A match's row carries
-    the start of its first window. Where nobody is known to have held the ball, the shares are even.
+    Events report no passes, so this is an estimate: the side that restarts play after an event is taken to hold
+    the ball until the next restart or stoppage, or the match's last event.
     """
     facts = event_facts(events, "match_id", "event_type", "occurred_at", side=text("team.side", "team_awarded.side"))
     holder = F.when(is_type(*KEEPS_BALL), F.col("side"))
     holder = holder.when(is_type(*LOSES_BALL), mapped("side", {"HOME": "AWAY", "AWAY": "HOME"}))
-    is_turn = is_type(*KEEPS_BALL, *LOSES_BALL, *STOPS_PLAY)
-    turn = F.when(is_turn, F.struct(holder.alias("side"), F.col("occurred_at").alias("since")))
-    ends_spell = is_turn & F.col("held.side").isin(*SIDES.values())
-    spells = running(facts, MATCH, pitch_order(), held=latest(turn).before()).select(
+    turn = F.when(is_type(*KEEPS_BALL, *LOSES_BALL, *STOPS_PLAY), or_else(holder, ""))
+    earlier = {"held": latest(turn).before(), "since": latest(F.col("occurred_at")).before()}
+    return running(facts, MATCH, pitch_order(), **earlier).selectExpr(
+        "match_id", "held AS side", "coalesce(since, occurred_at) AS since", "occurred_at AS until"
+    )
+
+
+def share_possession(spells: DataFrame, *by: str) -> DataFrame:
+    """Each side's milliseconds and share of `possession_spells` per group. Shares are null if neither has any."""
+    micros = F.unix_micros("until") - F.unix_micros("since")
+    held = (F.sum(F.when(is_side(side), micros).otherwise(0)).alias(name) for name, side in SIDES.items())
+    totals = spells.groupBy(*by).agg(window_start(F.min("since"), FIVE_MINUTES).alias("window_start"), *held)
+    return totals.selectExpr(
         "match_id",
-        "held.side",
-        F.when(ends_spell, F.col("held.since")).otherwise(F.col("occurred_at")).alias("since"),
-        "occurred_at",
+        "window_start",
+        *(f"{name} DIV 1000 AS {name}_ms" for name in SIDES),
+        *(f"try_divide({name}, home + away) AS {name}_share" for name in SIDES),
     )
 
-    until = F.least("occurred_at", plus_seconds("since", FIVE_MINUTES))
-    windows = F.array_distinct(F.array(*(window_start(at, FIVE_MINUTES) for at in ("since", until, "occurred_at"))))
-    overlap = millis_between(F.greatest("since", "start"), F.least(until, plus_seconds("start", FIVE_MINUTES)))
-    held = spells.withColumn("start", F.explode(windows)).withColumns(
-        {"held_ms": F.greatest(overlap, F.lit(0)), "slot": F.col("start")}
+
+def estimate_possession(events: DataFrame) -> DataFrame:
+    """Each side's share of the ball per match (`scope` MATCH) and per five minutes (`scope` WINDOW).
+
+    Every window from a match's first event to its last has a row, and the match's row carries the first one's start.
+    """
+    spells = possession_spells(events)
+    pieces = with_windows(spells, F.col("since"), F.col("until"), FIVE_MINUTES, "start").withColumns(
+        {"since": F.greatest("since", "start"), "until": F.least("until", plus_seconds("start", FIVE_MINUTES))}
     )
-    return (
-        held.groupingSets([["match_id"], ["match_id", "slot"]], "match_id", "slot")
-        .agg(
-            F.min("start").alias("window_start"),
-            *(F.expr(f"sum(if(side = '{side}', held_ms, 0))").alias(f"{name}_ms") for name, side in SIDES.items()),
-        )
-        .selectExpr(
-            "match_id",
-            "if(slot IS NULL, 'MATCH', 'WINDOW') AS scope",
-            "window_start",
-            "home_ms",
-            "away_ms",
-            *(f"coalesce(try_divide({name}_ms, home_ms + away_ms), 0.5D) AS {name}_share" for name in SIDES),
-        )
+    scopes = {"MATCH": share_possession(spells, "match_id"), "WINDOW": share_possession(pieces, "match_id", "start")}
+    return union_all(
+        *(rows.select("match_id", F.lit(scope).alias("scope"), *rows.columns[1:]) for scope, rows in scopes.items())
     )
 
 

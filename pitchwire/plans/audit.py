@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchwire.domain.routing import PUSH_PRIORITY
 from pitchwire.functions.columns import mapped
-from pitchwire.functions.events import sent_at
+from pitchwire.functions.events import is_type, sent_at
 from pitchwire.operators.copies import event_facts
 from pitchwire.operators.gauges import gauge_levels, gauge_windows
 
@@ -80,13 +81,20 @@ def budget_breaches(log: DataFrame) -> DataFrame:
 def lag_by_consumer(events: DataFrame, log: DataFrame) -> DataFrame:
     """Per consuming stage and five minutes: the events that were sent but that the stage had not yet logged.
 
-    Only events that the stage logs at some time count, because the log covers a part of the matches.
+    The log covers a part of the matches, so an event counts once any stage has logged it. Every stage owes it, the
+    notifier only if it is notifiable, and it keeps waiting if that stage never logs it. Windows go on for as long
+    as anything waits, up to the log's last entry.
     """
-    reached = log.where(F.col("stage").isin(*CONSUMER_STAGES)).groupBy("event_id", "stage")
-    waits = reached.agg(F.min("created_at").alias("reached_at")).join(event_facts(events, sent_at()), "event_id")
-    changes = waits.where("reached_at > sent_at").selectExpr(
-        "stage", "stack(2, sent_at, 1, reached_at, -1) AS (at, change)"
+    reached = (F.expr(f"min(created_at) FILTER (WHERE stage = '{stage}') AS {stage}") for stage in CONSUMER_STAGES)
+    covered = log.groupBy("event_id").agg(*reached).join(event_facts(events, sent_at(), "event_type"), "event_id")
+    owed = (F.col("stage") != "NOTIFIED") | is_type(*PUSH_PRIORITY)
+    changes = (
+        covered.unpivot(["sent_at", "event_type"], list(CONSUMER_STAGES), "stage", "reached_at")
+        .where(F.coalesce(F.col("reached_at") > F.col("sent_at"), owed))
+        .selectExpr("stage", "stack(2, sent_at, 1, reached_at, -1) AS (at, change)")
+        .dropna()
     )
-    return gauge_windows(gauge_levels(changes, ["stage"], "at"), ["stage"], "at").selectExpr(
+    ends = log.agg(F.max("created_at").alias("at")).dropna().withColumn("stage", F.explode(F.lit([*CONSUMER_STAGES])))
+    return gauge_windows(gauge_levels(changes, ["stage"], "at"), ["stage"], "at", until=ends).selectExpr(
         "stage", "window_start", "peak AS peak_lag", "final AS final_lag", f"peak >= {ALERT_FROM_LAG} AS alert"
     )

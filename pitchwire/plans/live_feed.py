@@ -9,13 +9,14 @@ from pitchwire.functions.columns import is_among
 from pitchwire.functions.events import sent_at
 from pitchwire.functions.times import HOUR, MICROS_PER_SECOND, floor_to, iso_text, window_start
 from pitchwire.operators.copies import event_facts
-from pitchwire.operators.gauges import gauge_levels, gauge_windows, with_switch_change
-from pitchwire.operators.joins import few_keys, range_fan_out
+from pitchwire.operators.gauges import gauge_levels, gauge_windows, with_switch_change, with_windows
+from pitchwire.operators.joins import fan_out, few_keys, look_up, range_fan_out
 from pitchwire.operators.running import Order, count, latest, running, total
 from pitchwire.sources.topics import event_json
 
 # Clients pour in and out within minutes of kick-off and full time, so their actions are cut finely.
 _CROWD_CHUNK_SECONDS = 10
+_ZONE_SECONDS = HOUR // 4
 
 
 def narrow_actions(actions: DataFrame, events: DataFrame) -> DataFrame:
@@ -64,16 +65,17 @@ def deliveries(events: DataFrame, subscribed: DataFrame) -> DataFrame:
         F.lit('{"type":"match_event","data":'), event_json(), F.lit(',"server_timestamp":"'), server_time, F.lit('"}')
     )
     facts = event_facts(events, "match_id", "event_type", "sequence_number", sent_at(), message.alias("message"))
-    open_between = "opened.acted_at <= {} AND (closed IS NULL OR closed.acted_at > {})"
-    return range_fan_out(
-        subscribed,
-        facts,
-        on=["match_id"],
-        zone=window_start("sent_at", HOUR // 4),
-        bounds=[F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent")],
-        may_match=open_between.format("last_sent", "first_sent"),
-        matches=open_between.format("sent_at", "sent_at"),
-    ).select("event_id", "client_id", "match_id", "event_type", "sequence_number", "sent_at", "message")
+    # A subscription visits only the zones of time that it covers, within those in which its match sends at all.
+    spans = facts.groupBy("match_id").agg(F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"))
+    first, last = F.greatest("opened.acted_at", "first_sent"), F.least("closed.acted_at", "last_sent")
+    timed = look_up(subscribed, spans, "match_id", spread_by="client_id")
+    visits = with_windows(timed.where(F.isnotnull("first_sent") & (first <= last)), first, last, _ZONE_SECONDS, "zone")
+    zoned = facts.withColumn("zone", window_start("sent_at", _ZONE_SECONDS))
+    return (
+        fan_out(visits, zoned, ["match_id", "zone"])
+        .where("opened.acted_at <= sent_at AND (closed IS NULL OR closed.acted_at > sent_at)")
+        .select("event_id", "client_id", "match_id", "event_type", "sequence_number", "sent_at", "message")
+    )
 
 
 def missed_events(actions: DataFrame, events: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def peak_subscribers(subscribed: DataFrame) -> DataFrame:
 
 
 def connected_clients(actions: DataFrame) -> DataFrame:
-    """Per five minutes in which it changes: the most clients connected at once, and the number at the end."""
+    """Per five minutes with any client: the most clients connected at once, and the number at the end."""
     switches = actions.where("action IN ('connect', 'disconnect')")
     order = Order.by_time("acted_at", "action_id", chunk_seconds=[HOUR])
     changes = with_switch_change(switches, ["client_id"], order, F.col("action") == "connect")

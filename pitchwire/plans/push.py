@@ -16,7 +16,7 @@ from pitchwire.functions.json_fields import integer, text
 from pitchwire.functions.strings import fill_template
 from pitchwire.functions.times import millis_between, plus_seconds
 from pitchwire.operators.copies import event_facts
-from pitchwire.operators.joins import ROWS_PER_TASK, hot_keys, look_up
+from pitchwire.operators.joins import ROWS_PER_TASK, fan_out, hot_keys, look_up, restrict
 from pitchwire.operators.running import Order, count, running
 
 MAX_ATTEMPTS = 3
@@ -94,7 +94,7 @@ def _texts_in(language: str) -> str:
 def texts_by_user_language(texts: DataFrame, users: DataFrame) -> DataFrame:
     """The rows of `render_texts` for every language that some user chose."""
     languages = users.select(or_else("language", DEFAULT_LANGUAGE).alias("language")).distinct()
-    chosen = texts.join(languages.withColumn("template_language", template_language()), "template_language")
+    chosen = fan_out(languages.withColumn("template_language", template_language()), texts, ["template_language"])
     return chosen.select("event_id", "language", "event_type", "title", "body")
 
 
@@ -104,6 +104,11 @@ def current_registrations(registrations: DataFrame) -> DataFrame:
     return newest.select("token", "newest.user_id", "newest.platform", "newest.registered_at")
 
 
+def narrow_registrations(registrations: DataFrame, notifications: DataFrame) -> DataFrame:
+    """Only the registrations of tokens that a notified user ever held, which spares regrouping all the others."""
+    return restrict(registrations, restrict(registrations, notifications.select("user_id")).select("token"))
+
+
 def served_tokens(registrations: DataFrame) -> DataFrame:
     return current_registrations(registrations).where(F.col("platform").isin(*PLATFORMS)).drop("registered_at")
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchwire.domain.events import CARD_TYPES, GOAL_TYPES
@@ -14,7 +14,7 @@ from pitchwire.functions.events import is_type
 from pitchwire.functions.json_fields import integer, text
 from pitchwire.functions.times import DAY, MINUTE
 from pitchwire.functions.zones import known_zone, wall_clock
-from pitchwire.operators.copies import event_facts
+from pitchwire.operators.copies import event_facts, of_match
 from pitchwire.operators.joins import fan_out, look_up
 from pitchwire.operators.running import Order, count, latest, running
 from pitchwire.plans.incidents import is_standing_goal, with_disallowed_flag
@@ -22,6 +22,7 @@ from pitchwire.plans.match_state import in_feed_order, match_results, result_fac
 from pitchwire.plans.payloads import INCIDENT_PLAYER, INCIDENT_PLAYER_FIELDS
 
 LISTING_OF_STATUS = {"LIVE": "LIVE", "HALF_TIME": "LIVE", "SCHEDULED": "UPCOMING", "FINISHED": "FINISHED"}
+TIMELINE_TYPES = ("GOAL_SCORED", *CARD_TYPES, "SUBSTITUTION")
 DEFAULT_PAGE_SIZE = 50
 MAX_PAGE_SIZE = 200
 
@@ -60,8 +61,10 @@ def list_matches(fixtures: DataFrame, competition_id: str | None = None, status:
     )
 
 
-def match_details(events: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """Every match's status and score: from its events (tier HOT) or, lacking any, its fixture (tier WARM)."""
+def match_details(events: DataFrame, fixtures: DataFrame, match_id: str | None = None) -> DataFrame:
+    """One or every match's status and score: from its events (tier HOT) or, lacking any, its fixture (tier WARM)."""
+    if match_id is not None:
+        events, fixtures = of_match(events, match_id), fixtures.where(F.col("match_id") == match_id)
     results = match_results(
         result_facts(events),
         events=count(),
@@ -81,16 +84,26 @@ def match_details(events: DataFrame, fixtures: DataFrame) -> DataFrame:
     )
 
 
-def paginate(
-    events: DataFrame, event_type: str | None = None, since_sequence: int = 0, limit: int = DEFAULT_PAGE_SIZE
-) -> DataFrame:
-    """Each match's events after `since_sequence` in pages of `limit`, with the cursor for the next request."""
+def page_filter(event_type: str | None, since_sequence: int, limit: int) -> Column:
+    """The events that a request for a page may return. A limit out of range is refused."""
     if not 1 <= limit <= MAX_PAGE_SIZE:
         raise ValueError(f"limit must be between 1 and {MAX_PAGE_SIZE}, not {limit}")
     wanted = F.col("sequence_number") > since_sequence
     if event_type is not None:
         wanted &= is_type(event_type)
-    facts = event_facts(events, "match_id", "sequence_number", where=wanted)
+    return wanted
+
+
+def paginate(
+    events: DataFrame,
+    event_type: str | None = None,
+    since_sequence: int = 0,
+    limit: int = DEFAULT_PAGE_SIZE,
+    match_id: str | None = None,
+) -> DataFrame:
+    """One or each match's events after `since_sequence` in pages of `limit`, with the cursor for the next request."""
+    wanted = page_filter(event_type, since_sequence, limit)
+    facts = event_facts(of_match(events, match_id), "match_id", "sequence_number", where=wanted)
     # Counters restart, so a large match may have few distinct numbers as well as many.
     order = Order.by_number("sequence_number", "event_id", chunk_sizes=[4_096, 4])
     pages = (
@@ -108,15 +121,15 @@ def paginate(
     )
 
 
-def key_events(events: DataFrame, players: DataFrame) -> DataFrame:
-    """Each match's goals, cards and substitutions in order, with player names and disallowed goals marked."""
+def key_events(events: DataFrame, players: DataFrame, match_id: str | None = None) -> DataFrame:
+    """One or each match's goals, cards and substitutions in order, with player names and disallowed goals marked."""
     facts = event_facts(
-        events,
+        of_match(events, match_id),
         "match_id",
         "event_type",
         "occurred_at",
         "sequence_number",
-        where=is_type(*GOAL_TYPES, *CARD_TYPES, "SUBSTITUTION"),
+        where=is_type(*TIMELINE_TYPES, "GOAL_DISALLOWED"),
         **INCIDENT_PLAYER_FIELDS,
         match_minute=integer("match_minute"),
         added_time=integer("added_time"),
@@ -143,7 +156,8 @@ def daily_feed(
     """The events of one type across all matches, numbered per day in time order."""
     wanted = is_type(event_type)
     if day is not None:
-        wanted &= F.to_date("occurred_at") == F.lit(day)
+        midnight = datetime.combine(day, time(), UTC)
+        wanted &= (F.col("occurred_at") >= midnight) & (F.col("occurred_at") < midnight + timedelta(days=1))
     facts = event_facts(events, "match_id", "occurred_at", where=wanted, scorer_id=text("scorer.player_id"))
     numbered = running(
         facts.withColumn("event_day", F.to_date("occurred_at")),

@@ -61,6 +61,13 @@ def group_signals(signals: DataFrame, window_seconds: int = FUSION_WINDOW_SECOND
     return with_window_start(read_signals(signals), FACT, "signal_at", window_seconds)
 
 
+def with_certainty(grouped: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Add `certain`: whether the signal's group has a confident signal or two sources."""
+    group = ["opened_at", *FACT]
+    certain = (F.max("confidence") >= min_confidence) | (F.min("source") < F.max("source"))
+    return grouped.join(grouped.groupBy(*group).agg(certain.alias("certain")), group)
+
+
 def fuse(grouped: DataFrame, *from_primary: str, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """One event per group of `group_signals`, with its provenance.
 

@@ -8,9 +8,15 @@ WITH steps AS (
     FROM steps
     GROUP BY acted_at
     HAVING change != 0
+), moved AS (
+    SELECT time_bucket(INTERVAL 5 MINUTE, acted_at) AS moved_in,
+           greatest(max(clients), first(clients - change ORDER BY acted_at)) AS peak,
+           last(clients ORDER BY acted_at) AS final
+    FROM levels
+    GROUP BY moved_in
+), windows AS (
+    SELECT unnest(generate_series(min(moved_in), max(moved_in), INTERVAL 5 MINUTE)) AS window_start FROM moved
 )
-SELECT time_bucket(INTERVAL 5 MINUTE, acted_at) AS window_start,
-       greatest(max(clients), first(clients - change ORDER BY acted_at)) AS peak_clients,
-       last(clients ORDER BY acted_at) AS final_clients
-FROM levels
-GROUP BY window_start
+SELECT window_start, if(window_start = moved_in, peak, final) AS peak_clients, final AS final_clients
+FROM windows ASOF JOIN moved ON window_start >= moved_in
+WHERE peak_clients > 0

@@ -61,6 +61,7 @@ def match_chunk_seconds() -> list[int]:
 
     One task gets a match's rows of one chunk. Where five minutes of a match are too many, set
     `spark.pitchwire.chunkSeconds` to a list such as "3600,5", at the price of two more shuffles per entry.
+    End it with 0 for input in which whole loads share one publish time.
     """
     setting = SparkSession.active().conf.get("spark.pitchwire.chunkSeconds", "300")
     return [int(seconds) for seconds in setting.split(",")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
@@ -26,15 +28,14 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The names that match a pattern such as `load=*/day=*`."""
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._at(pattern)) or ()
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in matches]
-
-    def size_if_few_files(self, most_files: int) -> int | None:
-        """The bytes in this file or directory, or None if it has subdirectories or more files than given."""
-        entries = self._files.listStatus(self._at("")) if self.exists() else ()
-        if len(entries) > most_files or not all(status.isFile() for status in entries):
-            return None
-        return sum(status.getLen() for status in entries)
+        matches = self._files.globStatus(self._at(pattern))
+        if not matches:
+            return []
+        # Every call into the JVM is slow, so all paths are fetched as one text of the form {folder/a,folder/b}.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rsplit("/", depth)[0]
+        return f",{listed[1:-1]}".split(f",{folder}/")[1:]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -44,8 +45,9 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, content: str) -> None:
-        """Create a file; fails if it exists."""
-        stream = self._files.create(self._at(name), False)
+        """Create a file; fails if it exists. A local one gets no checksum beside it, so that it can be edited."""
+        files = self._files.getRawFileSystem() if self._files.getUri().getScheme() == "file" else self._files
+        stream = files.create(self._at(name), False)
         try:
             stream.write(content.encode())
         finally:

@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 from pitchwire.operators.joins import restrict
 from pitchwire.sources.folders import Folder
 
+# Micro-batches are numbered in these steps. Loads between two of them follow the first one by one.
+LOAD_STRIDE = 1_000_000
+
 
 class LoadTable:
     """An append-only table. With `sort_by`, the files of a load's partition are in that order."""
@@ -31,19 +34,33 @@ class LoadTable:
         self.partition_by = partition_by
         self.sort_by = list(sort_by)
 
-    def loads(self, before: int | None = None, with_note: str | None = None) -> list[int]:
+    def loads(self, before: int | None = None) -> list[int]:
         """The numbers of the complete loads, oldest first."""
-        names = self.folder.glob(f"load=*/_{with_note}.json" if with_note else "load=*")
-        numbers = (int(name.split("/")[0].removeprefix("load=")) for name in names)
+        numbers = (int(name.removeprefix("load=")) for name in self.folder.glob("load=*"))
         return sorted(number for number in numbers if before is None or number < before)
 
+    def newest(self, before: int | None = None) -> int | None:
+        """The last of `loads`. A job's previous load is found by its number, without listing the table's history."""
+        if before is not None:
+            if self._has(before - 1):
+                return before - 1
+            number = (before - 1) // LOAD_STRIDE * LOAD_STRIDE
+            while number and number + 1 < before and self._has(number + 1):
+                number += 1
+            if number and self._has(number):
+                return number
+        return max(self.loads(before), default=None)
+
+    def _has(self, load: int) -> bool:
+        return self.folder.exists(f"load={load}")
+
     def next_load(self) -> int:
         return max(self.loads(), default=0) + 1
 
-    def append(self, rows: DataFrame, load: int | None = None) -> int:
+    def append(self, rows: DataFrame, load: int | None = None, **notes: Any) -> int:
         """Write rows as the given or the next load, unless it exists, and return its number."""
         load = self.next_load() if load is None else load
-        self._commit(rows, load)
+        self._commit(rows, load, **notes)
         return load
 
     def append_and_read(self, rows: DataFrame, load: int | None = None) -> DataFrame:
@@ -55,8 +72,8 @@ class LoadTable:
         loads = self._needed_loads(before)
         return self._scan(loads).drop("load") if loads else None
 
-    def read_load(self, load: int) -> DataFrame:
-        return self._scan([load]).drop("load")
+    def read_load(self, *loads: int) -> DataFrame:
+        return self._scan(loads).drop("load")
 
     def superseded(self) -> list[str]:
         """The directories that neither readers nor a retry of the newest load need."""
@@ -69,7 +86,7 @@ class LoadTable:
 
     def _commit(self, rows: DataFrame, load: int, **notes: Any) -> None:
         """Write a load with its notes, small JSON files that say how to read it."""
-        if self.folder.exists(f"load={load}"):
+        if self._has(load):
             return
         staging = f"_staging/{uuid4().hex}"
         self._write(rows, f"{self.folder.path}/{staging}")
@@ -77,7 +94,8 @@ class LoadTable:
             self.folder.write_text(f"{staging}/_{name}.json", json.dumps(content))
         self.folder.rename(staging, f"load={load}")
 
-    def _note(self, load: int, name: str) -> Any:
+    def note(self, load: int, name: str) -> Any:
+        """A value that was written along with a load."""
         return json.loads(self.folder.read_text(f"load={load}/_{name}.json"))
 
     def _partitions(self) -> list[str]:
@@ -92,7 +110,7 @@ class LoadTable:
 
     def _scan(self, loads: Sequence[int], schema: StructType | None = None) -> DataFrame:
         if schema is None:
-            schema = StructType.fromJson(self._note(loads[-1], "schema"))
+            schema = StructType.fromJson(self.note(loads[-1], "schema"))
         reader = self.spark.read.schema(StructType(list(schema)).add("load", "long"))
         stored = reader.option("basePath", self.folder.path).parquet(*map(self._path_of, loads))
         return stored.selectExpr(*schema.names, "load") if self.partition_by else stored
@@ -105,7 +123,8 @@ class SnapshotTable(LoadTable):
     """A table that is written whole each time: its newest load is its content."""
 
     def _needed_loads(self, before: int | None) -> list[int]:
-        return self.loads(before)[-1:]
+        newest = self.newest(before)
+        return [] if newest is None else [newest]
 
 
 class LineFiles(SnapshotTable):
@@ -122,38 +141,31 @@ class LineFiles(SnapshotTable):
 
 
 class PartitionedTable(LoadTable):
-    """A table partitioned by a non-null integer, such as a day, whose partitions can also be replaced."""
+    """A table partitioned by a non-null integer, such as a day, whose partitions can also be replaced.
 
-    def replace(self, rows: DataFrame, partitions: Iterable[int]) -> None:
-        """Make `rows` the content of the given partitions; one without rows is dropped. Others stay as they are."""
-        load = self.next_load()
-        self._commit(rows, load, replaced=self._replaced_in() | dict.fromkeys(partitions, load))
+    Its content is the plain Parquet in the highest directory `version=<number>`, which `folder` names.
+    """
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        loads = self.loads(before)
-        if not loads:
-            return None
-        rows = self._scan(loads)
-        if replaced := self._replaced_in(before):
-            first_load = ", ".join(f"{value}, {load}L" for value, load in replaced.items())
-            rows = rows.where(f"load >= coalesce(try_element_at(map({first_load}), {self.partition_by}), 0)")
-        return rows.drop("load")
+    def __init__(self, spark: SparkSession, path: str, partition_by: str, sort_by: Sequence[str] = ()):
+        self._root = Folder(spark, path)
+        super().__init__(spark, f"{self._root.path}/version={max(self._versions(), default=1)}", partition_by, sort_by)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[int]) -> None:
+        """Write a new version with `rows` in place of the given partitions; one without rows is dropped."""
+        others = self.read().where(~F.col(self.partition_by).isin(list(partitions)))
+        staging, version = f"_staging/{uuid4().hex}", f"version={max(self._versions()) + 1}"
+        successor = LoadTable(self.spark, f"{self._root.path}/{staging}", self.partition_by, self.sort_by)
+        # It keeps the newest load's number, so that a job which repeats that load adds nothing.
+        successor.append(others.unionByName(rows), self.newest())
+        self._root.rename(staging, version)
+        self.folder = Folder(self.spark, f"{self._root.path}/{version}")
 
     def superseded(self) -> list[str]:
-        """The directories of replaced and dropped partitions."""
-        replaced = self._replaced_in()
-        stale = []
-        for name in self.folder.glob(f"load=*/{self.partition_by}=*"):
-            load, value = (int(part.split("=")[1]) for part in name.split("/"))
-            if load < replaced.get(value, 0):
-                stale.append(f"{self.folder.path}/{name}")
-        return stale
-
-    def _replaced_in(self, before: int | None = None) -> dict[int, int]:
-        """For each partition that was ever replaced, the load that last did so."""
-        loads = self.loads(before, with_note="replaced")
-        stored = self._note(loads[-1], "replaced") if loads else {}
-        return {int(value): load for value, load in stored.items()}
+        """The directories of earlier versions."""
+        return [f"{self._root.path}/version={version}" for version in self._versions()[:-1]]
+
+    def _versions(self) -> list[int]:
+        return sorted(int(name.removeprefix("version=")) for name in self._root.glob("version=*"))
 
 
 class KeyedTable(LoadTable, ABC):
@@ -182,7 +194,7 @@ class KeyedTable(LoadTable, ABC):
     def combine(self, rows: DataFrame) -> DataFrame:
         """One row per key from the rows of several loads."""
 
-    def merge(self, rows: DataFrame, load: int, forget: Column | None = None) -> None:
+    def merge(self, rows: DataFrame, load: int, forget: Column | None = None, **notes: Any) -> None:
         """Apply a load with one row per key. Applying it again changes nothing.
 
         Rows for which `forget` holds are of no further use, and are left out of whatever is written.
@@ -196,7 +208,7 @@ class KeyedTable(LoadTable, ABC):
             rows = self.combine(self._scan(absorbed).unionByName(rows.withColumn("load", F.lit(load))))
             # A deleted row can only go once no older load is left for it to cancel.
             rows = (rows if parts else self._living(rows)).orderBy(*self.key)
-        self._commit(rows if forget is None else rows.where(~forget), load, parts=[*parts, (load, size)])
+        self._commit(rows if forget is None else rows.where(~forget), load, parts=[*parts, (load, size)], **notes)
 
     def read(
         self, before: int | None = None, only: DataFrame | None = None, where: Column | None = None
@@ -218,8 +230,8 @@ class KeyedTable(LoadTable, ABC):
 
     def _parts(self, before: int | None) -> list[tuple[int, int]]:
         """The loads that make up the table, each with the number of loads that were merged into it."""
-        loads = self.loads(before)
-        return self._note(loads[-1], "parts") if loads else []
+        newest = self.newest(before)
+        return [] if newest is None else self.note(newest, "parts")
 
     def _needed_loads(self, before: int | None) -> list[int]:
         return [load for load, _ in self._parts(before)]
@@ -246,8 +258,8 @@ class SummingTable(KeyedTable):
         super().__init__(*args, **kwargs)
         self.derived = derived or {}
 
-    def merge(self, rows: DataFrame, load: int, forget: Column | None = None) -> None:
-        super().merge(self._derive(rows), load, forget)
+    def merge(self, rows: DataFrame, load: int, forget: Column | None = None, **notes: Any) -> None:
+        super().merge(self._derive(rows), load, forget, **notes)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         summed = [field for field in rows.schema if field.name not in (*self.key, *self.derived, "load")]

@@ -7,7 +7,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchwire.session import configure
-from pitchwire.sources.folders import Folder
 
 SCHEMAS = {
     "match_events": """
@@ -51,28 +50,18 @@ SCHEMAS = {
     "socket_actions": """
         action_id bigint, client_id string, action string, match_id string, last_sequence int,
         acted_at timestamp, language string, user_agent string""",
+    "ball_touches": """
+        touch_id bigint, match_id string, touched_at timestamp, action string, side string, player_id string,
+        x double, y double, flight struct<end_y: double, height_m: double, duration_ms: int>""",
+    "opening_odds": """
+        quote_id bigint, match_id string, market string, line double, selection string, odds double,
+        quoted_at timestamp""",
 }
 
-# Columns of JSON that is parsed in every row, which takes far longer than shuffling it.
-_ALWAYS_PARSED = {"payload", "record_value", "line"}
-_SPREAD_FROM_BYTES = 256 * 2**10
-_SPREAD_UP_TO_BYTES_PER_CORE = 32 * 2**20
-
-
-def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
-    """Deal rows with such JSON out to all cores if their files are too few and too small to keep these busy."""
-    if _ALWAYS_PARSED.isdisjoint(rows.columns):
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = Folder(rows.sparkSession, path).size_if_few_files(cores)
-    if size is not None and _SPREAD_FROM_BYTES <= size < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
-
 
 def read_files(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read a Parquet file or folder with rows of `table`."""
-    return spread_for_parsing(spark.read.schema(SCHEMAS[table]).parquet(path), path)
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def stream_files(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.functions.columns import mapped
-from pitchwire.functions.times import MICROS_PER_SECOND, floor_to
+from pitchwire.functions.columns import mapped, or_else
+from pitchwire.functions.times import MICROS_PER_SECOND
 from pitchwire.operators.copies import event_facts
 from pitchwire.operators.joins import union_all
 from pitchwire.plans import analytics, latency, monitoring
@@ -22,52 +24,81 @@ _BEGINNING_OF_TIME = -(2**62)
 class AnalyticsJob(FirstArrivalJob):
     """Writes the analytics `feed`: MINUTE and TREND windows per match, and an XG record for every shot.
 
-    A window is written once. A live run does so when the stream has moved five seconds past its end, and
-    counts later events under `late`; a backlog has no late events, and writes its windows at the end.
+    A window is written once. A live run does so when its own match has moved five seconds past its end, or the
+    median event of two loads in a row has, and counts later events under `late`. So one misdated event closes no
+    other match's windows. A backlog has no late events, and writes its windows at the end.
     """
 
     columns = (*ARRIVAL_COLUMNS, "occurred_at", "data")
     holds_back = True
 
+    def __init__(
+        self,
+        *args,
+        windows: Mapping[str, int] = analytics.WINDOW_SECONDS,
+        measures: Sequence[Column] | None = None,
+        **kwargs,
+    ):
+        """`windows` and `measures` are those of `window_statistics`. The measures must add up across loads."""
+        super().__init__(*args, **kwargs)
+        self.windows = windows
+        self.measures = measures
+
     def open_tables(self) -> None:
         self.feed = LoadTable(self.spark, f"{self.output}/feed")
         self.late = LoadTable(self.spark, f"{self.output}/late")
         self.open_windows = SummingTable(self.spark, f"{self.restart}/open_windows", analytics.WINDOW_KEY)
-        self.watermarks = SnapshotTable(self.spark, f"{self.restart}/watermark")
+        self.ahead = SnapshotTable(self.spark, f"{self.restart}/matches_ahead")
         self.xg_totals = LatestTable(self.spark, f"{self.restart}/xg_totals", MATCH)
 
     def apply(self, load: Load) -> None:
         with cached(analytics.shot_facts(load.rows)) as facts:
-            closed_before, closed_now = self._advance_watermark(load, facts)
-            end = F.unix_micros(analytics.window_end())
-            new = analytics.window_statistics(facts)
-            closing = (end > closed_before) & (end <= closed_now)
-            windows, carried = new.where(closing), self.open_windows.read(load.number, where=closing)
+            all_before, all_now, ahead = self._advance(load, facts)
+            end = F.unix_micros(analytics.window_end(self.windows))
+            was_closed = end <= F.greatest("closed_before", F.lit(all_before))
+            closes = ~was_closed & (end <= F.greatest("closed", F.lit(all_now)))
+
+            def chosen(windows: DataFrame, condition: Column) -> DataFrame:
+                return windows.join(ahead, "match_id", "left").where(condition).select(*windows.columns)
+
+            windows = new = analytics.window_statistics(facts, self.windows, self.measures)
+            carried = self.open_windows.read(load.number, where=end > all_before)
             if carried is not None:
-                windows = self.open_windows.combine(windows.unionByName(carried))
+                windows = self.open_windows.combine(new.unionByName(carried))
 
             shots = analytics.running_xg(facts, self.xg_totals.read(load.number, only=load.matches), load.order)
             self.side_by_side(
-                lambda: self.feed.append(analytics.analytics_feed(windows, shots), load.number),
-                lambda: self.late.append(new.where(end <= closed_before), load.number),
-                lambda: self.open_windows.merge(new, load.number, forget=end <= closed_now),
+                lambda: self.feed.append(analytics.analytics_feed(chosen(windows, closes), shots), load.number),
+                lambda: self.late.append(chosen(new, was_closed), load.number),
+                lambda: self.open_windows.merge(new, load.number, forget=end <= all_now),
                 lambda: self.xg_totals.merge(at_last_arrival(shots, "home_xg", "away_xg"), load.number),
             )
 
-    def _advance_watermark(self, load: Load, facts: DataFrame) -> tuple[int, int]:
-        """The time in microseconds up to which windows were closed before this load, and are after it."""
-        stored = self.watermarks.read(load.number)
-        newest, before = (_BEGINNING_OF_TIME, _BEGINNING_OF_TIME) if stored is None else stored.first()
-        newest = F.greatest(F.max(F.unix_micros("occurred_at")), F.lit(newest))
+    def _advance(self, load: Load, facts: DataFrame) -> tuple[int, int, DataFrame]:
+        """The microsecond up to which all windows were closed before this load and are after it.
+
+        Then come the matches that are further ahead, with their own such times as `closed_before` and `closed`.
+        """
+        previous = self.ahead.newest(load.number)
+        newest, median, before = [_BEGINNING_OF_TIME] * 3 if previous is None else self.ahead.note(previous, "marks")
+        at, allowance = F.unix_micros("occurred_at"), latency.ALLOWANCE_SECONDS["analytics"] * MICROS_PER_SECOND
+        marks = facts.agg(F.greatest(F.max(at), F.lit(newest)), or_else(F.percentile_approx(at, 0.5, 100), before))
+        newest, middle = marks.first()
         if load.final:
-            longest = max(analytics.WINDOW_SECONDS.values()) * MICROS_PER_SECOND
-            reached = floor_to(newest, longest) + longest
-        elif load.backlog:
-            reached = F.lit(before)
+            lengths = (seconds * MICROS_PER_SECOND for seconds in self.windows.values())
+            reached = max((newest // length + 1) * length for length in lengths)
         else:
-            reached = newest - latency.ALLOWANCE_SECONDS["analytics"] * MICROS_PER_SECOND
-        watermark = facts.agg(newest.alias("newest"), F.greatest(reached, F.lit(before)).cast("long").alias("closed"))
-        return before, self.watermarks.append_and_read(watermark, load.number).first().closed
+            reached = before if load.backlog else min(median, middle) - allowance
+
+        times = facts.where(F.lit(not load.backlog)).select(
+            "match_id", F.lit(None).cast("long").alias("closed_before"), (at - allowance).alias("closed")
+        )
+        if previous is not None:
+            still_ahead = self.ahead.read_load(previous).where(F.col("closed") > before)
+            times = times.union(still_ahead.select("match_id", "closed", "closed"))
+        by_match = times.groupBy("match_id").agg(*(F.max(name).alias(name) for name in ("closed_before", "closed")))
+        self.ahead.append(by_match, load.number, marks=[newest, middle, max(before, reached)])
+        return before, self.ahead.note(load.number, "marks")[-1], self.ahead.read_load(load.number)
 
     def result(self) -> DataFrame:
         return self.feed.read()
@@ -146,7 +177,7 @@ class DeliveryRateJob(Job):
         return monitoring.delivery_rates(stream)
 
     def process(self, load: Load) -> None:
-        if load.number in self.rates.loads():
+        if self.rates.newest(load.number + 1) == load.number:
             # Spark saves its state while a load is computed, so a repeated load has to be computed again.
             load.rows.write.format("noop").mode("append").save()
         self.rates.merge(load.rows, load.number)

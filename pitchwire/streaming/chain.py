@@ -27,6 +27,7 @@ class SignalToPushJob(Job):
 
     reads = "raw_signals"
     holds_back = True
+    ordered_by = "signal_at"
 
     def __init__(self, spark: SparkSession, output: str, restart: str, tables: Tables | None = None, **settings):
         """`settings` are those of the gateway."""

@@ -28,14 +28,22 @@ class AcceptedKeys(LatestTable):
         """What earlier loads accepted of the keys in a one-column frame."""
         return self.read(load.number, only=keys.toDF("key"))
 
-    def remember(self, load: Load, accepted: DataFrame) -> None:
-        """Add the (key, time) pairs that a load accepted."""
+    def remember(self, load: Load, accepted: DataFrame, ttl_seconds: int = DEDUP_TTL_SECONDS) -> None:
+        """Add the (key, time) pairs that a load accepted.
+
+        Keys expire against the oldest time of this load and the one before it, which no single row can advance.
+        A backlog lets none expire.
+        """
         accepted = accepted.toDF("key", "accepted_at").dropna()
-        (newest,) = accepted.agg(F.max(F.unix_seconds("accepted_at"))).first()
-        memory = DEDUP_TTL_SECONDS + KEY_GRACE_SECONDS
-        expired = F.lit(False) if newest is None else F.unix_seconds("accepted_at") <= newest - memory
-        latest = accepted.where(~expired).groupBy("key").agg(F.max("accepted_at").alias("accepted_at"))
-        self.merge(latest, load.number, forget=expired)
+        oldest, expired = None, None
+        if not load.backlog:
+            (oldest,) = accepted.agg(F.min(F.unix_seconds("accepted_at"))).first()
+            previous = self.newest(load.number)
+            marks = (oldest, None if previous is None else self.note(previous, "oldest"))
+            if None not in marks:
+                expired = F.unix_seconds("accepted_at") <= min(marks) - ttl_seconds - KEY_GRACE_SECONDS
+        latest = accepted.groupBy("key").agg(F.max("accepted_at").alias("accepted_at"))
+        self.merge(latest, load.number, forget=expired, oldest=oldest)
 
 
 class ContentDedupJob(FirstArrivalJob):
@@ -45,6 +53,7 @@ class ContentDedupJob(FirstArrivalJob):
     """
 
     columns = (*ARRIVAL_COLUMNS, "metadata.idempotency_key")
+    ordered_by = "received_at"
 
     def open_tables(self) -> None:
         self.events = LoadTable(self.spark, f"{self.output}/events", partition_by="is_repeat")

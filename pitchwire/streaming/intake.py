@@ -7,10 +7,10 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 
-from pitchwire.operators.copies import publish_rank
+from pitchwire.operators.copies import first_copies, publish_rank
 from pitchwire.operators.joins import look_up
 from pitchwire.session import cached
-from pitchwire.sources.store import LatestTable
+from pitchwire.sources.store import KeyedTable, LatestTable
 from pitchwire.streaming.job import Job, Load
 
 ARRIVAL_COLUMNS = ("event_id", "event_type", "match_id", "received_at", "published_at")
@@ -20,6 +20,7 @@ class FirstArrivalJob(Job):
     """A job whose output is final once sent: an event counts in the load that first brings it."""
 
     reads = "match_events"
+    ordered_by = "coalesce(published_at, received_at)"
 
     def __init__(self, *args, **kwargs):
         super().__init__(*args, **kwargs)
@@ -29,6 +30,9 @@ class FirstArrivalJob(Job):
     def apply(self, load: Load) -> None:
         """Handle a load without the events of earlier loads; it may still hold several copies of its own."""
 
+    def deciding_rows(self, rows: DataFrame) -> DataFrame:
+        return first_copies(rows)
+
     def process(self, load: Load) -> None:
         # Ids are stored once per copy, which saves a shuffle, and made distinct only when one comes again.
         ids = load.rows.select("event_id")
@@ -74,3 +78,13 @@ class RevisingJob(Job):
         with cached(changes):
             self.ledger.merge(changes, load.number)
             self.revise(load, changes)
+
+
+def read_after(table: KeyedTable, load: Load, touched: DataFrame) -> DataFrame:
+    """The rows after a load that have a value of the one-column frame `touched`. A first load touches all."""
+    return table.read(load.number + 1, only=touched if table.newest(load.number) else None)
+
+
+def with_blanks(rows: DataFrame, changes: DataFrame, *key: str) -> DataFrame:
+    """Add an otherwise empty row, which deletes the stored one, for each key that lost its last fact."""
+    return rows.join(changes.where("weight = -1").select(*key).distinct(), list(key), "full")

@@ -11,6 +11,7 @@ key to one task, while these jobs must also get through a backlog in which one m
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -22,13 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchwire.operators.running import Order
 from pitchwire.session import configure, side_by_side
 from pitchwire.sources.folders import Folder
-from pitchwire.sources.store import LoadTable
-from pitchwire.sources.tables import Tables, spread_for_parsing, stream_files
-
-# Load numbers leave room between micro-batches for other writers of the same table, such as a retention sweep.
-LOAD_STRIDE = 1_000_000
-
-_SINGLE_LOAD = "_single_load"
+from pitchwire.sources.store import LOAD_STRIDE, LoadTable
+from pitchwire.sources.tables import Tables, stream_files
+from pitchwire.streaming.staging import Handling, Journal, StagedInput
 
 
 @dataclass(frozen=True)
@@ -37,7 +34,8 @@ class Schedule:
 
     `every` is a trigger interval such as "30 seconds"; without one the job stops once it has caught up.
     `complete` promises that no more input will come, so that nothing is late and open windows close at the end.
-    `files_per_load` bounds the size of a load when the input is a folder.
+    `files_per_load` bounds the size of a load when the input is a folder. It never changes the result of a
+    complete run: a job to which order matters first stages such input, and then takes it in slices of time.
     """
 
     every: str | None = None
@@ -58,7 +56,8 @@ class Load:
     """One micro-batch.
 
     `backlog` is set if the input is complete, and `final` if no further load will follow. `order` may state the
-    rows' arrival order in terms that cut it into better chunks.
+    rows' arrival order in terms that cut it into better chunks. A slice of a backlog knows that all input
+    before `complete_before` has come, and a job that keeps running knows the time `now`; both are in microseconds.
     """
 
     number: int
@@ -66,6 +65,8 @@ class Load:
     backlog: bool = False
     final: bool = False
     order: Order | None = None
+    complete_before: int | None = None
+    now: int | None = None
 
     @property
     def matches(self) -> DataFrame:
@@ -81,6 +82,8 @@ class Job(ABC):
     columns: Sequence[str] = ("*",)
     # Whether the job holds rows back for later loads, which the end of the input must release.
     holds_back = False
+    # The SQL for the timestamp in whose order rows must be applied, if their order matters.
+    ordered_by: str | None = None
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str, restart: str, tables: Tables | None = None):
@@ -113,19 +116,31 @@ class Job(ABC):
         """The part of the work that runs on the stream itself. Only a selection made here reaches the scan."""
         return stream.select(*self.columns)
 
+    def deciding_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of a complete input that can have an effect, and so must be put in order."""
+        return rows
+
     def start(self, source: str | DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start reading a folder of Parquet files, or any stream with the columns of the input table."""
-        restart = Folder(self.spark, self.restart)
-        if not restart.exists("stream") and not restart.exists(_SINGLE_LOAD):
-            if any(table.loads() for table in self.own_tables()):
-                raise FileExistsError(f"{self.output} was written by a run that {self.restart} knows nothing of")
-            if schedule.complete and not schedule.files_per_load and not isinstance(source, DataFrame):
-                # Such a run needs no closing load. It is noted so that a retry treats its only load the same way.
-                restart.write_text(_SINGLE_LOAD, "")
-        single_load = restart.exists(_SINGLE_LOAD)
+        if not Folder(self.spark, self.restart).exists("stream") and any(table.loads() for table in self.own_tables()):
+            raise FileExistsError(f"{self.output} was written by a run that {self.restart} knows nothing of")
+        if not schedule.complete:
+            planned = Handling.LIVE
+        elif not schedule.files_per_load and not isinstance(source, DataFrame):
+            planned = Handling.FINAL
+        else:
+            planned = Handling.STAGED if self.ordered_by else Handling.BACKLOG
+        journal, staged = Journal(self.spark, self.restart), StagedInput(self.spark, self.restart)
 
         def on_batch(rows: DataFrame, batch: int) -> None:
-            self.process(Load((batch + 1) * LOAD_STRIDE, rows, schedule.complete, single_load and batch == 0))
+            number = (batch + 1) * LOAD_STRIDE
+            handling, now = journal.settle(number, planned, time.time_ns() // 1000 if schedule.every else None)
+            if handling == Handling.STAGED:
+                staged.add(rows, number)
+                return
+            if journal.handling(number - LOAD_STRIDE) == Handling.STAGED:
+                self._apply(staged)
+            self.process(Load(number, rows, handling != Handling.LIVE, handling == Handling.FINAL, now=now))
 
         trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
         return (
@@ -162,15 +177,20 @@ class Job(ABC):
     def _open(self, source: str | DataFrame, schedule: Schedule) -> DataFrame:
         if isinstance(source, DataFrame):
             return self.prepare(source)
-        files = stream_files(self.spark, self.reads, str(source), schedule.files_per_load)
-        return spread_for_parsing(self.prepare(files), str(source))
+        return self.prepare(stream_files(self.spark, self.reads, str(source), schedule.files_per_load))
+
+    def _apply(self, staged: StagedInput) -> None:
+        for number, rows, end in staged.slices(self.ordered_by, self.deciding_rows):
+            self.process(Load(number, rows, backlog=True, final=end is None, complete_before=end))
 
     def _close(self, source: str | DataFrame, schedule: Schedule) -> None:
-        """Process an empty, final load to release what is held back, or to create outputs if no input came."""
-        restart = Folder(self.spark, self.restart)
-        batches = 1 + max((int(name.split("/")[-1]) for name in restart.glob("stream/commits/[0-9]*")), default=-1)
-        closed = batches == 1 and restart.exists(_SINGLE_LOAD)
-        if batches == 0 or (self.holds_back and not closed):
+        """Apply what is staged, or else an empty final load if rows are held back or no output exists yet."""
+        journal = Journal(self.spark, self.restart)
+        last = journal.last()
+        handling = journal.handling(last)
+        if handling == Handling.STAGED:
+            self._apply(StagedInput(self.spark, self.restart))
+        elif handling is None or (self.holds_back and handling != Handling.FINAL):
             fields = self._open(source, schedule).schema
             nothing = self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
-            self.process(Load(batches * LOAD_STRIDE + LOAD_STRIDE // 2, nothing, backlog=True, final=True))
+            self.process(Load(last + 1, nothing, backlog=True, final=True))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchwire.operators.joins import union_all
 from pitchwire.plans import match_state
 from pitchwire.plans.match_state import MATCH
 from pitchwire.sources.store import LatestTable, LoadTable
@@ -97,7 +98,7 @@ class FeedSilenceJob(FirstArrivalJob):
 
     def open_tables(self) -> None:
         self.alerts = LatestTable(self.spark, f"{self.output}/alerts", ["event_id"])
-        self.feeds = LatestTable(self.spark, f"{self.restart}/feeds", MATCH)
+        self.feeds = LatestTable(self.spark, f"{self.restart}/feeds", MATCH, alive="in_play")
 
     def apply(self, load: Load) -> None:
         facts = match_state.feed_facts(load.rows)
@@ -105,7 +106,7 @@ class FeedSilenceJob(FirstArrivalJob):
         self.feeds.merge(match_state.advance_feeds(facts, feeds_before), load.number)
 
         feeds = self.feeds.read(load.number + 1)
-        (now,) = feeds.agg(F.max(F.unix_micros("last_event.sent_at"))).first()
+        (now,) = union_all(facts, feeds.select("last_event.sent_at")).agg(F.max(F.unix_micros("sent_at"))).first()
         ongoing = match_state.ongoing_silences(feeds, now or 0)
         raised = self.alerts.read(load.number, only=ongoing.select("event_id"))
         if raised is not None:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.domain.routing import NOTIFICATION_PARTITIONS, PUSH_PRIORITY
+from pitchwire.domain.routing import NOTIFICATION_PARTITIONS, ODDS_PRIORITY, PUSH_PRIORITY
 from pitchwire.functions.columns import stable_partition
+from pitchwire.functions.events import is_type
+from pitchwire.operators.copies import read_payloads_of
 from pitchwire.plans import audience, live_feed, odds, push
 from pitchwire.sources.store import LatestTable, LoadTable
 from pitchwire.streaming.intake import ARRIVAL_COLUMNS, FirstArrivalJob
@@ -17,10 +19,14 @@ class OddsTriggerJob(FirstArrivalJob):
     """Writes `triggers`: each event that moves odds, exactly once."""
 
     columns = ("event_id", "event_type", "match_id", "occurred_at", "published_at", "data")
+    ordered_by = "occurred_at"
 
     def open_tables(self) -> None:
         self.triggers = LoadTable(self.spark, f"{self.output}/triggers")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return read_payloads_of(super().prepare(stream), is_type(*ODDS_PRIORITY))
+
     def apply(self, load: Load) -> None:
         self.triggers.append(odds.odds_triggers(load.rows), load.number)
 
@@ -29,7 +35,7 @@ class OddsTriggerJob(FirstArrivalJob):
 
 
 class NotificationRouterJob(FirstArrivalJob):
-    """Writes `notifications`, partitioned by a hash of the user's segments for the match."""
+    """Writes `notifications`, partitioned by a hash of the user's segments."""
 
     columns = (*ARRIVAL_COLUMNS, "data")
 
@@ -43,7 +49,7 @@ class NotificationRouterJob(FirstArrivalJob):
             users = audience.narrow_users(users, load.rows, fixtures)
         already_sent = self.sent.read(load.number, only=load.matches)
         routed = audience.route_notifications(load.rows, fixtures, users, already_sent)
-        partition = stable_partition(NOTIFICATION_PARTITIONS, "match_id", "segments")
+        partition = stable_partition(NOTIFICATION_PARTITIONS, "segments")
         written = self.notifications.append_and_read(routed.withColumn("partition_no", partition), load.number)
         sent = written.groupBy("match_id", "user_id").agg(F.max("nth").alias("sent"))
         self.side_by_side(lambda: self.sent.merge(sent, load.number), lambda: self.dispatch(load, written))
@@ -65,7 +71,10 @@ class PushDispatchJob(NotificationRouterJob):
     def dispatch(self, load: Load, notifications: DataFrame) -> None:
         lookups = (self.tables[name] for name in ("match_fixtures", "players", "teams"))
         texts = push.render_texts(load.rows, *lookups, event_types=PUSH_PRIORITY)
-        self.requests.append(push.push_requests(notifications, texts, self.tables["device_tokens"]), load.number)
+        registrations = self.tables["device_tokens"]
+        if not load.backlog:
+            registrations = push.narrow_registrations(registrations, notifications)
+        self.requests.append(push.push_requests(notifications, texts, registrations), load.number)
 
     def result(self) -> DataFrame:
         return self.requests.read()

@@ -8,9 +8,10 @@ from contextlib import AbstractContextManager, nullcontext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.domain.signals import FUSION_WINDOW_SECONDS
+from pitchwire.domain.signals import DEDUP_TTL_SECONDS, FUSION_WINDOW_SECONDS, MIN_CONFIDENCE
+from pitchwire.functions.columns import or_else
 from pitchwire.functions.times import MICROS_PER_SECOND
-from pitchwire.operators.joins import union_all
+from pitchwire.operators.joins import look_up, union_all
 from pitchwire.plans import gateway, signals
 from pitchwire.session import cached
 from pitchwire.sources.store import LatestTable, LoadTable, SnapshotTable, SummingTable
@@ -23,19 +24,38 @@ class EdgeGatewayJob(Job):
     """Turns stadium signals into published match events: fuse, number, drop duplicates, validate, publish.
 
     Writes `events` (whole envelopes, keyed by match), `dead_letters` (invalid events with their violations),
-    `outcomes` (what became of every fused event) and `counters`. Signals wait in the restart folder until the
-    stream has moved `lateness_seconds` past the end of their window.
+    `outcomes` (what became of every fused event) and `counters`. Signals wait in the restart folder until their
+    own match has moved `lateness_seconds` past the end of their window, by its later signals or, in a job that
+    keeps running, by the clock.
     """
 
     reads = "raw_signals"
     columns = ("signal_id", "gateway_id", "source", "signal_type", "signal_at", "payload", "confidence", "operator_id")
     holds_back = True
-
-    def __init__(self, *args, sources: Sequence[str] | None = None, lateness_seconds: int = 0, **kwargs):
-        """`sources` names the enabled feeds; by default all are."""
+    ordered_by = "signal_at"
+
+    def __init__(
+        self,
+        *args,
+        sources: Sequence[str] | None = None,
+        lateness_seconds: int = 0,
+        window_seconds: int = FUSION_WINDOW_SECONDS,
+        ttl_seconds: int = DEDUP_TTL_SECONDS,
+        eager: bool = False,
+        min_confidence: float = MIN_CONFIDENCE,
+        **kwargs,
+    ):
+        """`sources` names the enabled feeds; by default all are.
+
+        An `eager` gateway publishes a live event in the very load in which it has `min_confidence` or two sources.
+        """
         super().__init__(*args, **kwargs)
         self.sources = sources
         self.lateness_seconds = lateness_seconds
+        self.window_seconds = window_seconds
+        self.ttl_seconds = ttl_seconds
+        self.eager = eager
+        self.min_confidence = min_confidence
 
     def open_tables(self) -> None:
         self.outcomes = LoadTable(self.spark, f"{self.output}/outcomes")
@@ -54,7 +74,8 @@ class EdgeGatewayJob(Job):
     def process(self, load: Load) -> None:
         fused = self._fuse(load)
         numbered = gateway.number_events(fused, self.sequences.read(load.number, only=fused.select("match_id")))
-        firsts = gateway.find_first_reports(fused, self.keys.recall(load, fused.select("metadata.idempotency_key")))
+        known_keys = self.keys.recall(load, fused.select("metadata.idempotency_key"))
+        firsts = gateway.find_first_reports(fused, known_keys, self.ttl_seconds)
         decided = self.outcomes.append_and_read(gateway.decide_outcomes(numbered, firsts), load.number)
 
         published = stamp_published(decided.where("outcome = 'PUBLISHED'"), F.col("gateway_id"))
@@ -67,17 +88,21 @@ class EdgeGatewayJob(Job):
             lambda: self.dead_letters.append(decided.where("outcome = 'INVALID'"), load.number),
             lambda: self.counters.merge(gateway.count_traffic(load.rows, decided), load.number),
             lambda: self.sequences.merge(last_numbers, load.number),
-            lambda: self.keys.remember(load, accepted),
+            lambda: self.keys.remember(load, accepted, self.ttl_seconds),
         )
 
     def _fuse(self, load: Load) -> DataFrame:
         """The events whose window has closed. The signals of the others wait for the next load."""
-        grouped = signals.group_signals(union_all(load.rows, self.waiting.read(load.number)))
-        still_open = _within_reach(load, "opened_at", FUSION_WINDOW_SECONDS + self.lateness_seconds)
+        arrived = union_all(_stamped(load, load.rows), self.waiting.read(load.number))
+        grouped = signals.group_signals(arrived, self.window_seconds)
         with _shared(load, grouped):
+            timed = _with_progress(load, grouped, grouped, self.lateness_seconds)
+            waits = _within_reach(load, "opened_at", self.window_seconds)
+            if self.eager and not load.backlog:
+                timed, waits = signals.with_certainty(timed, self.min_confidence), waits & ~F.col("certain")
             self.side_by_side(
-                lambda: self.fused.append(gateway.canonical_events(grouped.where(~still_open)), load.number),
-                lambda: self.waiting.append(grouped.where(still_open).select(*self.columns), load.number),
+                lambda: self.fused.append(gateway.canonical_events(timed.where(~waits)), load.number),
+                lambda: self.waiting.append(timed.where(waits).select(*arrived.columns), load.number),
             )
         return self.fused.read_load(load.number)
 
@@ -102,6 +127,7 @@ class EagerFusionJob(Job):
     reads = "raw_signals"
     columns = ("signal_id", "source", "signal_type", "signal_at", "payload", "confidence")
     holds_back = True
+    ordered_by = "signal_at"
 
     def open_tables(self) -> None:
         self.events = LoadTable(self.spark, f"{self.output}/events")
@@ -109,15 +135,16 @@ class EagerFusionJob(Job):
 
     def process(self, load: Load) -> None:
         columns = [*signals.FACT, "signal_at", "signal_id", "source", "confidence"]
-        arrived = union_all(signals.read_signals(load.rows).select(*columns), self.waiting.read(load.number))
+        read = signals.read_signals(load.rows).select(*columns)
+        arrived = union_all(_stamped(load, read), self.waiting.read(load.number))
         grouped = signals.group_signals_eagerly(arrived)
-        events = signals.fuse_eagerly(grouped)
+        events = _with_progress(load, signals.fuse_eagerly(grouped), arrived)
         undecided = (F.col("emit_reason") == "EXPIRED") & _within_reach(load, "occurred_at", FUSION_WINDOW_SECONDS)
-        waiting = grouped.join(events.where(undecided), "first_signal_id", "left_semi").select(*columns)
+        waiting = grouped.join(events.where(undecided), "first_signal_id", "left_semi")
         with _shared(load, grouped):
             self.side_by_side(
-                lambda: self.events.append(events.where(~undecided), load.number),
-                lambda: self.waiting.append(waiting, load.number),
+                lambda: self.events.append(events.where(~undecided).drop("progress"), load.number),
+                lambda: self.waiting.append(arrived.join(waiting, "signal_id", "left_semi"), load.number),
             )
 
     def result(self) -> DataFrame:
@@ -157,9 +184,22 @@ def _shared(load: Load, grouped: DataFrame) -> AbstractContextManager:
     return nullcontext() if load.final else cached(grouped)
 
 
+def _stamped(load: Load, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("arrived_at", F.lit(load.now).cast("long"))
+
+
+def _with_progress(load: Load, rows: DataFrame, arrived: DataFrame, lateness_seconds: int = 0) -> DataFrame:
+    """Add `progress`: the time in microseconds before which no more signals of the row's match are expected.
+
+    A slice of a backlog knows it. Live, it is the time of the match's newest signal plus how long that has waited.
+    """
+    if load.backlog:
+        return rows.withColumn("progress", F.lit(load.complete_before).cast("long"))
+    waited = or_else(F.lit(load.now) - F.col("arrived_at"), 0)
+    progress = F.max(F.unix_micros("signal_at") + waited) - lateness_seconds * MICROS_PER_SECOND
+    return look_up(rows, arrived.groupBy("match_id").agg(progress.alias("progress")), "match_id", spread_by="match_id")
+
+
 def _within_reach(load: Load, opened_at: str, seconds: int) -> Column:
-    """Whether a later load may still bring signals for a window, judging by this load's newest signal."""
-    if load.final:
-        return F.lit(False)
-    (newest,) = load.rows.agg(F.max(F.unix_micros("signal_at"))).first()
-    return F.lit(True) if newest is None else F.unix_micros(opened_at) >= newest - seconds * MICROS_PER_SECOND
+    """Whether a later load may still bring signals for a window."""
+    return F.lit(False) if load.final else F.unix_micros(opened_at) + seconds * MICROS_PER_SECOND >= F.col("progress")

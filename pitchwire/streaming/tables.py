@@ -10,8 +10,8 @@ from pitchwire.functions.events import is_type
 from pitchwire.functions.times import month_number
 from pitchwire.plans import analytics, incidents, match_state
 from pitchwire.plans.match_state import MATCH
-from pitchwire.sources.store import KeyedTable, LatestTable, SummingTable
-from pitchwire.streaming.intake import RevisingJob
+from pitchwire.sources.store import LatestTable, SummingTable
+from pitchwire.streaming.intake import RevisingJob, read_after, with_blanks
 from pitchwire.streaming.job import Load
 
 _PITCH_COLUMNS = ("event_id", "event_type", "match_id", "occurred_at", "published_at", "data")
@@ -33,8 +33,8 @@ class MatchSummaryJob(RevisingJob):
 
     def revise(self, load: Load, changes: DataFrame) -> None:
         self.cells.merge(analytics.summary_cells(changes), load.number)
-        summaries = analytics.summarise_matches(_read_after(self.cells, load, changes.select("match_id")))
-        versioned = _with_blanks(summaries, changes, "match_id").withColumns(
+        summaries = analytics.summarise_matches(read_after(self.cells, load, changes.select("match_id")))
+        versioned = with_blanks(summaries, changes, "match_id").withColumns(
             {"last_updated": F.current_timestamp(), "match_month": month_number("match_date")}
         )
         self.summaries.merge(versioned.hint("rebalance", "match_month"), load.number)
@@ -84,13 +84,13 @@ class LiveMatchJob(RevisingJob):
         return match_state.result_facts(events, rank).withColumn("match_day", match_day)
 
     def revise(self, load: Load, changes: DataFrame) -> None:
-        recounted = match_state.daily_results(_read_after(self.ledger, load, changes.select("match_day")))
-        self.days.merge(_with_blanks(recounted, changes, *self.days.key), load.number)
+        recounted = match_state.daily_results(read_after(self.ledger, load, changes.select("match_day")))
+        self.days.merge(with_blanks(recounted, changes, *self.days.key), load.number)
 
         fixtures = self.tables["match_fixtures"]
-        if self.matches.loads(before=load.number):
+        if self.matches.newest(load.number):
             fixtures = fixtures.join(changes.select("match_id").distinct(), "match_id", "left_semi")
-        updated = match_state.update_fixtures(fixtures, _read_after(self.days, load, changes.select("match_id")))
+        updated = match_state.update_fixtures(fixtures, read_after(self.days, load, changes.select("match_id")))
         self.matches.merge(updated, load.number)
 
     def result(self) -> DataFrame:
@@ -111,20 +111,10 @@ class VideoReviewJob(RevisingJob):
     def revise(self, load: Load, changes: DataFrame) -> None:
         # A changed event matters to the reviews of the incident that it names, and to the reviews of itself.
         named = changes.selectExpr("explode(array(original_event_id, event_id)) AS incident")
-        affected = _read_after(self.ledger, load, named).where(is_type(*incidents.VIDEO_REVIEW_TYPES))
-        reviewed = _read_after(self.ledger, load, affected.selectExpr("original_event_id AS event_id"))
+        affected = read_after(self.ledger, load, named).where(is_type(*incidents.VIDEO_REVIEW_TYPES))
+        reviewed = read_after(self.ledger, load, affected.selectExpr("original_event_id AS event_id"))
         pairs = incidents.pair_reviews(affected, reviewed)
-        self.reviews.merge(_with_blanks(pairs, changes.where(is_type("VAR_REVIEW_STARTED")), "event_id"), load.number)
+        self.reviews.merge(with_blanks(pairs, changes.where(is_type("VAR_REVIEW_STARTED")), "event_id"), load.number)
 
     def result(self) -> DataFrame:
         return self.reviews.read()
-
-
-def _read_after(table: KeyedTable, load: Load, touched: DataFrame) -> DataFrame:
-    """The rows after a load that have a value of the one-column frame `touched`. A first load touches all."""
-    return table.read(load.number + 1, only=touched if table.loads(before=load.number) else None)
-
-
-def _with_blanks(rows: DataFrame, changes: DataFrame, *key: str) -> DataFrame:
-    """Add an otherwise empty row, which deletes the stored one, for each key that lost its last fact."""
-    return rows.join(changes.where("weight = -1").select(*key).distinct(), list(key), "full")
