@@ -9,12 +9,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchwire.maintenance import push, retention, stores, topics, wal
+from pitchwire.domain.schemas import BUILT_IN
+from pitchwire.maintenance import dead_letters, push, retention, stores, topics, wal
 from pitchwire.queries.catalog import all_queries
 from pitchwire.session import open_session
+from pitchwire.sources.logs import read_log_files
+from pitchwire.sources.schema_files import write_schemas
 from pitchwire.sources.store import PartitionedTable
 from pitchwire.sources.tables import Tables, read_files
-from pitchwire.streaming import analytics, chain, dedup, match_state, records, routing, signals, tables
+from pitchwire.streaming import analytics, chain, dedup, match_state, records, routing, serving, signals, tables
 from pitchwire.streaming.job import Job, Schedule
 
 STREAMING_JOBS: dict[str, type[Job]] = {
@@ -41,8 +44,11 @@ STREAMING_JOBS: dict[str, type[Job]] = {
     "match-timeline": tables.MatchTimelineJob,
     "live-matches": tables.LiveMatchJob,
     "video-reviews": tables.VideoReviewJob,
+    "match-serving": serving.MatchServingJob,
 }
-_GATEWAY_JOBS = ("edge-gateway", "signal-to-push")
+_GATEWAY_SETTINGS = ("sources", "lateness_seconds", "window_seconds", "ttl_seconds", "eager", "min_confidence")
+# The options that only some streaming jobs take.
+_JOBS_OF_SETTING = dict.fromkeys(_GATEWAY_SETTINGS, ("edge-gateway", "signal-to-push")) | {"schemas": ("dead-letters",)}
 
 _LOCATIONS = {
     "input": "Parquet file or folder to read",
@@ -50,6 +56,8 @@ _LOCATIONS = {
     "restart": "folder for what the job needs to resume",
     "tables": "folder with tables named <table>.parquet",
     "store": "folder of a partitioned table",
+    "queue": "output folder of the dead-letters job",
+    "schemas": "folder of JSON Schema files",
 }
 
 
@@ -68,9 +76,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job, resuming where it last stopped."""
     lookups = Tables(spark, options.tables) if options.tables else None
-    settings = {name: value for name in ("sources", "lateness_seconds") if (value := getattr(options, name))}
-    if settings and options.job not in _GATEWAY_JOBS:
-        raise SystemExit(f"--sources and --lateness-seconds apply only to {' and '.join(_GATEWAY_JOBS)}")
+    settings = {name: value for name in _JOBS_OF_SETTING if (value := getattr(options, name)) is not None}
+    for name in settings:
+        if options.job not in _JOBS_OF_SETTING[name]:
+            raise SystemExit(f"--{name.replace('_', '-')} applies only to {' and '.join(_JOBS_OF_SETTING[name])}")
     job = STREAMING_JOBS[options.job](spark, options.output, options.restart, lookups, **settings)
     job.run(options.input, Schedule(options.every, options.complete, options.files_per_load))
 
@@ -92,12 +101,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _recover_wal(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the events of the write-ahead logs that were never acknowledged."""
-    wal.recover(read_files(spark, "wal_lines", options.input), options.output, options.restart)
+    wal.recover(_log_lines(spark, options), options.output, options.restart)
 
 
 def _compact_wal(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the write-ahead logs anew without acknowledged and corrupt lines."""
-    wal.compact(read_files(spark, "wal_lines", options.input), options.output)
+    wal.compact(_log_lines(spark, options), options.output)
 
 
 def _load_warm_store(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -141,6 +150,25 @@ def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:
         print(path)
 
 
+def _settle_markets(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Settle the offers of finished matches, and void those of abandoned ones."""
+    topics.publish_settlements(_events(spark, options), Tables(spark, options.tables)["opening_odds"], options.output)
+
+
+def _export_schemas(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the built-in event schemas as JSON Schema files, to be revised."""
+    write_schemas(spark, BUILT_IN, options.output)
+
+
+def _replay_dead_letters(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Republish the dead letters that pass revised schemas."""
+    dead_letters.replay_dead_letters(spark, options.queue, options.schemas, options.output)
+
+
+def _log_lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_log_files(spark, options.input) if options.text else read_files(spark, "wal_lines", options.input)
+
+
 def _events(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_files(spark, "match_events", options.input)
 
@@ -164,6 +192,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-load", type=int, help="read at most this many files at a time")
     stream.add_argument("--sources", nargs="+", help="the signal feeds that the gateway reads; by default all")
     stream.add_argument("--lateness-seconds", type=int, help="how long the gateway waits for delayed signals")
+    stream.add_argument("--window-seconds", type=int, help="how long after its first signal an event takes others")
+    stream.add_argument("--ttl-seconds", type=int, help="how long the gateway drops further reports of a fact")
+    stream.add_argument("--eager", action="store_true", default=None, help="publish certain events without waiting")
+    stream.add_argument("--min-confidence", type=float, help="the confidence at which one signal is certain")
+    stream.add_argument("--schemas", help=f"{_LOCATIONS['schemas']} to validate records against")
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--every", help='keep running and look for input at this interval, such as "30 seconds"')
     ending.add_argument("--complete", action="store_true", help="no more input will come: close all open windows")
@@ -174,8 +207,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--output", help="new folder for the result as Parquet")
 
-    command("recover-wal", _recover_wal, "input", "output", "restart")
-    command("compact-wal", _compact_wal, "input", "output")
+    recover = command("recover-wal", _recover_wal, "input", "output", "restart")
+    for log_command in (recover, command("compact-wal", _compact_wal, "input", "output")):
+        log_command.add_argument("--text", action="store_true", help="read JSON lines from folders gateway_id=<id>")
+    command("settle-markets", _settle_markets, "input", "tables", "output")
+    command("export-schemas", _export_schemas, "output")
+    command("replay-dead-letters", _replay_dead_letters, "queue", "schemas", "output")
     command("load-warm-store", _load_warm_store, "input", "tables", "output")
     command("load-latencies", _load_latencies, "input", "output")
     command("republish", _republish, "input", "output")

@@ -52,3 +52,4 @@ DEFAULT_TTL_SECONDS = 300
 PITCH_LENGTH_M = 105.0
 PITCH_WIDTH_M = 68.0
 GOAL_WIDTH_M = 7.32
+GOAL_HEIGHT_M = 2.44

@@ -37,6 +37,17 @@ AFFECTED_MARKETS = {
     "FULL_TIME": ["ALL_MARKETS"],
 }
 
+# The selections that each market has, or None where any text is one.
+MARKET_SELECTIONS = {
+    "MATCH_RESULT": ("HOME", "DRAW", "AWAY"),
+    "HANDICAP": ("HOME", "AWAY"),
+    "OVER_UNDER": ("OVER", "UNDER"),
+    "TOTAL_CARDS": ("OVER", "UNDER"),
+    "BOTH_TEAMS_SCORE": ("YES", "NO"),
+    "CORRECT_SCORE": None,
+    "NEXT_GOAL_SCORER": None,
+}
+
 # The state in which an event leaves its match's markets.
 MARKET_STATE_AFTER = {
     "KICK_OFF": "OPEN",

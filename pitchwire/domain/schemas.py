@@ -191,3 +191,33 @@ PAYLOADS = {
     "INJURY_STOPPAGE": LIFECYCLE,
     "MATCH_ABANDONED": LIFECYCLE,
 }
+
+
+@dataclass(frozen=True)
+class Schemas:
+    """One revision of the envelope's schema and the payloads' schemas by event type."""
+
+    envelope: Rule
+    payloads: dict[str, Rule]
+
+    def allowing(self, path: str, *choices: str) -> Schemas:
+        """The revision in which the envelope field at a dotted path has more choices."""
+
+        def widened(rule: Rule, name: str | None = None, *deeper: str) -> Rule:
+            if name is None:
+                return replace(rule, choices=rule.choices + choices)
+            return replace(rule, fields=rule.fields | {name: widened(rule.fields[name], *deeper)})
+
+        return replace(self, envelope=widened(self.envelope, *path.split(".")))
+
+    def with_optional(self, name: str) -> Schemas:
+        """The revision in which no payload requires the named field."""
+
+        def relaxed(payload: Rule) -> Rule:
+            own = {name: replace(payload.fields[name], required=False)} if name in payload.fields else {}
+            return replace(payload, fields=payload.fields | own)
+
+        return replace(self, payloads={event_type: relaxed(rule) for event_type, rule in self.payloads.items()})
+
+
+BUILT_IN = Schemas(ENVELOPE, PAYLOADS)

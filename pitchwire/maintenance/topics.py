@@ -10,7 +10,8 @@ from pitchwire.functions.columns import stable_partition
 from pitchwire.functions.times import iso_text
 from pitchwire.plans.odds import queue_by_market
 from pitchwire.plans.records import replay_events
-from pitchwire.sources.store import LoadTable
+from pitchwire.plans.settlement import settle_offers
+from pitchwire.sources.store import LoadTable, SnapshotTable
 from pitchwire.sources.topics import EventTopic
 
 
@@ -29,3 +30,12 @@ def publish_market_queues(events: DataFrame, output: str) -> DataFrame:
     topic = LoadTable(events.sparkSession, output, "partition_no", sort_by=["record_key", "queue_position"])
     written = topic.append_and_read(keyed.withColumn("partition_no", stable_partition(ODDS_PARTITIONS, "record_key")))
     return written.select(*queues.columns)
+
+
+def publish_settlements(events: DataFrame, quotes: DataFrame, output: str) -> DataFrame:
+    """Write the result of every offer anew, keyed by market, and return the settlements."""
+    settled = settle_offers(events, quotes)
+    keyed = settled.withColumn("record_key", F.concat_ws(":", "match_id", "market"))
+    topic = SnapshotTable(events.sparkSession, output, "partition_no", sort_by=["record_key", "line", "selection"])
+    written = topic.append_and_read(keyed.withColumn("partition_no", stable_partition(ODDS_PARTITIONS, "record_key")))
+    return written.select(*settled.columns)

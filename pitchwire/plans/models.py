@@ -20,7 +20,7 @@ from pitchwire.domain.events import CARD_TYPES, GOAL_TYPES, SHOT_TYPES, SIDES
 from pitchwire.domain.schemas import BODY_PART, GOAL_TYPE
 from pitchwire.functions.columns import mapped, sql_literal
 from pitchwire.functions.events import goal_angle, goal_distance, is_side, is_type, on_pitch
-from pitchwire.functions.json_fields import integer, number, text
+from pitchwire.functions.json_fields import Field, integer, number, text
 from pitchwire.operators.copies import event_facts
 from pitchwire.operators.running import count, latest, running
 from pitchwire.plans.match_state import MATCH, pitch_order, scores
@@ -68,7 +68,7 @@ def predict_xg(examples: DataFrame, model: Transformer) -> DataFrame:
     return model.transform(examples).selectExpr("event_id", "split", "label", "prediction AS predicted_xg")
 
 
-def match_situations(events: DataFrame, event_types: tuple[str, ...]) -> DataFrame:
+def match_situations(events: DataFrame, event_types: tuple[str, ...], **fields: Field) -> DataFrame:
     """The events of the given types with the score, cards and share of `time_left` that follow from them."""
     facts = event_facts(
         events,
@@ -78,6 +78,7 @@ def match_situations(events: DataFrame, event_types: tuple[str, ...]) -> DataFra
         where=is_type(*event_types),
         side=text("team.side"),
         awarded_side=text("team_awarded.side"),
+        **fields,
         minute=integer("match_minute"),
     )
     situations = running(

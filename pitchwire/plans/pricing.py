@@ -9,9 +9,13 @@ from pitchwire.domain.events import SIDES
 from pitchwire.domain.routing import ODDS_PRIORITY, SUSPENDING_PRIORITY
 from pitchwire.functions.columns import mapped
 from pitchwire.functions.events import is_type
+from pitchwire.functions.json_fields import text
 from pitchwire.functions.times import plus_seconds
+from pitchwire.operators.joins import look_up
 from pitchwire.plans.models import match_situations
 from pitchwire.plans.odds import affected_markets
+from pitchwire.plans.settlement import AFTER_CLOSE, with_closing_event
+from pitchwire.sources.folders import materialize
 
 # Goals per match that are assumed until a competition has a history, and how many matches that belief is worth.
 PRIOR_GOALS = {"home": 1.5, "away": 1.2}
@@ -20,36 +24,17 @@ CARDS_PER_MATCH = 4.5
 PENALTY_CONVERSION = 0.76
 # What each player more than the opponent has does to a side's scoring rate.
 EXTRA_PLAYER_FACTOR = 1.35
-# More goals of one side than this are too unlikely to move a price.
-MOST_FURTHER_GOALS = 10
+# A side's further goals are counted one by one up to this number, which carries the chance of all higher ones too.
+COUNTED_GOALS = 20
 MARGIN = 0.05
 SHORTEST_ODDS = 1.01
 LONGEST_ODDS = 1_000.0
 SUSPENSION_SECONDS = 30
+# The totals that are offered to be exceeded. Once they are, the line moves up to the count so far.
+GOAL_LINE = 2
 CARD_LINE = 4
-
-# Market, selection and when it wins, as SQL over the final score (home, away) and the goals still to come
-# (more_home, more_away). A selection that is not settled by the score alone gives its share of the chance.
-_SCORE_SELECTIONS = [
-    ("MATCH_RESULT", "'HOME'", "home > away"),
-    ("MATCH_RESULT", "'DRAW'", "home = away"),
-    ("MATCH_RESULT", "'AWAY'", "home < away"),
-    ("OVER_UNDER", "'OVER 2.5'", "home + away > 2"),
-    ("OVER_UNDER", "'UNDER 2.5'", "home + away <= 2"),
-    ("BOTH_TEAMS_SCORE", "'YES'", "home > 0 AND away > 0"),
-    ("BOTH_TEAMS_SCORE", "'NO'", "home = 0 OR away = 0"),
-    ("HANDICAP", "'HOME -1.5'", "home - away > 1"),
-    ("HANDICAP", "'AWAY +1.5'", "home - away <= 1"),
-    ("NEXT_GOAL_SCORER", "'HOME'", "more_home / greatest(more_home + more_away, 1)"),
-    ("NEXT_GOAL_SCORER", "'AWAY'", "more_away / greatest(more_home + more_away, 1)"),
-    ("NEXT_GOAL_SCORER", "'NONE'", "more_home + more_away = 0"),
-    *(
-        ("CORRECT_SCORE", f"concat(home_score + {h}, '-', away_score + {a})", f"more_home = {h} AND more_away = {a}")
-        for h in range(3)
-        for a in range(3 - h)
-    ),
-    ("CORRECT_SCORE", "'OTHER'", "more_home + more_away > 2"),
-]
+# A team's scorers share its next goal by their record, beside this many goals granted to everyone else.
+PRIOR_OTHER_GOALS = 10
 
 
 def goal_rates(fixtures: DataFrame) -> DataFrame:
@@ -58,7 +43,7 @@ def goal_rates(fixtures: DataFrame) -> DataFrame:
     played = "status = 'FINISHED' AND home_score >= 0 AND away_score >= 0"
     days = dated.groupBy("competition_id", "match_day").agg(
         F.expr(f"count_if({played})").alias("matches"),
-        *(F.expr(f"sum(if({played}, least({side}_score, {MOST_FURTHER_GOALS}), 0))").alias(side) for side in SIDES),
+        *(F.expr(f"sum(if({played}, {side}_score, 0))").alias(side) for side in SIDES),
     )
 
     def earlier(column: str) -> str:
@@ -76,25 +61,68 @@ def goal_rates(fixtures: DataFrame) -> DataFrame:
     return dated.join(rates, ["competition_id", "match_day"]).select("match_id", "home_rate", "away_rate")
 
 
+def scorer_shares(goals: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Per fixture, its `scorers`: who scored for its teams on earlier days, and their `home` and `away` shares."""
+    sides = fixtures.selectExpr(
+        "match_id",
+        "to_date(scheduled_at) AS match_day",
+        "stack(2, 'HOME', home_team_id, 'AWAY', away_team_id) AS (side, team_id)",
+    )
+    records = (
+        goals.where("scorer_id NOT IN ('NONE', 'OTHER')")
+        .groupBy("match_id", "side", "scorer_id")
+        .count()
+        .join(sides, ["match_id", "side"])
+        .groupBy("team_id", "scorer_id", "match_day")
+        .agg(F.sum("count").alias("goals"))
+        .groupBy("team_id", "scorer_id")
+        .agg(F.expr("collect_list((match_day, goals))").alias("days"))
+    )
+    earlier = "aggregate(days, 0L, (total, day) -> total + if(day.match_day < match_day, day.goals, 0))"
+    by_side = (F.expr(f"sum(if(side = '{side}', share, 0))").alias(name) for name, side in SIDES.items())
+    return (
+        sides.join(records, "team_id")
+        .selectExpr("match_id", "side", "scorer_id", f"{earlier} AS goals")
+        .where("goals > 0")
+        .repartition("match_id")
+        .withColumn("share", F.expr(f"goals / ({PRIOR_OTHER_GOALS} + sum(goals) OVER (PARTITION BY match_id, side))"))
+        .groupBy("match_id", "scorer_id")
+        .agg(*by_side)
+        .groupBy("match_id")
+        .agg(F.expr("collect_list((scorer_id, home, away))").alias("scorers"))
+    )
+
+
 def reprice(events: DataFrame, fixtures: DataFrame) -> DataFrame:
     """After each odds trigger: the probability and the decimal odds of every selection of its markets.
 
     Markets that the trigger suspended reopen SUSPENSION_SECONDS later, the others at once. A selection whose
-    fate is sealed is SETTLED and has no odds; full time seals them all.
+    fate is sealed is SETTLED and has no odds; full time seals them all. After the first full time or abandonment
+    they stay SETTLED or VOID, and have no probability either.
     """
+    types = (*ODDS_PRIORITY, "YELLOW_CARD", "KICK_OFF", "MATCH_ABANDONED")
+    situations = materialize(match_situations(events, types, scorer_id=text("scorer.player_id")), "situations")
     triggers = (
-        match_situations(events, (*ODDS_PRIORITY, "YELLOW_CARD", "KICK_OFF"))
+        with_closing_event(situations)
         .where(is_type(*ODDS_PRIORITY))
         .join(goal_rates(fixtures), "match_id", "left")
         .fillna({f"{side}_rate": goals for side, goals in PRIOR_GOALS.items()})
         .withColumn("time_left", F.expr("if(event_type = 'FULL_TIME', 0, time_left)"))
     )
-    pause = F.when(mapped("event_type", ODDS_PRIORITY) == SUSPENDING_PRIORITY, SUSPENSION_SECONDS).otherwise(0)
+    triggers = look_up(triggers, scorer_shares(situations.where(is_type("GOAL_SCORED")), fixtures), "match_id")
+    books = _books()
+    markets = F.when(is_type("FULL_TIME"), F.lit(list(books))).otherwise(affected_markets())
+    book = "CASE market " + " ".join(f"WHEN '{market}' THEN {chances}" for market, chances in books.items()) + " END"
+
+    shut = F.expr(f"{AFTER_CLOSE} IS TRUE")
     is_open = F.expr("probability > 0 AND probability < 1")
+    pause = F.when(mapped("event_type", ODDS_PRIORITY) == SUSPENDING_PRIORITY, SUSPENSION_SECONDS).otherwise(0)
     odds = F.expr(f"round(least(greatest(1 / (probability * {1 + MARGIN}), {SHORTEST_ODDS}), {LONGEST_ODDS}), 2)")
     return (
-        _chances(triggers)
-        .where(F.arrays_overlap(affected_markets(), F.expr("array(market, 'ALL_MARKETS')")))
+        _with_goal_chances(triggers)
+        .withColumn("market", F.explode(markets))
+        .select("*", F.explode_outer(F.expr(book)).alias("selection", "chance"))
+        .withColumn("probability", F.when(~shut, F.expr("least(greatest(chance, 0), 1)")))
         .select(
             "event_id",
             "match_id",
@@ -106,44 +134,74 @@ def reprice(events: DataFrame, fixtures: DataFrame) -> DataFrame:
             "selection",
             "probability",
             F.when(is_open, odds).alias("odds"),
-            F.when(is_open, "OPEN").otherwise("SETTLED").alias("status"),
+            F.when(is_open, "OPEN").when(shut & F.col("abandoned"), "VOID").otherwise("SETTLED").alias("status"),
             F.when(is_open, plus_seconds("occurred_at", pause)).alias("reopens_at"),
         )
     )
 
 
-def _poisson(mean: str, outcome: str | int) -> str:
-    return f"exp(-({mean})) * pow({mean}, {outcome}) / factorial({outcome})"
+def _poisson(mean: str, outcomes: str | int) -> str:
+    return f"transform(sequence(0, int({outcomes}) - 1), n -> exp(-({mean})) * pow({mean}, n) / factorial(n))"
 
 
-def _chances(triggers: DataFrame) -> DataFrame:
-    """Each trigger once per market and selection, with its probability summed over the possible final scores."""
-    trigger = ["event_id", "match_id", "event_type", "occurred_at", "home_score", "away_score", "few_cards"]
-    cards_to_come = f"{CARDS_PER_MATCH} * time_left"
-    few_cards = " + ".join(
-        f"if(cards + {more} <= {CARD_LINE}, {_poisson(cards_to_come, more)}, 0)" for more in range(CARD_LINE + 1)
-    )
-    endings = triggers.withColumns({"few_cards": F.expr(few_cards), "chance": F.lit(1.0)})
+def _sum(chances: str) -> str:
+    return f"aggregate({chances}, 0D, (total, chance) -> total + chance)"
+
+
+def _with_goal_chances(triggers: DataFrame) -> DataFrame:
+    """Add per side its `_mean` goals from play, its `_penalty`'s chance, and those of 0, 1, ... more `_goals`."""
     for (name, side), other in zip(SIDES.items(), reversed(SIDES)):
         extra_players = f"greatest(least({other}_reds - {name}_reds, 2), -2)"
-        penalty = f"if(event_type = 'PENALTY_AWARDED' AND awarded_side = '{side}', {PENALTY_CONVERSION}D, 0)"
-        mean = f"{name}_rate * time_left * pow({EXTRA_PLAYER_FACTOR}, {extra_players}) + {penalty}"
-        endings = (
-            endings.withColumn("mean", F.expr(mean))
-            .withColumn(f"more_{name}", F.expr(f"explode(sequence(0, {MOST_FURTHER_GOALS}))"))
-            .withColumn(name, F.expr(f"{name}_score + more_{name}"))
-            .withColumn("chance", F.expr("chance * " + _poisson("mean", f"more_{name}")))
-        )
-
-    selections = [
-        (market, selection, f"sum(chance * cast({wins} AS double)) / sum(chance)")
-        for market, selection, wins in _SCORE_SELECTIONS
-    ]
-    selections.append(("TOTAL_CARDS", f"'OVER {CARD_LINE}.5'", "1 - few_cards"))
-    selections.append(("TOTAL_CARDS", f"'UNDER {CARD_LINE}.5'", "few_cards"))
-    prices = ", ".join(
-        f"('{market}' AS market, {selection} AS selection, {probability} AS probability)"
-        for market, selection, probability in selections
-    )
-    priced = endings.groupBy(*trigger).agg(F.expr(f"array({prices})").alias("prices"))
-    return priced.select(*trigger, F.inline_outer("prices"))
+        awarded = f"event_type = 'PENALTY_AWARDED' AND awarded_side = '{side}'"
+        from_play = f"array_append(counted, greatest(1 - {_sum('counted')}, 0))"
+        # A penalty is one goal or none, so its two outcomes are mixed.
+        mixed = f"(missed, scored) -> (1 - {name}_penalty) * missed + {name}_penalty * scored"
+        steps = {
+            f"{name}_mean": f"{name}_rate * time_left * pow({EXTRA_PLAYER_FACTOR}, {extra_players})",
+            f"{name}_penalty": f"if({awarded}, {PENALTY_CONVERSION}D, 0)",
+            "counted": _poisson(f"{name}_mean", COUNTED_GOALS),
+            f"{name}_goals": f"zip_with(array_append({from_play}, 0D), array_prepend({from_play}, 0D), {mixed})",
+        }
+        for column, sql in steps.items():
+            triggers = triggers.withColumn(column, F.expr(sql))
+    return triggers
+
+
+def _books() -> dict[str, str]:
+    """Per market, the SQL for a map from its selections to their chances, over the columns of `_with_goal_chances`."""
+
+    def away_scores_under(limit: str) -> str:
+        """The chance of that, where `limit` may depend on `more`, the home side's further goals."""
+        under = _sum(f"slice(away_goals, 1, greatest({limit}, 0))")
+        return _sum(f"transform(home_goals, (own, more) -> own * {under})")
+
+    def either(first: str, second: str, chance: str) -> str:
+        return f"transform(array({chance}), wins -> map({first}, wins, {second}, 1 - wins))[0]"
+
+    def under_or_over(line: str, under: str) -> str:
+        return either(f"'UNDER ' || {line} || '.5'", f"'OVER ' || {line} || '.5'", under)
+
+    lead, scored = "(home_score - away_score)", "(home_score + away_score)"
+    goal_line, card_line = f"greatest({scored}, {GOAL_LINE})", f"greatest(cards, {CARD_LINE})"
+    wins, never_loses = (away_scores_under(f"{lead} + more + {draws}") for draws in (0, 1))
+    handicaps = (f"format_string('HOME %+.1f', -{lead} - 0.5D)", f"format_string('AWAY %+.1f', {lead} + 0.5D)")
+    both_score = " * ".join(f"if({side}_score > 0, 1, 1 - {side}_goals[0])" for side in SIDES)
+    near = ((h, a) for h in range(3) for a in range(3 - h))
+    exact = {f"concat(home_score + {h}, '-', away_score + {a})": f"home_goals[{h}] * away_goals[{a}]" for h, a in near}
+    few_cards = _sum(_poisson(f"{CARDS_PER_MATCH}D * time_left", f"{card_line} - cards + 1"))
+
+    no_goal = "home_goals[0] * away_goals[0]"
+    from_play = f"coalesce(try_divide(1 - home_penalty - away_penalty - {no_goal}, home_mean + away_mean), 0)"
+    is_next = " + ".join(f"scorer.{side} * ({side}_penalty + {side}_mean * {from_play})" for side in SIDES)
+    named = f"map_from_entries(transform(coalesce(scorers, array()), scorer -> (scorer.scorer_id, {is_next})))"
+    unnamed = f"map('NONE', {no_goal}, 'OTHER', 1 - {no_goal} - {_sum(f'map_values({named})')})"
+    return {
+        "MATCH_RESULT": f"""transform(array(array({wins}, {never_loses})),
+            home -> map('HOME', home[0], 'DRAW', home[1] - home[0], 'AWAY', 1 - home[1]))[0]""",
+        "OVER_UNDER": under_or_over(goal_line, away_scores_under(f"{goal_line} - {scored} - more + 1")),
+        "BOTH_TEAMS_SCORE": either("'YES'", "'NO'", both_score),
+        "HANDICAP": either(*handicaps, away_scores_under("more")),
+        "CORRECT_SCORE": f"map({', '.join(map(', '.join, exact.items()))}, 'OTHER', 1 - {' - '.join(exact.values())})",
+        "NEXT_GOAL_SCORER": f"map_concat({named}, {unnamed})",
+        "TOTAL_CARDS": under_or_over(card_line, few_cards),
+    }

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.domain import avro_schemas
+from pitchwire.domain.schemas import BUILT_IN, Schemas
 from pitchwire.functions.json_fields import evaluated_once, fragment, integer, number, text, with_json_fields
 from pitchwire.functions.times import millis_between, month_number, parse_iso
 from pitchwire.functions.validation import with_violations
@@ -36,12 +37,34 @@ _GOAL_FIELDS = {
 _MAX_MILLIS = (2**63 - 1) // 1000
 
 
-def route_records(records: DataFrame) -> DataFrame:
+def route_records(records: DataFrame, schemas: Schemas = BUILT_IN) -> DataFrame:
     """Validate records and add their `route`: AVRO, CORRUPT (no JSON object), INVALID or VALID."""
     verdict = F.expr(
         "CASE WHEN violations IS NULL THEN 'CORRUPT' WHEN size(violations) > 0 THEN 'INVALID' ELSE 'VALID' END"
     )
-    return with_violations(records, record_text()).withColumn("route", F.when(is_avro(), "AVRO").otherwise(verdict))
+    checked = with_violations(records, record_text(), schemas.envelope, schemas.payloads)
+    return checked.withColumn("route", F.when(is_avro(), "AVRO").otherwise(verdict))
+
+
+def refusal_reasons() -> Column:
+    """In words, why a row of `route_records` is a dead letter."""
+    return F.expr("coalesce(violations.message, array('the value is not one complete JSON object'))")
+
+
+def recheck_dead_letters(queue: DataFrame, published: DataFrame, schemas: Schemas) -> DataFrame:
+    """Route queued records again, and add their `old_error_paths` and their `outcome`.
+
+    A record that now passes is REPLAYED if it is the first of an event that is not among the `published` ones,
+    and else a DUPLICATE. The others stay INVALID or CORRUPT.
+    """
+    old_paths = F.expr("coalesce(violations.path, array())").alias("old_error_paths")
+    routed = route_records(queue.select("*", old_paths).drop("violations"), schemas)
+    claims = routed.where("route = 'VALID'").select("event_id", "record_id")
+    firsts = claims.groupBy("event_id").agg(F.min("record_id").alias("record_id"))
+    due = firsts.join(published.select("event_id").distinct(), "event_id", "left_anti")
+    outcome = "CASE WHEN due THEN 'REPLAYED' WHEN route = 'VALID' THEN 'DUPLICATE' ELSE route END"
+    marked = routed.join(due.selectExpr("record_id", "true AS due"), "record_id", "left")
+    return marked.withColumn("outcome", F.expr(outcome)).drop("due")
 
 
 def list_violations(records: DataFrame) -> DataFrame:

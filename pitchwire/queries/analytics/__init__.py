@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchwire.plans import analytics, models
+from pitchwire.plans import analytics, models, tracking
 from pitchwire.queries.backlog import run_backlog
 from pitchwire.sources.folders import materialize
 from pitchwire.sources.tables import Tables
@@ -57,3 +57,9 @@ def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     situations = materialize(models.situation_examples(tables["match_events"], tables["match_fixtures"]), "situations")
     return models.predict_outcomes(situations, models.fit_outcomes(situations))
+
+
+def shot_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tracked shot with its speed, whether it was on target, and the goal that it led to."""
+    tables = Tables(spark, data_dir)
+    return tracking.track_shots(tables["ball_touches"], tables["match_events"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchwire.maintenance.topics import publish_market_queues
+from pitchwire.maintenance.topics import publish_market_queues, publish_settlements
 from pitchwire.plans import odds, pricing
 from pitchwire.queries.backlog import run_backlog
 from pitchwire.sources.folders import scratch_path
@@ -42,3 +42,9 @@ def odds_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new odds with which the affected markets reopen after each trigger."""
     tables = Tables(spark, data_dir)
     return pricing.reprice(tables["match_events"], tables["match_fixtures"])
+
+
+def market_settlement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each offer made before kick-off is won, lost, void or still open."""
+    tables = Tables(spark, data_dir)
+    return publish_settlements(tables["match_events"], tables["opening_odds"], scratch_path(spark, "settlements"))

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchwire.domain.schemas import BUILT_IN, Schemas
+from pitchwire.maintenance.dead_letters import replay_dead_letters
 from pitchwire.maintenance.topics import republish
 from pitchwire.plans import records
 from pitchwire.queries.backlog import run_backlog
 from pitchwire.sources.folders import scratch_path
+from pitchwire.sources.schema_files import write_schemas
 from pitchwire.sources.tables import Tables
 from pitchwire.streaming.records import AnalyticsStoreJob, DeadLetterJob
 
+# The next revision of the schemas admits position sensors, throw-ins, and events that name no minute.
+REVISED_SCHEMAS = (
+    BUILT_IN.allowing("source.system", "GPS_SENSORS").allowing("event_type", "THROW_IN").with_optional("match_minute")
+)
+
 
 def dead_letter_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON record was passed on or dead-lettered, and for which fields."""
@@ -50,3 +58,11 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly the topic's partitions are filled, and whether every match stays in one."""
     return records.measure_partitions(Tables(spark, data_dir)["topic_records"])
+
+
+def dead_letter_replay_job(spark: SparkSession, data_dir: str, revised: Schemas = REVISED_SCHEMAS) -> DataFrame:
+    """What becomes of each dead letter of the topic when the queue is replayed under revised schemas."""
+    folder = scratch_path(spark, "dead-letter-replay")
+    DeadLetterJob(spark, f"{folder}/queue", f"{folder}/restart").run(Tables(spark, data_dir).path("topic_records"))
+    write_schemas(spark, revised, f"{folder}/schemas")
+    return replay_dead_letters(spark, f"{folder}/queue", f"{folder}/schemas", f"{folder}/output")

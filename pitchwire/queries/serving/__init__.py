@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchwire.plans import serving
+from pitchwire.queries.backlog import run_backlog
 from pitchwire.sources.tables import Tables
+from pitchwire.streaming.serving import MatchServingJob
 
 
 def match_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +48,8 @@ def kickoff_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the coming matches of each user's teams start, in the user's time zone."""
     tables = Tables(spark, data_dir)
     return serving.local_kickoffs(tables["user_preferences"], tables["match_fixtures"])
+
+
+def match_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match's status, score and statistics as the serving store holds them."""
+    return run_backlog(MatchServingJob, spark, data_dir)

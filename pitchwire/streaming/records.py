@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.plans.records import IS_LOADABLE, analytics_rows, route_records
+from pitchwire.domain.schemas import BUILT_IN
+from pitchwire.plans.records import IS_LOADABLE, analytics_rows, refusal_reasons, route_records
 from pitchwire.session import cached
+from pitchwire.sources.schema_files import read_schemas
 from pitchwire.sources.store import LoadTable, PartitionedTable, SummingTable
 from pitchwire.sources.topics import is_avro
 from pitchwire.streaming.job import Job, Load
@@ -21,6 +23,11 @@ class DeadLetterJob(Job):
 
     reads = "topic_records"
 
+    def __init__(self, *args, schemas: str | None = None, **kwargs):
+        """`schemas` is a folder of JSON Schema files to use instead of the built-in schemas."""
+        super().__init__(*args, **kwargs)
+        self.schemas = BUILT_IN if schemas is None else read_schemas(self.spark, schemas)
+
     def open_tables(self) -> None:
         self.valid = LoadTable(self.spark, f"{self.output}/valid")
         self.dead_letters = LoadTable(self.spark, f"{self.output}/dead_letters")
@@ -28,9 +35,8 @@ class DeadLetterJob(Job):
         self.failures = SummingTable(self.spark, f"{self.output}/failures", ["route", "event_type"])
 
     def process(self, load: Load) -> None:
-        with cached(route_records(load.rows.where(~is_avro()))) as routed:
-            reasons = F.expr("coalesce(violations.message, array('the value is not one complete JSON object'))")
-            refused = routed.where("route != 'VALID'").withColumn("reasons", reasons)
+        with cached(route_records(load.rows.where(~is_avro()), self.schemas)) as routed:
+            refused = routed.where("route != 'VALID'").withColumn("reasons", refusal_reasons())
             refused = self.dead_letters.append_and_read(refused, load.number)
             failures = refused.groupBy("route", "event_type").agg(F.count("*").alias("failures"))
             self.side_by_side(

@@ -8,10 +8,12 @@ may differ in every column, and the times straddle the end of a month.
 from __future__ import annotations
 
 import json
+import math
 from random import Random
 
 from pitchwire.domain.avro_schemas import ENVELOPE
 from pitchwire.domain.events import EVENT_TYPES, PLAYER_ROLES
+from pitchwire.domain.routing import MARKET_SELECTIONS
 from pitchwire.domain.signals import CATEGORY_OF_SIGNAL, SOURCE_RANK
 from pitchwire.sources.topics import EVENT_TIMES
 from tests.avro_codec import FRAMING, encode, invent
@@ -110,6 +112,35 @@ class _Maker(Random):
             ),
         }
 
+    def touch(self, touch_id: int) -> dict:
+        def number(*usual: float) -> float | None:
+            return self.choice([*usual * 4, None, math.nan, math.inf, -1, 101])
+
+        flight = {"end_y": number(44, 50, 55.3), "height_m": number(0, 2.44, 3), "duration_ms": self.choice([0, 400])}
+        return {
+            "touch_id": touch_id,
+            "match_id": self.choice([*MATCHES, "only touched"]),
+            "touched_at": at(self.randrange(120) * 60 + self.choice([0, 0, -0.001, 0.001])),
+            "action": self.choice(["SHOT", "SHOT", "SHOT", "FOUL", "PASS", "shot"]),
+            "side": self.choice(["HOME", "HOME", "AWAY", "home", None]),
+            "player_id": self.maybe("p1"),
+            "x": number(0, 88, 100),
+            "y": number(0, 50),
+            "flight": self.maybe(flight),
+        }
+
+    def quote(self, quote_id: int) -> dict:
+        market = self.choice([*MARKET_SELECTIONS, "handicap"])
+        return {
+            "quote_id": quote_id,
+            "match_id": self.choice([*MATCHES, "only quoted"]),
+            "market": market,
+            "line": self.choice([0, 0, -0.5, 0.5, 1.5, math.nan]),
+            "selection": self.choice([*(MARKET_SELECTIONS.get(market) or ["0-0", "1-0", "NONE", *PLAYERS]), "OTHER"]),
+            "odds": self.choice([None, 1, math.nan, math.inf, 1.5, 2, 7.5]),
+            "quoted_at": self.maybe(at(-self.randrange(3))),
+        }
+
     def signal(self, signal_id: int) -> dict:
         dense = self.random() < 0.4
         fields = {
@@ -258,4 +289,6 @@ def tables(seed: int) -> dict[str, list[dict]]:
             }
             for action_id in make.sample(range(-500, 500), 400)
         ],
+        "ball_touches": [make.touch(touch_id) for touch_id in make.sample(range(2_000), 1_500)],
+        "opening_odds": [make.quote(quote_id) for quote_id in range(3_000)],
     }

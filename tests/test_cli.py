@@ -4,7 +4,7 @@ import pytest
 
 from pitchwire.cli import STREAMING_JOBS, main
 from pitchwire.queries.catalog import all_queries
-from pitchwire.streaming.job import LOAD_STRIDE
+from pitchwire.sources.store import LOAD_STRIDE
 from tests.compare import assert_matches_sql
 from tests.rows import deliver, signal
 
@@ -36,6 +36,7 @@ def test_a_query_is_written_to_a_folder(spark, awkward_dir, tmp_path):
         "load-warm-store --input {tables}/match_events.parquet --tables {tables}",
         "republish --input {tables}/match_events.parquet",
         "queue-markets --input {tables}/match_events.parquet",
+        "settle-markets --input {tables}/match_events.parquet --tables {tables}",
         "purge-tokens --tables {tables}",
         "settle-pushes --input {tables}/push_attempts.parquet",
     ],
@@ -50,7 +51,7 @@ def test_maintenance_jobs_write_beneath_their_output(awkward_dir, tmp_path, comm
 def test_a_sweep_prints_the_directories_it_made_obsolete(awkward_dir, tmp_path, capsys):
     main(["load-latencies", "--input", f"{awkward_dir}/match_events.parquet", "--output", str(tmp_path)])
     main(["sweep", "LATENCY", "--store", str(tmp_path), "--as-of", "2025-12-30T23:59:59.9999Z"])
-    assert capsys.readouterr().out.split() == [f"{tmp_path}/load=1/occurred_day=20251130"]
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/version=1"]
 
 
 @pytest.mark.usefixtures("spark")

@@ -123,18 +123,26 @@ def test_possession_goes_to_the_side_that_restarts_play(spark):
         event("7", "FREE_KICK", 1_100, '{"cut'),
     ]
     assert tuples(estimate_possession(frame(spark, "match_events", events + events)).drop("match_id")) == [
-        ("MATCH", at(0), 480_000, 120_000, 0.8, 0.2),
+        ("MATCH", at(0), 820_000, 120_000, 820 / 940, 120 / 940),
         ("WINDOW", at(0), 180_000, 60_000, 0.75, 0.25),
         ("WINDOW", at(300), 240_000, 60_000, 0.8, 0.2),
-        ("WINDOW", at(600), 60_000, 0, 1.0, 0.0),
-        ("WINDOW", at(900), 0, 0, 0.5, 0.5),
+        ("WINDOW", at(600), 300_000, 0, 1.0, 0.0),
+        ("WINDOW", at(900), 100_000, 0, 1.0, 0.0),
     ]
 
 
+def test_long_and_unfinished_spells_count_whole_and_unknown_possession_is_null(spark):
+    home, away = ({"team": {"side": side}} for side in ("HOME", "AWAY"))
+    events = [event("1", second=0, data=home), event("2", second=1_200, data=away), event("3", "SUBSTITUTION", 1_500)]
+    found = tuples(estimate_possession(frame(spark, "match_events", events)), "scope", "window_start", "home_share")
+    assert [share for _, _, share in found] == [0.8, 1, 1, 1, 1, 0, None]
+
+
 def test_possession_windows_add_up_to_their_match(spark, awkward_dir):
     totals = defaultdict(Counter)
     for row in records(possession_share(spark, awkward_dir)):
-        assert row["home_share"] + row["away_share"] == pytest.approx(1)
+        shares = [row["home_share"], row["away_share"]]
+        assert sum(shares) == pytest.approx(1) if row["home_ms"] + row["away_ms"] else shares == [None, None]
         assert row["scope"] == "MATCH" or 0 <= row["home_ms"] + row["away_ms"] <= 300_000
         totals[row["scope"]].update({(row["match_id"], side): row[side] for side in ("home_ms", "away_ms")})
     assert totals["MATCH"] == totals["WINDOW"]
@@ -179,12 +187,32 @@ def test_result_prices_foretell_the_results_better_than_their_frequencies(spark,
 
 
 def test_every_trigger_gets_a_whole_book_for_each_of_its_markets(spark, awkward_dir):
-    books = defaultdict(Counter)
+    books = defaultdict(lambda: defaultdict(list))
     for row in records(odds_repricing(spark, awkward_dir)):
-        books[row["event_id"], row["event_type"]][row["market"]] += row["probability"]
-        assert (row["status"] == "SETTLED") == (row["odds"] is None) == (row["probability"] in (0, 1))
-        assert row["status"] == "SETTLED" or (row["odds"] > 1 and row["event_type"] != "FULL_TIME")
+        books[row["event_id"], row["event_type"]][row["market"]].append(row["probability"])
+        assert (row["status"] != "OPEN") == (row["odds"] is None) == (row["probability"] in (0, 1, None))
+        assert row["status"] != "OPEN" or (row["odds"] > 1 and row["event_type"] != "FULL_TIME")
     assert len(books) == run_sql(awkward_dir, STATEMENTS["odds_trigger_job"]).num_rows
     for (_, event_type), markets in books.items():
         assert event_type == "FULL_TIME" or set(markets) == set(AFFECTED_MARKETS.get(event_type, DEFAULT_MARKETS))
-        assert all(total == pytest.approx(1) for total in markets.values())
+        assert all(set(book) == {None} or sum(book) == pytest.approx(1) for book in markets.values())
+
+
+def test_penalties_moving_lines_scorers_and_closed_markets(spark):
+    goal = {"team": {"side": "HOME"}, "scorer": {"player_id": "p"}, "match_minute": 10}
+    events = [
+        event("penalty", "PENALTY_AWARDED", 0, {"team_awarded": {"side": "HOME"}, "match_minute": 90}),
+        event("end", "FULL_TIME", 1),
+        event("after end", "VAR_DECISION", 2),
+        *(event(f"goal {n}", "GOAL_SCORED", n, goal, match_id="earlier") for n in (1, 2, 3)),
+        event("off", "MATCH_ABANDONED", 4, match_id="earlier"),
+        event("after off", "RED_CARD", 5, match_id="earlier"),
+    ]
+    fixtures = frame(spark, "match_fixtures", [fixture(), fixture("earlier", scheduled_at=at(-7 * DAY))])
+    rows = records(pricing.reprice(frame(spark, "match_events", events), fixtures))
+    chance = {(row["event_id"], row["market"], row["selection"]): row["probability"] for row in rows}
+    assert chance["penalty", "MATCH_RESULT", "HOME"] == pytest.approx(0.74, abs=0.005)
+    assert chance["penalty", "NEXT_GOAL_SCORER", "p"] == pytest.approx(0.77 * 3 / 13, abs=0.005)
+    assert 0.8 < chance["goal 3", "OVER_UNDER", "OVER 3.5"] < 1
+    late = {(row["event_id"], row["status"], row["odds"]) for row in rows if row["event_id"].startswith("after")}
+    assert late == {("after end", "SETTLED", None), ("after off", "VOID", None)}

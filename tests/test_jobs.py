@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from pitchwire.domain.schemas import BUILT_IN
+from pitchwire.maintenance.dead_letters import replay_dead_letters
+from pitchwire.sources.schema_files import read_schemas, write_schemas
+from pitchwire.sources.store import LoadTable
 from pitchwire.sources.tables import Tables
 from pitchwire.streaming.analytics import AnalyticsJob, DeliveryRateJob
 from pitchwire.streaming.dedup import KEY_GRACE_SECONDS, AcceptedKeys, ContentDedupJob
@@ -13,6 +19,7 @@ from pitchwire.streaming.job import BACKLOG, CATCH_UP, Load, Schedule
 from pitchwire.streaming.match_state import EnrichmentJob, FeedSilenceJob
 from pitchwire.streaming.records import AnalyticsStoreJob, DeadLetterJob
 from pitchwire.streaming.routing import LiveBroadcastJob, NotificationRouterJob, OddsTriggerJob
+from pitchwire.streaming.serving import MatchServingJob
 from pitchwire.streaming.signals import EagerFusionJob, EdgeGatewayJob
 from pitchwire.streaming.tables import LiveMatchJob, MatchSummaryJob, MatchTimelineJob
 from tests.rows import at, deliver, event, fixture, frame, records, signal, tuples, write_tables
@@ -124,13 +131,74 @@ def test_dropped_reports_are_counted_by_type(spark, tmp_path):
     assert tuples(job.dropped.read()) == [("FREE_KICK", 1)]
 
 
-def test_expired_keys_are_forgotten(spark, tmp_path):
+def test_a_row_dated_far_ahead_makes_no_key_expire(spark, tmp_path):
+    def report(event_id: str, second: int, key: str) -> dict:
+        return event(event_id, second=second, metadata={"idempotency_key": key})
+
+    rig = Rig(spark, tmp_path, ContentDedupJob)
+    rig.feed(report("a", 0, "k"), report("ahead", 2 * KEY_GRACE_SECONDS, "other"))
+    assert tuples(rig.feed(report("b", 5, "k")).result(), "event_id") == [("a",), ("ahead",)]
+
+
+def test_keys_are_forgotten_once_two_loads_are_past_their_time(spark, tmp_path):
     keys = AcceptedKeys(spark, str(tmp_path))
     keys.loads_per_merge = 2
-    for number, accepted in enumerate([[("old", at(0)), ("recent", at(1))], [("new", at(KEY_GRACE_SECONDS + 600))]]):
+    later, remembered = [("new", at(KEY_GRACE_SECONDS + 600))], []
+    for number, accepted in enumerate([[("old", at(0)), ("recent", at(1))], later, later, later]):
         rows = frame(spark, "key string, time timestamp", accepted)
         keys.remember(Load(number, rows), rows)
-    assert tuples(keys.read(), "key") == [("new",), ("recent",)]
+        remembered.append([key for (key,) in tuples(keys.read(), "key")])
+    assert (remembered[1], remembered[3]) == (["new", "old", "recent"], ["new", "recent"])
+
+
+def test_a_signal_of_another_match_closes_no_window_but_the_clock_does(spark, tmp_path):
+    job = Rig(spark, tmp_path, EdgeGatewayJob, {"window_seconds": 8}).new_job()
+    loads = [
+        (0, [signal(1, 0, "HAWK_EYE", "GOAL_LINE_CROSSED"), signal(2, 60, match_id="other")]),
+        (7, [signal(3, 7, "OPTA", "GOAL_SCORED", data=HOME_GOAL)]),
+        (9, []),
+    ]
+    for number, (second, rows) in enumerate(loads, 1):
+        job.process(Load(number, job.prepare(frame(spark, "raw_signals", rows)), now=second * 1_000_000))
+    assert job.outcomes.read(before=3).isEmpty()
+    assert tuples(job.result(), "first_signal_id", "outcome") == [(1, "PUBLISHED"), (2, "PUBLISHED")]
+
+
+def test_an_eager_gateway_publishes_a_lone_confident_goal_in_its_own_load(spark, tmp_path):
+    rig = Rig(spark, tmp_path, EdgeGatewayJob, {"eager": True, "min_confidence": 0.95})
+    job = rig.feed(signal(1, 0, "OPTA", "GOAL_SCORED", data=HOME_GOAL), signal(2, 0) | {"confidence": 0.9})
+    assert tuples(job.result(), "first_signal_id", "sequence_number", "outcome") == [(1, 1, "PUBLISHED")]
+
+
+def test_an_event_dated_ahead_closes_no_window_of_another_match(spark, tmp_path):
+    own = {"windows": {"QUARTER": 900}, "measures": [F.count("*").alias("seen")]}
+    rig = Rig(spark, tmp_path, AnalyticsJob, own)
+    rig.feed(event("ahead", second=86_400, match_id="other"))
+    job = rig.feed(event("a", second=10), event("b", second=20), event("c", second=905))
+    assert tuples(job.result(), "record_type", "match_id", "record_at", "seen") == [("QUARTER", "M", at(0), 2)]
+    assert job.late.read().isEmpty()
+
+
+def test_the_serving_store_answers_for_one_match_from_one_shard(spark, tmp_path, capsys):
+    foul = {"match_id": "M", "touched_at": at(1), "action": "FOUL", "side": "AWAY"}
+    fixtures = [fixture(), fixture("stored", status="FINISHED", home_score=2)]
+    touches = [foul | {"touch_id": resend} for resend in range(2)]
+    job = Rig(spark, tmp_path, MatchServingJob, match_fixtures=fixtures, ball_touches=touches).feed(
+        event("a", "CORNER_KICK", 0, HOME_GOAL, sequence_number=1),
+        event("b", "GOAL_SCORED", 30, HOME_GOAL, sequence_number=2),
+        event("c", "HALF_TIME", 40, sequence_number=3),
+    )
+    store = job.store
+    assert tuples(store.details("M"), "tier", "status", "home_score") == [("HOT", "HALF_TIME", 1)]
+    assert tuples(store.details("stored"), "tier", "status", "home_score") == [("WARM", "FINISHED", 2)]
+    assert tuples(store.statistics("M"), "home_possession", "home_corners", "away_fouls") == [(75.0, 1, 1)]
+    assert tuples(store.statistics("stored"), "home_possession", "home_xg") == [(None, 0.0)]
+    assert tuples(store.events("M", since_sequence=1, limit=1), "event_id") == [("b",)]
+    assert tuples(store.events("M", "HALF_TIME"), "event_id") == [("c",)]
+    assert tuples(store.timeline("M"), "event_id") == [("b",)]
+    assert store.details("unknown").isEmpty()
+    store.details("M").explain("formatted")
+    assert re.search(r"PartitionFilters: .*shard#\d+ = \d+.*\n.*EqualTo\(match_id,M\)", capsys.readouterr().out)
 
 
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(spark, tmp_path):
@@ -161,16 +229,36 @@ def test_every_record_goes_to_exactly_one_output_unchanged(spark, tmp_path, mixe
 
 def test_the_analytics_store_is_partitioned_by_month_and_counts_what_it_skips(spark, tmp_path, mixed_records):
     job = Rig(spark, tmp_path, AnalyticsStoreJob).feed(*mixed_records)
-    assert [path.name for path in tmp_path.glob("output/events/load=*/occurred*")] == ["occurred_month=202501"]
+    assert [path.name for path in tmp_path.glob("output/events/*/load=*/occurred*")] == ["occurred_month=202501"]
     assert tuples(job.counts.read()) == [(False, 2), (True, 2)]
 
 
-def test_notifications_fill_24_partitions(spark, tmp_path):
-    matches = [f"m{number}" for number in range(200)]
-    rig = Rig(spark, tmp_path, NotificationRouterJob, user_preferences=[{"user_id": "u", "bet_matches": matches}])
-    job = rig.feed(*(event(f"{match}-{n}", "HALF_TIME", match_id=match) for match in matches for n in range(2)))
-    placed = tuples(job.notifications.read().select("match_id", "partition_no").distinct())
-    assert len(placed) == len(matches) and {partition for _, partition in placed} == set(range(24))
+def test_a_notifications_partition_follows_its_segments_alone(spark, tmp_path):
+    matches = [f"m{number}" for number in range(20)]
+    lists = {"bet_matches": matches, "followed_teams": ["H"], "followed_competitions": ["C"]}
+    users = [{"user_id": name, name: followed} for name, followed in lists.items()]
+    rig = Rig(spark, tmp_path, NotificationRouterJob, user_preferences=users, match_fixtures=[*map(fixture, matches)])
+    job = rig.feed(*(event(match, "HALF_TIME", match_id=match) for match in matches))
+    placed = [number for _, number in tuples(job.notifications.read().select("user_id", "partition_no").distinct())]
+    assert len(placed) == len(users) and 1 < len(set(placed)) and set(placed) <= set(range(24))
+
+
+def test_dead_letters_are_replayed_once_after_a_schema_file_is_edited(spark, tmp_path, mixed_records):
+    version_zero = json.loads(mixed_records[1]["record_value"]) | {"event_id": "new", "match_id": "M"}
+    repeats = [{"record_id": number, "record_value": json.dumps(version_zero).encode()} for number in (5, 6)]
+    Rig(spark, tmp_path, DeadLetterJob).feed(*mixed_records, *repeats)
+    write_schemas(spark, BUILT_IN, tmp_path / "exported")
+    assert read_schemas(spark, tmp_path / "exported") == BUILT_IN
+    envelope = tmp_path / "exported/envelope.json"
+    envelope.write_text(envelope.read_text().replace('"minimum": 1', '"minimum": 0'))
+
+    folders = [str(tmp_path / name) for name in ("output", "exported", "replay")]
+    outcomes = tuples(replay_dead_letters(spark, *folders), "record_id", "outcome")
+    assert outcomes == [(1, "DUPLICATE"), (2, "CORRUPT"), (5, "REPLAYED"), (6, "DUPLICATE")]
+    replay_dead_letters(spark, *folders)
+    republished = LoadTable(spark, f"{tmp_path}/replay/republished", "partition_no").read()
+    assert tuples(republished, "record_key", "record_value") == [("M", repeats[0]["record_value"])]
+    assert tuples(spark.read.parquet(f"{tmp_path}/replay/dead_letters/load=2"), "record_id") == [(2,)]
 
 
 def test_a_delivery_is_a_json_message_holding_the_event(spark, tmp_path):

@@ -15,6 +15,8 @@ from pitchwire.maintenance.stores import WarmStore, latency_table, load_latencie
 from pitchwire.maintenance.topics import publish_market_queues
 from pitchwire.maintenance.wal import compact, recover
 from pitchwire.plans.push import render_texts
+from pitchwire.plans.wal import pending_events, read_entries
+from pitchwire.sources.logs import read_log_files
 from pitchwire.sources.store import SnapshotTable
 from pitchwire.sources.tables import Tables
 from tests.rows import at, event, fixture, frame, records, tuples
@@ -60,6 +62,10 @@ def test_compacted_logs_keep_their_order_and_compact_no_further(tables, tmp_path
     second = compact(first.lines.select("line_id", "gateway_id", "line"), str(tmp_path))
     assert (second.removed, tuples(second.lines)) == (0, tuples(first.lines))
 
+    from_text = recover(read_log_files(tables.spark, tmp_path / "logs/load=2"), f"{tmp_path}/out", f"{tmp_path}/r")
+    order = ("gateway_id", "replay_no", "event_id")
+    assert tuples(from_text.replayed, *order) == tuples(pending_events(read_entries(tables["wal_lines"])), *order) != []
+
 
 def test_later_inserts_are_checked_against_stored_rows(spark, tmp_path):
     def keyed(event_id: str, second: int, key: str) -> dict:
@@ -84,7 +90,7 @@ def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path):
     assert set(tuples(table, "event_id", "occurred_day")) == {("a", 20251130), ("c", 20251201)}
 
 
-def test_a_sweep_rewrites_only_what_it_trims(spark, tmp_path):
+def test_after_a_sweep_any_reader_sees_each_live_row_once(spark, tmp_path):
     seconds = {"dropped": 0, "just expired": DAY, "just kept": DAY + 0.001, "untouched": 2 * DAY}
     events = [event(name, second=second, published_at=None) for name, second in seconds.items()]
     load_latencies(frame(spark, "match_events", events), str(tmp_path))
@@ -93,10 +99,10 @@ def test_a_sweep_rewrites_only_what_it_trims(spark, tmp_path):
     report = sweep(store, RETENTION["LATENCY"], at(31 * DAY))
     assert tuples(report) == [(20251130, 0, 1, "DROP"), (20251201, 1, 1, "TRIM"), (20251202, 1, 0, "KEEP")]
     assert tuples(store.read(), "event_id") == [("just kept",), ("untouched",)]
-    assert [path.name for path in tmp_path.glob("load=2/occurred*")] == ["occurred_day=20251201"]
+    assert tuples(spark.read.parquet(store.folder.path), "event_id") == [("just kept",), ("untouched",)]
 
     assert set(tuples(sweep(store, RETENTION["LATENCY"], at(31 * DAY)), "action")) == {("KEEP",)}
-    assert store.loads() == [1, 2]
+    assert store.folder.path == f"{tmp_path}/version=2"
     with pytest.raises(ValueError, match="time zone"):
         sweep(store, RETENTION["LATENCY"], datetime(2026, 1, 1))
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from pitchwire.functions.times import DAY
-from pitchwire.plans import match_state, push, serving, wal
+from pitchwire.operators.running import count, running
+from pitchwire.plans import analytics, audit, live_feed, match_state, push, serving, wal
 from pitchwire.queries.catalog import all_queries
+from pitchwire.sources.tables import Tables
 from tests.compare import assert_matches_sql
 from tests.rows import at, event, fixture, frame, records, tuples
 
@@ -89,7 +92,7 @@ def test_one_large_match_is_numbered_by_many_tasks(spark):
 
 @pytest.mark.parametrize("name", ["enrichment_job", "score_reconciliation", "market_trigger_queue"])
 def test_finer_chunks_give_the_same_result(spark, awkward_dir, name):
-    spark.conf.set("spark.pitchwire.chunkSeconds", "3600,5")
+    spark.conf.set("spark.pitchwire.chunkSeconds", "3600,5,0")
     try:
         assert_matches_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)
     finally:
@@ -99,9 +102,10 @@ def test_finer_chunks_give_the_same_result(spark, awkward_dir, name):
 @pytest.mark.parametrize(
     "name", ["event_resequence", "shot_map", "top_scorers", "market_state_spans", "player_name_match"]
 )
-def test_events_are_scanned_and_parsed_once(spark, data_dir, capsys, name):
+def test_events_are_scanned_once_apart_from_the_ranks_of_other_copies(spark, data_dir, capsys, name):
     plan = executed_plan(all_queries()[name](spark, str(data_dir / "sf0.01")), capsys)
-    assert len(re.findall(r"FileScan parquet \[event_id", plan)) == 1
+    scans = Counter(re.sub(r"#\d+", "", read) for read in re.findall(r"FileScan parquet \[(event_id[^]]*)", plan))
+    assert scans.pop("event_id,event_type,published_at", 0) <= 1 == scans.total()
     assert not re.search("CartesianProduct|NestedLoop|Python|SinglePartition", plan)
 
 
@@ -109,3 +113,49 @@ def test_scans_read_only_what_the_query_needs(spark, data_dir, capsys):
     plan = executed_plan(all_queries()["latency_histogram"](spark, str(data_dir / "sf0.001")), capsys)
     assert "ReadSchema: struct<event_id:string,event_type:string,received_at:timestamp,published_at:timestamp>" in plan
     assert re.search(r"PushedFilters: \[[^]]*IsNotNull\(published_at\)", plan)
+
+
+def test_type_day_and_match_reach_the_scan_of_the_payloads(spark, awkward_dir, capsys):
+    def pushed_to_payloads(rows) -> str:
+        rows.explain("formatted")
+        return " ".join(re.findall(r"PushedFilters: (.*)\nReadSchema: .*data:string", capsys.readouterr().out))
+
+    tables = Tables(spark, awkward_dir)
+    events, fixtures = tables["match_events"], tables["match_fixtures"]
+    filters = pushed_to_payloads(serving.daily_feed(events, fixtures, day=at(0).date()))
+    assert "EqualTo(event_type,GOAL_SCORED)" in filters and "LessThan(occurred_at" in filters
+    assert "EqualTo(match_id,m1)" in pushed_to_payloads(analytics.side_statistics(events, "m1"))
+    for view in (partial(serving.match_details, events, fixtures), partial(serving.paginate, events)):
+        assert tuples(view(match_id="m1")) == tuples(view().where("match_id = 'm1'")) != []
+
+
+def test_a_match_with_one_publish_time_can_be_cut_by_its_event_ids(spark):
+    settings = {"spark.pitchwire.chunkSeconds": "300,0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    rows = [("M", at(0), f"{number // 10:08x}-{number}") for number in range(2_000)]
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        facts = frame(spark, "match_id string, sent_at timestamp, event_id string", rows)
+        numbered = running(facts, ["match_id"], match_state.arrival_order(), place=count())
+        found = tuples(numbered.withColumn("task", F.spark_partition_id()), "event_id", "place", "task")
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert [place for _, place, _ in found] == list(range(1, 2_001))
+    assert max(Counter(task for _, _, task in found).values()) < len(rows) / 3
+
+
+def test_a_dead_consumer_raises_the_lag_alert_until_the_log_ends(spark):
+    events = [event(f"e{number}", second=number) for number in range(200)]
+    logged = [(f"e{number}", stage, number) for number in range(200) for stage in ("INGESTED", "STORED")]
+    logged += [("e0", "ENRICHED", 0.5), ("another", "INGESTED", 700)]
+    log = [{"event_id": event_id, "stage": stage, "created_at": at(second)} for event_id, stage, second in logged]
+    lag = audit.lag_by_consumer(frame(spark, "match_events", events), frame(spark, "event_processing_log", log))
+    assert tuples(lag) == [("ENRICHED", at(second), 199, 199, True) for second in (0, 300, 600)]
+
+
+def test_a_connected_client_shows_in_every_window(spark):
+    steps = [("connect", 0), ("disconnect", 3_600), ("connect", 9_000)]
+    actions = [{"action_id": s, "client_id": "c", "action": action, "acted_at": at(s)} for action, s in steps]
+    windows = tuples(live_feed.connected_clients(frame(spark, "socket_actions", actions)))
+    assert windows == [*((at(300 * n), 1, 1) for n in range(12)), (at(3_600), 1, 0), (at(9_000), 1, 1)]

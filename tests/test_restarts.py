@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect
 from functools import partial
 from itertools import count
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -45,7 +46,7 @@ def by_receipt(rows: list[dict]) -> list[int]:
     return _by_first_copy(rows, lambda row: row["received_at"])
 
 
-# Per job: the query that states its result, and the order in which it expects its input.
+# Per job: the query that states its result, and the order in which it expects live input.
 CASES = {
     "edge-gateway": ("edge_gateway_job", by_signal_time),
     "eager-fusion": ("signal_fusion_eager", by_signal_time),
@@ -70,7 +71,15 @@ CASES = {
     "match-timeline": ("match_timeline_merge", in_any_order),
     "live-matches": ("live_match_upsert", in_any_order),
     "video-reviews": ("var_review_pairs", in_any_order),
+    "match-serving": ("match_serving_job", in_any_order),
 }
+# A live run of the analytics job would rightly drop late events.
+LIVE_RUNS = [(name, True) for name in STREAMING_JOBS if name != "analytics"]
+# These get a complete backlog in files that overlap in time.
+BACKLOG_RUNS = [
+    (name, False)
+    for name in "signal-to-push edge-gateway eager-fusion content-dedup enrichment analytics on-time-windows".split()
+]
 
 
 def crash_after_first_write(job: Job) -> Job:
@@ -89,30 +98,33 @@ def crash_after_first_write(job: Job) -> Job:
 
 @pytest.fixture(scope="module")
 def broken_runs(request, spark, awkward_rows, awkward_dir, tmp_path_factory):
-    root = tmp_path_factory.mktemp("restarts")
     backlog = Schedule(complete=True, files_per_load=1)
 
-    def new_job(name: str) -> Job:
-        job = STREAMING_JOBS[name](spark, root / name / "output", root / name / "restart", Tables(spark, awkward_dir))
+    def job_in(root: Path, name: str) -> Job:
+        job = STREAMING_JOBS[name](spark, root / "output", root / "restart", Tables(spark, awkward_dir))
         for table in job.own_tables():
             if isinstance(table, KeyedTable):
                 table.loads_per_merge = 2
         return job
 
-    def run(name: str):
-        table, inbox = STREAMING_JOBS[name].reads, root / f"{name}-inbox"
-        numbers = CASES[name][1](awkward_rows[table])
+    def run(name: str, live: bool):
+        root = tmp_path_factory.mktemp(f"{name}-{live}")
+        table, inbox, new_job = STREAMING_JOBS[name].reads, root / "inbox", partial(job_in, root)
+        numbers = (CASES[name][1] if live else in_any_order)(awkward_rows[table])
         pieces = [[row for row, number in zip(awkward_rows[table], numbers) if number == piece] for piece in range(3)]
 
-        deliver(inbox, table, pieces[0])
-        # A live run of the analytics job would rightly drop late events, so it gets all its pieces as a backlog.
-        new_job(name).start(inbox, backlog if name == "analytics" else CATCH_UP).awaitTermination()
-
-        deliver(inbox, table, pieces[1])
-        with pytest.raises(StreamingQueryException, match="simulated crash"):
-            crash_after_first_write(new_job(name)).run(inbox, backlog)
-
-        deliver(inbox, table, pieces[2])
+        if live:
+            deliver(inbox, table, pieces[0])
+            new_job(name).run(inbox, CATCH_UP)
+            deliver(inbox, table, pieces[1])
+            with pytest.raises(StreamingQueryException, match="simulated crash"):
+                crash_after_first_write(new_job(name)).run(inbox, CATCH_UP)
+            deliver(inbox, table, pieces[2])
+        else:
+            for piece in pieces:
+                deliver(inbox, table, piece)
+            with pytest.raises(OSError, match="simulated crash"):
+                crash_after_first_write(new_job(name)).run(inbox, backlog)
         new_job(name).run(inbox, backlog)
         new_job(name).run(inbox, CATCH_UP)
         return new_job(name).result().toArrow()
@@ -121,8 +133,8 @@ def broken_runs(request, spark, awkward_rows, awkward_dir, tmp_path_factory):
         yield results
 
 
-@pytest.mark.parametrize("name", STREAMING_JOBS)
-def test_pieces_and_a_crash_change_nothing(request, broken_runs, awkward_dir, name):
+@pytest.mark.parametrize(("name", "live"), BACKLOG_RUNS + LIVE_RUNS)
+def test_pieces_and_a_crash_change_nothing(request, broken_runs, awkward_dir, name, live):
     assert_matches_sql(broken_runs[request.node.nodeid].result(), CASES[name][0], awkward_dir)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchwire.operators.joins import MAX_PUSHED_KEYS
 from pitchwire.sources.folders import scratch_path
-from pitchwire.sources.store import LatestTable, LoadTable, PartitionedTable, SnapshotTable, SummingTable
+from pitchwire.sources.store import LOAD_STRIDE, LatestTable, LoadTable, PartitionedTable, SnapshotTable, SummingTable
 from tests.rows import frame, tuples
 
 
@@ -67,7 +67,17 @@ def test_partitions_are_replaced_dropped_and_filled_again(spark, tmp_path, pairs
     assert tuples(table.read()) == [(1, 2), (3, 1)]
     table.append(pairs((2, 4)))
     assert tuples(table.read()) == [(1, 2), (2, 4), (3, 1)]
-    assert table.superseded() == [f"{tmp_path}/load=1/key=1", f"{tmp_path}/load=1/key=2"]
+    assert tuples(spark.read.parquet(f"{tmp_path}/version=3"), "key", "value") == [(1, 2), (2, 4), (3, 1)]
+    assert table.superseded() == [f"{tmp_path}/version=1", f"{tmp_path}/version=2"]
+
+
+def test_the_previous_load_is_found_without_listing_the_history(spark, tmp_path):
+    for load in (LOAD_STRIDE, 3 * LOAD_STRIDE + 1, 3 * LOAD_STRIDE + 2):
+        (tmp_path / f"load={load}").mkdir()
+    table = LoadTable(spark, str(tmp_path))
+    assert table.newest(3 * LOAD_STRIDE + 1) == LOAD_STRIDE
+    table.folder.glob = None
+    assert [table.newest(batch * LOAD_STRIDE) for batch in (2, 4)] == [LOAD_STRIDE, 3 * LOAD_STRIDE + 2]
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
