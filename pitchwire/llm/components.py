@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.llm.cluster import Keep
+from pitchwire.llm.corpus import join_groups
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
@@ -32,12 +33,12 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge on to the lowest parent of its parent."""
     grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(grandparents, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
+    return join_groups(edges, grandparents, ["parent"], "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and all its parents to the lowest of them."""
-    joined = edges.join(_lowest_parents(edges), "node")
+    joined = join_groups(edges, _lowest_parents(edges), ["node"])
     return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 

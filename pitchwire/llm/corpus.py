@@ -38,9 +38,12 @@ def document_texts(documents: DataFrame) -> DataFrame:
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column, having: str = "true") -> DataFrame:
     """The rows of the groups that satisfy `having`, each with the aggregates of its group.
 
-    A window would send a whole group to one task. Here the aggregates combine on the map side, and they are joined
-    on a computed key, so that Spark shuffles both sides afresh and is free to split a hot group.
+    A window would send a whole group to one task, whereas these aggregates combine on the map side.
     """
-    groups = rows.groupBy(*keys).agg(*aggregates).where(having)
+    return join_groups(rows, rows.groupBy(*keys).agg(*aggregates).where(having), keys)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate on a computed key, so that Spark shuffles it afresh and is free to split a hot group."""
     keyed = groups.withColumn("group_key", F.struct(*keys)).drop(*keys)
-    return rows.join(keyed, F.struct(*keys) == F.col("group_key")).drop("group_key")
+    return rows.join(keyed, F.struct(*keys) == F.col("group_key"), how).drop("group_key")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pitchwire.llm.arrays import flat_values, lists, offsets_of, owners, ranges, run_starts, text_batches
 from pitchwire.llm.cluster import Keep, stored, workspace
 from pitchwire.llm.components import connected_components
-from pitchwire.llm.corpus import document_texts, one_row_per_id
+from pitchwire.llm.corpus import document_texts, join_groups, one_row_per_id, with_group_values
 from pitchwire.llm.divide_skip import InvertedIndex
 from pitchwire.llm.words import ASCII_SPACES, Words
 
@@ -93,9 +93,8 @@ class _Join:
         texts = document_texts(documents)
 
         heads = keep(_shingle_sets(texts, shingle_words, self.ratio))
-        firsts = heads.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-        members = heads.join(firsts, "digest", "left")
-        self.members = keep(members.selectExpr("doc_id", "n_shingles", "coalesce(first_id, doc_id) AS set_id"))
+        equal = with_group_values(heads, ["digest"], F.min("doc_id").alias("first_id"))
+        self.members = keep(equal.selectExpr("doc_id", "n_shingles", "if(n_shingles > 0, first_id, doc_id) AS set_id"))
 
         distinct = heads.join(self.members.where("doc_id != set_id"), "doc_id", "left_anti")
         prefixes = keep(self._shared_prefixes(distinct.withColumnRenamed("doc_id", "set_id"), keep))
@@ -132,10 +131,10 @@ class _Join:
         # Sets whose sizes allow a link are in one band of sizes or in two adjacent ones.
         band = F.floor(F.log("n_shingles") / (0.01 - math.log(self.ratio)))
         banded = prefixes.withColumn("band", F.explode(F.array(band, band + 1)))
-        leaders = banded.groupBy("shingle", "band").agg(F.min("set_id").alias("leader"), F.count("*").alias("sets"))
-        joined = banded.join(leaders.where("sets > 1"), ["shingle", "band"])
-        neighbours = joined.select("leader", "set_id", "n_shingles").distinct()
-        return neighbours.join(neighbours.groupBy("leader").agg(self._blocks(F.lit(True)).alias("n_blocks")), "leader")
+        holders = F.min("set_id").alias("leader"), F.count("*").alias("sets")
+        led = with_group_values(banded, ["shingle", "band"], *holders, having="sets > 1")
+        neighbours = led.select("leader", "set_id", "n_shingles").distinct()
+        return with_group_values(neighbours, ["leader"], self._blocks(F.lit(True)).alias("n_blocks"))
 
     def _blocks(self, counted: Column) -> Column:
         """Aggregate: the number of blocks that the counted sets fill."""
@@ -150,12 +149,10 @@ class _Join:
     def block_pairs(self, neighbours: DataFrame) -> DataFrame:
         """Give every two blocks of a neighbourhood a `cell`, unless both hold only `settled`, connected sets."""
         settled = F.col("settled")
-        layout = neighbours.groupBy("leader").agg(
-            self._blocks(~settled).alias("n_open"), self._blocks(settled).alias("n_settled")
-        )
+        layout = self._blocks(~settled).alias("n_open"), self._blocks(settled).alias("n_settled")
         block = "if(settled, n_open + pmod(xxhash64(set_id), n_settled), pmod(xxhash64(set_id), n_open))"
         return (
-            neighbours.join(layout.where("n_open > 0"), "leader")
+            with_group_values(neighbours, ["leader"], *layout, having="n_open > 0")
             .withColumn("block", F.expr(block))
             .withColumn("partner", F.expr("explode(sequence(0, n_open + if(settled, 0, n_settled) - 1))"))
             .where("partner != block OR n_open + n_settled = 1")
@@ -179,7 +176,7 @@ def _mark_largest_components(neighbours: DataFrame) -> DataFrame:
     """Add `settled`: whether a set belongs to the largest known component of the neighbourhood."""
     sizes = neighbours.groupBy("leader", "component_id").count()
     largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
-    return neighbours.join(largest, "leader").withColumn("settled", F.expr("component_id = largest"))
+    return join_groups(neighbours, largest, ["leader"]).withColumn("settled", F.expr("component_id = largest"))
 
 
 def _shingle_sets(texts: DataFrame, shingle_words: int, head_for: Fraction | None = None) -> DataFrame:
