@@ -11,12 +11,24 @@ from typing import TypeVar
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchwire.session import configure
 from pitchwire.sources.folders import scratch_path
 
 Value = TypeVar("Value")
 Keep = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Apply the library's settings, and small Arrow batches unless the session has its own size.
+
+    A batch of texts is held several times over outside the JVM's heap, on its way to a Python worker and in it.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+    return configure(spark)
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -52,7 +64,7 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 def once_per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[], Value]:
     """Broadcast `build`, whose size the caller bounds, and keep its result in each Python worker between tasks."""
-    shipped = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+    shipped = prepare_session(spark).sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
     def value() -> Value:
         held = shipped.value

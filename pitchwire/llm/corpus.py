@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchwire.session import configure
+from pitchwire.llm.cluster import prepare_session
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or directory `<name>.parquet` of a folder."""
-    return configure(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    return prepare_session(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -21,6 +21,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     A row without a key is left out, since no result could name it. Of rows that share a key, the one with the
     smallest content stands for all, nulls last. Only the key column is shuffled unless a key does repeat.
     """
+    prepare_session(rows.sparkSession)
     keyed = rows.where(F.col(key).isNotNull())
     if not keyed.select(key).groupBy(key).count().where("count > 1").count():
         return keyed
