@@ -179,3 +179,9 @@ def test_every_zone_name_can_be_used(spark):
 def test_sql_literals_survive_the_parser(spark):
     values = ["it's", "back\\slash", "two\nlines", "${spark.app.name}", "%_"]
     assert evaluate(texts(spark, ""), F.expr(sql_literal(values))) == [values]
+
+
+def test_text_cannot_forge_the_end_of_a_json_value(spark):
+    # The text is deliberately corrupt: it closes the parser's wrapper early, with a guess at its end mark.
+    forged = json.dumps(VALID_CARD) + ',{"end_of_json_text":""}] junk'
+    assert evaluate(with_violations(texts(spark, forged), "value"), F.col("violations")) == [None]
