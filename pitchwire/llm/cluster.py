@@ -17,6 +17,9 @@ from pitchwire.sources.folders import scratch_path
 Value = TypeVar("Value")
 Keep = Callable[[DataFrame], DataFrame]
 
+MAX_BROADCAST_BYTES = 16 * 2**20
+_BYTES_PER_ID = 32
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -62,6 +65,15 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(rows: DataFrame, extra_bytes: str = "0") -> DataFrame:
+    """Mark stored rows about documents for broadcast if they are within the bound, which spares shuffling texts.
+
+    A row counts as an id and the SQL expression `extra_bytes`. More than the bound are joined by a shuffle.
+    """
+    (n_bytes,) = rows.selectExpr(f"coalesce(sum({_BYTES_PER_ID} + {extra_bytes}), 0)").first()
+    return rows.hint("broadcast") if n_bytes <= MAX_BROADCAST_BYTES else rows
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[], Value]:
     """Broadcast `build`, whose size the caller bounds, and keep its result in each Python worker between tasks."""
     shipped = prepare_session(spark).sparkContext.broadcast({"build": cloudpickle.dumps(build)})

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.llm.arrays import as_strings, lists, offsets_of, owners, ranges, text_batches, weighted_slices
-from pitchwire.llm.cluster import once_per_worker, stored
+from pitchwire.llm.cluster import broadcast_if_small, once_per_worker, stored
 from pitchwire.llm.corpus import document_texts, one_row_per_id
 from pitchwire.llm.words import ASCII_NON_ALPHANUMERICS, Words
 
@@ -65,7 +65,7 @@ def find_contamination(
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The documents in which no window of the benchmark occurs, with all their columns."""
     found = find_contamination(documents, benchmark, window_words).where("size(hit_words) > 0")
-    kept, dropped = one_row_per_id(documents), stored(found.select("doc_id"), "contaminated")
+    kept, dropped = one_row_per_id(documents), broadcast_if_small(stored(found.select("doc_id"), "contaminated"))
     return kept.join(dropped, kept["doc_id"] == dropped["doc_id"], "left_anti")
 
 

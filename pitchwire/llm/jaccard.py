@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchwire.llm.arrays import flat_values, lists, offsets_of, owners, ranges, run_starts, text_batches
-from pitchwire.llm.cluster import Keep, stored, workspace
+from pitchwire.llm.cluster import Keep, broadcast_if_small, stored, workspace
 from pitchwire.llm.components import connected_components
 from pitchwire.llm.corpus import document_texts, join_groups, one_row_per_id, with_group_values
 from pitchwire.llm.divide_skip import InvertedIndex
@@ -78,7 +78,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     """The document with the smallest id of each similarity class, with all its columns."""
     later = similarity_classes(documents, shingle_words, threshold).where("doc_id != component_id")
     kept = one_row_per_id(documents)
-    dropped = stored(later.select("doc_id"), "near-duplicates")
+    dropped = broadcast_if_small(stored(later.select("doc_id"), "near-duplicates"))
     return kept.join(dropped, kept["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -100,7 +100,7 @@ class _Join:
         prefixes = keep(self._shared_prefixes(distinct.withColumnRenamed("doc_id", "set_id"), keep))
         self.neighbours = keep(self._neighbourhoods(prefixes))
 
-        involved = texts.join(self.neighbours.selectExpr("set_id AS doc_id"), "doc_id", "left_semi")
+        involved = texts.join(broadcast_if_small(self.neighbours.selectExpr("set_id AS doc_id")), "doc_id", "left_semi")
         self.shingles = keep(_shingle_sets(involved, shingle_words).selectExpr("doc_id AS set_id", "shingles"))
 
     def _shared_prefixes(self, heads: DataFrame, keep: Keep) -> DataFrame:

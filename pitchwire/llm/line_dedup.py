@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.llm.cluster import stored, workspace
+from pitchwire.llm.cluster import broadcast_if_small, stored, workspace
 from pitchwire.llm.corpus import one_row_per_id, with_group_values
 from pitchwire.llm.expressions import let
 
@@ -71,6 +71,7 @@ def repeated_chunks(documents: DataFrame, window: int = 2, radius: int = 1, min_
         )
         suspects = with_group_values(prints, ["fingerprint"], F.count("*").alias("uses"), having="uses > 1")
         nominated = keep(suspects.groupBy("doc_id").agg(F.collect_list("number").alias("numbers")))
+        nominated = broadcast_if_small(nominated, "8 * size(numbers)")
 
         def spelled(every: Column) -> Column:
             return F.transform("numbers", lambda n: F.struct(n.alias("number"), F.get(every, n).alias("chunk")))
@@ -108,7 +109,7 @@ def drop_repeated_lines(documents: DataFrame, window: int = 2, radius: int = 1,
 def _rewritten(documents: DataFrame, window: int, radius: int, min_bytes: int) -> DataFrame:
     """Each row as the struct `document`, its `repeated` chunks or null, and its text `after` their removal."""
     documents = one_row_per_id(documents)
-    repeated = repeated_chunks(documents, window, radius, min_bytes)
+    repeated = broadcast_if_small(repeated_chunks(documents, window, radius, min_bytes), "8 * size(repeated)")
 
     def without_repeats(chunks: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), "repeated")
