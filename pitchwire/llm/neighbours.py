@@ -25,6 +25,8 @@ HALF_WINDOW = 1.2
 RADIUS_GROWTH = 1.2
 # Each block fits its first radius on the neighbours of this many of its vectors.
 PILOT_VECTORS = 16
+# Candidates are verified in batches that stay in the processor's cache.
+CACHED_VECTORS = 192
 
 
 def nearest_neighbours(
@@ -136,7 +138,12 @@ class CollisionIndex:
         while unseen.any():
             fresh = np.flatnonzero(unseen & self._frequent(centres, radius))
             unseen[fresh] = False
-            best, scores = np.append(best, fresh), np.append(scores, np.einsum("ij,j->i", self._vectors[fresh], query))
+            batches = (self._vectors[fresh[at : at + CACHED_VECTORS]] for at in range(0, len(fresh), CACHED_VECTORS))
+            scores = np.concatenate([scores, *(np.einsum("ij,j->i", batch, query) for batch in batches)])
+            best = np.append(best, fresh)
+            if len(best) > self._k:
+                contending = ~(scores < np.partition(scores, -self._k)[-self._k])
+                best, scores = best[contending], scores[contending]
             nearest = np.lexsort((self._ids[best], -scores))[: self._k]
             best, scores = best[nearest], scores[nearest]
             reach = self._distance(best[-1], direction) if len(best) == self._k else math.inf
@@ -156,6 +163,9 @@ class CollisionIndex:
         if (high - low).sum() * 16 < self._ranks.size:
             return np.bincount(self._order[ranges(low, high - low)], minlength=len(self._ids)) >= self._threshold
         # Wide windows are counted faster from the ranks. These are unsigned, so one below a window wraps around.
-        low, widths = (column.astype(self._ranks.dtype)[:, None] for column in (low, high - low))
-        inside = (self._ranks - low < widths).view(np.uint8)
-        return inside.sum(axis=0, dtype=np.min_scalar_type(len(centres))) >= self._threshold
+        first_ranks = low - np.arange(len(centres)) * len(self._ids)
+        low, widths = (column.astype(self._ranks.dtype) for column in (first_ranks, high - low))
+        counts = np.zeros(len(self._ids), np.min_scalar_type(len(centres)))
+        for ranks, start, width in zip(self._ranks, low, widths):
+            counts += (ranks - start < width).view(np.uint8)
+        return counts >= self._threshold

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from pitchwire.llm.neighbours import nearest_neighbours
+from pitchwire.llm.neighbours import CollisionIndex, nearest_neighbours
 from pitchwire.llm.queries import embedding_neighbours
 from tests.llm.texts import table
 
@@ -45,3 +45,14 @@ def test_unusable_vectors_ties_and_too_few_candidates(spark):
     found = nearest_neighbours(rows, rows.where("vec_id NOT IN (2, 3, 4)"))
     assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -5.0)]
     assert nearest_neighbours(rows.limit(0), rows).count() == nearest_neighbours(rows, rows.limit(0)).count() == 0
+
+
+def test_only_a_small_share_of_the_vectors_is_verified(monkeypatch):
+    vectors = np.random.default_rng(0).standard_normal((5000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = CollisionIndex(np.arange(len(vectors)), vectors, k=10, projections=128, recall=0.95, seed=0)
+    verified, multiply = [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda rule, rows, query: verified.extend(rows) or multiply(rule, rows, query))
+    for query in range(20):
+        index.search(vectors[query], query)
+    assert 20 * 10 <= len(verified) < 20 * len(vectors) / 10
