@@ -96,7 +96,8 @@ class _Join:
         equal = with_group_values(heads, ["digest"], F.min("doc_id").alias("first_id"))
         self.members = keep(equal.selectExpr("doc_id", "n_shingles", "if(n_shingles > 0, first_id, doc_id) AS set_id"))
 
-        distinct = heads.join(self.members.where("doc_id != set_id"), "doc_id", "left_anti")
+        copies = broadcast_if_small(self.members.where("doc_id != set_id").select("doc_id"))
+        distinct = heads.join(copies, "doc_id", "left_anti")
         prefixes = keep(self._shared_prefixes(distinct.withColumnRenamed("doc_id", "set_id"), keep))
         self.neighbours = keep(self._neighbourhoods(prefixes))
 
@@ -114,11 +115,16 @@ class _Join:
         counts = keep(by_kind.groupBy("set_id", "shingle").agg(F.sum("holders").alias("holders")))
 
         prefix = f"n_shingles * {self.ratio.denominator - self.ratio.numerator} DIV {self.ratio.denominator} + 1"
+        # Sizes alone tell which prefixes reach a shared shingle, so the other heads need not be moved.
+        sharing = keep(
+            self.members.where("doc_id = set_id")
+            .join(counts.selectExpr("set_id", "holders AS n_unshared"), "set_id", "left")
+            .selectExpr("set_id", f"{prefix} - coalesce(n_unshared, 0) AS n_shared")
+            .where("n_shared > 0")
+        )
         rarest_first = Window.partitionBy("set_id").orderBy("holders", "shingle")
         return (
-            heads.join(counts.selectExpr("set_id", "holders AS n_unshared"), "set_id", "left")
-            .withColumn("n_shared", F.expr(f"{prefix} - coalesce(n_unshared, 0)"))
-            .where("n_shared > 0")
+            heads.join(broadcast_if_small(sharing, "8"), "set_id")
             .select("set_id", "n_shingles", "n_shared", F.explode("shingles").alias("shingle"))
             .join(counts.select("shingle", "holders"), "shingle")
             .withColumn("place", F.row_number().over(rarest_first))
