@@ -4,15 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batch = TypeVar("Batch")
+
 # Text is processed in slices of this size, so that the arrays derived from it stay in the processor's cache.
 SLICE_BYTES = 2**19
 
 
+def releasing_memory(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """A task's batches. Before each, and at the end, the memory that the worker has freed goes back to the machine.
+
+    Python workers outlive their tasks, and their allocators would otherwise hold on to the peak of every stage.
+    """
+    for batch in batches:
+        _release_unused()
+        yield batch
+    _release_unused()
+
+
+def _release_unused() -> None:
+    # The system's pool is the C allocator, which also serves NumPy and the tokenizers.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def weighted_slices(weights: np.ndarray, share: int) -> Iterator[slice]:
     """Cut items into non-empty runs that each weigh at most `share` plus one item."""
     cuts = [*run_starts(offsets_of(weights)[:-1] // share).tolist(), len(weights)]
@@ -26,7 +46,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def text_batches(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in batches with about `size` bytes in the column `text`."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
+    return (batch[rows] for batch in releasing_memory(batches) for rows in text_slices(batch["text"], size))
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

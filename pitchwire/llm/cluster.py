@@ -30,7 +30,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     A batch of texts is held several times over outside the JVM's heap, on its way to a Python worker and in it.
     """
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
     return configure(spark)
 
 

@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchwire.llm.arrays import text_slices
+from pitchwire.llm.arrays import releasing_memory, text_slices
 from pitchwire.llm.cluster import once_per_worker
 
 UNDETERMINED = "und"
@@ -72,7 +72,7 @@ def language_of(
 
     @F.arrow_udf("lang string, score double, rejected boolean")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing_memory(batches):
             yield from (classifier().classify(texts[some]) for some in text_slices(texts))
 
     return classify(text)

@@ -16,14 +16,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pitchwire.llm.arrays import SLICE_BYTES, binaries, flat_bytes, lists, offsets_of, text_slices, weighted_slices
+from pitchwire.llm.arrays import (
+    SLICE_BYTES,
+    binaries,
+    flat_bytes,
+    lists,
+    offsets_of,
+    releasing_memory,
+    text_slices,
+    weighted_slices,
+)
 from pitchwire.llm.cluster import once_per_worker
 from pitchwire.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel
 
 MAX_MODEL_BYTES = 64 * 2**20
-BATCH_BYTES = 2 * 2**20
-WORDS_AT_ONCE = 2**14
-REMEMBERED_BYTES = 48 * 2**20
+# These bound the memory of a Python worker, and have no effect on results.
+BATCH_BYTES = 2**20
+WORDS_AT_ONCE = 2**12
+REMEMBERED_BYTES = 16 * 2**20
 
 
 def default_model_path() -> str:
@@ -55,7 +65,7 @@ class PieceTokenizer:
 
         @F.arrow_udf("token_ids array<int>, parity boolean, round_trip boolean")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
+            for texts in releasing_memory(batches):
                 yield from (codec().encode(texts[some]) for some in text_slices(texts, BATCH_BYTES))
 
         return encode(text)
@@ -66,7 +76,7 @@ class PieceTokenizer:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for rows in batches:
+            for rows in releasing_memory(batches):
                 lengths = pc.list_value_length(rows).fill_null(0).to_numpy()
                 yield from (codec().decode(rows[some]) for some in weighted_slices(lengths, SLICE_BYTES))
 
