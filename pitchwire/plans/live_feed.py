@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from pitchwire.functions.columns import is_among
 from pitchwire.functions.events import sent_at
-from pitchwire.functions.times import HOUR, MICROS_PER_SECOND, floor_to, iso_text, window_start
+from pitchwire.functions.times import DAY, HOUR, MICROS_PER_SECOND, iso_text, window_start
 from pitchwire.operators.copies import event_facts
 from pitchwire.operators.gauges import gauge_levels, gauge_windows, with_switch_change, with_windows
-from pitchwire.operators.joins import fan_out, few_keys, look_up, range_fan_out
-from pitchwire.operators.running import Order, count, latest, running, total
+from pitchwire.operators.joins import fan_out, few_keys, look_up, union_all
+from pitchwire.operators.running import Order, count, greatest, latest, running, total
+from pitchwire.sources.folders import materialize
 from pitchwire.sources.topics import event_json
 
 # Clients pour in and out within minutes of kick-off and full time, so their actions are cut finely.
@@ -82,19 +83,57 @@ def missed_events(actions: DataFrame, events: DataFrame) -> DataFrame:
     """For each reconnect, the events sent before it whose number is above the last one the client saw."""
     reconnects = actions.where("action = 'connect' AND match_id IS NOT NULL AND last_sequence IS NOT NULL")
     facts = event_facts(events, "match_id", "sequence_number", sent_at(), where=F.col("sequence_number").isNotNull())
-    missed = range_fan_out(
+    visits, zoned = replay_zones(
         reconnects.select("action_id", "client_id", "match_id", "last_sequence", "acted_at"),
-        facts,
-        on=["match_id"],
-        zone=F.struct(window_start("sent_at", HOUR), floor_to(F.col("sequence_number"), 1_024)),
-        bounds=[F.min("sent_at").alias("first_sent"), F.max("sequence_number").alias("highest")],
-        may_match="highest > last_sequence AND first_sent < acted_at",
-        matches="sequence_number > last_sequence AND sent_at < acted_at",
-    ).select("action_id", "event_id", "client_id", "match_id", "sequence_number")
+        materialize(facts, "numbered-events"),
+    )
+    missed = (
+        fan_out(visits, zoned, ["match_id", "zone"])
+        .where("sequence_number > last_sequence AND sent_at < acted_at")
+        .select("action_id", "event_id", "client_id", "match_id", "sequence_number")
+    )
     order = Order.by_number("sequence_number", "event_id", chunk_sizes=[1_024])
     return running(missed, ["action_id"], order, replay_no=count())
 
 
+def replay_zones(reconnects: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each reconnect once for every `zone` that it has to look into, and each event with its zone.
+
+    A match's zones are the quarters of an hour in which it sent something, counted from 1. A reconnect looks from
+    the first to the last zone that has a number above its own, but not beyond its own time.
+    """
+    key = ["match_id", "zone_start"]
+    facts = facts.withColumn("zone_start", window_start("sent_at", _ZONE_SECONDS))
+    reconnects = reconnects.withColumn("zone_start", window_start("acted_at", _ZONE_SECONDS))
+    quarters = union_all(facts, reconnects).groupBy(*key).agg(F.count("sent_at").alias("sent"))
+    order = Order.by_time("zone_start", chunk_seconds=[30 * DAY])
+    counted = running(quarters, ["match_id"], order, zone=count(F.col("sent") > 0))
+    zones = materialize(counted.select(*key, "zone"), "zones")
+    zoned = facts.join(zones, key).drop("zone_start")
+    visits = (
+        reconnects.join(zones, key)
+        .join(_zones_above(zoned, reconnects), ["match_id", "last_sequence"])
+        .where("first_zone <= zone")
+        .withColumn("zone", F.expr("explode(sequence(first_zone, least(last_zone, zone)))"))
+        .drop("zone_start", "first_zone", "last_zone")
+    )
+    return materialize(visits, "visits"), zoned
+
+
+def _zones_above(zoned: DataFrame, reconnects: DataFrame) -> DataFrame:
+    """Per match and `last_sequence`: the `first_zone` and `last_zone` that hold a higher number, or nulls."""
+    numbers = (
+        union_all(zoned.withColumnRenamed("sequence_number", "last_sequence"), reconnects)
+        .groupBy("match_id", "last_sequence")
+        .agg(F.min("zone").alias("first"), F.max("zone").alias("last"))
+        .withColumn("number_back", F.bitwise_not("last_sequence"))
+    )
+    downward = Order.by_number("number_back", chunk_sizes=[65_536])
+    bounds = {"first_back": greatest(-F.col("first")).before(), "last_zone": greatest(F.col("last")).before()}
+    above = running(numbers, ["match_id"], downward, **bounds)
+    return above.selectExpr("match_id", "last_sequence", "-first_back AS first_zone", "last_zone")
+
+
 def peak_subscribers(subscribed: DataFrame) -> DataFrame:
     """Per match: its clients and subscriptions, the most at one time and when, and those never closed."""
     steps = subscribed.selectExpr("match_id", "client_id", "stack(2, opened, 1, closed, -1) AS (step, change)")

@@ -6,6 +6,7 @@ import json
 import re
 from collections import Counter
 from functools import partial
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +160,37 @@ def test_a_connected_client_shows_in_every_window(spark):
     actions = [{"action_id": s, "client_id": "c", "action": action, "acted_at": at(s)} for action, s in steps]
     windows = tuples(live_feed.connected_clients(frame(spark, "socket_actions", actions)))
     assert windows == [*((at(300 * n), 1, 1) for n in range(12)), (at(3_600), 1, 0), (at(9_000), 1, 1)]
+
+
+def test_a_reconnect_looks_only_into_the_zones_that_it_missed(spark):
+    hourly = [("M", hour, at(3_600 * hour)) for hour in range(1, 501)]
+    facts = frame(spark, "match_id string, sequence_number int, sent_at timestamp", hourly)
+    seen_and_hour = {"behind": (200, 203.5), "level": (300, 300.5), "early": (0, 0), "long after": (498, 90_000)}
+    reconnects = frame(
+        spark,
+        "client_id string, match_id string, last_sequence int, acted_at timestamp",
+        [(client, "M", seen, at(3_600 * hour)) for client, (seen, hour) in seen_and_hour.items()],
+    )
+    visits, _ = live_feed.replay_zones(reconnects, facts)
+    expected = [("behind", 201), ("behind", 202), ("behind", 203), ("long after", 499), ("long after", 500)]
+    assert tuples(visits, "client_id", "zone") == expected
+
+
+def test_replays_are_whole_when_numbers_restart_and_jump(spark):
+    random = Random(2)
+    numbers = [*range(40), -(2**31), 2**31 - 1]
+    sent, asked = (
+        [(n, random.choice("MN"), random.choice(numbers), 450 * random.randrange(60)) for n in range(size)]
+        for size in (200, 60)
+    )
+    events = [event(f"e{n}", second=time, match_id=match, sequence_number=number) for n, match, number, time in sent]
+    columns = "action_id bigint, client_id string, action string, match_id string, last_sequence int, acted_at timestamp"
+    actions = frame(spark, columns, [(n, "c", "connect", match, seen, at(time)) for n, match, seen, time in asked])
+    expected = [
+        (action, f"e{n}")
+        for action, match, seen, reconnected in asked
+        for n, other, number, time in sent
+        if match == other and number > seen and time < reconnected
+    ]
+    missed = live_feed.missed_events(actions, frame(spark, "match_events", events))
+    assert tuples(missed, "action_id", "event_id") == sorted(expected)
