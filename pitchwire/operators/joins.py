@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby, takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ ROWS_PER_TASK = 50_000
 # A key outside the heaviest ten thousand makes less than a ten-thousandth of the work.
 MAX_HOT_KEYS = 10_000
 MAX_PUSHED_KEYS = 1_000
+MAX_PUSHED_RANGES = 32
+_PREFIX_LENGTHS = range(9)
 
 
 def union_all(*parts: DataFrame | None) -> DataFrame:
@@ -29,18 +33,33 @@ def few_keys(keys: DataFrame) -> list | None:
     return found if len(found) <= MAX_PUSHED_KEYS else None
 
 
+def key_ranges(keys: DataFrame) -> list[tuple]:
+    """At most MAX_PUSHED_RANGES pairs of lowest and highest value that cover a one-column frame's non-null values.
+
+    Values are grouped by the longest prefix that gives so few groups. Thus one old event id among recent ones gets a
+    range of its own, and the time between them is left out.
+    """
+    bounds = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
+    values = keys.dropna().toDF("lowest").withColumn("highest", F.col("lowest"))
+    finest = values.groupBy(F.expr(f"left(string(lowest), {_PREFIX_LENGTHS[-1]})").alias("prefix")).agg(*bounds)
+    levels = finest.withColumn("length", F.explode(F.lit(list(_PREFIX_LENGTHS))))
+    groups = levels.groupBy("length", F.left("prefix", "length")).agg(*bounds)
+    coarsest = groups.orderBy("length").take(len(_PREFIX_LENGTHS) * MAX_PUSHED_RANGES + 1)
+    covers = ([(row.lowest, row.highest) for row in rows] for _, rows in groupby(coarsest, lambda row: row.length))
+    return max(takewhile(lambda cover: len(cover) <= MAX_PUSHED_RANGES, covers), key=len, default=[])
+
+
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Semi join on the one column of `keys` that reaches the scan, so that a small load reads little of a table.
 
-    Few keys become a filter on their values. Otherwise their range becomes the filter, which suits time-ordered
+    Few keys become a filter on their values. Otherwise their ranges become the filter, which suits time-ordered
     event ids, and a join does the rest.
     """
     (column,) = keys.columns
     few = few_keys(keys)
     if few is not None:
         return rows.where(is_among(column, few))
-    lowest, highest = keys.agg(F.min(column), F.max(column)).first()
-    in_range = rows.where(F.col(column).between(lowest, highest))
+    in_range = rows.where(reduce(operator.or_, (F.col(column).between(*ends) for ends in key_ranges(keys))))
     return in_range.join(keys.distinct(), column, "left_semi").select(*rows.columns)
 
 
@@ -79,30 +98,6 @@ def fan_out(audience: DataFrame, items: DataFrame, on: Sequence[str], rows_per_t
     return _grid_join(audience, items, list(on), sizes, rows_per_task)
 
 
-def range_fan_out(
-    audience: DataFrame,
-    items: DataFrame,
-    on: Sequence[str],
-    zone: Column,
-    bounds: Sequence[Column],
-    may_match: str,
-    matches: str,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """`fan_out` restricted by the range condition `matches`.
-
-    A key's items are grouped into zones, each described by the aggregates `bounds`. A member only meets the
-    items of zones for which `may_match` holds, so the work follows the size of the result.
-    """
-    key = [*on, "_zone"]
-    zoned = items.withColumn("_zone", zone)
-    zones = zoned.groupBy(*key).agg(F.count("*").alias("_items"), *bounds)
-    visits = fan_out(audience, zones, on, rows_per_task).where(may_match)
-    sizes = visits.groupBy(*key, "_items").agg(F.count("*").alias("_members"))
-    joined = _grid_join(visits.select(*audience.columns, "_zone"), zoned, key, sizes, rows_per_task)
-    return joined.where(matches).drop("_zone")
-
-
 def _grid_join(audience: DataFrame, items: DataFrame, on: list[str], sizes: DataFrame, rows_per_task: int) -> DataFrame:
     # This shape repeats the fewest members and items for the number of tasks.
     rows = "least(ceil(sqrt(tasks / _items * _members)), tasks)"

@@ -13,7 +13,7 @@ from pitchwire.functions.events import is_type
 from pitchwire.functions.json_fields import integer
 from pitchwire.operators.anchored import anchored_windows, first_reports
 from pitchwire.operators.copies import event_facts
-from pitchwire.operators.joins import fan_out, look_up, range_fan_out, with_first_within
+from pitchwire.operators.joins import MAX_PUSHED_RANGES, fan_out, key_ranges, look_up, restrict, with_first_within
 from pitchwire.operators.lineage import walk_to_roots
 from pitchwire.operators.quantiles import percentiles_from_counts
 from pitchwire.operators.running import Order, count, final_values, floored_total, greatest, latest, running
@@ -126,27 +126,29 @@ def test_fan_out_spreads_keys_that_are_hot_on_either_side(spark):
     assert max(Counter((key, partition) for key, _, _, partition in found).values()) < 1_200 / 3
 
 
-def test_range_fan_out_finds_exactly_the_pairs_in_range(spark):
-    random = Random(2)
-    spans = [(random.randrange(2), n, low := random.randrange(100), low + random.randrange(30)) for n in range(60)]
-    points = [(random.randrange(2), number, random.randrange(120)) for number in range(200)]
-    joined = range_fan_out(
-        frame(spark, "key int, span int, low int, high int", spans),
-        frame(spark, "key int, point int, value int", points),
-        on=["key"],
-        zone=F.floor(F.col("value") / 10),
-        bounds=[F.min("value").alias("least"), F.max("value").alias("most")],
-        may_match="low <= most AND least < high",
-        matches="low <= value AND value < high",
-        rows_per_task=10,
-    )
-    expected = [
-        (span, point)
-        for key, span, low, high in spans
-        for other, point, value in points
-        if key == other and low <= value < high
-    ]
-    assert tuples(joined, "span", "point") == sorted(expected)
+def test_one_old_key_does_not_open_the_history_in_between(spark, tmp_path, capsys):
+    history = [f"{number * 4_099:08x}-id" for number in range(20_000)]
+    wanted = [history[3], *history[-1_500:]]
+    keys = frame(spark, "event_id string", [(key,) for key in (*wanted, None)])
+    ranges = key_ranges(keys)
+    assert len(ranges) <= MAX_PUSHED_RANGES
+    assert [key for key in history if any(low <= key <= high for low, high in ranges)] == wanted
+
+    frame(spark, "event_id string", [(key,) for key in history]).write.parquet(str(tmp_path / "seen"))
+    found = restrict(spark.read.parquet(str(tmp_path / "seen")), keys)
+    assert tuples(found) == [(key,) for key in wanted]
+    found.explain("formatted")
+    assert f"LessThanOrEqual(event_id,{history[3]})" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [("string", []), ("string", ["", *map(chr, range(33, 2_000))]), ("bigint", list(range(-5_000, 5_000, 7)))],
+)
+def test_key_ranges_cover_every_key(spark, kind, values):
+    ranges = key_ranges(frame(spark, f"key {kind}", [(value,) for value in values]))
+    assert len(ranges) <= MAX_PUSHED_RANGES
+    assert all(any(low <= value <= high for low, high in ranges) for value in values)
 
 
 def test_first_within_takes_the_earliest_candidate_in_reach(spark):
