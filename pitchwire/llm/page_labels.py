@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchwire.llm.corpus import join_groups
+
 # The character references that HTML escaping produces, the ampersand last.
 _REFERENCES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&#x27;": "'", "&amp;": "&"}
 
@@ -34,4 +36,4 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
     texts = documents.where("text != ''").select("doc_id", fingerprint(F.col("text")))
     verdicts = texts.join(votes, "doc_id").groupBy("fingerprint").agg((F.avg("bad") > 0.5).alias("bad"))
     articles = pages.select("url", fingerprint(article_text(F.col("html"))))
-    return articles.join(verdicts, "fingerprint").select("url", "bad")
+    return join_groups(articles, verdicts, ["fingerprint"]).select("url", "bad")
