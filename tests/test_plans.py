@@ -184,7 +184,7 @@ def test_replays_are_whole_when_numbers_restart_and_jump(spark):
         for size in (200, 60)
     )
     events = [event(f"e{n}", second=time, match_id=match, sequence_number=number) for n, match, number, time in sent]
-    columns = "action_id bigint, client_id string, action string, match_id string, last_sequence int, acted_at timestamp"
+    columns = "action_id long, client_id string, action string, match_id string, last_sequence int, acted_at timestamp"
     actions = frame(spark, columns, [(n, "c", "connect", match, seen, at(time)) for n, match, seen, time in asked])
     expected = [
         (action, f"e{n}")
