@@ -1,4 +1,8 @@
-"""Removal of repeated groups of lines, found by content-defined chunking. Written in column expressions only."""
+"""Removal of repeated groups of lines. Written in column expressions only.
+
+Two kinds of groups are compared: content-defined chunks, and every pair of successive lines that are not blank.
+The pairs find what chunks cannot: a short passage, or the edge of a long one, that shares its chunk with other lines.
+"""
 
 from __future__ import annotations
 
@@ -23,6 +27,14 @@ def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
     and a passage is cut alike wherever it stands. Unless the text is shorter, every chunk has more than `radius`
     lines, and the mean is twice the radius plus one.
     """
+
+    def cut(lines: Column) -> Column:
+        return F.transform(_chunk_spans(lines, window, radius), lambda span: _spelled(lines, span))
+
+    return F.when(text.isNotNull(), let(F.split(text, "\n"), cut))
+
+
+def _chunk_spans(lines: Column, window: int, radius: int) -> Column:
     if window < 1 or radius < 1:
         raise ValueError("The window and the radius must be at least one line")
 
@@ -41,60 +53,92 @@ def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
 
         return F.filter(F.sequence(F.lit(1), F.size(rolled)), is_end)
 
-    def cut(lines: Column) -> Column:
-        def chunks(counts: Column) -> Column:
-            starts = F.slice(F.array_prepend(counts, 0), 1, F.size(counts))
-            return F.zip_with(starts, counts, lambda a, b: F.array_join(F.slice(lines, a + 1, b - a), "\n"))
+    def spans(counts: Column) -> Column:
+        starts = F.slice(F.array_prepend(counts, 0), 1, F.size(counts))
+        return F.zip_with(starts, counts, lambda start, stop: _span(start, stop, is_chunk=True))
 
-        return let(let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolling), ends), chunks)
+    return let(let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolling), ends), spans)
+
+
+def _pair_spans(lines: Column) -> Column:
+    """From each line that is not blank to the next such line, with the blank ones between them."""
+
+    def spans(filled: Column) -> Column:
+        seconds = F.slice(filled, 2, F.size(filled))
+        return F.transform(seconds, lambda second, n: _span(F.get(filled, n), second + 1, is_chunk=False))
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda n: F.get(lines, n).rlike(r"\S")), spans)
 
-    return F.when(text.isNotNull(), let(F.split(text, "\n"), cut))
+
+def _group_spans(lines: Column, window: int, radius: int) -> Column:
+    """A text's chunks and then its pairs. A group's number is its place in this array."""
+    return F.concat(_chunk_spans(lines, window, radius), _pair_spans(lines))
+
+
+def _span(start: Column, stop: Column, is_chunk: bool) -> Column:
+    return F.struct(start.alias("start"), stop.alias("stop"), F.lit(is_chunk).alias("is_chunk"))
+
+
+def _spelled(lines: Column, span: Column) -> Column:
+    return F.array_join(F.slice(lines, span.start + 1, span.stop - span.start), "\n")
 
 
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
 
-def repeated_chunks(documents: DataFrame, window: int = 2, radius: int = 1, min_bytes: int = 32) -> DataFrame:
-    """For documents with distinct ids, `doc_id` and the numbers from 0 of its `repeated` chunks, if it has any.
+def repeated_groups(documents: DataFrame, window: int = 2, radius: int = 1, min_bytes: int = 32) -> DataFrame:
+    """For documents with distinct ids, `doc_id`, the numbers of its `repeated` groups, if any, and their `n_chunks`.
 
-    Fingerprints nominate the chunks, and only those are shuffled and compared byte for byte. Both groupings
-    combine on the map side, so a chunk may be in any share of the documents.
+    Fingerprints nominate the groups, and only those are shuffled and compared byte for byte. Both groupings
+    combine on the map side, so a group may be in any share of the documents.
     """
-    texts = documents.select("doc_id", "text")
-    chunks = line_chunks(F.col("text"), window, radius)
+
+    def groups(numbers: Column | None = None) -> Column:
+        def of_lines(lines: Column) -> Column:
+            def of_spans(spans: Column) -> Column:
+                def group(number: Column) -> Column:
+                    span = F.get(spans, number)
+                    passage = _spelled(lines, span).alias("passage")
+                    return F.struct(number.alias("number"), span.is_chunk.alias("is_chunk"), passage)
+
+                return F.transform(F.sequence(F.lit(0), F.size(spans) - 1) if numbers is None else numbers, group)
+
+            return let(_group_spans(lines, window, radius), of_spans)
+
+        return F.inline(let(F.split("text", "\n"), of_lines))
+
+    texts, content = documents.select("doc_id", "text").where(F.col("text").contains("\n")), ["is_chunk", "passage"]
     with workspace(documents.sparkSession, "line-chunks") as keep:
         prints = keep(
-            texts.select("doc_id", F.posexplode(chunks).alias("number", "chunk"))
-            .where((F.octet_length("chunk") >= min_bytes) & F.col("chunk").rlike(_TWO_FILLED_LINES))
-            .select("doc_id", "number", F.xxhash64("chunk").alias("fingerprint"))
+            texts.select("doc_id", groups())
+            .where((F.octet_length("passage") >= min_bytes) & F.col("passage").rlike(_TWO_FILLED_LINES))
+            .select("doc_id", "number", F.xxhash64(*content).alias("fingerprint"))
         )
         suspects = with_group_values(prints, ["fingerprint"], F.count("*").alias("uses"), having="uses > 1")
         nominated = keep(suspects.groupBy("doc_id").agg(F.collect_list("number").alias("numbers")))
         nominated = broadcast_if_small(nominated, "8 * size(numbers)")
 
-        def spelled(every: Column) -> Column:
-            return F.transform("numbers", lambda n: F.struct(n.alias("number"), F.get(every, n).alias("chunk")))
-
-        copies = keep(texts.join(nominated, "doc_id").select("doc_id", F.inline(let(chunks, spelled))))
+        copies = keep(texts.join(nominated, "doc_id").select("doc_id", groups(F.col("numbers"))))
         place = F.struct("doc_id", "number")
-        later = with_group_values(copies, ["chunk"], F.min(place).alias("first")).where(place != F.col("first"))
-        return stored(later.groupBy("doc_id").agg(F.collect_list("number").alias("repeated")), "repeated-chunks")
+        later = with_group_values(copies, content, F.min(place).alias("first")).where(place != F.col("first"))
+        found = (F.collect_list("number").alias("repeated"), F.count_if("is_chunk").alias("n_chunks"))
+        return stored(later.groupBy("doc_id").agg(*found), "repeated-groups")
 
 
 def dedup_lines(documents: DataFrame, window: int = 2, radius: int = 1, min_bytes: int = 32) -> DataFrame:
-    """Take out of `text` every chunk that came before, in a document with a smaller id or earlier in its own.
+    """Take out of `text` every group of lines that came before, in a document with a smaller id or earlier in its own.
 
-    A chunk counts if it has two lines that are not blank and `min_bytes`, so a line alone always stays. The
-    result has one row per document, the input's columns, and `n_removed_chunks` and `n_removed_chars`, which
-    replace columns of these names. Null stays null, and a text that loses all chunks becomes empty. Ids follow
-    `one_row_per_id`.
+    A group counts if it has two lines that are not blank and `min_bytes`, so a line alone always stays. The
+    result has one row per document, the input's columns, and `n_removed_chunks` (chunks that came before as a
+    whole) and `n_removed_chars` (all that is lost), which replace columns of these names. Null stays null, and a
+    text that loses all lines becomes empty. Ids follow `one_row_per_id`.
     """
     lost = F.coalesce(F.length("document.text") - F.length("after"), F.lit(0))
     result = (
         F.col("document")
         .withField("text", F.col("after"))
-        .withField("n_removed_chunks", F.coalesce(F.array_size("repeated"), F.lit(0)).cast("long"))
+        .withField("n_removed_chunks", F.coalesce("n_chunks", F.lit(0)).cast("long"))
         .withField("n_removed_chars", lost.cast("long"))
     )
     return _rewritten(documents, window, radius, min_bytes).select(result.alias("result")).select("result.*")
@@ -107,15 +151,20 @@ def drop_repeated_lines(documents: DataFrame, window: int = 2, radius: int = 1,
 
 
 def _rewritten(documents: DataFrame, window: int, radius: int, min_bytes: int) -> DataFrame:
-    """Each row as the struct `document`, its `repeated` chunks or null, and its text `after` their removal."""
+    """Each row as the struct `document`, its `repeated_groups` or nulls, and its text `after` their removal."""
     documents = one_row_per_id(documents)
-    repeated = broadcast_if_small(repeated_chunks(documents, window, radius, min_bytes), "8 * size(repeated)")
+    repeated = broadcast_if_small(repeated_groups(documents, window, radius, min_bytes), "8 + 8 * size(repeated)")
+
+    def without_repeats(lines: Column) -> Column:
+        def covered(spans: Column) -> Column:
+            later = F.transform("repeated", lambda number: F.get(spans, number))
+            return F.flatten(F.transform(later, lambda span: F.sequence(span.start, span.stop - 1)))
 
-    def without_repeats(chunks: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), "repeated")
-        return F.array_join(F.transform(kept, lambda number: F.get(chunks, number)), "\n")
+        gone = let(_group_spans(lines, window, radius), covered)
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
     before = F.col("document.text")
-    after = F.when(F.isnull("repeated"), before).otherwise(let(line_chunks(before, window, radius), without_repeats))
+    after = F.when(F.isnull("repeated"), before).otherwise(let(F.split(before, "\n"), without_repeats))
     joined = documents.select("doc_id", F.struct("*").alias("document")).join(repeated, "doc_id", "left")
     return joined.withColumn("after", after)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ def lines(count: int) -> list[str]:
     return [prose(RNG, 6) for _ in range(count)]
 
 
+def is_filled(line: str) -> bool:
+    return bool(line.strip())
+
+
 TEXTS = {
     **{shift: "\n".join([*lines(shift), *PASSAGE, *lines(3)]) for shift in range(6)},
     10: "\n".join(PASSAGE * 3),
@@ -48,16 +53,25 @@ def test_chunks_spell_the_text_and_have_several_lines(chunks):
         assert "\n" not in (text or "") or all("\n" in chunk for chunk in chunks[doc_id])
 
 
-def test_removal_equals_a_loop_over_the_chunks(chunks, result):
-    seen = set()
+def test_removal_equals_a_loop_over_the_chunks_and_pairs(chunks, result):
+    seen_chunks, seen_pairs = set(), set()
     for doc_id in sorted(TEXTS):
-        kept = []
+        own, gone, start, n_chunks = (TEXTS[doc_id] or "").split("\n"), set(), 0, 0
         for chunk in chunks[doc_id] or ():
-            counts = len(chunk.encode()) >= 32 and sum(bool(line.strip()) for line in chunk.split("\n")) > 1
-            kept += [] if counts and chunk in seen else [chunk]
-            seen.add(chunk)
+            stop = start + chunk.count("\n") + 1
+            if len(chunk.encode()) >= 32 and chunk in seen_chunks and sum(map(is_filled, own[start:stop])) > 1:
+                gone.update(range(start, stop))
+                n_chunks += 1
+            seen_chunks.add(chunk)
+            start = stop
+        for first, second in pairwise(number for number, line in enumerate(own) if is_filled(line)):
+            pair = "\n".join(own[first : second + 1])
+            if len(pair.encode()) >= 32 and pair in seen_pairs:
+                gone.update(range(first, second + 1))
+            seen_pairs.add(pair)
+        kept = [line for number, line in enumerate(own) if number not in gone]
         assert result[doc_id]["text"] == (None if TEXTS[doc_id] is None else "\n".join(kept))
-        assert result[doc_id]["n_removed_chunks"] == len(chunks[doc_id] or ()) - len(kept)
+        assert result[doc_id]["n_removed_chunks"] == n_chunks
     assert result.keys() == TEXTS.keys()
 
 
@@ -67,5 +81,18 @@ def test_a_passage_goes_at_any_shift_but_a_single_line_stays(result):
     assert (result[1]["repeated"], result[1]["document"], result[1]["after"]) == ("repeated", "document", "after")
 
 
+@pytest.mark.parametrize("separator", ["\n", "\n\n"])
+def test_short_passages_go_whole_wherever_they_stand(spark, separator):
+    rng, texts, expected = random.Random(5), {}, {}
+    for n_lines in range(2, 6):
+        passage = separator.join(prose(rng, 30) for _ in range(n_lines))
+        for shift in range(8):
+            head, tail = ([prose(rng, 30) for _ in range(count)] for count in (shift, 7 - shift))
+            doc_id = 10 * n_lines + shift
+            texts[doc_id] = "\n".join([*head, passage, *tail, passage])
+            expected[doc_id] = "\n".join([*head, *tail] if shift else [passage, *tail])
+    assert {doc_id: row["text"] for doc_id, row in by_id(dedup_lines(corpus(spark, texts))).items()} == expected
+
+
 def test_empty_table(spark):
     assert dedup_lines(corpus(spark, {})).count() == 0
