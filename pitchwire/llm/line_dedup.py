@@ -1,7 +1,8 @@
 """Removal of repeated groups of lines. Written in column expressions only.
 
 Two kinds of groups are compared: content-defined chunks, and every pair of successive lines that are not blank.
-The pairs find what chunks cannot: a short passage, or the edge of a long one, that shares its chunk with other lines.
+The pairs find what chunks cannot: a short passage, or the edge of a long one, that shares its chunk with other lines,
+and a run of equal lines, which has no boundary inside it.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
 
-def repeated_groups(documents: DataFrame, window: int = 2, radius: int = 1, min_bytes: int = 32) -> DataFrame:
+def repeated_groups(documents: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     """For documents with distinct ids, `doc_id`, the numbers of its `repeated` groups, if any, and their `n_chunks`.
 
     Fingerprints nominate the groups, and only those are shuffled and compared byte for byte. Both groupings
@@ -112,7 +113,7 @@ def repeated_groups(documents: DataFrame, window: int = 2, radius: int = 1, min_
     with workspace(documents.sparkSession, "line-chunks") as keep:
         prints = keep(
             texts.select("doc_id", groups())
-            .where((F.octet_length("passage") >= min_bytes) & F.col("passage").rlike(_TWO_FILLED_LINES))
+            .where(F.col("passage").rlike(_TWO_FILLED_LINES))
             .select("doc_id", "number", F.xxhash64(*content).alias("fingerprint"))
         )
         suspects = with_group_values(prints, ["fingerprint"], F.count("*").alias("uses"), having="uses > 1")
@@ -126,13 +127,14 @@ def repeated_groups(documents: DataFrame, window: int = 2, radius: int = 1, min_
         return stored(later.groupBy("doc_id").agg(*found), "repeated-groups")
 
 
-def dedup_lines(documents: DataFrame, window: int = 2, radius: int = 1, min_bytes: int = 32) -> DataFrame:
+def dedup_lines(documents: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     """Take out of `text` every group of lines that came before, in a document with a smaller id or earlier in its own.
 
-    A group counts if it has two lines that are not blank and `min_bytes`, so a line alone always stays. The
-    result has one row per document, the input's columns, and `n_removed_chunks` (chunks that came before as a
-    whole) and `n_removed_chars` (all that is lost), which replace columns of these names. Null stays null, and a
-    text that loses all lines becomes empty. Ids follow `one_row_per_id`.
+    A group counts if it has two lines that are not blank, however short. So a line alone always stays, and a run
+    of three or more equal lines keeps only its first. The result has one row per document, the input's columns,
+    and `n_removed_chunks` (chunks that came before as a whole) and `n_removed_chars` (all that is lost), which
+    replace columns of these names. Null stays null, and a text that loses all but blank lines becomes empty. Ids
+    follow `one_row_per_id`.
     """
     lost = F.coalesce(F.length("document.text") - F.length("after"), F.lit(0))
     result = (
@@ -141,19 +143,19 @@ def dedup_lines(documents: DataFrame, window: int = 2, radius: int = 1, min_byte
         .withField("n_removed_chunks", F.coalesce("n_chunks", F.lit(0)).cast("long"))
         .withField("n_removed_chars", lost.cast("long"))
     )
-    return _rewritten(documents, window, radius, min_bytes).select(result.alias("result")).select("result.*")
+    return _rewritten(documents, window, radius).select(result.alias("result")).select("result.*")
 
 
-def drop_repeated_lines(documents: DataFrame, window: int = 2, radius: int = 1, min_bytes: int = 32) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     """Like `dedup_lines`, but with the input's columns alone, and without the documents that lose all their text."""
-    left = _rewritten(documents, window, radius, min_bytes).where("repeated IS NULL OR after != ''")
+    left = _rewritten(documents, window, radius).where("repeated IS NULL OR after != ''")
     return left.select(F.col("document").withField("text", F.col("after")).alias("result")).select("result.*")
 
 
-def _rewritten(documents: DataFrame, window: int, radius: int, min_bytes: int) -> DataFrame:
+def _rewritten(documents: DataFrame, window: int, radius: int) -> DataFrame:
     """Each row as the struct `document`, its `repeated_groups` or nulls, and its text `after` their removal."""
     documents = one_row_per_id(documents)
-    repeated = broadcast_if_small(repeated_groups(documents, window, radius, min_bytes), "8 + 8 * size(repeated)")
+    repeated = broadcast_if_small(repeated_groups(documents, window, radius), "8 + 8 * size(repeated)")
 
     def without_repeats(lines: Column) -> Column:
         def covered(spans: Column) -> Column:
@@ -162,7 +164,8 @@ def _rewritten(documents: DataFrame, window: int, radius: int, min_bytes: int) -
 
         gone = let(_group_spans(lines, window, radius), covered)
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+        rest = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+        return let(rest, lambda text: F.when(text.rlike(r"\S"), text).otherwise(""))
 
     before = F.col("document.text")
     after = F.when(F.isnull("repeated"), before).otherwise(let(F.split(before, "\n"), without_repeats))

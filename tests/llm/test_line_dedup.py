@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from pitchwire.llm.line_dedup import dedup_lines, line_chunks
+from pitchwire.llm.line_dedup import dedup_lines, drop_repeated_lines, line_chunks
 from tests.llm.texts import ODD_TEXTS, by_id, corpus, prose, runs_python, table
 
 RNG = random.Random(2)
@@ -59,14 +59,14 @@ def test_removal_equals_a_loop_over_the_chunks_and_pairs(chunks, result):
         own, gone, start, n_chunks = (TEXTS[doc_id] or "").split("\n"), set(), 0, 0
         for chunk in chunks[doc_id] or ():
             stop = start + chunk.count("\n") + 1
-            if len(chunk.encode()) >= 32 and chunk in seen_chunks and sum(map(is_filled, own[start:stop])) > 1:
+            if chunk in seen_chunks and sum(map(is_filled, own[start:stop])) > 1:
                 gone.update(range(start, stop))
                 n_chunks += 1
             seen_chunks.add(chunk)
             start = stop
         for first, second in pairwise(number for number, line in enumerate(own) if is_filled(line)):
             pair = "\n".join(own[first : second + 1])
-            if len(pair.encode()) >= 32 and pair in seen_pairs:
+            if pair in seen_pairs:
                 gone.update(range(first, second + 1))
             seen_pairs.add(pair)
         kept = [line for number, line in enumerate(own) if number not in gone]
@@ -94,5 +94,19 @@ def test_short_passages_go_whole_wherever_they_stand(spark, separator):
     assert {doc_id: row["text"] for doc_id, row in by_id(dedup_lines(corpus(spark, texts))).items()} == expected
 
 
+def test_a_run_of_equal_lines_keeps_its_first(spark):
+    texts = {1: "\n".join(["ok"] * 100), 2: "head\n" + "la\n" * 100 + "tail", 3: "a\nb\n" * 50 + "c", 4: "no\nno"}
+    rows = by_id(dedup_lines(corpus(spark, texts)))
+    assert [rows[doc_id]["text"] for doc_id in texts] == ["ok", "head\nla\ntail", "a\nb\nc", "no\nno"]
+    assert [rows[doc_id]["n_removed_chars"] for doc_id in texts] == [297, 297, 196, 0]
+
+
+def test_an_exact_copy_leaves_no_stub(spark):
+    originals = {1: "a\nb", 2: "one line that is longer than the others\nc\nd\ne\nf\ng", 3: "\n \n\nh\n\ni\n \n\n\n"}
+    copies = {10 + doc_id: text for doc_id, text in originals.items()}
+    rows = by_id(drop_repeated_lines(corpus(spark, originals | copies)))
+    assert {doc_id: row["text"] for doc_id, row in rows.items()} == originals
+
+
 def test_empty_table(spark):
     assert dedup_lines(corpus(spark, {})).count() == 0
