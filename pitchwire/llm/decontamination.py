@@ -5,28 +5,30 @@ enough of that set must hold one of its rarest few shingles, the prefix. Documen
 alone; a match fixes where the window would begin, which rules out those that would overhang the document, and the
 rest are verified word for word.
 
-The benchmark's index is broadcast, so the corpus is read twice, to count shingles and to match them, and never
-shuffled. A benchmark beyond the size bound is split, and takes two such reads per part.
+The index of a small benchmark is broadcast, so the corpus is never shuffled. Beyond the size bound, windows,
+frequencies and prefixes are tables that Spark joins. Either way the corpus is read twice, to count and to match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchwire.llm.arrays import as_strings, lists, offsets_of, owners, ranges, text_batches, weighted_slices
-from pitchwire.llm.cluster import broadcast_if_small, once_per_worker, stored
-from pitchwire.llm.corpus import document_texts, one_row_per_id
+from pitchwire.llm.cluster import Keep, broadcast_if_small, once_per_worker, partitions_for, stored, workspace
+from pitchwire.llm.corpus import document_texts, join_groups, one_row_per_id
 from pitchwire.llm.words import ASCII_NON_ALPHANUMERICS, Words
 
 SHINGLE_WORDS = 3
 CANDIDATES_AT_ONCE = 2**16
+ITEM_BYTES_PER_TASK = 2 * 2**20
+# A shingle's top bits choose one of the filter's slots of 64 flags, which makes 16 MB in all.
+FILTER_SLOT_BITS = 21
 
 
 def find_contamination(
@@ -34,7 +36,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 10,
     containment: float = 1.0,
-    benchmark_bytes_per_pass: int = 4 * 2**20,
+    max_broadcast_bytes: int = 4 * 2**20,
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_words`, the numbers from 0 of its `hit_words`, and the `item_ids` it holds.
 
@@ -51,15 +53,10 @@ def find_contamination(
     texts = document_texts(documents)
     items = benchmark.select("item_id", F.col("text").cast("string")).where("text != ''").distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    passes = -(-n_bytes // benchmark_bytes_per_pass)
-    if passes == 1:
+    if n_bytes <= max_broadcast_bytes:
         return _scan(texts, items, window_words, containment)
-
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    found = [stored(_scan(texts, items.where(part == n), window_words, containment), "hits") for n in range(passes)]
-    names = ("hit_words", "item_ids")
-    merged = [F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in names]
-    return reduce(DataFrame.union, found).groupBy("doc_id", "n_words").agg(*merged)
+    spread = items.repartition(partitions_for(items.sparkSession, n_bytes, ITEM_BYTES_PER_TASK))
+    return _join(texts, spread, window_words, containment)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -70,7 +67,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words:
 
 
 def _scan(texts: DataFrame, items: DataFrame, window_words: int, containment: float) -> DataFrame:
-    """Match all texts against a part of the benchmark that is within the size bound."""
+    """Match all texts against a benchmark that is within the size bound."""
     windows = _Windows(items.toArrow().sort_by("item_id"), window_words)
     index = _PrefixIndex(windows, _count_in_corpus(texts, windows.shingles), containment)
     shipped = once_per_worker(texts.sparkSession, lambda: index)
@@ -99,6 +96,127 @@ def _count_in_corpus(texts: DataFrame, shingles: _ShingleTable) -> np.ndarray:
     return np.bincount(totals["shingle"].to_numpy(), totals["uses"].to_numpy(), n_shingles)
 
 
+def _join(texts: DataFrame, items: DataFrame, window_words: int, containment: float) -> DataFrame:
+    """Match all texts against a benchmark of any size. Joins are of stored tables, so Spark can split a hot key."""
+    with workspace(texts.sparkSession, "contamination") as keep:
+        windows = keep(_window_table(items, window_words))
+        scanned = keep(_filtered_shingles(texts, windows))
+        found = scanned.select("doc_id", "n_words", F.inline(F.arrays_zip("at", "shingle")))
+        prefixes = broadcast_if_small(keep(_prefix_table(windows, found, containment)), "16")
+        candidates = keep(
+            found.join(prefixes, "shingle")
+            .withColumn("start", F.col("at") - F.col("place"))
+            .where("start >= 0 AND start + length <= n_words")
+            .select("doc_id", "start", "window_id", "needed")
+        )
+        occurrences = keep(_verified(candidates, texts, windows, window_words, keep))
+
+        covered = occurrences.selectExpr("doc_id", "explode(sequence(start, start + length - 1)) AS hit_words")
+        held = occurrences.select("doc_id", "window_id").distinct().join(windows, "window_id")
+        named = keep(held.select("doc_id", F.explode("item_ids").alias("item_ids")))
+        result = scanned.select("doc_id", "n_words")
+        for name, rows in (("hit_words", covered), ("item_ids", named)):
+            listed = rows.groupBy("doc_id").agg(F.sort_array(F.collect_set(name)).alias(name))
+            result = result.join(listed, "doc_id", "left").withColumn(name, F.coalesce(name, F.array()))
+        return stored(result, "hits")
+
+
+def _with_words(rows: DataFrame, window_words: int) -> DataFrame:
+    """Replace `text` by its `words`, and the hashes of the `shingles` from each on as a window would have them."""
+    others = rows.drop("text").schema
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            words = Words(batch["text"], ASCII_NON_ALPHANUMERICS)
+            sizes = np.minimum(words.counts, min(window_words, SHINGLE_WORDS))[owners(words.counts)]
+            hashes = np.choose(sizes - 1, [words.shingles(size) for size in range(1, SHINGLE_WORDS + 1)])
+            columns = {name: batch[name] for name in others.names}
+            columns["words"] = lists(words.spelled(np.arange(len(hashes))), words.offsets)
+            yield pa.record_batch(columns | {"shingles": lists(hashes.view(np.int64), words.offsets)})
+
+    kept = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in others)
+    return rows.mapInArrow(split, f"{kept}, words array<binary>, shingles array<long>")
+
+
+def _window_table(items: DataFrame, window_words: int) -> DataFrame:
+    """The distinct windows: `window_id`, their `words`, `length` and `shingles`, and the `item_ids` they are in."""
+    length = F.least(F.size("words"), F.lit(window_words))
+
+    def window(start: Column) -> Column:
+        shingles = F.slice("shingles", start, F.greatest(length - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.struct(F.slice("words", start, length).alias("words"), shingles.alias("shingles"))
+
+    return (
+        _with_words(items, window_words)
+        .where("size(words) > 0")
+        .select("item_id", F.inline(F.transform(F.sequence(F.lit(1), F.size("words") - length + 1), window)))
+        .groupBy("words", "shingles")
+        .agg(F.collect_set("item_id").alias("item_ids"))
+        .withColumns({"window_id": F.monotonically_increasing_id(), "length": F.size("words")})
+    )
+
+
+def _filtered_shingles(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each text's `n_words`, and as the arrays `at` and `shingle`, those of its shingles that a window may have.
+
+    A filter of fixed size spares the others the shuffle. It passes every shingle of a window, and some by chance.
+    """
+    sizes = [size for (size,) in windows.select(F.least("length", F.lit(SHINGLE_WORDS))).distinct().collect()]
+    shift = 64 - FILTER_SLOT_BITS
+    slots = windows.select(F.explode("shingles").alias("shingle")).groupBy(F.shiftrightunsigned("shingle", shift))
+    numbers, flags = slots.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))")).toArrow().columns
+    table = np.zeros(2**FILTER_SLOT_BITS, np.uint64)
+    table[numbers.to_numpy()] = flags.to_numpy().view(np.uint64)
+    shipped = once_per_worker(texts.sparkSession, lambda: table)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            words, found = Words(batch["text"], ASCII_NON_ALPHANUMERICS), [np.empty((2, 0), np.int64)]
+            text = owners(words.counts)
+            for size in sizes:
+                hashes = words.shingles(size)
+                at = np.flatnonzero((shipped()[hashes >> np.uint64(shift)] >> (hashes & np.uint64(63))) & np.uint64(1))
+                at = at[at + size <= words.offsets[text[at] + 1]]
+                found.append(np.stack([at, hashes[at].view(np.int64)]))
+            pairs = np.concatenate(found, axis=1)
+            at, shingle = pairs[:, np.argsort(pairs[0])]
+            offsets, places = np.searchsorted(at, words.offsets), (at - words.offsets[text[at]]).astype(np.int32)
+            columns = {"at": lists(places, offsets), "shingle": lists(shingle, offsets)}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, **columns})
+
+    return texts.mapInArrow(find, "doc_id long, n_words long, at array<int>, shingle array<long>")
+
+
+def _prefix_table(windows: DataFrame, found: DataFrame, containment: float) -> DataFrame:
+    """Each window's rarest shingles with their `place`, its `length`, and how many of its shingles are `needed`."""
+    needed = F.greatest(F.ceil(containment * F.size("shingles") - 1e-9), F.lit(1))
+    counts = needed.alias("needed"), (F.size("shingles") - needed + 1).alias("prefix_length")
+    places = windows.select("window_id", "length", *counts, F.posexplode("shingles").alias("place", "shingle"))
+    counted = join_groups(places, found.groupBy("shingle").agg(F.count("*").alias("uses")), ["shingle"], "left")
+    rank = F.row_number().over(Window.partitionBy("window_id").orderBy(F.asc_nulls_first("uses"), "place"))
+    # A shingle that no text has takes up its place in the prefix, but cannot match.
+    prefixes = counted.withColumn("rank", rank).where("rank <= prefix_length AND uses IS NOT NULL")
+    return prefixes.select("shingle", "place", "window_id", "length", "needed")
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, windows: DataFrame, window_words: int, keep: Keep) -> DataFrame:
+    """The candidates whose stretch has enough of the window's shingles in their places, by comparing bytes."""
+
+    def stretch(start: Column) -> Column:
+        return F.struct(start.alias("start"), F.slice("words", start + 1, window_words).alias("stretch"))
+
+    def in_place(_: Column, place: Column) -> Column:
+        size = F.least("length", F.lit(SHINGLE_WORDS))
+        return F.slice("stretch", place + 1, size) == F.slice("words", place + 1, size)
+
+    starts = keep(candidates.groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+    suspects = _with_words(texts.join(broadcast_if_small(starts, "8 * size(starts)"), "doc_id"), window_words)
+    stretches = keep(suspects.select("doc_id", F.inline(F.transform("starts", stretch))))
+    pairs = candidates.join(stretches, ["doc_id", "start"]).join(windows, "window_id")
+    verified = pairs.where(F.size(F.filter("shingles", in_place)) >= F.col("needed"))
+    return verified.select("doc_id", "start", "length", "window_id")
+
+
 class _ShingleTable:
     """Numbers the benchmark's shingles, of the given sizes, and finds them in texts."""
 

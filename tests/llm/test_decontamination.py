@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from pitchwire.llm import decontamination
 from pitchwire.llm.decontamination import find_contamination
 from pitchwire.llm.queries import benchmark_contamination
 from tests.compare import assert_same_rows
@@ -40,8 +41,8 @@ def brute_force(texts: dict[int, str | None], items: list[tuple], containment: f
     return rows
 
 
-@pytest.mark.parametrize(("containment", "bytes_per_pass"), [(1.0, 2**20), (1.0, 200), (0.5, 2**20)])
-def test_equals_brute_force(spark, containment, bytes_per_pass):
+@pytest.mark.parametrize(("containment", "broadcast_bytes"), [(1.0, 2**20), (1.0, 200), (0.5, 2**20), (0.5, 200)])
+def test_equals_brute_force(spark, containment, broadcast_bytes):
     rng = random.Random(7)
     long, dull = prose(rng, 25), prose(rng, 14, vocabulary=2)
     named = [("10", long), ("9", long[20:]), ("9", long[20:]), ("dull", dull), ("two", "Ünï, 😀!"), ("one", "X")]
@@ -57,7 +58,7 @@ def test_equals_brute_force(spark, containment, bytes_per_pass):
     ]
     texts = dict(enumerate(made_up))
     documents = corpus(spark, texts, "item_id", "hit_words")
-    result = find_contamination(documents, table(spark, items, ITEMS), 10, containment, bytes_per_pass)
+    result = find_contamination(documents, table(spark, items, ITEMS), 10, containment, broadcast_bytes)
     assert by_id(result) == brute_force(texts, items, containment)
 
 
@@ -66,6 +67,22 @@ def test_empty_tables(spark, texts, items):
     assert by_id(find_contamination(corpus(spark, texts), table(spark, items, ITEMS))) == brute_force(texts, items, 1)
 
 
+def test_a_large_benchmark_takes_two_reads_of_the_corpus(spark, monkeypatch):
+    rng, rows_read = random.Random(3), spark.sparkContext.accumulator(0)
+    items = [(str(number), prose(rng, 20), 0) for number in range(8)]
+    texts = {1: f"{items[0][1]} and {items[7][1]}", 2: prose(rng, 30), 3: ""}
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    documents = table(spark, texts.items(), "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "document_texts", lambda rows: rows.mapInArrow(counted, rows.schema))
+    assert by_id(find_contamination(documents, table(spark, items, ITEMS), 10, 1, 200)) == brute_force(texts, items, 1)
+    assert rows_read.value == 2 * len(texts)
+
+
 def test_the_report_equals_its_sql(spark, data_dir):
     folder = data_dir / "sf0.001"
     expected = plain_result("benchmark_contamination", folder, "documents", "benchmark")
