@@ -8,6 +8,9 @@ and each block also sees the rows just after its end, which its last window may
    next block's.
 2. Follow these small tables along each key to learn how many rows every block really gives away.
 3. Resolve all blocks in parallel.
+
+The results have about as many rows as the input, but Spark estimates exploded arrays far too small and would
+broadcast them. They are therefore marked for merge joins.
 """
 
 from __future__ import annotations
@@ -76,7 +79,7 @@ def anchored_windows(
         *by, "block", tabulate("points", "block").alias("taken")
     )
     return (
-        blocks.join(_follow_tables(tables, by, span), ["block", *by], "left")
+        blocks.join(_follow_tables(tables, by, span).hint("merge"), ["block", *by], "left")
         .withColumn("openers", resolve("points", "block", "given_away"))
         .selectExpr(*by, "inline(zip_with(points, openers, (point, i) -> (point, get(points, i) AS opener)))")
         .where("opener IS NOT NULL")
@@ -89,7 +92,7 @@ def with_window_start(rows: DataFrame, by: Sequence[str], at: str, seconds: int)
     timed = rows.withColumn("at", F.unix_micros(at))
     windows = anchored_windows(timed.select(*by, "at"), by, seconds * MICROS_PER_SECOND)
     starts = windows.select(*by, "at", F.timestamp_micros("opener.at").alias("opened_at"))
-    return timed.join(starts, ["at", *by]).drop("at")
+    return timed.join(starts.hint("merge"), ["at", *by]).drop("at")
 
 
 def first_reports(
@@ -110,7 +113,7 @@ def first_reports(
             .drop("accepted_at")
         )
     openers = anchored_windows(instants, ["key"], ttl - 1).where("at = opener.at")
-    return openers.selectExpr(row_id, "true AS first_report")
+    return openers.selectExpr(row_id, "true AS first_report").hint("merge")
 
 
 def _follow_tables(tables: DataFrame, by: Sequence[str], span: int) -> DataFrame:
