@@ -39,3 +39,9 @@ def test_the_gateway_broadcasts_neither_windows_nor_first_reports(tables, capsys
     decided = gateway.decide_outcomes(gateway.number_events(events), gateway.find_first_reports(events))
     assert inputs_of("BroadcastExchange", decided, capsys) == []
     assert tuples(decided, "sequence_number", "outcome") == [(1, "PUBLISHED"), (2, "DUPLICATE")]
+
+
+def test_the_gateway_counters_broadcast_no_events(spark, tables, capsys):
+    counters = all_queries()["gateway_counters"](spark, tables.folder)
+    assert inputs_of("BroadcastExchange", counters, capsys) == []
+    assert tuples(counters, "counter", "total") == [("deduplicated", 1), ("produced", 1), ("received", 3)]
