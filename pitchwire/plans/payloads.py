@@ -145,13 +145,14 @@ def match_typed_names(
         "if(event_type = 'GOAL_SCORED', scorer_name, player_name) AS typed_name",
     ).where("typed_name IS NOT NULL")
     name = ["team_id", "typed_name"]
-    unidentified = look_up(named, players.selectExpr("player_id", "true AS known"), "player_id")
+    # Spark would broadcast the players, and all their trigrams, going by the size of their compressed files.
+    unidentified = look_up(named, players.selectExpr("player_id", "true AS known").hint("merge"), "player_id")
     unidentified = unidentified.where("known IS NULL").select("event_id", *name)
 
     typed = _by_trigram(unidentified.select(*name).distinct(), "typed_name", "typed_size")
     listed = _by_trigram(players.select("team_id", "player_id", "name"), "name", "listed_size")
     best = (
-        typed.join(listed, ["team_id", "trigram"])
+        typed.join(listed.hint("merge"), ["team_id", "trigram"])
         .groupBy(*name, "player_id")
         .agg(F.expr("count(*) / (max(typed_size + listed_size) - count(*))").alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
@@ -161,7 +162,7 @@ def match_typed_names(
             F.max("similarity").alias("similarity"),
         )
     )
-    return look_up(unidentified, best, *name).select("event_id", "typed_name", "player_id", "similarity")
+    return look_up(unidentified, best.hint("merge"), *name).select("event_id", "typed_name", "player_id", "similarity")
 
 
 def _by_trigram(names: DataFrame, name: str, size: str) -> DataFrame:

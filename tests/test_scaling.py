@@ -45,3 +45,9 @@ def test_the_gateway_counters_broadcast_no_events(spark, tables, capsys):
     counters = all_queries()["gateway_counters"](spark, tables.folder)
     assert inputs_of("BroadcastExchange", counters, capsys) == []
     assert tuples(counters, "counter", "total") == [("deduplicated", 1), ("produced", 1), ("received", 3)]
+
+
+def test_name_matching_broadcasts_neither_players_nor_trigrams(spark, tables, capsys):
+    matched = all_queries()["player_name_match"](spark, tables.folder)
+    assert inputs_of("BroadcastExchange", matched, capsys) == []
+    assert tuples(matched) == [("e", "lee ann", "p", 1.0)]
