@@ -86,6 +86,22 @@ def hot_keys(sizes: DataFrame, key: Sequence[str], rows: str, rows_per_task: int
     return F.broadcast(needy.orderBy(F.desc("tasks"), *key).limit(MAX_HOT_KEYS))
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows that are about to grow, which adaptive execution would merge by their compressed size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def in_parts(rows: DataFrame, key: str, member: str, sizes: DataFrame, per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Partition rows by the new column `part`, which keeps a key's rows together unless the key is hot.
+
+    `sizes` has about how many `members` each key has; a hot key is split by `member`. What the rows of a key have
+    in common then compresses to almost nothing, in the shuffle and in the files written from it.
+    """
+    hot = hot_keys(sizes, [key], "members", per_task).select(key, "tasks")
+    part = F.expr(f"xxhash64({key}, pmod(xxhash64({member}), coalesce(tasks, 1)))").alias("part")
+    return spread(rows.join(hot, key, "left").select(*rows.columns, part), "part")
+
+
 def fan_out(audience: DataFrame, items: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Inner join that hands every item to each member of its audience.
 
@@ -94,7 +110,7 @@ def fan_out(audience: DataFrame, items: DataFrame, on: Sequence[str], rows_per_t
     columns.
     """
     members = audience.groupBy(*on).agg(F.count("*").alias("_members"))
-    sizes = members.join(items.groupBy(*on).agg(F.count("*").alias("_items")), list(on))
+    sizes = members.hint("merge").join(items.groupBy(*on).agg(F.count("*").alias("_items")), list(on))
     return _grid_join(audience, items, list(on), sizes, rows_per_task)
 
 

@@ -27,7 +27,7 @@ from pitchwire.functions.columns import mapped, or_else, sql_literal
 from pitchwire.functions.events import is_type, sent_at
 from pitchwire.functions.json_fields import text
 from pitchwire.operators.copies import event_facts
-from pitchwire.operators.joins import fan_out, few_keys, look_up
+from pitchwire.operators.joins import fan_out, few_keys, in_parts, look_up
 from pitchwire.plans.incidents import is_standing_goal, with_disallowed_flag
 
 # 2**14 registers give a standard error of 0.8%.
@@ -87,8 +87,10 @@ def route_notifications(
         .agg(F.expr("sort_array(collect_list((sent_at, event_id, event_type)))").alias("events"))
     )
     offer = F.struct(mapped("segment", _SEGMENT_BITS).alias("bit"), "events")
-    offered = _meet_users(offers, fixtures, users, "level").groupBy("match_id", "user_id")
-    inboxes = offered.agg(F.max("language").alias("language"), F.collect_list(offer).alias("offers"))
+    met = _meet_users(offers, fixtures, users, "level").select("match_id", "user_id", "language", offer.alias("offer"))
+    sizes = _count_meetings(offers, fixtures, users)
+    offered = in_parts(met, "match_id", "user_id", sizes).groupBy("part", "match_id", "user_id")
+    inboxes = offered.agg(F.max("language").alias("language"), F.collect_list("offer").alias("offers"))
     if already_sent is None:
         inboxes = inboxes.withColumn("sent", F.lit(0))
     else:
@@ -256,6 +258,14 @@ def _meet_users(offers: DataFrame, fixtures: DataFrame, users: DataFrame, *also_
     return fan_out(interests(users), _by_subject(offers, fixtures), ["segment", "subject", *also_on])
 
 
+def _count_meetings(offers: DataFrame, fixtures: DataFrame, users: DataFrame) -> DataFrame:
+    """Per match, the number of rows that `_meet_users` gives by level, as `members`, without forming them."""
+    on = ["segment", "subject", "level"]
+    followers = interests(users).groupBy(*on).agg(F.count("*").alias("members"))
+    reached = _by_subject(offers, fixtures).join(followers.hint("merge"), on)
+    return reached.groupBy("match_id").agg(F.sum("members").alias("members"))
+
+
 def _segment_mask() -> Column:
     return F.bit_or(mapped("segment", _SEGMENT_BITS)).alias("mask")
 

@@ -57,7 +57,7 @@ def token_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's device tokens, packed into as few provider requests as possible."""
     tables = Tables(spark, data_dir)
     routed = audience.route_notifications(tables["match_events"], tables["match_fixtures"], tables["user_preferences"])
-    notifications = materialize(routed.select("event_id", "user_id", "language"), "notifications")
+    notifications = materialize(routed.select("event_id", "match_id", "user_id", "language"), "notifications")
     return push.batch_tokens(notifications, tables["device_tokens"])
 
 

@@ -51,3 +51,29 @@ def test_name_matching_broadcasts_neither_players_nor_trigrams(spark, tables, ca
     matched = all_queries()["player_name_match"](spark, tables.folder)
     assert inputs_of("BroadcastExchange", matched, capsys) == []
     assert tuples(matched) == [("e", "lee ann", "p", 1.0)]
+
+
+@pytest.fixture(scope="module")
+def notified() -> list[tuple]:
+    """Two events of one match whose audiences overlap."""
+    return [(name, "M", f"u{n}", "en", "high") for name, step in (("all", 1), ("even", 2)) for n in range(0, 23, step)]
+
+
+@pytest.fixture(scope="module")
+def audience(spark, notified) -> tuple:
+    """The notifications, and one made-up device token per user."""
+    columns = "event_id string, match_id string, user_id string, language string, priority string"
+    registrations = [(f"token-u{n}", f"u{n}", "fcm", None) for n in range(23)]
+    return frame(spark, columns, notified), frame(spark, "device_tokens", registrations)
+
+
+@pytest.mark.parametrize("users_per_task", [4, 100])
+def test_tokens_are_not_shuffled_once_per_event(audience, notified, capsys, users_per_task):
+    batches = push.batch_tokens(*audience, size=5, users_per_task=users_per_task)
+    carrying_tokens = [columns for columns in inputs_of("Exchange", batches, capsys) if "token" in columns]
+    assert carrying_tokens and not any("event_id" in columns for columns in carrying_tokens)
+    rows = tuples(batches, "event_id", "batch_no", "token_count", "tokens")
+    sizes = {"all": [5, 5, 5, 5, 3], "even": [5, 5, 2]}
+    assert [row[:3] for row in rows] == [(name, n, size) for name in sizes for n, size in enumerate(sizes[name], 1)]
+    packed = sorted((name, token) for name, _, _, tokens in rows for token in tokens)
+    assert packed == sorted((name, f"token-{user}") for name, _, user, *_ in notified)
