@@ -77,3 +77,9 @@ def test_tokens_are_not_shuffled_once_per_event(audience, notified, capsys, user
     assert [row[:3] for row in rows] == [(name, n, size) for name in sizes for n, size in enumerate(sizes[name], 1)]
     packed = sorted((name, token) for name, _, _, tokens in rows for token in tokens)
     assert packed == sorted((name, f"token-{user}") for name, _, user, *_ in notified)
+
+
+def test_no_task_of_signal_fusion_holds_all_windows(spark, tables, capsys):
+    fused = all_queries()["signal_fusion"](spark, tables.folder)
+    assert inputs_of("BroadcastExchange", fused, capsys) == []
+    assert tuples(fused, "first_signal_id", "signals") == [(0, 2), (2, 1)]
