@@ -80,9 +80,10 @@ def enrich(
         minute=integer("match_minute"),
     )
     tracked = running(facts, MATCH, order or arrival_order(), start=state, **live_state()).fillna(_BEFORE_KICK_OFF)
+    # Players take many times the size of their files in memory, and that size is all Spark's broadcast check sees.
     player_details = players.selectExpr(
         "player_id", "name AS player_name", "jersey_number", "position AS player_position", "photo_url"
-    )
+    ).hint("merge")
     team_details = teams.selectExpr("team_id", "name AS team_name", "logo_url")
     return look_up(look_up(tracked.drop("side", "minute"), player_details, "player_id"), team_details, "team_id")
 

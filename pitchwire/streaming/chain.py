@@ -59,11 +59,12 @@ class SignalToPushJob(Job):
     def result(self) -> DataFrame:
         """Each published event with what the stages made of it."""
         notified = self.router.result().groupBy("event_id").agg(F.count("*").alias("notified"))
+        # Every side has a row per event, however small two columns of a wide table look to Spark.
         return (
             self.enrichment.result()
-            .join(self.gateway.result().select("event_id", "first_signal_id"), "event_id")
-            .join(self.odds.result().select("event_id", "priority"), "event_id", "left")
-            .join(notified, "event_id", "left")
+            .join(self.gateway.result().select("event_id", "first_signal_id").hint("merge"), "event_id")
+            .join(self.odds.result().select("event_id", "priority").hint("merge"), "event_id", "left")
+            .join(notified.hint("merge"), "event_id", "left")
             .selectExpr(
                 "first_signal_id",
                 "match_id",

@@ -53,6 +53,14 @@ def test_name_matching_broadcasts_neither_players_nor_trigrams(spark, tables, ca
     assert tuples(matched) == [("e", "lee ann", "p", 1.0)]
 
 
+def test_the_chain_broadcasts_neither_events_nor_players(spark, tables, capsys):
+    chained = all_queries()["signal_to_push_job"](spark, tables.folder)
+    assert inputs_of("BroadcastExchange", chained, capsys) == []
+    assert tuples(chained, "first_signal_id", "player_name", "home_score", "notified_users") == [(0, "Ann Lee", 1, 1)]
+    enriched = match_state.enrich(tables["match_events"], tables["players"], tables["teams"])
+    assert not any("player_name" in columns for columns in inputs_of("BroadcastExchange", enriched, capsys))
+
+
 @pytest.fixture(scope="module")
 def notified() -> list[tuple]:
     """Two events of one match whose audiences overlap."""
