@@ -16,7 +16,7 @@ from pitchwire.functions.json_fields import integer, text
 from pitchwire.functions.strings import fill_template
 from pitchwire.functions.times import millis_between, plus_seconds
 from pitchwire.operators.copies import event_facts
-from pitchwire.operators.joins import ROWS_PER_TASK, fan_out, in_parts, look_up, restrict
+from pitchwire.operators.joins import ROWS_PER_TASK, fan_out, in_parts, look_up, restrict, spread
 from pitchwire.operators.running import Order, running, total
 
 MAX_ATTEMPTS = 3
@@ -144,13 +144,25 @@ def _contents(bundles: DataFrame) -> DataFrame:
 
 
 def push_requests(notifications: DataFrame, texts: DataFrame, registrations: DataFrame) -> DataFrame:
-    """One request per notification and platform of its user, with tokens, text and delivery options."""
-    by_device = served_tokens(registrations).groupBy("user_id", "platform")
+    """One request per notification and platform of its user, with tokens, text and delivery options.
+
+    Tokens are shuffled once per match and texts once per bundle; the requests only arise after the last shuffle.
+    `notifications` is read several times, so it should be a stored table.
+    """
+    by_device = served_tokens(registrations).repartition("user_id").groupBy("user_id", "platform")
     devices = by_device.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    bundles = _bundle(notifications, "priority")
+    messages = (
+        _contents(bundles)
+        .join(texts.hint("merge"), ["event_id", "template_language"], "left")
+        .groupBy(*_BUNDLE)
+        .agg(F.expr("collect_list((event_id, priority, template_language, title, body))").alias("messages"))
+    )
+    addressed = bundles.select("user_id", *_BUNDLE).join(devices.hint("merge"), "user_id")
     return (
-        notifications.select("event_id", "user_id", "priority", template_language().alias("template_language"))
-        .join(texts, ["event_id", "template_language"], "left")
-        .join(devices, "user_id")
+        spread(addressed, *_BUNDLE)
+        .join(messages.hint("merge"), _BUNDLE)
+        .selectExpr("user_id", "platform", "tokens", "inline_outer(messages)")
         .selectExpr(
             "event_id",
             "user_id",

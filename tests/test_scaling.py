@@ -87,6 +87,17 @@ def test_tokens_are_not_shuffled_once_per_event(audience, notified, capsys, user
     assert packed == sorted((name, f"token-{user}") for name, _, user, *_ in notified)
 
 
+def test_texts_are_not_shuffled_once_per_user(spark, audience, notified, capsys):
+    notifications, registrations = audience
+    text_columns = "event_id string, template_language string, title string, body string"
+    texts = frame(spark, text_columns, [("all", "en", "Goal", "1-0")])
+    requests = push.push_requests(notifications, texts, registrations.hint("merge"))
+    carrying_texts = [columns for columns in inputs_of("Exchange", requests, capsys) if "body" in columns]
+    assert carrying_texts and not any("user_id" in columns for columns in carrying_texts)
+    expected = [(name, user, [f"token-{user}"], "1-0" if name == "all" else None) for name, _, user, *_ in notified]
+    assert tuples(requests, "event_id", "user_id", "tokens", "body") == sorted(expected)
+
+
 def test_no_task_of_signal_fusion_holds_all_windows(spark, tables, capsys):
     fused = all_queries()["signal_fusion"](spark, tables.folder)
     assert inputs_of("BroadcastExchange", fused, capsys) == []
