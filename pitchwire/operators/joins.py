@@ -102,15 +102,24 @@ def in_parts(rows: DataFrame, key: str, member: str, sizes: DataFrame, per_task:
     return spread(rows.join(hot, key, "left").select(*rows.columns, part), "part")
 
 
-def fan_out(audience: DataFrame, items: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def fan_out(
+    audience: DataFrame,
+    items: DataFrame,
+    on: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Inner join that hands every item to each member of its audience.
 
     Such a join is skewed in what it writes long before Spark sees skew in what it reads. A key with a large
     result is therefore laid out as a grid of tasks, with its members dealt to the rows and its items to the
-    columns.
+    columns. `counted`, each item's key with the number of its `members`, spares reading both sides to count them.
     """
-    members = audience.groupBy(*on).agg(F.count("*").alias("_members"))
-    sizes = members.hint("merge").join(items.groupBy(*on).agg(F.count("*").alias("_items")), list(on))
+    if counted is None:
+        members = audience.groupBy(*on).agg(F.count("*").alias("_members"))
+        sizes = members.hint("merge").join(items.groupBy(*on).agg(F.count("*").alias("_items")), list(on))
+    else:
+        sizes = counted.groupBy(*on).agg(F.max("members").alias("_members"), F.count("*").alias("_items"))
     return _grid_join(audience, items, list(on), sizes, rows_per_task)
 
 

@@ -7,7 +7,7 @@ reduces the events per match and scope, and only then meets the users.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from pitchwire.functions.json_fields import text
 from pitchwire.operators.copies import event_facts
 from pitchwire.operators.joins import fan_out, few_keys, in_parts, look_up
 from pitchwire.plans.incidents import is_standing_goal, with_disallowed_flag
+from pitchwire.sources.folders import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 REACH_SKETCH_BITS = 14
@@ -70,10 +71,12 @@ def route_notifications(
     users: DataFrame,
     already_sent: DataFrame | None = None,
     limit: int = NOTIFICATIONS_PER_MATCH,
+    keep: Callable[[DataFrame, str], DataFrame] = materialize,
 ) -> DataFrame:
     """One row per event and user to notify; a user gets the first `limit` of a match that their level admits.
 
-    `already_sent` has the number `sent` per match and user by earlier loads.
+    `already_sent` has the number `sent` per match and user by earlier loads. `keep` stores what several steps need:
+    the "offers", which are the events of each scope, and the sizes of their "audiences".
     """
     # A scope's later events reach nobody, because whoever is in the scope has had `limit` before them. Cutting
     # them here is exact, and bounds the fan-out and each user's list however many events a match has.
@@ -86,10 +89,12 @@ def route_notifications(
         .groupBy(*scope)
         .agg(F.expr("sort_array(collect_list((sent_at, event_id, event_type)))").alias("events"))
     )
+    offers = keep(offers, "offers")
+    audiences = keep(_count_meetings(offers, fixtures, users), "audiences")
     offer = F.struct(mapped("segment", _SEGMENT_BITS).alias("bit"), "events")
-    met = _meet_users(offers, fixtures, users, "level").select("match_id", "user_id", "language", offer.alias("offer"))
-    sizes = _count_meetings(offers, fixtures, users)
-    offered = in_parts(met, "match_id", "user_id", sizes).groupBy("part", "match_id", "user_id")
+    met = _meet_users(offers, fixtures, users, "level", counted=audiences)
+    met = met.select("match_id", "user_id", "language", offer.alias("offer"))
+    offered = in_parts(met, "match_id", "user_id", members_by_match(audiences)).groupBy("part", "match_id", "user_id")
     inboxes = offered.agg(F.max("language").alias("language"), F.collect_list("offer").alias("offers"))
     if already_sent is None:
         inboxes = inboxes.withColumn("sent", F.lit(0))
@@ -119,6 +124,11 @@ def route_notifications(
     )
 
 
+def members_by_match(audiences: DataFrame) -> DataFrame:
+    """Each match's `members` by the "audiences" that routing kept. A user counts once per way they are reached."""
+    return audiences.groupBy("match_id").agg(F.sum("members").alias("members"))
+
+
 def count_suppressed(
     events: DataFrame, fixtures: DataFrame, users: DataFrame, limit: int = NOTIFICATIONS_PER_MATCH
 ) -> DataFrame:
@@ -253,17 +263,18 @@ def _by_subject(offers: DataFrame, fixtures: DataFrame) -> DataFrame:
     return offers.join(fixtures, "match_id", "left").selectExpr(*offers.columns, subjects)
 
 
-def _meet_users(offers: DataFrame, fixtures: DataFrame, users: DataFrame, *also_on: str) -> DataFrame:
+def _meet_users(
+    offers: DataFrame, fixtures: DataFrame, users: DataFrame, *also_on: str, counted: DataFrame | None = None
+) -> DataFrame:
     """Each row about a scope once for every user and segment through which the scope reaches them."""
-    return fan_out(interests(users), _by_subject(offers, fixtures), ["segment", "subject", *also_on])
+    return fan_out(interests(users), _by_subject(offers, fixtures), ["segment", "subject", *also_on], counted=counted)
 
 
 def _count_meetings(offers: DataFrame, fixtures: DataFrame, users: DataFrame) -> DataFrame:
-    """Per match, the number of rows that `_meet_users` gives by level, as `members`, without forming them."""
+    """Per offer and subject, the number of rows that `_meet_users` gives, as `members`, without forming them."""
     on = ["segment", "subject", "level"]
     followers = interests(users).groupBy(*on).agg(F.count("*").alias("members"))
-    reached = _by_subject(offers, fixtures).join(followers.hint("merge"), on)
-    return reached.groupBy("match_id").agg(F.sum("members").alias("members"))
+    return _by_subject(offers, fixtures).join(followers.hint("merge"), on).select("match_id", *on, "members")
 
 
 def _segment_mask() -> Column:

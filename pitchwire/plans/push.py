@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.domain.events import DEFAULT_TTL_SECONDS, SIDES
-from pitchwire.domain.routing import DEFAULT_LANGUAGE, PLATFORMS, TOKENS_PER_REQUEST
+from pitchwire.domain.routing import DEFAULT_LANGUAGE, NOTIFICATIONS_PER_MATCH, PLATFORMS, TOKENS_PER_REQUEST
 from pitchwire.domain.templates import FALLBACK_LANGUAGE, LANGUAGES, TEMPLATES
 from pitchwire.functions.columns import or_else
 from pitchwire.functions.events import is_type
@@ -18,6 +18,7 @@ from pitchwire.functions.times import millis_between, plus_seconds
 from pitchwire.operators.copies import event_facts
 from pitchwire.operators.joins import ROWS_PER_TASK, fan_out, in_parts, look_up, restrict, spread
 from pitchwire.operators.running import Order, running, total
+from pitchwire.sources.folders import materialize
 
 MAX_ATTEMPTS = 3
 FIRST_RETRY_SECONDS = 1
@@ -116,49 +117,76 @@ def served_tokens(registrations: DataFrame) -> DataFrame:
     return current_registrations(registrations).where(F.col("platform").isin(*PLATFORMS)).drop("registered_at")
 
 
-def _bundle(notifications: DataFrame, *details: str, users_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """One row per match, user and `template_language` with its `events`, and `bundle`, a digest of the last two.
+def _bundle(
+    notifications: DataFrame,
+    *details: str,
+    by: Sequence[str] = (),
+    sizes: DataFrame | None = None,
+    users_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """One row per `bundle`: the `users` of a `part` who get the same `events` in the same `template_language`.
 
-    Most of a match's audience gets the same events, so the digest can travel with the users in place of the list.
-    `part` stands for the match, or a share of a hot one. Notifications without a `match_id` are bundled by event.
+    Most of a match's audience gets the same events, so the number can travel with the users in place of the list.
+    Numbers may differ from run to run, so the result must be stored before it is used. `part` stands for the match,
+    or a share of about `users_per_task` users of a hot one. Notifications without a `match_id` are bundled by event.
+    A bundle also agrees in the columns `by`. `sizes`, the `members` per match, spares a scan to count them.
     """
     topic = "match_id" if "match_id" in notifications.columns else "event_id"
-    # Joins infer this filter. Stated here, it keeps all uses of the result alike, so they share one shuffle.
-    rows = notifications.select(
-        F.col(topic).alias("topic"), "user_id", template_language().alias("template_language"), "event_id", *details
-    ).where("user_id IS NOT NULL AND template_language IS NOT NULL")
-    sizes = rows.groupBy("topic").agg(F.approx_count_distinct("user_id", _AUDIENCE_SIZE_ERROR).alias("members"))
-    digest = "base64(substr(unhex(sha2(to_json((template_language, events)), 256)), 1, 18))"
+    rows = notifications.withColumn("template_language", template_language()).where("user_id IS NOT NULL")
+    if sizes is None:
+        sizes = rows.groupBy(topic).agg(F.approx_count_distinct("user_id", _AUDIENCE_SIZE_ERROR).alias("members"))
     return (
-        in_parts(rows, "topic", "user_id", sizes, users_per_task)
-        .groupBy("part", "user_id", "template_language")
+        in_parts(rows, topic, "user_id", sizes, users_per_task)
+        .groupBy("part", "user_id", "template_language", *by)
         .agg(F.sort_array(F.collect_list(F.struct("event_id", *details))).alias("events"))
-        .withColumn("bundle", or_else(F.expr(digest), ""))
+        .groupBy("part", "template_language", *by, "events")
+        .agg(F.collect_list("user_id").alias("users"))
+        .withColumn("bundle", F.monotonically_increasing_id())
     )
 
 
 def _contents(bundles: DataFrame) -> DataFrame:
-    """One row per part, distinct bundle and event in it."""
-    distinct = bundles.select(*_BUNDLE, "template_language", "events").distinct()
-    return distinct.selectExpr(*_BUNDLE, "template_language", "inline_outer(events)")
+    """One row per bundle and event in it."""
+    return bundles.selectExpr(*_BUNDLE, "template_language", "inline_outer(events)")
+
+
+def _members(bundles: DataFrame) -> DataFrame:
+    """One row per bundle and user who gets it."""
+    return bundles.select(*_BUNDLE, "template_language", F.explode("users").alias("user_id"))
 
 
-def push_requests(notifications: DataFrame, texts: DataFrame, registrations: DataFrame) -> DataFrame:
+def bundle_routed(notifications: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The rows of `route_notifications` in bundles, from one scan. `sizes` has about the `members` of each match."""
+    # Each of a task's users stands for a whole match's notifications.
+    users_per_task = ROWS_PER_TASK // NOTIFICATIONS_PER_MATCH
+    return _bundle(notifications, "priority", "nth", by=["match_id"], sizes=sizes, users_per_task=users_per_task)
+
+
+def last_notified(bundles: DataFrame) -> DataFrame:
+    """Each match and user in the rows of `bundle_routed`, with the `nth` of their last notification."""
+    last = bundles.select("match_id", F.array_max("events.nth").alias("nth"), "users")
+    return last.select("match_id", F.explode("users").alias("user_id"), "nth")
+
+
+def push_requests(
+    notifications: DataFrame, texts: DataFrame, registrations: DataFrame, bundles: DataFrame | None = None
+) -> DataFrame:
     """One request per notification and platform of its user, with tokens, text and delivery options.
 
     Tokens are shuffled once per match and texts once per bundle; the requests only arise after the last shuffle.
-    `notifications` is read several times, so it should be a stored table.
+    `notifications` is read twice, so it should be a stored table, or not at all if its stored `bundles` are given.
     """
     by_device = served_tokens(registrations).repartition("user_id").groupBy("user_id", "platform")
     devices = by_device.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    bundles = _bundle(notifications, "priority")
+    if bundles is None:
+        bundles = materialize(_bundle(notifications, "priority"), "bundles")
     messages = (
         _contents(bundles)
         .join(texts.hint("merge"), ["event_id", "template_language"], "left")
         .groupBy(*_BUNDLE)
         .agg(F.expr("collect_list((event_id, priority, template_language, title, body))").alias("messages"))
     )
-    addressed = bundles.select("user_id", *_BUNDLE).join(devices.hint("merge"), "user_id")
+    addressed = _members(bundles).select("user_id", *_BUNDLE).join(devices.hint("merge"), "user_id")
     return (
         spread(addressed, *_BUNDLE)
         .join(messages.hint("merge"), _BUNDLE)
@@ -194,9 +222,10 @@ def batch_tokens(
     """
     request = ["event_id", "platform", "template_language"]
     pool = ["part", "platform", "template_language"]
-    bundles = _bundle(notifications, users_per_task=users_per_task)
+    bundles = materialize(_bundle(notifications, users_per_task=users_per_task), "bundles")
     by_bundle = (
-        bundles.join(served_tokens(registrations).hint("merge"), "user_id")
+        _members(bundles)
+        .join(served_tokens(registrations).hint("merge"), "user_id")
         .select(*pool, "bundle", "token")
         .repartition(*pool)
         .groupBy(*pool, "bundle")

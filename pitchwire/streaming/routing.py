@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.domain.routing import NOTIFICATION_PARTITIONS, ODDS_PRIORITY, PUSH_PRIORITY
 from pitchwire.functions.columns import stable_partition
 from pitchwire.functions.events import is_type
-from pitchwire.operators.copies import read_payloads_of
+from pitchwire.operators.copies import first_copies, read_payloads_of
 from pitchwire.plans import audience, live_feed, odds, push
-from pitchwire.sources.store import LatestTable, LoadTable
+from pitchwire.sources.store import LatestTable, LoadTable, SnapshotTable
 from pitchwire.streaming.intake import ARRIVAL_COLUMNS, FirstArrivalJob
 from pitchwire.streaming.job import Load
 
@@ -42,20 +44,29 @@ class NotificationRouterJob(FirstArrivalJob):
     def open_tables(self) -> None:
         self.notifications = LoadTable(self.spark, f"{self.output}/notifications", partition_by="partition_no")
         self.sent = LatestTable(self.spark, f"{self.restart}/sent", ["match_id", "user_id"])
+        self.offers = SnapshotTable(self.spark, f"{self.restart}/offers")
+        self.audiences = SnapshotTable(self.spark, f"{self.restart}/audiences")
 
     def apply(self, load: Load) -> None:
+        def keep(rows: DataFrame, name: str) -> DataFrame:
+            return {"offers": self.offers, "audiences": self.audiences}[name].append_and_read(rows, load.number)
+
         fixtures, users = self.tables["match_fixtures"], self.tables["user_preferences"]
         if not load.backlog:
             users = audience.narrow_users(users, load.rows, fixtures)
         already_sent = self.sent.read(load.number, only=load.matches)
-        routed = audience.route_notifications(load.rows, fixtures, users, already_sent)
+        routed = audience.route_notifications(load.rows, fixtures, users, already_sent, keep=keep)
         partition = stable_partition(NOTIFICATION_PARTITIONS, "segments")
         written = self.notifications.append_and_read(routed.withColumn("partition_no", partition), load.number)
-        sent = written.groupBy("match_id", "user_id").agg(F.max("nth").alias("sent"))
-        self.side_by_side(lambda: self.sent.merge(sent, load.number), lambda: self.dispatch(load, written))
+        self.dispatch(load, written)
 
     def dispatch(self, load: Load, notifications: DataFrame) -> None:
         """What to do with a load's notifications besides writing them."""
+        self.count_sent(load, notifications)
+
+    def count_sent(self, load: Load, notified: DataFrame) -> None:
+        """Remember the highest `nth` per match and user, from which the next load counts on."""
+        self.sent.merge(notified.groupBy("match_id", "user_id").agg(F.max("nth").alias("sent")), load.number)
 
     def result(self) -> DataFrame:
         return self.notifications.read().drop("partition_no")
@@ -67,14 +78,25 @@ class PushDispatchJob(NotificationRouterJob):
     def open_tables(self) -> None:
         super().open_tables()
         self.requests = LoadTable(self.spark, f"{self.output}/requests", partition_by="platform")
+        self.notifiable = SnapshotTable(self.spark, f"{self.restart}/notifiable")
+        self.bundles = SnapshotTable(self.spark, f"{self.restart}/bundles")
+
+    def apply(self, load: Load) -> None:
+        # Routing and texts need the same few events, which are picked from among all copies only once.
+        events = self.notifiable.append_and_read(first_copies(load.rows, is_type(*PUSH_PRIORITY)), load.number)
+        super().apply(replace(load, rows=events))
 
     def dispatch(self, load: Load, notifications: DataFrame) -> None:
+        sizes = audience.members_by_match(self.audiences.read_load(load.number))
+        bundles = self.bundles.append_and_read(push.bundle_routed(notifications, sizes), load.number)
+        notified = push.last_notified(bundles)
         lookups = (self.tables[name] for name in ("match_fixtures", "players", "teams"))
         texts = push.render_texts(load.rows, *lookups, event_types=PUSH_PRIORITY)
         registrations = self.tables["device_tokens"]
         if not load.backlog:
-            registrations = push.narrow_registrations(registrations, notifications)
-        self.requests.append(push.push_requests(notifications, texts, registrations), load.number)
+            registrations = push.narrow_registrations(registrations, notified)
+        requests = push.push_requests(notifications, texts, registrations, bundles)
+        self.side_by_side(lambda: self.count_sent(load, notified), lambda: self.requests.append(requests, load.number))
 
     def result(self) -> DataFrame:
         return self.requests.read()

@@ -5,11 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from pitchwire.plans import gateway, match_state, push, signals
 from pitchwire.queries.catalog import all_queries
+from pitchwire.sources.store import LoadTable
 from pitchwire.sources.tables import Tables
-from tests.rows import event, fixture, frame, signal, tuples, write_tables
+from pitchwire.streaming.job import CATCH_UP, Load
+from pitchwire.streaming.routing import PushDispatchJob
+from tests.rows import deliver, event, fixture, frame, signal, tuples, write_tables
 
 GOAL = {"scorer": {"player_id": "p"}, "team": {"side": "HOME"}, "match_minute": 1, "score_after": {}}
 
@@ -102,3 +106,51 @@ def test_no_task_of_signal_fusion_holds_all_windows(spark, tables, capsys):
     fused = all_queries()["signal_fusion"](spark, tables.folder)
     assert inputs_of("BroadcastExchange", fused, capsys) == []
     assert tuples(fused, "first_signal_id", "signals") == [(0, 2), (2, 1)]
+
+
+def test_dispatch_reads_payloads_and_notifications_once(spark, tables, tmp_path, monkeypatch, capsys):
+    write = LoadTable._write
+
+    def explain_and_write(table, rows, path):
+        rows.explain("formatted")
+        write(table, rows, path)
+
+    monkeypatch.setattr(LoadTable, "_write", explain_and_write)
+    job = PushDispatchJob(spark, tmp_path / "output", tmp_path / "restart", tables)
+    job.apply(Load(1, job.prepare(tables["match_events"]), backlog=True))
+    scans = re.findall(r"Location: (.*)\n(?:.+\n)*?ReadSchema: (.*)", capsys.readouterr().out)
+    assert sum("output/notifications" in path for path, _ in scans) == 1
+    assert sum("match_events" in path and "data:" in columns for path, columns in scans) == 1
+    assert sum("user_preferences" in path for path, _ in scans) == 2
+
+
+def test_dispatch_follows_the_written_notifications_through_odd_rows_and_a_crash(spark, tmp_path, monkeypatch):
+    # With so few rows to a task, the match is hot.
+    monkeypatch.setattr(push, "ROWS_PER_TASK", 10)
+
+    def new_job(*users: str | None) -> PushDispatchJob:
+        folder = write_tables(
+            tmp_path / "tables",
+            match_fixtures=[fixture()],
+            user_preferences=[{"user_id": user, "followed_teams": ["H", "A", None]} for user in users],
+            # The device tokens are made up.
+            device_tokens=[(f"token-{user}", user, "fcm", None) for user in ("early", "early", "late", None)],
+        )
+        return PushDispatchJob(spark, tmp_path / "output", tmp_path / "restart", Tables(spark, folder))
+
+    def crash(*_) -> None:
+        raise OSError("simulated crash")
+
+    inbox, cards = tmp_path / "inbox", [event(f"e{n:02}", "RED_CARD", n) for n in range(12)]
+    odd = [event(None, "RED_CARD"), event("recoded", "FREE_KICK", 0), event("recoded", "RED_CARD", 1)]
+    deliver(inbox, "match_events", cards[:7] * 2 + odd)
+    job = new_job("early", "early", "tokenless", None)
+    job.dispatch = crash
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        job.run(inbox, CATCH_UP)
+    deliver(inbox, "match_events", cards[5:])
+    job = new_job("early", "late")
+    job.run(inbox, CATCH_UP)
+    due = {"early": range(10), "late": range(7, 12)}
+    expected = [(f"e{n:02}", user, [f"token-{user}"], None) for user in due for n in due[user]]
+    assert tuples(job.result(), "event_id", "user_id", "tokens", "body") == sorted(expected)
