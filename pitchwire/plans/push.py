token_batches: cut batches where a match's tokens already lie

Symptom: Packing tokens wrote 488 MB and read 823 MB of shuffle for 0.06 GB of input.
Evidence: Every match took the route meant for hot ones: its pooled tokens (111 MB) were read three times, and 97 MB more were shuffled to work out where each event's share starts, which is zero unless the match is split.
Fix: Events whose users all lie in one part are cut into batches in the task that pools the tokens. Only parts that share an event still count across pools. No broadcast hint is added, and batches hold the same tokens.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1669 -> 1259 s, shuffle 5.56 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.20 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 182 -> 143 MB; at 6 GB of input CPU 6222 -> 4354 s, shuffle 33.62 -> 24.12 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 6.81 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 1924 -> 1413 s, shuffle 5.25 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.21 GB, longest task 26 -> 45 s, peak JVM execution memory of a task 182 -> 143 MB.

@@ -25,6 +25,8 @@ FIRST_RETRY_SECONDS = 1
 # The size of an audience only decides how many tasks share it, so a rough estimate will do.
 _AUDIENCE_SIZE_ERROR = 0.2
 _BUNDLE = ["part", "bundle"]
+_POOL = ["part", "platform", "template_language"]
+_REQUEST = ["event_id", "platform", "template_language"]
 
 
 def judge_relevance(events: DataFrame) -> DataFrame:
@@ -216,43 +218,75 @@ def batch_tokens(
     """The notified users' tokens per event, platform and language in batches; only the last is short of `size`.
 
     A token is shuffled once per match rather than once per event: the tokens of about `users_per_task` of a
-    match's users are pooled, and each event cuts its share of the pool into batches. Counts tell where a share
-    starts, so only the batches that span pools are shuffled again. `notifications` is read several times, so it
-    should be a stored table.
+    match's users are pooled, and each event cuts its share of the pool into batches. An event whose users all lie
+    in one part is finished there. `notifications` is read twice, so it should be a stored table.
     """
-    request = ["event_id", "platform", "template_language"]
-    pool = ["part", "platform", "template_language"]
     bundles = materialize(_bundle(notifications, users_per_task=users_per_task), "bundles")
-    by_bundle = (
-        _members(bundles)
-        .join(served_tokens(registrations).hint("merge"), "user_id")
-        .select(*pool, "bundle", "token")
-        .repartition(*pool)
-        .groupBy(*pool, "bundle")
-        .agg(F.collect_list("token").alias("tokens"))
+    parts_of_event = _contents(bundles).groupBy("event_id").agg(F.collect_set("part").alias("parts"))
+    sharing = parts_of_event.where("size(parts) > 1").select(F.explode("parts").alias("part")).distinct()
+    sharing, tokens = materialize(sharing, "sharing-parts"), served_tokens(registrations)
+    within = _batch_within_parts(bundles.join(sharing, "part", "left_anti"), tokens, size)
+    across = _batch_across_parts(bundles.join(sharing, "part", "left_semi"), tokens, size)
+    return within.unionByName(across).select(*_REQUEST, "batch_no", F.size("tokens").alias("token_count"), "tokens")
+
+
+def _batch_within_parts(bundles: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
+    """The batches of events that have a single part, so that a share holds all of the event's tokens."""
+    shares = (
+        _contents(bundles)
+        .withColumn("platform", F.explode(F.lit(list(PLATFORMS))))
+        .repartition(*_POOL)
+        .groupBy(*_POOL, "event_id")
+        .agg(F.collect_list("bundle").alias("bundles"))
     )
-    pools = by_bundle.groupBy(*pool).agg(F.expr("map_from_entries(collect_list((bundle, tokens)))").alias("pool"))
+    filled = _fill_shares(shares, _pool_tokens(bundles, tokens))
+    return _cut_shares(filled.withColumns({"start": F.lit(0), "stop": F.size("share")}), size)
+
+
+def _batch_across_parts(bundles: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
+    """The batches of any events. Counts tell where a share starts, so only batches that span pools move again."""
+    # The join below infers this filter. Stated here, it keeps all uses of the pools alike, so they share one shuffle.
+    pooled = _pool_tokens(bundles.where("bundle IS NOT NULL"), tokens)
     shares = (
-        by_bundle.select(*pool, "bundle", F.size("tokens").alias("held"))
+        pooled.select(*_POOL, "bundle", F.size("tokens").alias("held"))
         .join(_contents(bundles).select(*_BUNDLE, "event_id").hint("merge"), _BUNDLE)
-        .groupBy(*pool, "event_id")
+        .groupBy(*_POOL, "event_id")
         .agg(F.collect_list("bundle").alias("bundles"), F.sum("held").alias("held"))
     )
     held = total(F.col("held"))
-    placed = running(shares, request, Order(("part",), ()), stop=held, overall=held.overall())
+    placed = running(shares, _REQUEST, Order(("part",), ()), stop=held, overall=held.overall())
+    pieces = _cut_shares(_fill_shares(placed, pooled).withColumn("start", F.expr("stop - held")), size, "overall")
+    whole = F.expr(f"size(tokens) = least({size}, overall - (batch_no - 1) * {size})")
+    spanning = pieces.where(~whole).groupBy(*_REQUEST, "batch_no")
+    joined = spanning.agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+    return pieces.where(whole).drop("overall").unionByName(joined)
+
+
+def _pool_tokens(bundles: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The `tokens` of each bundle's users per platform, partitioned by pool."""
+    return (
+        _members(bundles)
+        .join(tokens.hint("merge"), "user_id")
+        .select(*_POOL, "bundle", "token")
+        .repartition(*_POOL)
+        .groupBy(*_POOL, "bundle")
+        .agg(F.collect_list("token").alias("tokens"))
+    )
+
+
+def _fill_shares(shares: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Add `share`, the sorted tokens that the pool holds for an event's `bundles`. It may be empty."""
+    pools = pooled.groupBy(*_POOL).agg(F.expr("map_from_entries(collect_list((bundle, tokens)))").alias("pool"))
+    share = "sort_array(flatten(transform(bundles, name -> coalesce(pool[name], array()))))"
+    return shares.join(pools.hint("merge"), _POOL).withColumn("share", F.expr(share))
+
+
+def _cut_shares(shares: DataFrame, size: int, *kept: str) -> DataFrame:
+    """Cut each `share`, which fills the places `start` to `stop` among its event's tokens, where a batch ends."""
     first, last = f"greatest(batch * {size}, start)", f"least((batch + 1) * {size}, stop)"
     cuts = f"""transform(sequence(start DIV {size}, (stop - 1) DIV {size}), batch ->
         (batch + 1 AS batch_no, slice(share, int({first} - start + 1), int({last} - {first})) AS tokens))"""
-    pieces = (
-        placed.join(pools.hint("merge"), pool)
-        .selectExpr("*", "stop - held AS start", "sort_array(flatten(transform(bundles, name -> pool[name]))) AS share")
-        .selectExpr(*request, "overall", f"inline({cuts})")
-    )
-    whole = F.expr(f"size(tokens) = least({size}, overall - (batch_no - 1) * {size})")
-    spanning = pieces.where(~whole).groupBy(*request, "batch_no")
-    joined = spanning.agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-    batches = pieces.where(whole).drop("overall").unionByName(joined)
-    return batches.select(*request, "batch_no", F.size("tokens").alias("token_count"), "tokens")
+    return shares.selectExpr(*_REQUEST, *kept, f"inline(if(stop > start, {cuts}, NULL))")
 
 
 def judge_tokens(registrations: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pitchwire.operators.running import running
 from pitchwire.plans import gateway, match_state, push, signals
 from pitchwire.queries.catalog import all_queries
 from pitchwire.sources.store import LoadTable
@@ -91,6 +92,50 @@ def test_tokens_are_not_shuffled_once_per_event(audience, notified, capsys, user
     assert packed == sorted((name, f"token-{user}") for name, _, user, *_ in notified)
 
 
+def test_only_events_of_several_parts_are_counted_across_pools(spark, audience, monkeypatch, capsys):
+    counted = []
+
+    def recording(shares, *arguments, **measures):
+        counted.extend(tuples(shares.select("event_id").distinct()))
+        return running(shares, *arguments, **measures)
+
+    monkeypatch.setattr(push, "running", recording)
+    notifications, registrations = audience
+    quiet = spark.createDataFrame([("quiet", "Q", "u1", "en", "high")], notifications.schema)
+    batches = push.batch_tokens(notifications.union(quiet), registrations, size=5, users_per_task=4)
+    assert counted == [("all",), ("even",)]
+    assert len(batches.collect()) == 5 + 3 + 1
+    batches.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    # One shuffle pools the quiet match's tokens, and one those of the hot match.
+    assert len(re.findall(r"- Exchange hashpartitioning\(part#.*\n.*Project \[.*\btoken#", final_plan)) == 2
+
+
+def test_token_batches_of_odd_notifications(spark):
+    notified = [
+        ("moved", "M", "a", "en"),
+        ("moved", "N", "b", "en"),
+        ("moved", "N", "c", "en"),
+        *[("twice", "O", "a", None)] * 2,
+        ("twice", "O", "tokenless", None),
+        ("unheard", "O", "tokenless", "en"),
+        ("unheard", "O", None, "en"),
+        ("unheard", "O", "web", "en"),
+        (None, None, "b", "fr"),
+    ]
+    # The device tokens are made up.
+    registrations = [(f"token-{user}", user, "fcm", None) for user in ("a", "a", "b", "c", None)]
+    batches = push.batch_tokens(
+        frame(spark, "event_id string, match_id string, user_id string, language string", notified),
+        frame(spark, "device_tokens", [*registrations, ("token-web", "web", "web", None)]),
+    )
+    assert tuples(batches) == [
+        (None, "fcm", "fr", 1, 1, ["token-b"]),
+        ("moved", "fcm", "en", 1, 3, ["token-a", "token-b", "token-c"]),
+        ("twice", "fcm", "en", 1, 2, ["token-a", "token-a"]),
+    ]
+
+
 def test_texts_are_not_shuffled_once_per_user(spark, audience, notified, capsys):
     notifications, registrations = audience
     text_columns = "event_id string, template_language string, title string, body string"
