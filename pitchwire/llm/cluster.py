@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,20 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, name))
 
 
+def bucketed(rows: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Like `stored`, but in buckets by `key`: the rows are shuffled here, and stay in place in every join on it."""
+    spark, table = rows.sparkSession, f"{name}_{uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with _freeing_shuffles(spark):
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        writer.saveAsTable(table, format="parquet", path=scratch_path(spark, name))
+    # Spark learns of buckets only through its catalog. The table is external, so its files outlive the entry.
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 @contextmanager
 def workspace(spark: SparkSession, name: str) -> Iterator[Keep]:
     """A function like `stored` for tables that are needed only inside the block. Their new folder goes at its end."""
@@ -54,15 +69,20 @@ def workspace(spark: SparkSession, name: str) -> Iterator[Keep]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A table replaces the shuffles that led to it, which would otherwise fill disks until a garbage collection."""
     before = spark.conf.get(_FREE_SHUFFLES)
-    # The table replaces the shuffles that led to it, which would otherwise fill disks until a garbage collection.
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        yield
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 def broadcast_if_small(rows: DataFrame, extra_bytes: str = "0") -> DataFrame:

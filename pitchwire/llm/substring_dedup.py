@@ -4,13 +4,16 @@ Suffixes that begin alike end their phrases with the same trigger. The parse can
 trigger, and each task builds the suffix arrays of its own part of the dictionary and the parse. No row per suffix
 is ever shuffled.
 
-1. Count the triggers. Only a phrase whose trigger recurs can take part in a repeat, and the others are dropped.
+1. Count the triggers. Only a phrase whose trigger recurs in another document can take part in a repeat.
 2. Send the remaining phrases to their trigger's partition, order their suffixes there, and mark each one whose
    neighbours in that order include an earlier document.
 3. Cut the marked bytes out of the texts.
 
 What repeats inside a batch is settled before each shuffle, and the suffixes of very frequent triggers are dealt
 out by their own bytes, so a passage that most documents share burdens no single task.
+
+The texts are shuffled once, into buckets by id, and what each step finds is sent to them. A later copy of a whole
+text loses all its bytes and holds nothing that the first does not, so it goes straight to step 3.
 """
 
 from __future__ import annotations
@@ -38,8 +41,8 @@ from pitchwire.llm.arrays import (
     text_batches,
     weighted_slices,
 )
-from pitchwire.llm.cluster import partitions_for, stored, workspace
-from pitchwire.llm.corpus import document_texts
+from pitchwire.llm.cluster import bucketed, partitions_for, stored, workspace
+from pitchwire.llm.corpus import document_texts, with_group_values
 from pitchwire.llm.prefix_free import Parser, Phrases, leads_of
 
 # These size batches and tasks; results do not depend on them.
@@ -48,6 +51,8 @@ BATCH_CONTEXT_BYTES = 16 * 2**20
 TRIGGERS_PER_TASK = 10**6
 SUFFIX_BYTES_PER_TASK = 32 * 2**20
 MAX_HOT_TRIGGERS = 10**6
+# A batch sends at most this many occurrences of one trigger to be counted.
+MAX_COUNTED_COPIES = 16
 # Phrases overlap, so those of a repetitive corpus outweigh it. They are sorted in waves of at most this size.
 CONTEXT_BYTES_PER_TEXT_BYTE = 1.5
 
@@ -72,13 +77,17 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 50, hot_fr
     at least a millionth of all occurrences, is spread over all tasks.
     """
     spark, parser, texts = documents.sparkSession, Parser(min_bytes), document_texts(documents)
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    mean_lead = parser.longest_lead // 2
-    counting_parts = partitions_for(spark, n_bytes // mean_lead, TRIGGERS_PER_TASK)
-    hot_from = max(hot_from, n_bytes // mean_lead // MAX_HOT_TRIGGERS)
-
     with workspace(spark, "substrings") as keep:
-        triggers = texts.mapInArrow(partial(_deal_triggers, parser, counting_parts), _TRIGGER_CELLS)
+        digests = keep(texts.selectExpr("doc_id", "octet_length(text) AS n_bytes", "unhex(sha2(text, 256)) AS digest"))
+        n_bytes = digests.agg(F.sum("n_bytes")).first()[0] or 0
+        mean_lead = parser.longest_lead // 2
+        counting_parts = partitions_for(spark, n_bytes // mean_lead, TRIGGERS_PER_TASK)
+        hot_from = max(hot_from, n_bytes // mean_lead // MAX_HOT_TRIGGERS)
+        copies = stored(_whole_copies(digests, min_bytes), "copies")
+        texts = bucketed(texts, "texts", "doc_id", counting_parts).hint("merge")
+
+        originals = texts.join(copies, "doc_id", "left_anti")
+        triggers = originals.mapInArrow(partial(_deal_triggers, parser, counting_parts), _TRIGGER_CELLS)
         recurring = keep(_answers(triggers, counting_parts, partial(_find_recurring, hot_from), counting_parts))
         n_phrases, hot_keys = recurring.selectExpr(
             "coalesce(sum(size(found)), 0)", "flatten(collect_list(found) FILTER (WHERE doc_id IS NULL))"
@@ -92,11 +101,20 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 50, hot_fr
             contexts = listed.mapInArrow(partial(deal, wave), _CONTEXT_CELLS)
             return stored(_answers(contexts, sorting_parts, partial(_find_repeats, parser), counting_parts), "repeats")
 
-        repeats = reduce(DataFrame.union, map(repeats_of, range(waves)))
-    spans = repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("spans"))
+        repeats = reduce(DataFrame.union, map(repeats_of, range(waves)), copies)
+    by_document = repeats.repartition(counting_parts, "doc_id").groupBy("doc_id")
+    spans = by_document.agg(F.flatten(F.collect_list("found")).alias("spans"))
     return texts.join(spans, "doc_id", "left").mapInArrow(_cut, _RESULT)
 
 
+def _whole_copies(digests: DataFrame, min_bytes: int) -> DataFrame:
+    """The documents whose text of `min_bytes` or more equals an earlier one's. The span `found` is all of it."""
+    long_enough = digests.where(F.col("n_bytes") >= min_bytes)
+    ends = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    alike = with_group_values(long_enough, ["digest"], *ends, having="first_id < last_id")
+    return alike.where("doc_id > first_id").selectExpr("doc_id", "array(bigint(n_bytes)) AS found")
+
+
 def _answers(cells: DataFrame, parts: int, find: Callable[[pa.Table], Findings], document_parts: int) -> DataFrame:
     """Let `find` work on the cells of each `part`, and gather the numbers `found` for each `doc_id` in one row.
 
@@ -133,15 +151,22 @@ def _trigger_keys(parser: Parser, data: np.ndarray, phrases: Phrases, parts: int
 
 
 def _deal_triggers(parser: Parser, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send one occurrence of each trigger of a batch to be counted. The others are known to recur, and go anywhere."""
+    """Send the occurrences of a batch's triggers to be counted, each standing for a number of `copies`.
+
+    A trigger that several of its documents have, or one very often, is taken to recur. One occurrence then stands
+    for all, and the others go anywhere.
+    """
     for batch in text_batches(batches, BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
         phrases = parser.parse(data, offsets)
         keys = _trigger_keys(parser, data, phrases, parts)
         order = np.argsort(keys)
         firsts = run_starts(keys[order])
-        copies = np.zeros(len(keys), np.int32)
-        copies[order[firsts]] = np.diff(firsts, append=len(keys))
+        counts, text = np.diff(firsts, append=len(keys)), phrases.text[order]
+        recurs = (np.minimum.reduceat(text, firsts) < np.maximum.reduceat(text, firsts)) | (counts > MAX_COUNTED_COPIES)
+        copies = np.ones(len(keys), np.int32)
+        copies[order[np.repeat(recurs, counts)]] = 0
+        copies[order[firsts[recurs]]] = counts[recurs]
 
         doc_ids = batch["doc_id"].to_numpy()
         anywhere = _part_of(mix(doc_ids.view(np.uint64)), parts)[phrases.text]
@@ -158,11 +183,13 @@ def _deal_triggers(parser: Parser, parts: int, batches: Iterator[pa.RecordBatch]
 
 def _find_recurring(hot_from: int, cells: pa.Table) -> Findings:
     """For one counting partition, the documents' phrases whose trigger recurs, and the keys of hot triggers."""
-    copies = flat_values(cells["copies"])
+    copies, doc_ids = flat_values(cells["copies"]), flat_values(cells["doc_ids"])
     hashes, trigger_of = np.unique(flat_values(cells["hashes"]).view(np.uint32), return_inverse=True)
     totals = np.bincount(trigger_of, copies)
-    recurs = (copies == 0) | (totals[trigger_of] > 1)
-    yield flat_values(cells["doc_ids"])[recurs], flat_values(cells["phrases"])[recurs].astype(np.int64)
+    one_holder = np.empty(len(hashes), np.int64)
+    one_holder[trigger_of] = doc_ids
+    recurs = (np.bincount(trigger_of, (copies != 1) | (doc_ids != one_holder[trigger_of])) > 0)[trigger_of]
+    yield doc_ids[recurs], flat_values(cells["phrases"])[recurs].astype(np.int64)
     yield None, cells["part"][0].as_py() << 32 | hashes[totals > hot_from].astype(np.int64)
 
 

@@ -10,7 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pitchwire.llm import substring_dedup
 from pitchwire.llm.arrays import flat_bytes
+from pitchwire.llm.cluster import stored
 from pitchwire.llm.prefix_free import Parser
 from pitchwire.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.texts import ODD_TEXTS, by_id, corpus, edited, prose
@@ -66,3 +68,46 @@ def test_equals_brute_force(spark, data_dir, size, hot_from):
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: "nothing repeats here"}])
 def test_nothing_to_remove(spark, texts):
     assert by_id(remove_repeated_substrings(corpus(spark, texts))) == brute_force(texts, 50)
+
+
+def test_no_join_shuffles_or_broadcasts_the_texts(spark, monkeypatch, capsys):
+    def explain_and_store(rows, name):
+        rows.explain("formatted")
+        return stored(rows, name)
+
+    monkeypatch.setattr(substring_dedup, "stored", explain_and_store)
+    shared = prose(random.Random(5), 200)
+    texts = {doc_id: f"{doc_id} {shared}" for doc_id in range(20)}
+    tables = spark.catalog.listTables()
+    result = remove_repeated_substrings(corpus(spark, texts))
+    result.explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any(re.search(r"\btext#", columns) for columns in moved)
+    assert by_id(result) == brute_force(texts, 50)
+    assert spark.catalog.listTables() == tables
+
+
+def test_whole_copies_and_repeats_within_a_document_are_not_sorted(spark, monkeypatch):
+    answers, sorted_cells = substring_dedup._answers, []
+
+    def counting(cells, *arguments):
+        if "contexts" in cells.columns:
+            sorted_cells.append(cells.count())
+        return answers(cells, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "_answers", counting)
+    rng = random.Random(6)
+    copied, refrain = rng.randbytes(200).hex(), rng.randbytes(200).hex()
+    texts = {3: copied, 1: copied, 2: refrain * 3}
+    assert by_id(remove_repeated_substrings(corpus(spark, texts))) == brute_force(texts, 50)
+    assert sorted_cells == [0]
+
+
+def test_odd_rows_short_copies_and_refrains_that_another_document_shares(spark):
+    rng = random.Random(7)
+    short, enough, rare, frequent = "a" * 49, "é" * 25, rng.randbytes(40).hex(), rng.randbytes(40).hex()
+    repeated = [None, None, "", "", short, short, enough, enough, rare, rare * 3, frequent * 40, frequent]
+    texts = dict(enumerate(repeated, -3))
+    rows = [*texts.items(), *texts.items(), (None, rare), (1, "z" * 60)]
+    result = remove_repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert result.count() == len(texts) and by_id(result) == brute_force(texts, 50)
